@@ -56,15 +56,14 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     return current.join(replaced, "record_id", "left_anti").unionByName(winners)
 
 
-def current_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored table of current versions at `path`, created empty if it is absent."""
-    table = KeyedTable(spark, path, "record_id")
-    table.create(CURRENT_SCHEMA)
-    return table
-
-
-def apply_updates(updates: DataFrame, path: str) -> KeyedTable:
-    """Merge a batch into the stored table, rewriting only the ranges of ids that it touches."""
-    table = current_table(updates.sparkSession, path)
-    table.upsert(updates, merge_updates)
-    return table
+def apply_updates(originals: DataFrame, updates: DataFrame, path: str) -> KeyedTable:
+    """Merge a batch into the table of current versions at `path`, which the first batch starts.
+
+    Later batches don't read the originals, and rewrite only the ranges of ids that they touch.
+    """
+    current = KeyedTable(updates.sparkSession, path, "record_id")
+    if current.table.exists():
+        current.upsert(updates, merge_updates)
+    else:
+        current.replace(merge_updates(as_current(originals), updates))
+    return current

@@ -4,8 +4,8 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,8 @@ from notifact.session import materialize
 FEATURE_VALUES = {"age_band": AGE_BANDS, "sexo": SEXES} | dict.fromkeys(ANSWER_FIELDS, (YES, NO))
 FEATURES = [(name, value) for name, values in FEATURE_VALUES.items() for value in values]
 
+_PENALTY = 0.5
+
 
 @dataclass(frozen=True)
 class RiskModel:
@@ -49,7 +51,7 @@ def fit_risk_model(cases: DataFrame) -> RiskModel:
     """Fit the model with one scan of the cases.
 
     Cases are counted per combination of features and outcome, of which there are fewer than 44,000, and
-    the optimizer iterates over those weighted counts. A standard normal prior keeps rare features tame.
+    the optimizer iterates over those weighted counts. A light penalty keeps rare features tame.
     """
     levels = (F.when(F.col(name).isin(*values), F.col(name)).alias(name) for name, values in FEATURE_VALUES.items())
     indicators = F.array(*(F.expr(f"DOUBLE({name} <=> '{value}')") for name, value in FEATURES))
@@ -57,8 +59,8 @@ def fit_risk_model(cases: DataFrame) -> RiskModel:
     size, deaths = cells.agg(total("count"), total(F.col("count") * F.col("is_death"))).first()
     if deaths in (0, size):
         return RiskModel(math.log((deaths + 0.5) / (size - deaths + 0.5)), {})
-    learner = LogisticRegression(
-        labelCol="is_death", weightCol="count", regParam=1 / size, standardization=False, family="binomial"
+    learner = GeneralizedLinearRegression(
+        family="binomial", labelCol="is_death", weightCol="count", regParam=_PENALTY / deaths, tol=1e-4
     )
     model = learner.fit(cells.withColumn("features", array_to_vector(indicators)))
     return RiskModel(model.intercept, dict(zip(FEATURES, model.coefficients.toArray().tolist())))

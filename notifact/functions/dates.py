@@ -11,13 +11,15 @@ from notifact.model import CALENDAR_RANGE, DateRange
 SECONDS_PER_DAY = 86_400
 
 _EPOCH = date(1970, 1, 1)
-_DAY_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_DAY_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def day_first_date(text: Column) -> Column:
     """The real day that text writes as d[d]/m[m]/yyyy with nothing around it, else null."""
-    return F.when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1").try_cast("date"))
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    return F.when(text.rlike(_DAY_FIRST), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def lenient_date(text: Column, other_formats: Sequence[str] = ()) -> Column:

@@ -25,4 +25,4 @@ def total(amount: Column | str) -> Column:
 
 def totals(*names: str) -> list[Column]:
     """The total of each named column, under the same name."""
-    return [total(name).alias(name) for name in names]
+    return [F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in names]

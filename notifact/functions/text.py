@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from notifact.functions.codegen import in_own_method
 from notifact.model import TEXT, UNKNOWN
 
 # Unicode's white space and the separators U+001C to U+001F. U+3000 is the last of them.
@@ -22,7 +23,7 @@ def cleaned(name: str) -> Column:
 
     A blank value isn't null, so it becomes the empty string.
     """
-    return F.expr(f"coalesce({_stripped_sql(name)}, '{UNKNOWN}')")
+    return F.coalesce(in_own_method(stripped(name)), F.lit(UNKNOWN))
 
 
 def longer_than(name: str, width: int) -> Column:
@@ -36,11 +37,9 @@ def longer_than(name: str, width: int) -> Column:
 def _stripped_sql(name: str) -> str:
     # Trimming by a set of characters is slow, and a value that starts and ends in visible ASCII needs
     # none. Skipping those makes cleaning a whole extract about three times as fast.
-    return (
-        f"CASE WHEN `{name}` >= '!' AND `{name}` < '~'"
-        f" AND substr(CAST(`{name}` AS BINARY), -1) BETWEEN X'21' AND X'7E' THEN `{name}`"
-        f" ELSE btrim(`{name}`, '{WHITESPACE}') END"
-    )
+    text, last_byte = f"`{name}`", f"substr(CAST(`{name}` AS BINARY), -1)"
+    may_be_padded = f"{text} < '!' OR {text} >= '~' OR {last_byte} < X'21' OR {last_byte} > X'7E'"
+    return f"IF({may_be_padded}, btrim({text}, '{WHITESPACE}'), {text})"
 
 
 def folded(text: Column) -> Column:

@@ -24,8 +24,9 @@ from notifact.linkage.spellings import spelling_groups
 from notifact.model import ANSWER_FIELDS, NO, SEXES, UNKNOWN, UNKNOWN_MONTH, YES
 from notifact.operators.cleaning import clean_fields, with_calendar_date
 from notifact.operators.components import connected_components
-from notifact.operators.joins import broadcast_if_few
-from notifact.session import materialize
+from notifact.operators.constraints import value_counts
+from notifact.operators.joins import broadcast_if_small
+from notifact.session import scratch_table
 
 MAX_CHANCE = 0.002
 MAX_SHIFT_DAYS = 3
@@ -45,19 +46,19 @@ def link_cases(
     highest probability of a coincidence at which a link is still made, so also about the share of records
     that get a false one. The days of linked records are at most `max_shift_days` apart.
     """
-    traits = _with_lookalike_rate(materialize(_traits(records)))
+    traits = _with_lookalike_rate(scratch_table(_traits(records)))
     missing = sum(F.isnull(name).cast("int") for name in _TRAITS)
     telling = traits.where((missing <= 1) & (_chance(F.lit(0)) <= max_chance))
 
     # Copies that arrive within the same minute become one report, so no flood of them reaches a window.
     report = F.struct(*_TRAITS, "minute", "lookalike_rate").alias("report")
-    reports = materialize(
+    reports = scratch_table(
         telling.groupBy(report).agg(F.min("record_id").alias("first_id"), F.count("*").alias("copies"))
     )
     copies = telling.select(report, "record_id").join(reports.where(F.col("copies") > 1), "report")
     neighbours = _neighbour_links(reports.select("report.*", "first_id"), max_chance, max_shift_days)
 
-    members = materialize(connected_components(neighbours.union(copies.select("record_id", "first_id"))))
+    members = scratch_table(connected_components(neighbours.union(copies.select("record_id", "first_id"))))
     cases = members.groupBy("component").agg(F.min("node").alias("case_id"), F.count("*").alias("case_records"))
     return members.join(cases, "component").select(
         F.col("node").alias("record_id"),
@@ -91,8 +92,8 @@ def monthly_overcount(records: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def _traits(records: DataFrame) -> DataFrame:
-    """record_id, the minute of arrival, and the five traits, each null where it can't be read."""
-    names = materialize(spelling_groups(records).select(F.col("spelling").alias("municipio"), "canonical"))
+    """record_id, the minute of arrival, and the five traits as numbers, each null where it can't be read."""
+    names = scratch_table(spelling_groups(records).select(F.col("spelling").alias("municipio"), "canonical"))
     place = F.coalesce("canonical", "municipio")
     age = F.regexp_extract("idadenadatanotificacao", r"\A\+?([0-9]{1,3})(?:[ .,]|\z)", 1).try_cast("int")
     sex = F.upper(F.substring("sexo", 1, 1))
@@ -104,7 +105,7 @@ def _traits(records: DataFrame) -> DataFrame:
     )
     read = (
         clean_fields(records)
-        .join(broadcast_if_few(names, names.count()), "municipio", "left")
+        .join(broadcast_if_small(names), "municipio", "left")
         .withColumns({"place": place, "age": age, "sex": sex, "answers": answers})
     )
     place, age, sex, answers = map(F.col, _PERSONAL_TRAITS)
@@ -114,18 +115,20 @@ def _traits(records: DataFrame) -> DataFrame:
         F.unix_date(lenient_date(F.col("datanotificacao"), _OTHER_DATE_FORMATS)).alias("day"),
         F.when(~place.isin("", UNKNOWN), F.xxhash64(place)).alias("place"),
         F.when(age <= OLDEST_PLAUSIBLE_AGE, age).alias("age"),
-        F.when(sex.isin(*SEXES), sex).alias("sex"),
-        F.when(answers != "?" * len(ANSWER_FIELDS), answers).alias("answers"),
+        F.when(sex.isin(*SEXES), F.ascii(sex)).alias("sex"),
+        F.when(answers != "?" * len(ANSWER_FIELDS), F.xxhash64(answers)).alias("answers"),
     )
 
 
 def _with_lookalike_rate(traits: DataFrame) -> DataFrame:
     """Add how many unrelated records with the same personal traits arrive per minute on the record's day."""
     size = max(traits.count(), 1)
-    rows = counted = traits.withColumn("arrival_day", F.floor(F.col("minute") / _MINUTES_PER_DAY))
-    for name in ("arrival_day", *_PERSONAL_TRAITS):
-        counts = materialize(rows.groupBy(name).agg(F.count("*").alias(f"{name}_records")))
-        counted = counted.join(broadcast_if_few(counts, counts.count()), name, "left")
+    counted = traits.withColumn("arrival_day", F.floor(F.col("minute") / _MINUTES_PER_DAY))
+    names = ["arrival_day", *_PERSONAL_TRAITS]
+    counts = scratch_table(value_counts(counted.unpivot([], names, "name", "value"), ["name", "value"]))
+    for name in names:
+        of_trait = counts.where(F.col("name") == name).drop("name").toDF(name, f"{name}_records")
+        counted = counted.join(broadcast_if_small(of_trait), name, "left")
     share = prod(F.coalesce(F.col(f"{name}_records") / size, F.lit(1.0)) for name in _PERSONAL_TRAITS)
     rate = share * F.col("arrival_day_records") / _MINUTES_PER_DAY
     return counted.select(*traits.columns, rate.alias("lookalike_rate"))
@@ -140,7 +143,7 @@ def _neighbour_links(reports: DataFrame, max_chance: float, max_shift_days: int)
     """Links between the `first_id`s of reports that are neighbours in some pass, and close enough."""
     passes = [
         F.struct(
-            F.xxhash64(F.lit(index), F.to_json(F.struct(*(n for n in _PERSONAL_TRAITS if n != left_out)))).alias("block"),
+            F.xxhash64(F.lit(index), *(F.xxhash64(n) for n in _PERSONAL_TRAITS if n != left_out)).alias("block"),
             (F.lit(0) if left_out == "day" else F.col("day")).alias("compared_day"),
             F.lit(left_out is None).alias("is_full_pass"),
             (F.lit(True) if left_out is None else F.isnull(left_out)).alias("is_seeking"),

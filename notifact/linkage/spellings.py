@@ -7,7 +7,7 @@ from notifact.functions.text import folded, stripped
 from notifact.model import FIELD_WIDTHS
 from notifact.operators.components import connected_components
 from notifact.operators.near_strings import one_edit_links
-from notifact.session import materialize
+from notifact.session import scratch_table
 
 # One edit turns almost any shorter name into a different one.
 SHORTEST_SPELLING = 5
@@ -20,7 +20,7 @@ def spelling_groups(records: DataFrame) -> DataFrame:
     everything that a chain of links connects.
     """
     fits = F.length("spelling").between(SHORTEST_SPELLING, FIELD_WIDTHS["municipio"])
-    spellings = materialize(
+    spellings = scratch_table(
         records.groupBy(stripped("municipio").alias("spelling"))
         .agg(F.count("*").alias("records"))
         .where(fits)
@@ -28,7 +28,6 @@ def spelling_groups(records: DataFrame) -> DataFrame:
     )
     components = connected_components(one_edit_links(spellings.select("node").distinct()))
     grouped = spellings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    grouped = materialize(grouped)
     groups = grouped.groupBy("component").agg(
         F.min(F.struct(-F.col("records"), "spelling"))["spelling"].alias("canonical"),
         F.count("*").alias("group_spellings"),

@@ -8,6 +8,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     IntegerType,
@@ -80,9 +81,9 @@ FIELDS = CORE_FIELDS + ANSWER_FIELDS
 FIELD_WIDTHS = dict.fromkeys(FIELDS, 50) | dict.fromkeys(("municipio", "classificacao", "evolucao"), 150)
 
 
-def columns(**types: DataType) -> StructType:
-    """A schema of nullable columns, in the order given."""
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+def columns(*first: StructField, **types: DataType) -> StructType:
+    """A schema of nullable columns in the order given, after any that are taken from another."""
+    return StructType([*first, *(StructField(name, data_type) for name, data_type in types.items())])
 
 
 @dataclass(frozen=True)
@@ -145,4 +146,4 @@ REQUIRED_COLUMNS = {FACT: ["is_confirmed", "is_death"]} | {
 FIELD_TYPES = dict.fromkeys(FIELDS, TEXT)
 RECORD_SCHEMA = columns(record_id=LONG, received_at=INSTANT, **FIELD_TYPES)
 UPDATE_SCHEMA = columns(update_id=LONG, record_id=LONG, received_at=INSTANT, **FIELD_TYPES)
-LINE_SCHEMA = StructType().add("line_id", LONG).add("file_name", TEXT).add("line_bytes", "binary")
+LINE_SCHEMA = columns(line_id=LONG, file_name=TEXT, line_bytes=BinaryType())

@@ -1,12 +1,11 @@
 """Cleaning records for the warehouse, and telling those that fit it from those that don't."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notifact.functions.codegen import in_own_method
 from notifact.functions.dates import day_first_date, within
 from notifact.functions.text import cleaned, longer_than, stripped
 from notifact.model import CALENDAR_RANGE, FIELD_WIDTHS, FIELDS, DateRange
@@ -25,18 +24,14 @@ def clean_fields(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFram
     return records.withColumns({name: cleaned(name) for name in fields})
 
 
-def accepted_records(records: DataFrame) -> DataFrame:
-    """The records whose fields all fit their widths, cleaned."""
-    return clean_fields(records.where(~_has_oversized_field()))
-
-
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The other records, as they came, with the `reason`."""
+def screen(records: DataFrame) -> DataFrame:
+    """The records cleaned, with a unique `row_id` and the `reason` why they don't fit, empty if they do."""
     faults = (
         F.when(longer_than(name, width), f"{name} is longer than {width} characters")
         for name, width in FIELD_WIDTHS.items()
     )
-    return records.where(_has_oversized_field()).withColumn("reason", F.concat_ws("; ", *faults))
+    verdict = {"row_id": F.monotonically_increasing_id(), "reason": in_own_method(F.concat_ws("; ", *faults))}
+    return clean_fields(records.withColumns(verdict))
 
 
 def with_calendar_date(records: DataFrame, days: DateRange = CALENDAR_RANGE) -> DataFrame:
@@ -46,7 +41,3 @@ def with_calendar_date(records: DataFrame, days: DateRange = CALENDAR_RANGE) ->
         .withColumn("cal_date", day_first_date(F.col("cal_date")))
         .withColumn("cal_date", within(F.col("cal_date"), days))
     )
-
-
-def _has_oversized_field() -> Column:
-    return reduce(or_, (longer_than(name, width) for name, width in FIELD_WIDTHS.items()))

@@ -1,48 +1,50 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notifact.session import materialize
+from notifact.session import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node that the two-column `links` join to another.
 
-    A component is named after one of its nodes. In each pass, every node joins whichever of itself and
-    its neighbours hashes lowest, and the graph shrinks to the links between those leaders. A pass removes
-    a constant share of the nodes, so even a long chain needs only logarithmically many.
+    A component is named after one of its nodes. In each pass every node picks a leader nearby, and the
+    graph shrinks to the links between leaders. That removes a constant share of the nodes, so even a long
+    chain needs only logarithmically many passes.
     """
-    forward = links.toDF("node", "neighbour")
-    both_ways = F.array(F.struct("node", "neighbour"), F.struct("neighbour", "node").cast(forward.schema))
-    edges = _simplified(forward.select(F.inline(both_ways)))
+    edges = _simplified(links)
     passes = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
+        leaders = scratch_table(_leaders(edges, len(passes)))
         passes.append(leaders)
-        halfway = edges.join(leaders, "node").select("neighbour", "leader").toDF("node", "neighbour")
-        edges = _simplified(halfway.join(leaders, "node").select("leader", "neighbour"))
-    if not passes:
-        return edges.toDF("node", "component")
-    return reduce(_expand, reversed(passes)).toDF("node", "component")
+        for end in edges.columns:
+            edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        edges = _simplified(edges)
+
+    components = edges.limit(0).toDF("node", "component")
+    for leaders in reversed(passes):
+        followed = leaders.join(components.toDF("leader", "component"), "leader", "left")
+        components = followed.select("node", F.coalesce("component", "leader").alias("component"))
+    return components
 
 
 def _simplified(pairs: DataFrame) -> DataFrame:
-    edges = pairs.toDF("node", "neighbour")
-    return materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
+    """Each link once, without loops."""
+    ends = pairs.toDF("a", "b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    return scratch_table(ends.where(F.col("low") < F.col("high")).distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("holder"))
+def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
+    """Each node's leader: the neighbour with the lowest hash.
 
-    best = F.min(F.least(ticket("node"), ticket("neighbour")))
-    return edges.groupBy("node").agg(best["holder"].alias("leader"))
+    In every other pass a node may lead itself. Without that a pair would swap names for ever; with it
+    alone, the many typos around one name would only halve from pass to pass.
+    """
 
+    def ticket(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(pass_number), name).alias("hash"), F.col(name).alias("holder"))
 
-def _expand(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Hand the final leaders of a later pass down to the nodes of the pass before it."""
-    followed = earlier.join(later.toDF("leader", "final"), "leader", "left")
-    return followed.select("node", F.coalesce("final", "leader").alias("leader"))
+    offer = ticket("neighbour") if pass_number % 2 else F.least(ticket("node"), ticket("neighbour"))
+    both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
+    return both_ways.groupBy("node").agg(F.min(offer)["holder"].alias("leader"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from notifact.corrections.history import STATE, state_periods, states_as_of
 from notifact.corrections.summary import MonthlySummary
-from notifact.corrections.versions import as_current, current_table, merge_updates
+from notifact.corrections.versions import apply_updates
 from notifact.functions.dates import utc_midnight
 from notifact.session import scratch_folder
 from notifact.sources.datasets import read_records, read_updates
@@ -16,9 +16,8 @@ from notifact.sources.table import save
 
 def notification_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in its latest version, read back from the merged table."""
-    table = current_table(spark, scratch_folder(spark, "current"))
-    table.replace(merge_updates(as_current(read_records(spark, data_dir)), read_updates(spark, data_dir)))
-    return table.read()
+    originals, updates = read_records(spark, data_dir), read_updates(spark, data_dir)
+    return apply_updates(originals, updates, scratch_folder(spark, "current")).read()
 
 
 def notification_history(spark: SparkSession, data_dir: str) -> DataFrame:

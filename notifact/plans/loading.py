@@ -30,7 +30,7 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after loading the extract: the records that fit the declared widths, cleaned."""
     warehouse = _empty_warehouse(spark)
-    warehouse.replace_staging(read_records_as_delivered(spark, data_dir))
+    warehouse.staging.replace(read_records_as_delivered(spark, data_dir))
     return warehouse.staging.read().select("record_id", *FIELDS)
 
 

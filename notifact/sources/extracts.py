@@ -121,15 +121,17 @@ class Extracts:
 
         `max_records` keeps only the first records, in order of file name and line, for a trial run.
         """
-        layouts = self._files.where(F.size("lacks") == 0).select("file_path", "file_name", "positions")
-        file_count, width = layouts.agg(F.count("*"), F.max(F.array_max("positions"))).first()
+        layouts = self._files.where(F.size("lacks") == 0).selectExpr(
+            "file_path", "file_name", *(f"INT(array_position(names, '{name}')) - 1 AS {name}" for name in FIELDS)
+        )
+        file_count, width = layouts.agg(F.count("*"), F.max(F.greatest(*FIELDS)) + 1).first()
         rows = self._values(width or 1).join(broadcast_if_few(layouts, file_count), "file_path")
-        picked = {name: F.expr(f"get(values, positions[{index}] - 1)") for index, name in enumerate(FIELDS)}
-        rows = rows.withColumns(picked).select("file_name", "position", *FIELDS)
+        rows = rows.selectExpr("file_name", "position", *(f"get(values, {name}) AS {name}" for name in FIELDS))
         if max_records is not None:
             rows = number_rows(rows, ["file_name", "position"], "number")
             rows = rows.where(F.col("number") <= max_records)
-        return rows.select("file_name", *FIELDS).replace(list(MISSING_VALUE_MARKERS), None, list(FIELDS))
+        markers = ", ".join(f"'{marker}'" for marker in MISSING_VALUE_MARKERS)
+        return rows.selectExpr("file_name", *(f"IF({name} IN ({markers}), NULL, {name}) AS {name}" for name in FIELDS))
 
     def _reader(self) -> DataFrameReader:
         return self._spark.read.option("recursiveFileLookup", True)
@@ -159,8 +161,8 @@ class Extracts:
             "file_path",
             _name_within(F.col("file_path"), self._root).alias("file_name"),
             "records",
+            "names",
             absent_fields(F.col("names"), required).alias("lacks"),
-            F.array(*(F.array_position("names", name).cast("int") for name in FIELDS)).alias("positions"),
         )
 
     def _values(self, width: int) -> DataFrame:

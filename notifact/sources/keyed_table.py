@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from notifact.model import INT
+from notifact.model import INT, columns
 from notifact.sources.table import Batch, Table
 
 # Ids ascend with time and changes mostly concern recent ids, so a bucket holds a run of 16.8 million
@@ -25,7 +25,7 @@ class KeyedTable:
 
     def create(self, schema: StructType) -> None:
         """Publish an empty table, unless there is one already."""
-        self.table.create(StructType([*schema.fields, StructField(_BUCKET, INT)]))
+        self.table.create(columns(*schema, **{_BUCKET: INT}))
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """All rows, or those of some buckets."""

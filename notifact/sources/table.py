@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 from notifact.operators.frames import no_rows
 from notifact.sources.files import Folder
 
-Audit = Callable[[DataFrame], None]
+# Called with the rows as written, before they are published. If it raises, they never are.
+OnWritten = Callable[[DataFrame], None]
 
 _LISTINGS = "_listings"
 _WRITE_PREFIX = "write="
@@ -78,31 +79,28 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Publish an empty table, unless there is one already."""
         if not self.exists():
-            self.clear(schema)
+            self._publish(_Listing(), schema, [])
 
-    def clear(self, schema: StructType) -> None:
-        """Publish an empty table in place of whatever there is."""
-        self._publish(self._listing(), schema, [])
-
-    def replace(self, rows: DataFrame, audit: Audit | None = None, batch: Batch | None = None) -> None:
-        """Make `rows` the whole table. `audit` sees them as written, and may raise to prevent it."""
+    def replace(self, rows: DataFrame, batch: Batch | None = None, on_written: OnWritten | None = None) -> None:
+        """Make `rows` the whole table."""
         listing = self._listing()
         if not _has_taken(listing, batch):
-            self._publish(listing, rows.schema, self._write(listing, rows, audit), batch)
+            self._publish(listing, rows.schema, self._write(listing, rows, on_written), batch)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, on_written: OnWritten | None = None) -> None:
         """Add rows to an existing table."""
         listing = self._existing_listing()
         if not _has_taken(listing, batch):
             schema = StructType.fromJson(listing.schema)
-            self._publish(listing, schema, listing.folders + self._write(listing, rows.to(schema)), batch)
+            written = self._write(listing, rows.to(schema), on_written)
+            self._publish(listing, schema, listing.folders + written, batch)
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[int], audit: Audit | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Collection[int], on_written: OnWritten | None = None) -> None:
         """Make `rows` the content of the given partitions. The files of all others stay as they are."""
         listing = self._existing_listing()
         schema = StructType.fromJson(listing.schema)
         replaced = tuple(f"/{self.partition_column}={value}" for value in values)
-        written = self._write(listing, rows.to(schema), audit)
+        written = self._write(listing, rows.to(schema), on_written)
         if not all(name.endswith(replaced) for name in written):
             raise ValueError(f"Some rows lie outside {self.partition_column} {sorted(values)}.")
         kept = [name for name in listing.folders if not name.endswith(replaced)]
@@ -113,15 +111,15 @@ class Table:
         by = [self.partition_column] if self.partition_column else []
         self.replace(self.read().hint("rebalance", *by))
 
-    def _write(self, listing: _Listing, rows: DataFrame, audit: Audit | None = None) -> list[str]:
+    def _write(self, listing: _Listing, rows: DataFrame, on_written: OnWritten | None = None) -> list[str]:
         name = f"{_WRITE_PREFIX}v{listing.version + 1}-{uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_column)
         folders = [name]
         if self.partition_column:
             prefix = f"{self.partition_column}="
             folders = [f"{name}/{part}" for part in self._folder.names(name) if part.startswith(prefix)]
-        if audit:
-            audit(self._read(folders, rows.schema))
+        if on_written:
+            on_written(self._read(folders, rows.schema))
         return folders
 
     def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from notifact.model import CALENDAR_RANGE, FIELDS, DateRange
-from notifact.operators.cleaning import accepted_records, rejected_records, require_fields
+from notifact.operators.cleaning import require_fields
 from notifact.operators.facts import build_facts
 from notifact.session import run_together
 from notifact.sources.extracts import Dialect, Extracts
 from notifact.sources.table import Batch
 from notifact.streaming.runner import MAX_FILES_PER_BATCH, for_each_batch, watch_paths
+from notifact.warehouse.staging import Staging
 from notifact.warehouse.store import Warehouse
 
 
@@ -29,17 +30,17 @@ def start_staging_files(
     wide, go to quarantine. The stream only tracks paths, at most `max_files` per batch; the batch reader
     then binds each file's columns by its own header.
     """
-    warehouse = Warehouse(spark, location)
+    staging = Staging(spark, location)
     arrivals = watch_paths(spark, input_folder, max_files)
-    warehouse.create_intake_tables()
+    staging.create()
 
     def stage(files: DataFrame, batch: Batch) -> None:
         paths = [file.path for file in files.collect()]
         if paths:
             extracts = Extracts(spark, input_folder, FIELDS, dialect, paths)
             writes = [
-                partial(warehouse.append_staging, extracts.records(), batch),
-                partial(warehouse.quarantined_files.append, extracts.skipped_files(), batch),
+                partial(staging.append, extracts.records(), batch),
+                partial(staging.quarantined_files.append, extracts.skipped_files(), batch),
             ]
             run_together(spark, writes)
 
@@ -59,16 +60,11 @@ def start_warehouse_load(
     warehouse.extend_calendar(calendar)
     held_keys = warehouse.highest_fact_keys()
 
-    def add_facts(rows: DataFrame, batch: Batch) -> None:
-        accepted = accepted_records(rows).select(*FIELDS).persist()
-        try:
-            warehouse.add_members(accepted, above=held_keys)
-            warehouse.fact.append(build_facts(accepted, warehouse.members()), batch)
-        finally:
-            accepted.unpersist()
-
     def load(rows: DataFrame, batch: Batch) -> None:
-        quarantine = partial(warehouse.quarantined_records.append, rejected_records(rows), batch)
-        run_together(warehouse.spark, [partial(add_facts, rows, batch), quarantine])
+        def add_facts(staged: DataFrame) -> None:
+            warehouse.add_members(staged, above=held_keys)
+            warehouse.fact.append(build_facts(staged, warehouse.members()), batch)
+
+        warehouse.staging.append(rows, batch, on_staged=add_facts)
 
     return for_each_batch(records, "warehouse_load", location, load, every)

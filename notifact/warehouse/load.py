@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notifact.functions.ages import AgeRule, strict_band
+from notifact.functions.dates import day_first_date
+from notifact.functions.text import stripped
 from notifact.model import CALENDAR, CALENDAR_RANGE, FIELDS, DateRange
-from notifact.operators.cleaning import require_fields, with_calendar_date
+from notifact.operators.cleaning import require_fields
 from notifact.operators.facts import build_facts
 from notifact.operators.joins import broadcast_if_small
 from notifact.session import run_together
@@ -53,7 +55,7 @@ def load_extracts(
     """Refresh the warehouse at `location` from delimited files, quarantining those that lack a field."""
     extracts = Extracts(spark, input_folder, FIELDS, dialect)
     warehouse = Warehouse(spark, location)
-    warehouse.quarantined_files.replace(extracts.skipped_files())
+    warehouse.staging.quarantined_files.replace(extracts.skipped_files())
     return load_records(extracts.records(max_records), location, options)
 
 
@@ -69,17 +71,16 @@ def load_records(records: DataFrame, location: str, options: LoadOptions = LoadO
     options.after_step("dimensions")
     star = warehouse.star()
     facts = build_facts(staged, star.all_members())
-    warehouse.fact.replace(facts, audit=lambda written: require_integrity(star.with_facts(written)))
+    warehouse.fact.replace(facts, on_written=lambda written: require_integrity(star.with_facts(written)))
     options.after_step("fact")
     return warehouse
 
 
 def backfill_year(records: DataFrame, location: str, year: int) -> Warehouse:
     """Replace the facts of one year with the extract's records of that year. No other year is rewritten."""
-    days = DateRange.of_year(year)
-    mentions_year = records.where(F.col("datanotificacao").contains(f"/{year:04d}"))
-    of_year = with_calendar_date(mentions_year, days).where(F.col("cal_date").isNotNull())
-    warehouse = _stage(of_year, location, days)
+    mentions_year = F.col("datanotificacao").contains(f"/{year:04d}")
+    is_of_year = F.year(day_first_date(stripped("datanotificacao"))).eqNullSafe(year)
+    warehouse = _stage(records.where(mentions_year & is_of_year), location, DateRange.of_year(year))
     staged = warehouse.staging.read()
     warehouse.add_members(staged, above=warehouse.highest_fact_keys())
 
@@ -91,18 +92,18 @@ def backfill_year(records: DataFrame, location: str, year: int) -> Warehouse:
         require_integrity(star.with_facts(written.join(days_of_year, CALENDAR.key, "left_semi")))
 
     facts = build_facts(staged, star.all_members()).unionByName(strays)
-    warehouse.fact.replace_partitions(facts, [year], audit)
+    warehouse.fact.replace_partitions(facts, [year], on_written=audit)
     return warehouse
 
 
 def _stage(records: DataFrame, location: str, days: DateRange) -> Warehouse:
     require_fields(records)
     warehouse = Warehouse(records.sparkSession, location)
-    warehouse.create_intake_tables()
+    warehouse.staging.create()
 
     def prepare_star() -> None:
         warehouse.create_missing_tables()
         warehouse.extend_calendar(days)
 
-    run_together(warehouse.spark, [partial(warehouse.replace_staging, records), prepare_star])
+    run_together(warehouse.spark, [partial(warehouse.staging.replace, records), prepare_star])
     return warehouse

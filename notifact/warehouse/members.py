@@ -19,8 +19,8 @@ class DimensionTable:
 
     def initialize(self) -> None:
         """Create the table if it is absent, and add the unknown member before any data can claim it."""
-        self.table.create(self.dimension.schema)
-        self.add_keyed(unknown_member(self.table.spark, self.dimension))
+        add = self.add_keyed if self.table.exists() else self.copy_from
+        add(unknown_member(self.table.spark, self.dimension))
 
     def copy_from(self, members: DataFrame) -> None:
         """Start over from members that were keyed elsewhere."""
