@@ -60,7 +60,7 @@ def frequent_municipalities(records: DataFrame, one_in: int = 100) -> DataFrame:
     Tasks combine counts before the shuffle, so exact counts cost no more here than a sketch's would.
     """
     counts = (
-        records.dropna(subset="municipio")
+        records.where(F.isnotnull("municipio"))
         .groupBy(F.col("municipio").alias("municipality"))
         .agg(F.count("*").alias("notifications"))
     )

@@ -10,12 +10,12 @@ TOTALS = ("notifications", "confirmed", "deaths")
 
 def confirmed_flag(classification: Column) -> Column:
     """1 for a confirmed case, else 0, also for null. Text compares exactly."""
-    return F.when(classification == CONFIRMED, 1).otherwise(0)
+    return F.when(classification.eqNullSafe(CONFIRMED), 1).otherwise(0)
 
 
 def death_flag(outcome: Column) -> Column:
     """1 for a death from the disease, confirmed or not, else 0, also for null. Text compares exactly."""
-    return F.when(outcome == DEATH, 1).otherwise(0)
+    return F.when(outcome.eqNullSafe(DEATH), 1).otherwise(0)
 
 
 def total(amount: Column | str) -> Column:

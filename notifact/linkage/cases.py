@@ -25,7 +25,7 @@ from notifact.model import ANSWER_FIELDS, NO, SEXES, UNKNOWN, UNKNOWN_MONTH, YES
 from notifact.operators.cleaning import clean_fields, with_calendar_date
 from notifact.operators.components import connected_components
 from notifact.operators.constraints import value_counts
-from notifact.operators.joins import broadcast_if_small
+from notifact.operators.joins import broadcast_if_small, lookup_side
 from notifact.session import scratch_table
 
 MAX_CHANCE = 0.002
@@ -60,7 +60,7 @@ def link_cases(
 
     members = scratch_table(connected_components(neighbours.union(copies.select("record_id", "first_id"))))
     cases = members.groupBy("component").agg(F.min("node").alias("case_id"), F.count("*").alias("case_records"))
-    return members.join(cases, "component").select(
+    return members.join(lookup_side(cases), "component").select(
         F.col("node").alias("record_id"),
         "case_id",
         "case_records",
@@ -156,7 +156,8 @@ def _neighbour_links(reports: DataFrame, max_chance: float, max_shift_days: int)
     def candidate(offset: int) -> Column:
         shift = F.abs(F.col("compared_day") - F.lead("compared_day", offset).over(in_time))
         gap = F.abs(F.col("minute") - F.lead("minute", offset).over(in_time))
-        chance = _chance(F.greatest(gap, shift * _MINUTES_PER_DAY))
+        # Each day of shift widens the search, so the two must have arrived that much closer together.
+        chance = _chance(gap) * (1 + shift)
         partner = F.lead("first_id", offset).over(in_time)
         return F.when(shift <= max_shift_days, F.struct(chance.alias("chance"), partner.alias("partner")))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from notifact.functions.text import folded, stripped
 from notifact.model import FIELD_WIDTHS
 from notifact.operators.components import connected_components
+from notifact.operators.joins import lookup_side
 from notifact.operators.near_strings import one_edit_links
 from notifact.session import scratch_table
 
@@ -33,4 +34,4 @@ def spelling_groups(records: DataFrame) -> DataFrame:
         F.count("*").alias("group_spellings"),
         F.sum("records").alias("group_records"),
     )
-    return grouped.join(groups, "component").drop("node", "component")
+    return grouped.join(lookup_side(groups), "component").drop("node", "component")

@@ -9,17 +9,19 @@ from notifact.functions.ages import strict_band
 from notifact.functions.dates import day_first_date
 from notifact.functions.measures import confirmed_flag, death_flag
 from notifact.model import (
+    ANSWER_FIELDS,
     CALENDAR,
-    COMORBIDITIES,
-    FACT_KEYS,
+    COMORBIDITY,
+    FACT_MEASURES,
     FACT_SCHEMA,
     FACT_YEAR,
-    OBSERVED_DIMENSIONS,
+    LOCATION,
+    PROFILE,
     UNKNOWN_KEY,
     UNKNOWN_YEAR,
     Dimension,
 )
-from notifact.operators.joins import broadcast_if_small
+from notifact.operators.joins import broadcast_if_small, lookup_side
 
 
 def look_up(rows: DataFrame, members: DataFrame, dimension: Dimension, also: Sequence[str] = ()) -> DataFrame:
@@ -32,29 +34,38 @@ def look_up(rows: DataFrame, members: DataFrame, dimension: Dimension, also: Seq
         F.min(dimension.key).alias(dimension.key),
         *(F.min_by(name, dimension.key).alias(name) for name in also),
     )
-    return rows.join(broadcast_if_small(keys), natural_key, "left")
+    return rows.join(lookup_side(keys), natural_key, "left")
 
 
 def build_facts(
     cleaned_records: DataFrame, members: Mapping[Dimension, DataFrame], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One fact per record, after the `keep` columns. A failed lookup gives the unknown member's key."""
+    """One fact per record, after the `keep` columns. A failed lookup gives the unknown member's key.
+
+    There is a key for each dimension in `members`, which must include the calendar.
+    """
+    natural_keys = {
+        CALENDAR: [day_first_date(F.col("datanotificacao"))],
+        LOCATION: [F.col("municipio")],
+        PROFILE: [strict_band(F.col("idadenadatanotificacao")), F.col("sexo")],
+        COMORBIDITY: [F.col(name) for name in ANSWER_FIELDS],
+    }
     rows = cleaned_records.select(
         *keep,
-        day_first_date(F.col("datanotificacao")).alias("cal_date"),
-        F.col("municipio").alias("municipality"),
-        strict_band(F.col("idadenadatanotificacao")).alias("age_band"),
-        F.col("sexo").alias("sex"),
-        *(F.col(comorbidity.field).alias(comorbidity.attribute) for comorbidity in COMORBIDITIES),
+        *(
+            value.alias(name)
+            for dimension in members
+            for name, value in zip(dimension.natural_key, natural_keys[dimension])
+        ),
         F.lit(1).alias("notifications"),
         confirmed_flag(F.col("classificacao")).alias("is_confirmed"),
         death_flag(F.col("evolucao")).alias("is_death"),
     )
-    rows = look_up(rows, members[CALENDAR], CALENDAR, also=["cal_year"])
-    for dimension in OBSERVED_DIMENSIONS:
-        rows = look_up(rows, members[dimension], dimension)
-    facts = rows.select(*keep, *FACT_SCHEMA.names, F.col("cal_year").alias(FACT_YEAR))
-    return facts.fillna(dict.fromkeys(FACT_KEYS, UNKNOWN_KEY) | {FACT_YEAR: UNKNOWN_YEAR})
+    for dimension, known in members.items():
+        rows = look_up(rows, known, dimension, also=["cal_year"] if dimension is CALENDAR else [])
+    keys = [dimension.key for dimension in members]
+    facts = rows.select(*keep, *keys, *FACT_MEASURES, F.col("cal_year").alias(FACT_YEAR))
+    return facts.fillna(dict.fromkeys(keys, UNKNOWN_KEY) | {FACT_YEAR: UNKNOWN_YEAR})
 
 
 def with_fact_year(facts: DataFrame, calendar: DataFrame) -> DataFrame:

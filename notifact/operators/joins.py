@@ -7,6 +7,7 @@ check gets no hint: the join shuffles, and adaptive execution splits the partiti
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notifact.session import scratch_table
 from notifact.sources.files import stored_bytes
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -27,3 +28,12 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Hint at broadcasting narrow rows that the caller has counted, if they are few."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
+def lookup_side(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate of a stored table for being joined, on its grouping key, to rows with hot keys.
+
+    A large one is written out first. Spark would otherwise reuse the aggregate's shuffle for the join, and
+    it doesn't split the partitions of such a join.
+    """
+    return F.broadcast(per_key) if is_small(per_key) else broadcast_if_small(scratch_table(per_key))

@@ -18,7 +18,7 @@ def check_files(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     `copy_of` names the lowest other file with the same lines in the same order.
     """
     shapes = materialize(_line_shapes(lines, dialect))
-    headers = shapes.dropna(subset="width").groupBy("file_name").agg(
+    headers = shapes.where(F.isnotnull("width")).groupBy("file_name").agg(
         F.min("first")["line"].alias("header"), F.min_by("width", "first").alias("header_width")
     )
     width, count = F.col("width"), F.col("lines")

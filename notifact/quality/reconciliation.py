@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from notifact.functions.dates import month_label
 from notifact.functions.measures import TOTALS, totals
 from notifact.functions.text import cleaned
-from notifact.model import CALENDAR, CALENDAR_RANGE, DIMENSIONS, LOCATION, UNKNOWN_MONTH, DateRange
+from notifact.model import CALENDAR, CALENDAR_RANGE, LOCATION, UNKNOWN_MONTH, DateRange
 from notifact.operators.cleaning import clean_fields, with_calendar_date
 from notifact.operators.constraints import value_counts
 from notifact.operators.dimensions import calendar_days
 from notifact.operators.facts import build_facts
-from notifact.operators.frames import no_rows, stack
-from notifact.reports.flat import flat_table
+from notifact.operators.frames import stack
+from notifact.reports.flat import with_dates_and_flags
 from notifact.warehouse.star import Star
 
 _UNDATED = "undated"
@@ -27,14 +27,11 @@ def reconcile_paths(records: DataFrame, days: DateRange = CALENDAR_RANGE) -> Dat
     The paths differ on padded text, year-first dates and days outside the calendar. Only three fields
     matter, so both run on the distinct combinations of those, weighted by how often each occurs.
     """
-    spark = records.sparkSession
-    combinations = value_counts(records, ["datanotificacao", "classificacao", "evolucao"])
-    weighted = stack([combinations, no_rows(spark, records.schema)])
-
-    calendar = calendar_days(spark, days)
-    members = {dimension: no_rows(spark, dimension.schema) for dimension in DIMENSIONS} | {CALENDAR: calendar}
-    facts = build_facts(clean_fields(weighted), members, keep=["occurrences"])
-    paths = {"flat": flat_table(weighted), "star": facts.join(calendar, CALENDAR.key, "left")}
+    fields = ["datanotificacao", "classificacao", "evolucao"]
+    weighted = value_counts(records, fields)
+    calendar = calendar_days(records.sparkSession, days)
+    facts = build_facts(clean_fields(weighted, fields), {CALENDAR: calendar}, keep=["occurrences"])
+    paths = {"flat": with_dates_and_flags(weighted), "star": facts.join(calendar, CALENDAR.key, "left")}
 
     weight = F.col("occurrences")
     amounts = stack(

@@ -25,6 +25,12 @@ TOP_COMORBIDITIES = 5
 def flat_table(records: DataFrame, other_date_formats: Sequence[str] = ()) -> DataFrame:
     """The records with cal_date, year_month, cal_year, is_confirmed, is_death and age added."""
     require_fields(records, CORE_FIELDS)
+    typed = with_dates_and_flags(records, other_date_formats)
+    return typed.withColumn("age", flat_age(F.col("idadenadatanotificacao")))
+
+
+def with_dates_and_flags(records: DataFrame, other_date_formats: Sequence[str] = ()) -> DataFrame:
+    """The part of the flat table that needs only the date, classification and outcome."""
     day = F.col("cal_date")
     return records.withColumn("cal_date", lenient_date(F.col("datanotificacao"), other_date_formats)).withColumns(
         {
@@ -32,7 +38,6 @@ def flat_table(records: DataFrame, other_date_formats: Sequence[str] = ()) -> Da
             "cal_year": F.coalesce(F.year(day), F.lit(UNKNOWN_YEAR)),
             "is_confirmed": confirmed_flag(F.col("classificacao")),
             "is_death": death_flag(F.col("evolucao")),
-            "age": flat_age(F.col("idadenadatanotificacao")),
         }
     )
 

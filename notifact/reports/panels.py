@@ -51,7 +51,7 @@ def monthly_series(rows: DataFrame, choices: YearChoices) -> DataFrame:
 
 def municipality_totals(rows: DataFrame, choices: YearChoices, also_by: Sequence[str] = ()) -> DataFrame:
     """Notifications per municipality, and per any further attributes."""
-    return choices.sums(rows.dropna(subset="municipality"), ["municipality", *also_by], ["notifications"])
+    return choices.sums(rows.where(F.isnotnull("municipality")), ["municipality", *also_by], ["notifications"])
 
 
 def top_municipalities(rows: DataFrame, choices: YearChoices, k: int, also_by: Sequence[str] = ()) -> DataFrame:

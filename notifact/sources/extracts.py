@@ -97,13 +97,14 @@ class Extracts:
         paths: Sequence[str] | None = None,
     ):
         folder = Folder(spark, location)
-        if not folder.exists():
-            raise FileNotFoundError(f"There are no extracts at {location}.")
         self._spark = spark
         self._dialect = dialect
         self._root = folder.path
         self._paths = [glob_escaped(path) for path in paths or [folder.path]]
-        self._outline = materialize(self._outline_files())
+        # An empty folder is an error too, or a failed delivery would empty the warehouse.
+        if not folder.exists() or not (text := self._reader().text(self._paths)).inputFiles():
+            raise FileNotFoundError(f"There are no extracts at {location}.")
+        self._outline = materialize(self._outline_files(text))
         self._files = self._describe_files(required)
 
     def skipped_files(self) -> DataFrame:
@@ -136,14 +137,13 @@ class Extracts:
     def _reader(self) -> DataFrameReader:
         return self._spark.read.option("recursiveFileLookup", True)
 
-    def _outline_files(self) -> DataFrame:
+    def _outline_files(self, text: DataFrame) -> DataFrame:
         """Per file, its first line that isn't blank and its number of such lines.
 
         Spark's CSV reader also skips lines of tabs and other control characters, which are records in
         this format. Each of those gets a row of its own here, so that it can be put back.
         """
-        text = F.decode(F.col("value").cast("binary"), self._dialect.encoding)
-        lines = self._reader().text(self._paths).select(*_origin(), text.alias("line"))
+        lines = text.select(*_origin(), F.decode(F.col("value").cast("binary"), self._dialect.encoding).alias("line"))
         line = F.col("line")
         counted = ~is_blank(line)
         control_line = F.when((line < "!") & counted & ~line.rlike(r"[^\x00-\x20]"), line)

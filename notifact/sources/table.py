@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from notifact.operators.frames import no_rows
-from notifact.sources.files import Folder
+from notifact.sources.files import Folder, glob_escaped
 
 # Called with the rows as written, before they are published. If it raises, they never are.
 OnWritten = Callable[[DataFrame], None]
@@ -126,7 +126,7 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
+        return reader.parquet(*(glob_escaped(f"{self.path}/{name}") for name in folders)).select(schema.names)
 
     def _publish(
         self, previous: _Listing, schema: StructType, folders: list[str], batch: Batch | None = None

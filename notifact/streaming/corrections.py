@@ -90,8 +90,8 @@ def start_death_matching(
         buckets = arrived.buckets_of(rows)
         arrived.append(rows, batch)
         nearby = arrived.read(buckets)
-        reports = nearby.dropna(subset="reported_at").select("record_id", "municipio", "reported_at")
-        deaths = nearby.dropna(subset="update_id").select("record_id", "update_id", "updated_at").distinct()
+        reports = nearby.where(F.isnotnull("reported_at")).select("record_id", "municipio", "reported_at")
+        deaths = nearby.where(F.isnotnull("update_id")).select("record_id", "update_id", "updated_at").distinct()
         waiting = deaths.join(matches.read(buckets), "update_id", "left_anti")
         elapsed = F.unix_micros("updated_at") - F.unix_micros("reported_at")
         in_time = elapsed.between(0, timedelta(hours=within_hours) // timedelta(microseconds=1))

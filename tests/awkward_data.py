@@ -17,9 +17,9 @@ DATES = [
     *("001/03/2021", "10/03/21", "10/03/2021 08:00", " 10/03/2021", "15/06/2023\n", "١/٣/٢٠٢١", "", None),
 ]
 NAMES = [
-    *("SERRA", "SERRA", "Serra", "SERRÁ", "SERRÁ", "SERA", "TERRA", "TERRAS", " SERRA\x1f"),
-    *("ÁGUA DOCE", "AGUA DOCE", "AGUA  DOCE", "STRAßE", "STRASSE", "😀😀😀😀😀", "😀😀x😀😀", "￮ABCD"),
-    *('A;"B"', UNKNOWN, "Todos", "​SERRA", "é" * 150, "é" * 151, " " * 200 + "X", " ", "", None),
+    *("SERRA", "SERRA", "Serra", "SERRÁ", "SERRA\u0301", "SERA", "TERRA", "TERRAS", "\u2003SERRA\x1f"),
+    *("ÁGUA DOCE", "AGUA DOCE", "AGUA  DOCE", "STRAßE", "STRASSE", "😀😀😀😀😀", "😀😀x😀😀", "\uffeeABCD"),
+    *('A;"B"', UNKNOWN, "Todos", "\u200bSERRA", "é" * 150, "é" * 151, " " * 200 + "X", " ", "", None),
 ]
 AGES = [
     *("0", "9", "10", "45", "79", "80", "119", "120", "007", "45.7", "-0.5", "-3", "+34", "1e1", ".5", "5."),
@@ -32,7 +32,7 @@ VALUES = {
     "idadenadatanotificacao": AGES,
     "sexo": ["M", "M", "M", "F", "F", "F", "f", "F ", "I", "", "s" * 51, None],
     "classificacao": [CONFIRMED, CONFIRMED, f"\x85{CONFIRMED}", "CONFIRMADOS", "Suspeito", None],
-    "evolucao": [DEATH, DEATH, f"{DEATH}　", "Obito pelo COVID-19", "Cura", None],
+    "evolucao": [DEATH, DEATH, f"{DEATH}\u3000", "Obito pelo COVID-19", "Cura", None],
 } | dict.fromkeys(ANSWER_FIELDS, [NO] * 14 + [YES] * 6 + [f"{YES} ", "SIM", "", None])
 INSTANTS = [
     *("2021-03-10 00:00", "2021-03-24 23:59:59", "2021-03-25 00:00", "2021-04-09 00:00"),
@@ -74,7 +74,7 @@ def _message(chance: random.Random, **ids: int) -> dict:
 
 def _dimensions(chance: random.Random) -> dict[str, list]:
     days = [date(2020, 11, 1) + timedelta(days=n) for n in range(480)] + [date(2023, 6, 15), date(2025, 1, 1)]
-    names = ["SERRA", "SERRA ", "Serra", "", "Todos", "😀😀😀😀😀", "￮ABCD", "UNUSED"]
+    names = ["SERRA", "SERRA ", "Serra", "", "Todos", "😀😀😀😀😀", "\uffeeABCD", "UNUSED"]
     profiles = [(band, sex) for band in (*AGE_BANDS[::2], UNKNOWN) for sex in ("M", "F", "F ", "")]
     answers = sorted({tuple(chance.choices([YES, NO, f"{YES} ", ""], [4, 4, 1, 1], k=6)) for _ in range(30)})
 

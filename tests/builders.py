@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from notifact.model import ANSWER_FIELDS, CONFIRMED, NO, RECORD_SCHEMA, UPDATE_SCHEMA
+from notifact.model import (
+    ANSWER_FIELDS,
+    ANSWERS,
+    CONFIRMED,
+    DIMENSIONS,
+    FACT,
+    NO,
+    RECORD_SCHEMA,
+    STAR_SCHEMAS,
+    UPDATE_SCHEMA,
+)
+from notifact.warehouse.star import Star
 
 HEADER = (
     "DataNotificacao;Municipio;IdadeNaDataNotificacao;Sexo;Classificacao;Evolucao;ComorbidadeCardio;"
@@ -44,6 +55,15 @@ USUAL_FIELDS = {
     "classificacao": CONFIRMED,
     "evolucao": "Cura",
 } | dict.fromkeys(ANSWER_FIELDS, NO)
+USUAL_FACT = {
+    "cal_date": date(2021, 3, 10),
+    "municipality": "SERRA",
+    "age_band": "40-49",
+    "sex": "F",
+    "notifications": 1,
+    "is_confirmed": 1,
+    "is_death": 0,
+} | dict.fromkeys(ANSWERS, NO)
 
 
 def utc(text: str) -> datetime:
@@ -77,9 +97,27 @@ def updates(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return frame(spark, rows, UPDATE_SCHEMA)
 
 
+def star_of(spark: SparkSession, *facts: Mapping) -> Star:
+    """A star schema with a fact for each mapping, which is ordinary but for the attributes and measures given."""
+    rows = [USUAL_FACT | dict(fact) for fact in facts]
+    for row in rows:
+        day = row["cal_date"]
+        row.update(cal_year=day.year, cal_month=day.month, year_month=f"{day:%Y-%m}")
+    tables = {FACT: rows}
+    for dimension in DIMENSIONS:
+        keys = {}
+        for row in rows:
+            row[dimension.key] = keys.setdefault(tuple(row[name] for name in dimension.attributes), len(keys) + 1)
+        tables[dimension.name] = [(key, *attributes) for attributes, key in keys.items()]
+    return Star(lambda name: frame(spark, tables[name], STAR_SCHEMAS[name]))
+
+
 def write_parquet(file: Path, rows: Iterable[Mapping | tuple], schema: StructType) -> None:
+    """Write a file that appears whole, in case a stream is watching."""
     file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schema), file)
+    unfinished = file.with_name(f".{file.name}")
+    pq.write_table(arrow_table(rows, schema), unfinished)
+    unfinished.rename(file)
 
 
 def write_extract(file: Path, *lines: str, encoding: str = "ISO-8859-1", line_end: str = "\n") -> str:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from notifact.session import build_session
+from notifact.sources.database import URL_VARIABLE
 from tests.awkward_data import write_awkward_data, write_empty_data
 
 
@@ -14,6 +15,8 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, which the optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any result that depends on the time zone fails its test.
@@ -63,3 +66,11 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_empty_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(autouse=True, scope="session")
+def no_real_database():
+    """Publishing replaces facts, so the tests must never find the address of a real database."""
+    with pytest.MonkeyPatch.context() as environment:
+        environment.delenv(URL_VARIABLE, raising=False)
+        yield
