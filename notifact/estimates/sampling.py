@@ -24,13 +24,14 @@ def head(records: DataFrame, size: int = HEAD_RECORDS) -> DataFrame:
     """The first `size` records by record_id, which is file order, each with its `sample_position` from 1.
 
     Sorting with a limit would send `size` records from every task to a single one. Instead a quantile of
-    the ids alone gives a cutoff that is sure to be late enough, and only records up to it are numbered.
+    the ids alone gives a cutoff that is sure to be late enough, and only the ids up to it are numbered.
     """
     share = size / max(records.count(), 1) + 2 * _CUTOFF_RANK_ERROR
     if share < 1:
         (cutoff,) = records.approxQuantile("record_id", [share], _CUTOFF_RANK_ERROR)
         records = records.where(F.col("record_id") <= min(int(math.nextafter(cutoff, math.inf)), 2**63 - 1))
-    return number_rows(records, ["record_id"], "sample_position").where(F.col("sample_position") <= size)
+    positions = number_rows(records.select("record_id"), ["record_id"], "sample_position")
+    return records.join(broadcast_if_few(positions.where(F.col("sample_position") <= size), size), "record_id")
 
 
 def sampled_monthly_totals(star: Star, fraction: float = 0.1, seed: int = 1) -> DataFrame:

@@ -19,8 +19,7 @@ TESTING = DateRange.of_year(2022)
 
 def head_sample(spark: SparkSession, data_dir: str, size: int = sampling.HEAD_RECORDS) -> DataFrame:
     """The first records of the extract, in file order."""
-    records = read_records(spark, data_dir).drop("received_at")
-    return sampling.head(records, size).select("record_id", "sample_position", *FIELDS)
+    return sampling.head(read_records(spark, data_dir), size).select("record_id", "sample_position", *FIELDS)
 
 
 def sampled_monthly_estimates(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:

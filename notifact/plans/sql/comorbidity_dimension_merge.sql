@@ -3,7 +3,8 @@ WITH unseen AS (
     EXCEPT
     SELECT cardio, diabetes, obesity, lung, smoking, renal FROM dim_comorbidity
 )
-SELECT cardio, diabetes, obesity, lung, smoking, renal, comorbidity_key, comorbidity_key AS stored_key FROM dim_comorbidity
+SELECT cardio, diabetes, obesity, lung, smoking, renal, comorbidity_key, comorbidity_key AS stored_key
+FROM dim_comorbidity
 UNION ALL
 SELECT
     *,

@@ -1,4 +1,6 @@
-WITH used AS (SELECT cal_date, delay FROM $delayed_records WHERE received_on <= '2022-01-31' AND delay BETWEEN 0 AND 28),
+WITH used AS (
+    SELECT cal_date, delay FROM $delayed_records WHERE received_on <= '2022-01-31' AND delay BETWEEN 0 AND 28
+),
 days AS (SELECT DATE '2022-01-31' - lag::INT AS cal_date, lag::INT AS lag_days FROM range(28) AS lags(lag)),
 counted AS (
     SELECT *,

@@ -10,22 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notifact.functions.measures import TOTALS, totals
-from notifact.model import (
-    AGE_BANDS,
-    ANSWERS,
-    COMORBIDITIES,
-    FEMALE,
-    INT,
-    LONG,
-    MALE,
-    SEXES,
-    TEXT,
-    UNKNOWN_YEAR,
-    YES,
-    columns,
-)
-from notifact.operators.frames import no_rows, stack
+from notifact.functions.measures import TOTALS, total, totals
+from notifact.model import AGE_BANDS, ANSWERS, COMORBIDITIES, FEMALE, INT, MALE, UNKNOWN_YEAR, YES
+from notifact.operators.frames import stack
 from notifact.operators.ranking import top_per_group
 from notifact.reports.years import YearChoices
 from notifact.session import materialize
@@ -38,20 +25,21 @@ def years(rows: DataFrame) -> DataFrame:
 
 def kpis(rows: DataFrame, choices: YearChoices) -> DataFrame:
     """Total notifications, confirmed cases and deaths."""
-    return choices.grand_totals(rows, TOTALS)
+    yearly = _summed(rows, ["cal_year"], TOTALS)
+    return _summed(stack([choices.spread(yearly), choices.labels(rows.sparkSession)]), ["year_choice"], TOTALS)
 
 
 def monthly_series(rows: DataFrame, choices: YearChoices) -> DataFrame:
     """Notifications in each month that has rows, with the month's `month_order` on the axis."""
     axis = Window.partitionBy("year_choice").orderBy("year_month")
-    return choices.sums(rows, ["year_month"], ["notifications"]).select(
+    return _notifications_per(["year_month"], rows, choices).select(
         "year_choice", "year_month", F.row_number().over(axis).alias("month_order"), "notifications"
     )
 
 
 def municipality_totals(rows: DataFrame, choices: YearChoices, also_by: Sequence[str] = ()) -> DataFrame:
     """Notifications per municipality, and per any further attributes."""
-    return choices.sums(rows.where(F.isnotnull("municipality")), ["municipality", *also_by], ["notifications"])
+    return _notifications_per(["municipality", *also_by], rows.where(F.isnotnull("municipality")), choices)
 
 
 def top_municipalities(rows: DataFrame, choices: YearChoices, k: int, also_by: Sequence[str] = ()) -> DataFrame:
@@ -64,42 +52,40 @@ def top_municipalities(rows: DataFrame, choices: YearChoices, k: int, also_by: S
 def deaths_by_age_sex(rows: DataFrame, choices: YearChoices) -> DataFrame:
     """Deaths for every pair of age band and sex that has any, including those the pyramid hides."""
     keys = ["age_band", "sex"]
-    return choices.sums(_deaths(rows), keys, ["deaths"]).dropna(subset=keys)
+    return _summed(_deaths(rows, choices).dropna(subset=keys), ["year_choice", *keys], ["deaths"])
 
 
 def death_pyramid(rows: DataFrame, choices: YearChoices) -> DataFrame:
     """Male and female deaths in all nine age bands. `male_signed` draws the left half of the chart."""
-    cells = {
-        f"{sex}_{order}": F.expr(f"IF(age_band = '{band}' AND sex = '{sex}', deaths, 0)")
-        for order, band in enumerate(AGE_BANDS, 1)
-        for sex in SEXES
-    }
-    bands = ", ".join(
-        f"'{band}', {order}, {MALE}_{order}, {FEMALE}_{order}" for order, band in enumerate(AGE_BANDS, 1)
-    )
+    bands = F.lit(list(AGE_BANDS))
+    every_band = choices.labels(rows.sparkSession).withColumn("age_band", F.explode(bands))
+    male, female = (total(F.when(F.col("sex") == sex, F.col("deaths"))) for sex in (MALE, FEMALE))
     return (
-        choices.grand_totals(_deaths(rows).withColumns(cells), list(cells))
-        .selectExpr("year_choice", f"stack({len(AGE_BANDS)}, {bands}) AS (age_band, band_order, male, female)")
-        .withColumn("male_signed", -F.col("male"))
+        stack([_deaths(rows, choices), every_band])
+        .groupBy("year_choice", "age_band")
+        .agg(F.min(F.array_position(bands, F.col("age_band"))).cast(INT), male, female, -male)
+        .toDF("year_choice", "age_band", "band_order", "male", "female", "male_signed")
+        .where(F.col("band_order") > 0)
     )
 
 
-def comorbidity_ranking(rows: DataFrame, choices: YearChoices, k: int = len(COMORBIDITIES)) -> DataFrame:
-    """The `k` comorbidities that most deaths had, of those with a column. A death can have several."""
+def comorbidity_counts(rows: DataFrame, choices: YearChoices) -> DataFrame:
+    """The deaths with each comorbidity that the rows have a column for. One death can have several."""
     deaths_with = {
         comorbidity.label: F.when(F.col(comorbidity.attribute) == YES, F.col("deaths"))
         for comorbidity in COMORBIDITIES
         if comorbidity.attribute in rows.columns
     }
-    schema = columns(year_choice=TEXT, place=INT, comorbidity=TEXT, deaths=LONG)
-    if not deaths_with:
-        return no_rows(rows.sparkSession, schema)
-    counts = choices.grand_totals(
-        _deaths(rows).select("cal_year", *(amount.alias(label) for label, amount in deaths_with.items())),
-        list(deaths_with),
-    )
-    labelled = counts.unpivot("year_choice", list(deaths_with), "comorbidity", "deaths")
-    return top_per_group(labelled, "year_choice", "deaths", ["comorbidity"], k).select(schema.names)
+    deaths = stack([_deaths(rows, choices), choices.labels(rows.sparkSession)])
+    return _summed(deaths.withColumns(deaths_with), ["year_choice"], ["deaths", *deaths_with]).drop("deaths")
+
+
+def comorbidity_ranking(rows: DataFrame, choices: YearChoices, k: int = len(COMORBIDITIES)) -> DataFrame:
+    """The `k` largest comorbidity counts, as labelled rows. Zeros are eligible."""
+    counts = comorbidity_counts(rows, choices)
+    entries = _labelled(counts, *((F.lit(label), label) for label in counts.columns[1:]))
+    ranked = top_per_group(entries, "year_choice", "total", ["label"], k)
+    return ranked.select("year_choice", "place", F.col("label").alias("comorbidity"), F.col("total").alias("deaths"))
 
 
 def tally(rows: DataFrame, choices: YearChoices) -> DataFrame:
@@ -122,15 +108,15 @@ def dashboard(
     """Five finished panels as one table of (year_choice, panel, label, total)."""
     place = F.concat_ws("|", *places.drop("year_choice", "place", "notifications").columns)
     male, female = (F.concat(F.lit(f"{sex} "), "age_band") for sex in (MALE, FEMALE))
-    return stack(
-        [
-            _entries("kpi", headline, *((F.lit(name), name) for name in TOTALS)),
-            _entries("month", months, (F.col("year_month"), "notifications")),
-            _entries("municipality", places, (place, "notifications")),
-            _entries("pyramid", pyramid, (male, "male"), (female, "female")),
-            _entries("comorbidity", comorbidities, (F.col("comorbidity"), "deaths")),
-        ]
-    )
+    entries = {
+        "kpi": _labelled(headline, *((F.lit(name), name) for name in TOTALS)),
+        "month": _labelled(months, (F.col("year_month"), "notifications")),
+        "municipality": _labelled(places, (place, "notifications")),
+        "pyramid": _labelled(pyramid, (male, "male"), (female, "female")),
+        "comorbidity": _labelled(comorbidities, (F.col("comorbidity"), "deaths")),
+    }
+    labelled = stack(rows.withColumn("panel", F.lit(panel)) for panel, rows in entries.items())
+    return labelled.select("year_choice", "panel", "label", "total")
 
 
 def in_chart_order(panel: DataFrame) -> DataFrame:
@@ -140,10 +126,21 @@ def in_chart_order(panel: DataFrame) -> DataFrame:
     return panel.orderBy("year_choice", *axes, *bars)
 
 
-def _deaths(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("deaths") > 0)
+def _summed(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*dict.fromkeys(keys)).agg(*totals(*amounts))
+
+
+def _notifications_per(keys: Sequence[str], rows: DataFrame, choices: YearChoices) -> DataFrame:
+    """Summed per year first, so that sums rather than rows are repeated for each choice."""
+    yearly = _summed(rows, ["cal_year", *keys], ["notifications"])
+    return _summed(choices.spread(yearly), ["year_choice", *keys], ["notifications"])
+
+
+def _deaths(rows: DataFrame, choices: YearChoices) -> DataFrame:
+    return choices.spread(rows.where(F.col("deaths") > 0))
 
 
-def _entries(panel: str, rows: DataFrame, *entries: tuple[Column, str]) -> DataFrame:
-    structs = (F.struct(label.alias("label"), F.col(amount).alias("total")) for label, amount in entries)
-    return rows.select("year_choice", F.lit(panel).alias("panel"), F.inline(F.array(*structs)))
+def _labelled(rows: DataFrame, *entries: tuple[Column, str]) -> DataFrame:
+    """Turn some amount columns into rows of (year_choice, label, total)."""
+    structs = F.array(*(F.struct(label.alias("label"), F.col(amount).alias("total")) for label, amount in entries))
+    return rows.select("year_choice", F.inline(structs.cast("array<struct<label: string, total: long>>")))

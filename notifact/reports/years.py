@@ -1,14 +1,12 @@
 """The dashboard's year filter. A report answers any number of choices from a single scan."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notifact.functions.measures import totals
 from notifact.model import ALL, TEXT, UNKNOWN_YEAR, columns
-from notifact.operators.frames import literal_rows, stack
+from notifact.operators.frames import literal_rows
 
 
 @dataclass(frozen=True)
@@ -41,29 +39,20 @@ class YearChoices:
         years = self.years_needed
         return rows if years is None else rows.where(F.col("cal_year").isin(list(years)))
 
-    def sums(self, rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-        """The amounts summed per choice and keys, for the groups that have rows."""
-        return self._spread(rows, keys, amounts).groupBy("year_choice", *keys).agg(*totals(*amounts))
-
-    def grand_totals(self, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
-        """The amounts summed per choice, with zeros for a choice that has no rows."""
-        labels = [ALL] * self.overall + [str(year) for year in self.years or ()]
-        parts = [self._spread(rows, [], amounts)]
-        parts.append(literal_rows(rows.sparkSession, zip(labels), columns(year_choice=TEXT)))
-        if self.years is None and self.offered is not None:
-            parts.append(self.offered.select(self._choices_of_year().alias("year_choice")))
-        return stack(parts).groupBy("year_choice").agg(*totals(*amounts))
-
-    def _spread(self, rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-        """Sums per year, each repeated for the one or two choices that it counts toward."""
-        yearly = self.needed(rows).groupBy(*dict.fromkeys(["cal_year", *keys])).agg(*totals(*amounts))
-        return yearly.withColumn("year_choice", self._choices_of_year())
-
-    def _choices_of_year(self) -> Column:
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Each row once for each `year_choice` that it counts toward, which is at most twice."""
         year = F.col("cal_year")
         chosen = year > UNKNOWN_YEAR if self.years is None else year.isin(list(self.years))
         labels = F.array(F.lit(ALL if self.overall else None), F.when(chosen, year.cast(TEXT)))
-        return F.explode(F.array_compact(labels))
+        return self.needed(rows).withColumn("year_choice", F.explode(labels)).where(F.isnotnull("year_choice"))
+
+    def labels(self, spark: SparkSession) -> DataFrame:
+        """Each `year_choice` that a report must answer even without rows, at least once."""
+        named = [ALL] * self.overall + [str(year) for year in self.years or ()]
+        labels = literal_rows(spark, zip(named), columns(year_choice=TEXT))
+        if self.years is None and self.offered is not None:
+            return labels.union(self.spread(self.offered).select("year_choice"))
+        return labels
 
 
 ALL_YEARS_TOGETHER = YearChoices.of(None)

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables have few partitions, so a task can keep a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Notifications compress to a dozen bytes a row, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation triples the time to build a plan.

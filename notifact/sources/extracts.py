@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from notifact.model import CORE_FIELDS, FIELDS, TEXT, columns
+from notifact.operators.frames import stack
 from notifact.operators.joins import broadcast_if_few
 from notifact.operators.numbering import number_rows
 from notifact.session import materialize
@@ -126,8 +127,12 @@ class Extracts:
             "file_path", "file_name", *(f"INT(array_position(names, '{name}')) - 1 AS {name}" for name in FIELDS)
         )
         file_count, width = layouts.agg(F.count("*"), F.max(F.greatest(*FIELDS)) + 1).first()
-        rows = self._values(width or 1).join(broadcast_if_few(layouts, file_count), "file_path")
-        rows = rows.selectExpr("file_name", "position", *(f"get(values, {name}) AS {name}" for name in FIELDS))
+        layouts = broadcast_if_few(layouts, file_count)
+        picks = [f"get(values, {name}) AS {name}" for name in FIELDS]
+        rows = stack(
+            values.join(layouts, "file_path").selectExpr("file_name", "position", *picks)
+            for values in (self._parsed_lines(width or 1), self._control_lines())
+        )
         if max_records is not None:
             rows = number_rows(rows, ["file_name", "position"], "number")
             rows = rows.where(F.col("number") <= max_records)
@@ -165,8 +170,8 @@ class Extracts:
             absent_fields(F.col("names"), required).alias("lacks"),
         )
 
-    def _values(self, width: int) -> DataFrame:
-        """The first `width` values of every record."""
+    def _parsed_lines(self, width: int) -> DataFrame:
+        """The first `width` values of each record that Spark's CSV reader yields."""
         # With a column to leave out, Spark pads short lines instead of treating each as malformed.
         names = [f"value_{index}" for index in range(width + 1)]
         parsed = self._reader().csv(
@@ -178,15 +183,13 @@ class Extracts:
             escape='"',
             multiLine=self._dialect.multi_line,
         )
-        values = parsed.select(*_origin(), F.array(*names[:width]).alias("values"))
-        if self._dialect.multi_line:
-            return values
-        control_lines = self._outline.where(F.col("control_line").isNotNull()).select(
-            "file_path",
-            "first.position",
-            F.explode(F.array_repeat(F.array("control_line"), F.col("lines").cast("int"))).alias("values"),
-        )
-        return values.unionByName(control_lines)
+        return parsed.select(*_origin(), F.array(*names[:width]).alias("values"))
+
+    def _control_lines(self) -> DataFrame:
+        """The one-value records that the reader skips, which it does only when it goes line by line."""
+        skipped = self._outline.where(F.isnotnull("control_line") & F.lit(not self._dialect.multi_line))
+        copies = F.array_repeat(F.array("control_line"), F.col("lines").cast("int"))
+        return skipped.select("file_path", "first.position", F.explode(copies).alias("values"))
 
 
 def _origin() -> list[Column]:

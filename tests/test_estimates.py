@@ -21,7 +21,8 @@ from tests.comparison import run_duckdb
 
 
 def cleaned_records(data_dir: str) -> pd.DataFrame:
-    return run_duckdb(expand("SELECT * EXCLUDE (written_date) FROM $cleaned_records"), data_dir).to_pandas().set_index("record_id")
+    sql = expand("SELECT * EXCLUDE (written_date) FROM $cleaned_records")
+    return run_duckdb(sql, data_dir).to_pandas().set_index("record_id")
 
 
 def located_facts(data_dir: str) -> pd.DataFrame:
@@ -47,8 +48,8 @@ def test_the_head_is_exact_however_ids_are_spread(spark, size):
 
 
 def test_the_stratified_sample_has_exact_quotas_and_no_bias(spark, data_dir):
-    strata = defaultdict(list)
-    for record_id, received_at, outcome in rows_of(read_records(spark, data_dir), "record_id", "received_at", "evolucao"):
+    extract, strata = read_records(spark, data_dir), defaultdict(list)
+    for record_id, received_at, outcome in rows_of(extract, "record_id", "received_at", "evolucao"):
         strata[received_at.year, int(outcome == DEATH)].append(record_id)
     sample = plans.stratified_sample(spark, data_dir)
     groups = dict(list(sample.toPandas().groupby(["arrival_year", "is_death"])))
@@ -59,7 +60,7 @@ def test_the_stratified_sample_has_exact_quotas_and_no_bias(spark, data_dir):
         assert len(drawn) == len(set(drawn.record_id) & set(ids)) == quota
         assert set(drawn.weight) == {len(ids) / quota}
         assert abs((drawn.record_id < ids[len(ids) // 2]).sum() - quota / 2) <= 3 * math.sqrt(quota)
-    assert same_rows(sample, sampling.stratified_sample(read_records(spark, data_dir).repartition(5)))
+    assert same_rows(sample, sampling.stratified_sample(extract.repartition(5)))
 
 
 def test_sampled_totals_stay_near_the_true_ones(spark, data_dir):
@@ -126,17 +127,19 @@ def test_clusters_are_a_repeatable_fixed_point_of_k_means(spark, data_dir, confi
 
 def test_there_are_no_more_clusters_than_different_curves(spark):
     months = {"A": [1], "B": [1, 1], "C": [1, 2]}
-    star = star_of(spark, *(dict(municipality=name, cal_date=date(2021, m, 1)) for name in months for m in months[name]))
+    facts = (dict(municipality=name, cal_date=date(2021, month, 1)) for name in months for month in months[name])
+    star = star_of(spark, *facts)
     (_, a, _), (_, b, _), (_, c, distance) = rows_of(cluster_curves(star, min_facts=1).drop("facts"))
     assert a == b and {a, c} == {0, 1} and distance == 0
 
 
 def test_forecasts_are_those_of_ordinary_least_squares(spark, data_dir):
     facts = located_facts(data_dir)
+    names = sorted(set(facts.municipality))
     sums = Counter(facts.groupby(["municipality", "week_start"]).notifications.sum().to_dict())
 
     def design(first_monday: date, weeks: int) -> tuple[list, np.ndarray, np.ndarray]:
-        keys = [(name, first_monday + timedelta(weeks=n)) for name in sorted(set(facts.municipality)) for n in range(weeks)]
+        keys = [(name, first_monday + timedelta(weeks=n)) for name in names for n in range(weeks)]
         lagged = [[1, *(sums[name, day - timedelta(weeks=lag)] for lag in range(1, 5))] for name, day in keys]
         return keys, np.array(lagged), np.array([sums[key] for key in keys])
 

@@ -93,7 +93,8 @@ def test_a_shuffled_lookup_splits_its_hot_key(spark, small_data, explain, config
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id)", "IF(id % 3 = 0, 'SERRA', STRING(id)) AS municipality")
+    a_third_alike = "IF(id % 3 = 0, 'SERRA', STRING(id)) AS municipality"
+    rows = spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id)", a_third_alike)
     keyed = look_up(rows, read_table(spark, small_data, LOCATION.name), LOCATION)
     assert len(keyed.collect()) == 60_000
     assert "skew=true" in explain(keyed)

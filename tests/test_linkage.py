@@ -73,7 +73,8 @@ def test_few_different_people_are_linked_and_no_empty_records(linked):
 
 def test_only_a_second_report_of_a_death_is_a_surplus_death(spark):
     rows = records(spark, record(1), *(record(n, evolucao=DEATH) for n in (2, 3, 4)), record(5, datanotificacao=None))
-    cases = frame(spark, [(1, 1, False), (2, 1, True), (3, 1, True)], "record_id LONG, case_id LONG, is_surplus BOOLEAN")
+    one_case = [(1, 1, False), (2, 1, True), (3, 1, True)]
+    cases = frame(spark, one_case, "record_id LONG, case_id LONG, is_surplus BOOLEAN")
     assert rows_of(monthly_overcount(rows, cases)) == [("2021-03", 4, 2, 3, 1), ("N/A", 1, 0, 0, 0)]
 
 

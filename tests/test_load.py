@@ -76,7 +76,8 @@ def test_setting_up_again_empties_only_staging_and_the_calendar_only_grows(wareh
     warehouse.initialize()
     for _ in range(2):
         warehouse.extend_calendar(DateRange(date(2026, 1, 1), date(2027, 12, 31)))
-    assert dict(rows_of(warehouse.status(), "table_name", "row_count")) == before | {"staging": 0, "dim_date": 2558 + 365}
+    after = dict(rows_of(warehouse.status(), "table_name", "row_count"))
+    assert after == before | {"staging": 0, "dim_date": 2558 + 365}
     assert values_of(warehouse.staging.quarantined_records(), "record_id") == [3]
 
 

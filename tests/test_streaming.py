@@ -113,7 +113,10 @@ def test_monthly_totals_count_records_however_late(spark, tmp_path, out, crash_a
     start().awaitTermination()
     feed.deliver(record(3, "2020-01-01", evolucao=DEATH, classificacao=None))
     crash_and_resume(start)
-    assert rows_of(Table(spark, out).read()) == [("2021-03", 2, 1, 1, utc("2026-01-01")), ("NaT", 1, 1, 0, utc("2021-04-01"))]
+    assert rows_of(Table(spark, out).read()) == [
+        ("2021-03", 2, 1, 1, utc("2026-01-01")),
+        ("NaT", 1, 1, 0, utc("2021-04-01")),
+    ]
 
 
 def test_a_municipality_returns_to_a_live_board_with_its_whole_sum(spark, tmp_path, out):
@@ -156,7 +159,8 @@ def test_repeats_are_dropped_but_late_first_deliveries_are_not(spark, tmp_path,
     start().awaitTermination()
     feed.deliver(update(1, 7), update(2, 7, "2020-01-01", sexo=None))
     crash_and_resume(start)
-    assert rows_of(corrections.message_table(spark, out).read(), "update_id", "sexo") == [(1, "F"), (2, None), (2**40, "F")]
+    messages = corrections.message_table(spark, out).read()
+    assert rows_of(messages, "update_id", "sexo") == [(1, "F"), (2, None), (2**40, "F")]
 
 
 def test_an_older_update_can_only_move_the_first_death(spark, tmp_path, out, crash_and_resume):
@@ -169,7 +173,10 @@ def test_an_older_update_can_only_move_the_first_death(spark, tmp_path, out, cra
     feed.deliver(update(9, 1, "2021-04-01", evolucao=DEATH), update(4, 1, "2021-05-01", evolucao=DEATH))
     crash_and_resume(start)
     outcomes = corrections.outcome_table(spark, out).read()
-    assert rows_of(outcomes, "update_id", "evolucao", "first_death_at") == [(5, None, utc("2021-04-01")), (6, "Cura", None)]
+    assert rows_of(outcomes, "update_id", "evolucao", "first_death_at") == [
+        (5, None, utc("2021-04-01")),
+        (6, "Cura", None),
+    ]
 
 
 def test_deaths_match_their_report_whichever_comes_first(spark, tmp_path, out, crash_and_resume):
@@ -179,7 +186,8 @@ def test_deaths_match_their_report_whichever_comes_first(spark, tmp_path, out, c
     def death(update_id, record_id, received_at):
         return update(update_id, record_id, received_at, evolucao=f" {DEATH}")
 
-    reports, changes = Feed(spark, tmp_path / "reports", RECORD_SCHEMA), Feed(spark, tmp_path / "updates", UPDATE_SCHEMA)
+    reports = Feed(spark, tmp_path / "reports", RECORD_SCHEMA)
+    changes = Feed(spark, tmp_path / "updates", UPDATE_SCHEMA)
     reports.deliver(record(1, "2021-03-01", evolucao=None), record(3, "2021-03-01", evolucao=DEATH))
     changes.deliver(death(10, 1, "2021-03-01"), death(20, 2, "2021-03-31"), death(30, 3, "2021-03-02"))
     crash_and_resume(start, "arrived")

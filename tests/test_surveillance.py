@@ -17,7 +17,8 @@ def week(number: int) -> date:
 def test_episodes_cross_the_year_end_and_break_at_a_quiet_week(spark):
     sums = {0: 4, 1: 9, 2: 9, 3: 9, 4: 11, 9: 5}
     star = star_of(spark, *(dict(cal_date=week(n) + timedelta(days=6), notifications=k) for n, k in sums.items()))
-    assert rows_of(curves.outbreak_episodes(star).drop("municipality")) == [(week(1), 3, 27, week(1)), (week(9), 1, 5, week(9))]
+    episodes = curves.outbreak_episodes(star)
+    assert rows_of(episodes.drop("municipality")) == [(week(1), 3, 27, week(1)), (week(9), 1, 5, week(9))]
     relaxed = curves.outbreak_episodes(star, min_notifications=6, factor=1.0)
     assert rows_of(relaxed.drop("municipality")) == [(week(1), 4, 38, week(4))]
 
@@ -44,8 +45,11 @@ def test_unknown_deaths_settle_where_the_known_ones_are(spark):
 
 
 def test_the_nowcast_scales_by_the_past_and_ignores_the_future(spark):
-    arrivals = [("1/3", "03-02"), ("1/3", "03-04"), ("1/3", "03-09"), ("9/3", "03-10"), ("9/3", "03-11"), ("10/3", "03-10")]
-    rows = [record(n, f"2021-{came} 23:59", datanotificacao=f"{day}/2021") for n, (day, came) in enumerate(arrivals)]
+    dated_and_received = [(1, 2), (1, 4), (1, 9), (9, 10), (9, 11), (10, 10)]
+    rows = [
+        record(number, f"2021-03-{received:02d} 23:59", datanotificacao=f"{dated}/3/2021")
+        for number, (dated, received) in enumerate(dated_and_received)
+    ]
     assert rows_of(delays.nowcast(records(spark, *rows), date(2021, 3, 10), horizon_days=3).drop("cal_date")) == [
         (0, 1, 0.0, None),
         (1, 1, 0.5, 2.0),
