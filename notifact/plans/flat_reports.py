@@ -53,6 +53,11 @@ def flat_death_pyramid(spark: SparkSession, data_dir: str, choices: YearChoices
     return flat.death_pyramid(_flat(spark, data_dir), choices)
 
 
+def flat_comorbidity_counts(spark: SparkSession, data_dir: str, choices: YearChoices = CHOICES) -> DataFrame:
+    """The deaths with each comorbidity, in a column for each that the extract has."""
+    return flat.comorbidity_counts(flat.flat_table(read_records_as_delivered(spark, data_dir)), choices)
+
+
 def flat_top_comorbidities(spark: SparkSession, data_dir: str, choices: YearChoices = CHOICES) -> DataFrame:
     """The five commonest comorbidities among deaths, of those that the extract has a column for."""
     return flat.top_comorbidities(flat.flat_table(read_records_as_delivered(spark, data_dir)), choices)

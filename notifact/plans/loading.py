@@ -34,6 +34,13 @@ def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.staging.read().select("record_id", *FIELDS)
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records, confirmed cases and deaths that loading the extract sets aside, per reason."""
+    warehouse = _empty_warehouse(spark)
+    warehouse.staging.replace(read_records_as_delivered(spark, data_dir))
+    return warehouse.staging.quarantine_summary()
+
+
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact that each record would become against the stored dimensions, with no member added."""
     members = Star.in_data_folder(spark, data_dir).all_members()

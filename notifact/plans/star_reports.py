@@ -55,6 +55,11 @@ def star_death_pyramid(spark: SparkSession, data_dir: str, choices: YearChoices
     return reports.death_pyramid(Star.in_data_folder(spark, data_dir), choices)
 
 
+def star_comorbidity_counts(spark: SparkSession, data_dir: str, choices: YearChoices = CHOICES) -> DataFrame:
+    """The deaths with each comorbidity, in six columns."""
+    return reports.comorbidity_counts(Star.in_data_folder(spark, data_dir), choices)
+
+
 def star_comorbidity_ranking(spark: SparkSession, data_dir: str, choices: YearChoices = CHOICES) -> DataFrame:
     """All six comorbidities, ranked by the deaths that had them."""
     return reports.comorbidity_ranking(Star.in_data_folder(spark, data_dir), choices)

@@ -74,6 +74,10 @@ def death_pyramid(flat: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) ->
     return panels.death_pyramid(_panel_rows(flat), choices)
 
 
+def comorbidity_counts(flat: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
+    return panels.comorbidity_counts(_panel_rows(flat), choices)
+
+
 def top_comorbidities(
     flat: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER, k: int = TOP_COMORBIDITIES
 ) -> DataFrame:

@@ -52,13 +52,18 @@ _FILES_TO_LOG = 20
 class Dialect:
     """How extracts are written. Values may stand in double quotes, with inner quotes doubled.
 
-    `multi_line` allows line breaks inside quotes, at the price of reading each file in one task.
+    The encoding must extend ASCII. `multi_line` allows line breaks inside quotes, at the price of reading
+    each file in one task.
     """
 
     separator: str = ";"
     encoding: str = "ISO-8859-1"
     multi_line: bool = False
 
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1:
+            raise ValueError(f"The separator must be one character, not {self.separator!r}.")
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or only spaces."""

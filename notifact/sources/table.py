@@ -12,8 +12,10 @@ A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -26,7 +28,6 @@ from notifact.sources.files import Folder, glob_escaped
 # Called with the rows as written, before they are published. If it raises, they never are.
 OnWritten = Callable[[DataFrame], None]
 
-_LISTINGS = "_listings"
 _WRITE_PREFIX = "write="
 
 
@@ -133,13 +134,17 @@ class Table:
     ) -> None:
         batches = previous.batches | ({batch.source: batch.number} if batch else {})
         listing = _Listing(previous.version + 1, schema.toNullable().jsonValue(), folders, batches)
-        self._folder.create_text(f"{_LISTINGS}/{listing.version:08d}.json", json.dumps(asdict(listing)))
+        self._folder.create_text(_listing_file(listing.version), json.dumps(asdict(listing)))
 
     def _listing(self) -> _Listing:
-        names = [name for name in self._folder.names(_LISTINGS) if name.endswith(".json")]
-        if not names:
-            return _Listing()
-        return _Listing(**json.loads(self._folder.read_text(f"{_LISTINGS}/{names[-1]}")))
+        """The newest listing. Versions have no gaps, so a few probes find it among a stream's thousands."""
+
+        def is_absent(version: int) -> bool:
+            return not self._folder.exists(_listing_file(version))
+
+        beyond = next(2**power for power in count() if is_absent(2**power))
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+        return _Listing(**json.loads(self._folder.read_text(_listing_file(newest)))) if newest else _Listing()
 
     def _existing_listing(self) -> _Listing:
         listing = self._listing()
@@ -148,6 +153,10 @@ class Table:
         return listing
 
 
+def _listing_file(version: int) -> str:
+    return f"_listings/{version:08d}.json"
+
+
 def _has_taken(listing: _Listing, batch: Batch | None) -> bool:
     return batch is not None and batch.number <= listing.batches.get(batch.source, -1)
 
