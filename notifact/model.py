@@ -88,11 +88,15 @@ def columns(*first: StructField, **types: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table. Its first column is the surrogate key; members are added but never changed."""
+    """A dimension table. Its first column is the surrogate key; members are added but never changed.
+
+    `source_fields` are the fields of a record from which the columns of the natural key are read.
+    """
 
     name: str
     schema: StructType
     natural_key: tuple[str, ...]
+    source_fields: tuple[str, ...]
     unknown_member: tuple
 
     @property
@@ -108,18 +112,21 @@ CALENDAR = Dimension(
     "dim_date",
     columns(date_key=LONG, cal_date=DATE, cal_year=INT, cal_month=INT, year_month=TEXT),
     natural_key=("cal_date",),
+    source_fields=("datanotificacao",),
     unknown_member=(date(1900, 1, 1), UNKNOWN_YEAR, 0, UNKNOWN_MONTH),
 )
 LOCATION = Dimension(
     "dim_location",
     columns(location_key=LONG, municipality=TEXT),
     natural_key=("municipality",),
+    source_fields=("municipio",),
     unknown_member=(UNKNOWN,),
 )
 PROFILE = Dimension(
     "dim_profile",
     columns(profile_key=LONG, age_band=TEXT, sex=TEXT),
     natural_key=("age_band", "sex"),
+    source_fields=("idadenadatanotificacao", "sexo"),
     unknown_member=(UNKNOWN, UNKNOWN),
 )
 # Key -1 stands for "no comorbidity" here, so it is a real member and the commonest one.
@@ -127,6 +134,7 @@ COMORBIDITY = Dimension(
     "dim_comorbidity",
     columns(comorbidity_key=LONG, **dict.fromkeys(ANSWERS, TEXT)),
     natural_key=ANSWERS,
+    source_fields=ANSWER_FIELDS,
     unknown_member=(NO,) * len(ANSWERS),
 )
 OBSERVED_DIMENSIONS = (LOCATION, PROFILE, COMORBIDITY)

@@ -1,25 +1,12 @@
 """Working out which members a dimension lacks, and giving them keys. Stored members always win."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notifact.functions.ages import AgeRule, strict_band
-from notifact.functions.dates import date_key, day_number, month_label
+from notifact.functions.dates import date_key, day_first_date, day_number, month_label
 from notifact.functions.text import longer_than
-from notifact.model import (
-    ANSWER_FIELDS,
-    ANSWERS,
-    COMORBIDITY,
-    FIELD_WIDTHS,
-    LOCATION,
-    PROFILE,
-    UNKNOWN,
-    UNKNOWN_KEY,
-    DateRange,
-    Dimension,
-)
+from notifact.model import FIELD_WIDTHS, UNKNOWN, UNKNOWN_KEY, DateRange, Dimension
 from notifact.operators.cleaning import clean_fields
 from notifact.operators.frames import literal_rows
 from notifact.operators.numbering import number_rows
@@ -42,38 +29,32 @@ def unknown_member(spark: SparkSession, dimension: Dimension) -> DataFrame:
     return literal_rows(spark, [(UNKNOWN_KEY, *dimension.unknown_member)], dimension.schema)
 
 
-def observed_locations(records: DataFrame) -> DataFrame:
-    """The known municipalities in raw or cleaned records."""
-    names = _observed(records, ["municipio"]).toDF("municipality")
-    return names.where(F.col("municipality") != UNKNOWN)
-
-
-def observed_profiles(records: DataFrame, age_rule: AgeRule = strict_band) -> DataFrame:
-    """The pairs of age band and sex in raw or cleaned records."""
-    pairs = _observed(records, ["sexo"], any_length=["idadenadatanotificacao"])
-    return pairs.select(age_rule(F.col("idadenadatanotificacao")), "sexo").toDF("age_band", "sex")
+def natural_key_of(dimension: Dimension, age_rule: AgeRule = strict_band) -> list[Column]:
+    """How the fields of a cleaned record spell its member of a dimension."""
+    readers = {"cal_date": day_first_date, "age_band": age_rule}
+    return [
+        (readers[name](F.col(field)) if name in readers else F.col(field)).alias(name)
+        for name, field in zip(dimension.natural_key, dimension.source_fields)
+    ]
 
 
-def observed_answers(records: DataFrame) -> DataFrame:
-    """The combinations of six comorbidity answers in raw or cleaned records."""
-    return _observed(records, ANSWER_FIELDS).toDF(*ANSWERS)
+def observed_members(cleaned_records: DataFrame, dimension: Dimension, age_rule: AgeRule = strict_band) -> DataFrame:
+    """The natural keys that cleaned records hold. Each distinct spelling is read only once."""
+    return cleaned_records.select(*dimension.source_fields).distinct().select(natural_key_of(dimension, age_rule))
 
 
-def observed_members(records: DataFrame, age_rule: AgeRule = strict_band) -> dict[Dimension, DataFrame]:
-    """The natural keys that the records hold, for each dimension but the calendar."""
-    return {
-        LOCATION: observed_locations(records),
-        PROFILE: observed_profiles(records, age_rule),
-        COMORBIDITY: observed_answers(records),
-    }
+def members_in_extract(records: DataFrame, dimension: Dimension, age_rule: AgeRule = strict_band) -> DataFrame:
+    """The natural keys that raw records hold, without those too wide to store. Ages aren't stored as text."""
+    values = records.select(*dimension.source_fields)
+    for name, field in zip(dimension.natural_key, dimension.source_fields):
+        if name != "age_band":
+            values = values.where(~longer_than(field, FIELD_WIDTHS[field]))
+    return observed_members(clean_fields(values.distinct(), values.columns), dimension, age_rule)
 
 
-def _observed(records: DataFrame, fields: Sequence[str], any_length: Sequence[str] = ()) -> DataFrame:
-    """Cleaned combinations of values that fit the warehouse. Only distinct ones are cleaned."""
-    values = records.select(*fields, *any_length)
-    for name in fields:
-        values = values.where(~longer_than(name, FIELD_WIDTHS[name]))
-    return clean_fields(values.distinct(), values.columns)
+def known_values(rows: DataFrame, name: str) -> DataFrame:
+    """The rows in which a column is neither null nor the label for unknown."""
+    return rows.where(F.col(name) != UNKNOWN)
 
 
 def unclaimed(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:

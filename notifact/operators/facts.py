@@ -5,22 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notifact.functions.ages import strict_band
-from notifact.functions.dates import day_first_date
 from notifact.functions.measures import confirmed_flag, death_flag
-from notifact.model import (
-    ANSWER_FIELDS,
-    CALENDAR,
-    COMORBIDITY,
-    FACT_MEASURES,
-    FACT_SCHEMA,
-    FACT_YEAR,
-    LOCATION,
-    PROFILE,
-    UNKNOWN_KEY,
-    UNKNOWN_YEAR,
-    Dimension,
-)
+from notifact.model import CALENDAR, FACT_MEASURES, FACT_SCHEMA, FACT_YEAR, UNKNOWN_KEY, UNKNOWN_YEAR, Dimension
+from notifact.operators.dimensions import natural_key_of
 from notifact.operators.joins import broadcast_if_small, lookup_side
 
 
@@ -44,19 +31,9 @@ def build_facts(
 
     There is a key for each dimension in `members`, which must include the calendar.
     """
-    natural_keys = {
-        CALENDAR: [day_first_date(F.col("datanotificacao"))],
-        LOCATION: [F.col("municipio")],
-        PROFILE: [strict_band(F.col("idadenadatanotificacao")), F.col("sexo")],
-        COMORBIDITY: [F.col(name) for name in ANSWER_FIELDS],
-    }
     rows = cleaned_records.select(
         *keep,
-        *(
-            value.alias(name)
-            for dimension in members
-            for name, value in zip(dimension.natural_key, natural_keys[dimension])
-        ),
+        *(value for dimension in members for value in natural_key_of(dimension)),
         F.lit(1).alias("notifications"),
         confirmed_flag(F.col("classificacao")).alias("is_confirmed"),
         death_flag(F.col("evolucao")).alias("is_death"),

@@ -22,7 +22,7 @@ from notifact.model import (
     columns,
 )
 from notifact.operators.cleaning import clean_fields
-from notifact.operators.dimensions import calendar_days, observed_answers, observed_locations, observed_profiles
+from notifact.operators.dimensions import calendar_days, known_values, members_in_extract
 from notifact.session import scratch_folder
 from notifact.sources.datasets import read_records, read_table
 from notifact.warehouse.members import DimensionTable
@@ -34,6 +34,7 @@ PATIENT_GROUP = Dimension(
     "dim_patient_group",
     columns(member_key=LONG, **dict.fromkeys(_TRIPLE, TEXT), load_number=INT),
     natural_key=_TRIPLE,
+    source_fields=_TRIPLE,
     unknown_member=(UNKNOWN, UNKNOWN, UNKNOWN, 0),
 )
 
@@ -47,17 +48,18 @@ def calendar_extend(spark: SparkSession, data_dir: str, days: DateRange = CALEND
 
 def location_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored locations with the extract's unseen municipalities."""
-    return _merged(data_dir, LOCATION, observed_locations(read_records(spark, data_dir)))
+    names = members_in_extract(read_records(spark, data_dir), LOCATION)
+    return _merged(data_dir, LOCATION, known_values(names, "municipality"))
 
 
 def profile_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles with the extract's unseen pairs of age band, read leniently, and sex."""
-    return _merged(data_dir, PROFILE, observed_profiles(read_records(spark, data_dir), lenient_band))
+    return _merged(data_dir, PROFILE, members_in_extract(read_records(spark, data_dir), PROFILE, lenient_band))
 
 
 def comorbidity_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored combinations of answers with the extract's unseen ones."""
-    return _merged(data_dir, COMORBIDITY, observed_answers(read_records(spark, data_dir)))
+    return _merged(data_dir, COMORBIDITY, members_in_extract(read_records(spark, data_dir), COMORBIDITY))
 
 
 def surrogate_key_allocation(spark: SparkSession, data_dir: str, split: date = date(2022, 1, 1)) -> DataFrame:

@@ -12,7 +12,7 @@ from notifact.model import FIELDS, DateRange
 from notifact.sources.datasets import read_records
 from notifact.warehouse.star import Star
 
-# Models learn from the first two years, and are judged on what came after.
+# Models learn from the first two years, and are tested on what came after.
 TRAINING = DateRange(date(2020, 1, 1), date(2021, 12, 31))
 TESTING = DateRange.of_year(2022)
 

@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from notifact.session import changed_setting
 from notifact.sources.table import Batch, Table
 
 MAX_FILES_PER_BATCH = 10_000
 
+# Each state partition writes its own files in every batch. A session sized for batch loads would spread a
+# few thousand sums over thousands of them.
+STATE_PARTITIONS = 8
+
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, max_files: int = MAX_FILES_PER_BATCH
@@ -64,7 +69,8 @@ def keep_current(
     def publish(rows: DataFrame, _: Batch) -> None:
         table.replace(finish(rows))
 
-    return for_each_batch(sums, name, path, publish, every, output_mode="complete")
+    with changed_setting(sums.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        return for_each_batch(sums, name, path, publish, every, output_mode="complete")
 
 
 def _watcher(spark: SparkSession, max_files: int) -> DataStreamReader:

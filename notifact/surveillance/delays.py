@@ -29,7 +29,7 @@ def delay_percentiles(records: DataFrame) -> DataFrame:
 
 
 def nowcast(records: DataFrame, as_of: date, horizon_days: int = 28) -> DataFrame:
-    """The count that each of the last days will reach, judged by what had arrived by the end of `as_of`.
+    """The count that each of the last days will reach, going by what had arrived by the end of `as_of`.
 
     Days at least `horizon_days` old count as complete. The share of their records that arrived within n
     days is the `completeness` of a day that is n days old, and its `estimate` is scaled up by that.

@@ -13,7 +13,8 @@ from tests.awkward_data import write_awkward_data, write_empty_data
 def spark() -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # All cores, and a second attempt for a task that fails.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, which the optimizing compiler only slows down.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

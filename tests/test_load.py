@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from notifact.functions.ages import lenient_band
 from notifact.model import (
@@ -13,6 +14,7 @@ from notifact.model import (
     UNKNOWN_KEY,
     DateRange,
 )
+from notifact.sources.datasets import read_records
 from notifact.warehouse.integrity import IntegrityError, require_integrity
 from notifact.warehouse.load import LoadOptions, backfill_year, load_extracts, load_records
 from notifact.warehouse.marts import described_facts, export_wide, wide_facts
@@ -71,6 +73,20 @@ def test_a_stopped_reload_keeps_the_old_facts_until_it_is_run_again(spark, wareh
     assert changes == {CALENDAR: set(), LOCATION: {(3, "NEW")}, PROFILE: {(2, "40-49", "M")}, COMORBIDITY: set()}
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_records(spark, small_data, tmp_path, configure):
+    def dying_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made to fail by the test")
+            yield batch
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 200})
+    extract = read_records(spark, small_data)
+    warehouse = load_records(extract.repartition(4).mapInArrow(dying_once, extract.schema), tmp_path)
+    assert values_of(warehouse.staging.table.read(), "record_id") == values_of(extract, "record_id")
+    assert warehouse.fact.read().count() == warehouse.staging.read().select("row_id").distinct().count()
+
+
 def test_setting_up_again_empties_only_staging_and_the_calendar_only_grows(warehouse):
     before = dict(rows_of(warehouse.status(), "table_name", "row_count"))
     warehouse.initialize()
