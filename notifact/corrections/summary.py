@@ -16,6 +16,7 @@ from notifact.model import CALENDAR_RANGE, INSTANT, INT, LONG, TEXT, UNKNOWN_MON
 from notifact.operators.cleaning import with_calendar_date
 from notifact.operators.frames import stack
 from notifact.operators.joins import broadcast_if_few
+from notifact.session import materialize
 from notifact.sources.table import Batch, Table
 
 _COUNTED_FIELDS = ("datanotificacao", "municipio", "classificacao", "evolucao")
@@ -61,7 +62,9 @@ class MonthlySummary:
         self.summary.replace(_added_up(stack([self.read(), self._amounts(unseen)])), batch=newest)
 
     def _entries(self, updates: DataFrame) -> DataFrame:
-        touched = broadcast_if_few(updates.select("record_id"), updates.count())
+        """For each record that a batch changes: its standing version with sign -1, and the new with +1."""
+        newest = materialize(latest_versions(updates))
+        touched = broadcast_if_few(newest.select("record_id"), newest.count())
         known = stack([self._originals, self.ledger.read().select(*_VERSION_TYPES)])
         standing = latest_versions(known.join(touched, "record_id", "left_semi"))
 
@@ -69,7 +72,7 @@ class MonthlySummary:
             entry = F.struct(*_VERSION_TYPES, F.lit(sign).alias("sign"))
             return versions.select("record_id", precedence().alias(f"{name}_rank"), entry.alias(name))
 
-        changes = side(latest_versions(updates), "new", 1).join(side(standing, "old", -1), "record_id", "left")
+        changes = side(newest, "new", 1).join(side(standing, "old", -1), "record_id", "left")
         changes = changes.where(F.col("old").isNull() | (F.col("new_rank") > F.col("old_rank")))
         return changes.select(F.inline(F.array_compact(F.array("old", "new"))))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from notifact.session import scratch_table
 from notifact.sources.files import stored_bytes
 
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 500_000
 
 

@@ -14,54 +14,50 @@ CHOICES = YearChoices.of(None, 2021, 2018)
 
 def flat_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed columns of the flat table, after writing it together with the raw fields."""
-    table = save(_flat(spark, data_dir), scratch_folder(spark, "flat"))
-    return table.read().select("record_id", "cal_date", "year_month", "cal_year", "is_confirmed", "is_death", "age")
+    table = save(flat.flat_table(read_records(spark, data_dir)), scratch_folder(spark, "flat"))
+    return table.read().select("record_id", *flat.TYPED_COLUMNS)
 
 
 def flat_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that the flat dashboard's filter offers."""
-    return flat.years(_flat(spark, data_dir))
+    return flat.years(read_records(spark, data_dir))
 
 
 def flat_kpis(spark: SparkSession, data_dir: str, choices: YearChoices = EVERY_CHOICE) -> DataFrame:
     """Notifications, confirmed cases and deaths, overall and in each year found."""
-    return flat.kpis(_flat(spark, data_dir), choices)
+    return flat.kpis(read_records(spark, data_dir), choices)
 
 
 def flat_monthly_series(spark: SparkSession, data_dir: str, choices: YearChoices = CHOICES) -> DataFrame:
     """Notifications per month."""
-    return flat.monthly_series(_flat(spark, data_dir), choices)
+    return flat.monthly_series(read_records(spark, data_dir), choices)
 
 
 def flat_municipality_totals(spark: SparkSession, data_dir: str, choices: YearChoices = CHOICES) -> DataFrame:
     """Notifications under every spelling of a municipality, with no cut."""
-    return flat.municipality_totals(_flat(spark, data_dir), choices)
+    return flat.municipality_totals(read_records(spark, data_dir), choices)
 
 
 def flat_top_municipalities(spark: SparkSession, data_dir: str, choices: YearChoices = CHOICES) -> DataFrame:
     """The ten municipalities with most notifications."""
-    return flat.top_municipalities(_flat(spark, data_dir), choices)
+    return flat.top_municipalities(read_records(spark, data_dir), choices)
 
 
 def flat_deaths_by_age_sex(spark: SparkSession, data_dir: str, choices: YearChoices = CHOICES) -> DataFrame:
     """Deaths per age band and every recorded value of sex."""
-    return flat.deaths_by_age_sex(_flat(spark, data_dir), choices)
+    return flat.deaths_by_age_sex(read_records(spark, data_dir), choices)
 
 
 def flat_death_pyramid(spark: SparkSession, data_dir: str, choices: YearChoices = CHOICES) -> DataFrame:
     """Male and female deaths per age band."""
-    return flat.death_pyramid(_flat(spark, data_dir), choices)
+    return flat.death_pyramid(read_records(spark, data_dir), choices)
 
 
 def flat_comorbidity_counts(spark: SparkSession, data_dir: str, choices: YearChoices = CHOICES) -> DataFrame:
     """The deaths with each comorbidity, in a column for each that the extract has."""
-    return flat.comorbidity_counts(flat.flat_table(read_records_as_delivered(spark, data_dir)), choices)
+    return flat.comorbidity_counts(read_records_as_delivered(spark, data_dir), choices)
 
 
 def flat_top_comorbidities(spark: SparkSession, data_dir: str, choices: YearChoices = CHOICES) -> DataFrame:
     """The five commonest comorbidities among deaths, of those that the extract has a column for."""
-    return flat.top_comorbidities(flat.flat_table(read_records_as_delivered(spark, data_dir)), choices)
-
-
-def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flat.flat_table(read_records(spark, data_dir))
+    return flat.top_comorbidities(read_records_as_delivered(spark, data_dir), choices)

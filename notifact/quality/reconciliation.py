@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 from notifact.functions.dates import month_label
 from notifact.functions.measures import TOTALS, totals
 from notifact.functions.text import cleaned
-from notifact.model import CALENDAR, CALENDAR_RANGE, LOCATION, UNKNOWN_MONTH, DateRange
+from notifact.model import (
+    CALENDAR,
+    CALENDAR_RANGE,
+    FACT_MEASURES,
+    LOCATION,
+    UNDATED_FLAT_MONTH,
+    UNKNOWN_MONTH,
+    DateRange,
+)
 from notifact.operators.cleaning import clean_fields, with_calendar_date
 from notifact.operators.constraints import value_counts
 from notifact.operators.dimensions import calendar_days
 from notifact.operators.facts import build_facts
 from notifact.operators.frames import stack
-from notifact.reports.flat import with_dates_and_flags
+from notifact.reports.flat import dated_amounts
 from notifact.warehouse.star import Star
 
 _UNDATED = "undated"
@@ -25,22 +33,19 @@ def reconcile_paths(records: DataFrame, days: DateRange = CALENDAR_RANGE) -> Dat
     """Monthly totals from the flat table beside those from facts built from the same records.
 
     The paths differ on padded text, year-first dates and days outside the calendar. Only three fields
-    matter, so both run on the distinct combinations of those, weighted by how often each occurs.
+    matter, so facts are built for the distinct combinations of those, and weighted by how often each occurs.
     """
     fields = ["datanotificacao", "classificacao", "evolucao"]
-    weighted = value_counts(records, fields)
     calendar = calendar_days(records.sparkSession, days)
-    facts = build_facts(clean_fields(weighted, fields), {CALENDAR: calendar}, keep=["occurrences"])
-    paths = {"flat": with_dates_and_flags(weighted), "star": facts.join(calendar, CALENDAR.key, "left")}
-
-    weight = F.col("occurrences")
+    combinations = clean_fields(value_counts(records, fields), fields)
+    facts = build_facts(combinations, {CALENDAR: calendar}, keep=["occurrences"])
+    weighted = {name: F.col(measure) * F.col("occurrences") for name, measure in zip(TOTALS, FACT_MEASURES)}
+    paths = {
+        "flat": dated_amounts(records).replace(UNDATED_FLAT_MONTH, _UNDATED, "year_month"),
+        "star": facts.withColumns(weighted).join(calendar, CALENDAR.key, "left").fillna(_UNDATED, "year_month"),
+    }
     amounts = stack(
-        rows.select(
-            month_label(F.col("cal_date"), _UNDATED).alias("year_month"),
-            weight.alias(f"{path}_notifications"),
-            (weight * F.col("is_confirmed")).alias(f"{path}_confirmed"),
-            (weight * F.col("is_death")).alias(f"{path}_deaths"),
-        )
+        rows.select("year_month", *(F.col(name).alias(f"{path}_{name}") for name in TOTALS))
         for path, rows in paths.items()
     )
     months = amounts.groupBy("year_month").agg(*totals(*(f"{path}_{name}" for name in TOTALS for path in paths)))

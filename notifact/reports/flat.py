@@ -2,6 +2,8 @@
 
 Text is taken as it stands: a padded " Confirmados " isn't confirmed, and each spelling of a name is a
 municipality of its own. Dates of any year count, and an unreadable age counts as 0.
+
+Every report takes either raw records or a `flat_table`, whose typed columns it then reuses.
 """
 
 from collections.abc import Sequence
@@ -21,73 +23,89 @@ from notifact.sources.extracts import Dialect, Extracts
 TOP_MUNICIPALITIES = 10
 TOP_COMORBIDITIES = 5
 
+TYPED_COLUMNS = ("cal_date", "year_month", "cal_year", "is_confirmed", "is_death", "age")
+
 
 def flat_table(records: DataFrame, other_date_formats: Sequence[str] = ()) -> DataFrame:
-    """The records with cal_date, year_month, cal_year, is_confirmed, is_death and age added."""
+    """The records with the typed columns added. No record's values depend on any other record."""
     require_fields(records, CORE_FIELDS)
-    typed = with_dates_and_flags(records, other_date_formats)
-    return typed.withColumn("age", flat_age(F.col("idadenadatanotificacao")))
-
-
-def with_dates_and_flags(records: DataFrame, other_date_formats: Sequence[str] = ()) -> DataFrame:
-    """The part of the flat table that needs only the date, classification and outcome."""
-    day = F.col("cal_date")
-    return records.withColumn("cal_date", lenient_date(F.col("datanotificacao"), other_date_formats)).withColumns(
+    return _with_dates(records, other_date_formats).withColumns(
         {
-            "year_month": month_label(day, UNDATED_FLAT_MONTH),
-            "cal_year": F.coalesce(F.year(day), F.lit(UNKNOWN_YEAR)),
             "is_confirmed": confirmed_flag(F.col("classificacao")),
             "is_death": death_flag(F.col("evolucao")),
+            "age": flat_age(F.col("idadenadatanotificacao")),
         }
     )
 
 
-def years(flat: DataFrame) -> DataFrame:
-    """The years in which any record is dated."""
-    return panels.years(flat)
+def dated_amounts(records: DataFrame) -> DataFrame:
+    """Notifications, confirmed cases and deaths by month and year, ready to sum.
+
+    Reading dates is most of the work, so raw records are summed per date text and each is read once.
+    """
+    if _is_flat_table(records):
+        return _panel_rows(records)
+    per_text = records.groupBy("datanotificacao").agg(
+        F.count("*").alias("notifications"),
+        F.sum(confirmed_flag(F.col("classificacao"))).alias("confirmed"),
+        F.sum(death_flag(F.col("evolucao"))).alias("deaths"),
+    )
+    return _with_dates(per_text)
+
 
+def years(records: DataFrame) -> DataFrame:
+    """The years in which any record is dated, in order."""
+    found = kpis(records, YearChoices(overall=False, years=None)).where(F.col("notifications") > 0)
+    return found.select(F.col("year_choice").cast("int").alias("cal_year")).orderBy("cal_year")
 
-def kpis(flat: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
-    return panels.kpis(_panel_rows(flat), choices)
 
+def kpis(records: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
+    """Records, confirmed cases and deaths. Undated records count only where no year is chosen."""
+    return panels.kpis(dated_amounts(records), choices)
 
-def monthly_series(flat: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
+
+def monthly_series(records: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
     """Records per month. Undated ones form the month 'NaT', which comes last."""
-    return panels.monthly_series(_panel_rows(flat), choices)
+    return panels.monthly_series(dated_amounts(records), choices)
 
 
-def municipality_totals(flat: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
-    return panels.municipality_totals(_panel_rows(flat), choices)
+def municipality_totals(records: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
+    """Records per spelling of a municipality, leaving out those that name none."""
+    return panels.municipality_totals(_panel_rows(records), choices)
 
 
 def top_municipalities(
-    flat: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER, k: int = TOP_MUNICIPALITIES
+    records: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER, k: int = TOP_MUNICIPALITIES
 ) -> DataFrame:
-    return panels.top_municipalities(_panel_rows(flat), choices, k)
+    """The `k` largest municipality totals."""
+    return panels.top_municipalities(_panel_rows(records), choices, k)
 
 
-def deaths_by_age_sex(flat: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
-    return panels.deaths_by_age_sex(_panel_rows(flat), choices)
+def deaths_by_age_sex(records: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
+    """Deaths per age band and value of sex, leaving out implausible ages and missing sexes."""
+    return panels.deaths_by_age_sex(_panel_rows(records), choices)
 
 
-def death_pyramid(flat: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
-    return panels.death_pyramid(_panel_rows(flat), choices)
+def death_pyramid(records: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
+    """Male and female deaths per age band. Those of unreadable age swell the youngest band."""
+    return panels.death_pyramid(_panel_rows(records), choices)
 
 
-def comorbidity_counts(flat: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
-    return panels.comorbidity_counts(_panel_rows(flat), choices)
+def comorbidity_counts(records: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER) -> DataFrame:
+    """The deaths with each comorbidity that the extract has a column for."""
+    return panels.comorbidity_counts(_panel_rows(records), choices)
 
 
 def top_comorbidities(
-    flat: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER, k: int = TOP_COMORBIDITIES
+    records: DataFrame, choices: YearChoices = ALL_YEARS_TOGETHER, k: int = TOP_COMORBIDITIES
 ) -> DataFrame:
-    """The commonest comorbidities among deaths, of those that the extract has a column for."""
-    return panels.comorbidity_ranking(_panel_rows(flat), choices, k)
+    """The `k` largest comorbidity counts."""
+    return panels.comorbidity_ranking(_panel_rows(records), choices, k)
 
 
-def dashboard(flat: DataFrame, choices: YearChoices = EVERY_CHOICE) -> DataFrame:
+def dashboard(records: DataFrame, choices: YearChoices = EVERY_CHOICE) -> DataFrame:
     """Every panel, from one scan, as (year_choice, panel, label, total)."""
-    tally = panels.tally(_panel_rows(flat), choices)
+    tally = panels.tally(_panel_rows(records), choices)
     choices = choices.offering(tally)
     return panels.dashboard(
         panels.kpis(tally, choices),
@@ -108,11 +126,22 @@ def dashboard_of_files(
     """The dashboard of delimited files, for one year or else for every choice. Logs the files it skips."""
     extracts = Extracts(spark, input_folder, CORE_FIELDS, dialect)
     extracts.log_skipped_files()
-    choices = EVERY_CHOICE if year is None else YearChoices.of(year)
-    return dashboard(flat_table(extracts.records(max_records)), choices)
+    return dashboard(extracts.records(max_records), EVERY_CHOICE if year is None else YearChoices.of(year))
+
+
+def _is_flat_table(records: DataFrame) -> bool:
+    return set(TYPED_COLUMNS) <= set(records.columns)
+
+
+def _with_dates(records: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame:
+    day = F.col("cal_date")
+    return records.withColumn("cal_date", lenient_date(F.col("datanotificacao"), other_formats)).withColumns(
+        {"year_month": month_label(day, UNDATED_FLAT_MONTH), "cal_year": F.coalesce(F.year(day), F.lit(UNKNOWN_YEAR))}
+    )
 
 
-def _panel_rows(flat: DataFrame) -> DataFrame:
+def _panel_rows(records: DataFrame) -> DataFrame:
+    flat = records if _is_flat_table(records) else flat_table(records)
     present = {name.lower() for name in flat.columns}
     return flat.select(
         "cal_year",

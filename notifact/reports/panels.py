@@ -11,18 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notifact.functions.measures import TOTALS, total, totals
-from notifact.model import AGE_BANDS, ANSWERS, COMORBIDITIES, FEMALE, INT, MALE, UNKNOWN_YEAR, YES
+from notifact.model import AGE_BANDS, ANSWERS, COMORBIDITIES, FEMALE, INT, MALE, YES
 from notifact.operators.frames import stack
 from notifact.operators.ranking import top_per_group
 from notifact.reports.years import YearChoices
 from notifact.session import materialize
 
 
-def years(rows: DataFrame) -> DataFrame:
-    """The years that the filter offers, in order."""
-    return rows.select("cal_year").distinct().where(F.col("cal_year") > UNKNOWN_YEAR).orderBy("cal_year")
-
-
 def kpis(rows: DataFrame, choices: YearChoices) -> DataFrame:
     """Total notifications, confirmed cases and deaths."""
     yearly = _summed(rows, ["cal_year"], TOTALS)

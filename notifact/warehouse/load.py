@@ -54,8 +54,8 @@ def load_extracts(
 ) -> Warehouse:
     """Refresh the warehouse at `location` from delimited files, quarantining those that lack a field."""
     extracts = Extracts(spark, input_folder, FIELDS, dialect)
-    warehouse = Warehouse(spark, location)
-    warehouse.staging.quarantined_files.replace(extracts.skipped_files())
+    extracts.log_skipped_files()
+    Warehouse(spark, location).staging.quarantined_files.replace(extracts.skipped_files())
     return load_records(extracts.records(max_records), location, options)
 
 

@@ -7,6 +7,7 @@ from notifact.reports import flat, panels
 from notifact.reports import star as star_reports
 from notifact.reports.years import YearChoices
 from notifact.sources.extracts import Extracts
+from notifact.sources.table import save
 from notifact.warehouse.load import load_extracts
 from tests.builders import EDGE_CASES, HEADER, rows_of, same_rows, values_of, write_extract
 
@@ -16,9 +17,12 @@ def folder(tmp_path_factory):
     return write_extract(tmp_path_factory.mktemp("edge cases") / "extract.csv", HEADER, *EDGE_CASES)
 
 
-@pytest.fixture(scope="module")
-def table(spark, folder):
-    return flat.flat_table(Extracts(spark, folder).records())
+@pytest.fixture(scope="module", params=["raw records", "stored flat table"])
+def table(spark, folder, request, tmp_path_factory):
+    records = Extracts(spark, folder).records()
+    if request.param == "raw records":
+        return records
+    return save(flat.flat_table(records), tmp_path_factory.mktemp("flat")).read()
 
 
 @pytest.fixture(scope="module")
