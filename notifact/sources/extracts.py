@@ -9,10 +9,12 @@ many files and layouts there are.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from notifact.functions.codegen import in_own_method
 from notifact.model import CORE_FIELDS, FIELDS, TEXT, columns
 from notifact.operators.frames import stack
 from notifact.operators.joins import broadcast_if_few
@@ -114,71 +116,68 @@ class Extracts:
         self._files = self._describe_files(required)
 
     def skipped_files(self) -> DataFrame:
-        """file_name, the number of records lost and the reason, for each file that isn't used."""
+        """file_name, file_size in bytes and the reason, for each file that isn't used."""
         reason = F.concat(F.lit("header lacks "), F.array_join("lacks", ", "))
-        return self._files.where(F.size("lacks") > 0).select("file_name", "records", reason.alias("reason"))
+        return self._files.where(F.size("lacks") > 0).select("file_name", "file_size", reason.alias("reason"))
 
     def log_skipped_files(self) -> None:
         """Warn of the largest files that aren't used."""
-        for file in self.skipped_files().orderBy(F.desc("records"), "file_name").take(_FILES_TO_LOG):
-            log.warning("Skipped %s with %d records: %s", file.file_name, file.records, file.reason)
+        for file in self.skipped_files().orderBy(F.desc("file_size"), "file_name").take(_FILES_TO_LOG):
+            log.warning("Skipped %s (%d bytes): %s", file.file_name, file.file_size, file.reason)
 
     def records(self, max_records: int | None = None) -> DataFrame:
         """file_name and the twelve fields as untrimmed text, null where absent or marked as missing.
 
         `max_records` keeps only the first records, in order of file name and line, for a trial run.
         """
-        layouts = self._files.where(F.size("lacks") == 0).selectExpr(
-            "file_path", "file_name", *(f"INT(array_position(names, '{name}')) - 1 AS {name}" for name in FIELDS)
+        layouts = self._files.where(F.size("lacks") == 0).select(
+            "file_path", "file_name", *(F.array_position("names", name).alias(name) for name in FIELDS)
         )
-        file_count, width = layouts.agg(F.count("*"), F.max(F.greatest(*FIELDS)) + 1).first()
-        layouts = broadcast_if_few(layouts, file_count)
-        picks = [f"get(values, {name}) AS {name}" for name in FIELDS]
+        file_count, *places = layouts.agg(F.count("*"), *map(F.collect_set, FIELDS)).first()
+        fields = [_field(name, sorted(found)) for name, found in zip(FIELDS, places)]
+        parsed = self._parsed_lines(width=max(chain([1], *places)))
         rows = stack(
-            values.join(layouts, "file_path").selectExpr("file_name", "position", *picks)
-            for values in (self._parsed_lines(width or 1), self._control_lines())
+            values.join(broadcast_if_few(layouts, file_count), "file_path").select("file_name", "position", *fields)
+            for values in (parsed, self._control_lines().to(parsed.schema.toNullable()))
         )
         if max_records is not None:
-            rows = number_rows(rows, ["file_name", "position"], "number")
-            rows = rows.where(F.col("number") <= max_records)
-        markers = ", ".join(f"'{marker}'" for marker in MISSING_VALUE_MARKERS)
-        return rows.selectExpr("file_name", *(f"IF({name} IN ({markers}), NULL, {name}) AS {name}" for name in FIELDS))
+            rows = number_rows(rows, ["file_name", "position"], "number").where(F.col("number") <= max_records)
+        return rows.select("file_name", *FIELDS)
 
     def _reader(self) -> DataFrameReader:
         return self._spark.read.option("recursiveFileLookup", True)
 
     def _outline_files(self, text: DataFrame) -> DataFrame:
-        """Per file, its first line that isn't blank and its number of such lines.
+        """Per file, the `first` line of its first split that isn't blank. Later splits are only skimmed.
 
         Spark's CSV reader also skips lines of tabs and other control characters, which are records in
-        this format. Each of those gets a row of its own here, so that it can be put back.
+        this format. Those are counted here too, so that they can be put back.
         """
-        lines = text.select(*_origin(), F.decode(F.col("value").cast("binary"), self._dialect.encoding).alias("line"))
-        line = F.col("line")
-        counted = ~is_blank(line)
-        control_line = F.when((line < "!") & counted & ~line.rlike(r"[^\x00-\x20]"), line)
-        return lines.groupBy("file_path", control_line.alias("control_line")).agg(
-            F.min(F.when(counted, F.struct("position", "line"))).alias("first"),
-            F.count_if(counted).alias("lines"),
+        raw = F.col("value")
+        is_control_line = (raw < "!") & ~raw.rlike(r"[^\x00-\x20]")
+        lines = text.where(((F.col("_metadata.file_block_start") == 0) | is_control_line) & ~is_blank(raw)).select(
+            *_origin(),
+            "_metadata.file_size",
+            F.when(is_control_line, raw).alias("control_line"),
+            raw.cast("binary").alias("line"),
+        )
+        return lines.groupBy("file_path", "file_size", "control_line").agg(
+            F.min(F.struct("position", "line")).alias("first"), F.count("*").alias("lines")
         )
 
     def _describe_files(self, required: Sequence[str]) -> DataFrame:
-        files = self._outline.groupBy("file_path").agg(
-            header_names(F.min("first")["line"], self._dialect).alias("names"),
-            F.greatest(F.sum("lines") - 1, F.lit(0)).alias("records"),
-        )
+        header = F.decode(F.min("first")["line"], self._dialect.encoding)
+        files = self._outline.groupBy("file_path", "file_size").agg(header_names(header, self._dialect).alias("names"))
         return files.select(
-            "file_path",
+            "*",
             _name_within(F.col("file_path"), self._root).alias("file_name"),
-            "records",
-            "names",
             absent_fields(F.col("names"), required).alias("lacks"),
         )
 
     def _parsed_lines(self, width: int) -> DataFrame:
         """The first `width` values of each record that Spark's CSV reader yields."""
         # With a column to leave out, Spark pads short lines instead of treating each as malformed.
-        names = [f"value_{index}" for index in range(width + 1)]
+        names = [f"value_{place}" for place in range(1, width + 2)]
         parsed = self._reader().csv(
             self._paths,
             schema=columns(**dict.fromkeys(names, TEXT)),
@@ -188,13 +187,24 @@ class Extracts:
             escape='"',
             multiLine=self._dialect.multi_line,
         )
-        return parsed.select(*_origin(), F.array(*names[:width]).alias("values"))
+        return parsed.select(*_origin(), *names[:width])
 
     def _control_lines(self) -> DataFrame:
         """The one-value records that the reader skips, which it does only when it goes line by line."""
         skipped = self._outline.where(F.isnotnull("control_line") & F.lit(not self._dialect.multi_line))
-        copies = F.array_repeat(F.array("control_line"), F.col("lines").cast("int"))
-        return skipped.select("file_path", "first.position", F.explode(copies).alias("values"))
+        copies = F.array_repeat("control_line", F.col("lines").cast("int"))
+        return skipped.select("file_path", "first.position", F.explode(copies).alias("value_1"))
+
+
+def _field(name: str, places: Sequence[int]) -> Column:
+    """A field's value, given a column of the same name that holds its place in the line, or 0 if absent.
+
+    Only the `places` that some file uses are named, so a report reads just the columns that it needs.
+    """
+    choices = " ".join(f"WHEN {place} THEN value_{place}" for place in places if place)
+    value = f"CASE {name} WHEN 0 THEN STRING(NULL) {choices} END"
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_VALUE_MARKERS)
+    return in_own_method(F.expr(f"IF({value} IN ({markers}), NULL, {value})")).alias(name)
 
 
 def _origin() -> list[Column]:

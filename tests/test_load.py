@@ -42,7 +42,8 @@ def test_edge_cases_find_their_members_or_the_unknown_one(spark, tmp_path):
     strict = load_extracts(spark, folder, tmp_path / "strict")
     assert sizes_and_unknowns(strict) == ([2558, 5, 12, 8], [3, 2, 1, 6])
     assert len(set(values_of(strict.staging.read(), "row_id"))) == len(EDGE_CASES)
-    assert rows_of(strict.staging.quarantined_files.read()) == [("b.csv", 1, "header lacks comorbidaderenal")]
+    size = (tmp_path / "in" / "b.csv").stat().st_size
+    assert rows_of(strict.staging.quarantined_files.read()) == [("b.csv", size, "header lacks comorbidaderenal")]
 
     lenient = load_extracts(spark, folder, tmp_path / "lenient", options=LoadOptions(member_age_rule=lenient_band))
     assert sizes_and_unknowns(lenient) == ([2558, 5, 13, 8], [3, 2, 2, 6])
