@@ -1,8 +1,10 @@
-WITH answers AS (
-    SELECT age_band, is_death, unnest(range(1, 7)) AS question,
-        unnest([cardio, diabetes, obesity, lung, smoking, renal]) AS answer
+WITH cases AS MATERIALIZED (
+    SELECT age_band, is_death, [cardio, diabetes, obesity, lung, smoking, renal] AS answers
     FROM fact_notification JOIN dim_profile USING (profile_key) JOIN dim_comorbidity USING (comorbidity_key)
     WHERE is_confirmed = 1
+),
+answers AS MATERIALIZED (
+    SELECT age_band, is_death, unnest(range(1, 7)) AS question, unnest(answers) AS answer FROM cases
 )
 SELECT comorbidity, age_band,
     count(*) FILTER (answer = 'Sim') AS cases_with, count(*) FILTER (answer = 'Sim' AND is_death = 1) AS deaths_with,
