@@ -8,7 +8,9 @@ be a rare coincidence for an unrelated record with those traits to turn up that
    Classification and outcome aren't compared, since a second report often updates them.
 2. Records are sorted by their traits, once with all of them and once with each left out, and compared
    with their nearest neighbours in time. A trait may be left out only where a record lacks it.
-3. A case is everything that links connect.
+3. Very common traits can only link records that arrive seconds apart. Such records are compared on all
+   traits within short slices of time, which keeps every sorted group small.
+4. A case is everything that links connect.
 """
 
 from math import prod
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notifact.functions.ages import OLDEST_PLAUSIBLE_AGE
-from notifact.functions.dates import lenient_date, month_label
+from notifact.functions.dates import SECONDS_PER_DAY, lenient_date, month_label
 from notifact.functions.measures import death_flag
 from notifact.functions.text import stripped
 from notifact.linkage.spellings import spelling_groups
@@ -34,7 +36,7 @@ MAX_SHIFT_DAYS = 3
 _PERSONAL_TRAITS = ("place", "age", "sex", "answers")
 _TRAITS = ("day", *_PERSONAL_TRAITS)
 _OTHER_DATE_FORMATS = ("d/M/yyyy H:m:s", "d/M/yy", "d.M.yyyy")
-_MINUTES_PER_DAY = 24 * 60
+_SLICE_SECONDS = 60
 
 
 def link_cases(
@@ -48,14 +50,14 @@ def link_cases(
     """
     traits = _with_lookalike_rate(scratch_table(_traits(records)))
     missing = sum(F.isnull(name).cast("int") for name in _TRAITS)
-    telling = traits.where((missing <= 1) & (_chance(F.lit(0)) <= max_chance))
+    legible = traits.where(missing <= 1)
 
-    # Copies that arrive within the same minute become one report, so no flood of them reaches a window.
-    report = F.struct(*_TRAITS, "minute", "lookalike_rate").alias("report")
+    # Copies that arrive in the same second are one report, so no flood of them reaches a window.
+    report = F.struct(*_TRAITS, "second", "lookalike_rate").alias("report")
     reports = scratch_table(
-        telling.groupBy(report).agg(F.min("record_id").alias("first_id"), F.count("*").alias("copies"))
+        legible.groupBy(report).agg(F.min("record_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    copies = telling.select(report, "record_id").join(reports.where(F.col("copies") > 1), "report")
+    copies = legible.select(report, "record_id").join(reports.where(F.col("copies") > 1), "report")
     neighbours = _neighbour_links(reports.select("report.*", "first_id"), max_chance, max_shift_days)
 
     members = scratch_table(connected_components(neighbours.union(copies.select("record_id", "first_id"))))
@@ -81,7 +83,7 @@ def monthly_overcount(records: DataFrame, cases: DataFrame) -> DataFrame:
     first_deaths = (
         rows.where("died").join(cases, "record_id").groupBy("case_id").agg(F.min("record_id").alias("first_death"))
     )
-    repeats = cases.where("is_surplus").join(first_deaths, "case_id", "left")
+    repeats = cases.where("is_surplus").join(lookup_side(first_deaths), "case_id", "left")
     months = rows.join(repeats, "record_id", "left").groupBy("year_month")
     return months.agg(
         F.count("*").alias("notifications"),
@@ -92,7 +94,7 @@ def monthly_overcount(records: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def _traits(records: DataFrame) -> DataFrame:
-    """record_id, the minute of arrival, and the five traits as numbers, each null where it can't be read."""
+    """record_id, the second of arrival, and the five traits as numbers, each null where it can't be read."""
     names = scratch_table(spelling_groups(records).select(F.col("spelling").alias("municipio"), "canonical"))
     place = F.coalesce("canonical", "municipio")
     age = F.regexp_extract("idadenadatanotificacao", r"\A\+?([0-9]{1,3})(?:[ .,]|\z)", 1).try_cast("int")
@@ -111,7 +113,7 @@ def _traits(records: DataFrame) -> DataFrame:
     place, age, sex, answers = map(F.col, _PERSONAL_TRAITS)
     return read.select(
         "record_id",
-        F.floor(F.unix_seconds("received_at") / 60).alias("minute"),
+        F.unix_seconds("received_at").alias("second"),
         F.unix_date(lenient_date(F.col("datanotificacao"), _OTHER_DATE_FORMATS)).alias("day"),
         F.when(~place.isin("", UNKNOWN), F.xxhash64(place)).alias("place"),
         F.when(age <= OLDEST_PLAUSIBLE_AGE, age).alias("age"),
@@ -121,41 +123,48 @@ def _traits(records: DataFrame) -> DataFrame:
 
 
 def _with_lookalike_rate(traits: DataFrame) -> DataFrame:
-    """Add how many unrelated records with the same personal traits arrive per minute on the record's day."""
+    """Add how many unrelated records with the same personal traits arrive per second on the record's day."""
     size = max(traits.count(), 1)
-    counted = traits.withColumn("arrival_day", F.floor(F.col("minute") / _MINUTES_PER_DAY))
+    counted = traits.withColumn("arrival_day", F.floor(F.col("second") / SECONDS_PER_DAY))
     names = ["arrival_day", *_PERSONAL_TRAITS]
     counts = scratch_table(value_counts(counted.unpivot([], names, "name", "value"), ["name", "value"]))
     for name in names:
         of_trait = counts.where(F.col("name") == name).drop("name").toDF(name, f"{name}_records")
         counted = counted.join(broadcast_if_small(of_trait), name, "left")
     share = prod(F.coalesce(F.col(f"{name}_records") / size, F.lit(1.0)) for name in _PERSONAL_TRAITS)
-    rate = share * F.col("arrival_day_records") / _MINUTES_PER_DAY
+    rate = share * F.col("arrival_day_records") / SECONDS_PER_DAY
     return counted.select(*traits.columns, rate.alias("lookalike_rate"))
 
 
-def _chance(minutes_apart: Column) -> Column:
-    """The expected number of lookalikes within that many minutes of a record, on either side."""
-    return F.col("lookalike_rate") * (2 * minutes_apart + 1)
+def _chance(seconds_apart: Column | int) -> Column:
+    """The expected number of lookalikes within that many seconds of a record, on either side."""
+    return F.col("lookalike_rate") * (2 * seconds_apart + 1)
+
+
+def _sorting_pass(left_out: str | None, time_slice: Column | None = None) -> Column:
+    """Where a report stands in one pass. It seeks a partner there unless it has the trait left out."""
+    compared = (F.xxhash64(name) for name in _PERSONAL_TRAITS if name != left_out)
+    return F.struct(
+        F.xxhash64(F.lit(left_out), F.lit(time_slice), *compared).alias("block"),
+        (F.lit(0) if left_out == "day" else F.col("day")).alias("compared_day"),
+        F.lit(left_out is None).alias("is_full_pass"),
+        (F.lit(True) if left_out is None else F.isnull(left_out)).alias("is_seeking"),
+    )
 
 
 def _neighbour_links(reports: DataFrame, max_chance: float, max_shift_days: int) -> DataFrame:
     """Links between the `first_id`s of reports that are neighbours in some pass, and close enough."""
-    passes = [
-        F.struct(
-            F.xxhash64(F.lit(index), *(F.xxhash64(n) for n in _PERSONAL_TRAITS if n != left_out)).alias("block"),
-            (F.lit(0) if left_out == "day" else F.col("day")).alias("compared_day"),
-            F.lit(left_out is None).alias("is_full_pass"),
-            (F.lit(True) if left_out is None else F.isnull(left_out)).alias("is_seeking"),
-        )
-        for index, left_out in enumerate((None, *_TRAITS))
-    ]
-    entries = reports.select("first_id", "minute", "lookalike_rate", F.inline(F.array(*passes)))
-    in_time = Window.partitionBy("block").orderBy("compared_day", "minute", "first_id")
+    # A report also enters the next slice, so that two on either side of a boundary still meet.
+    own_slice = F.floor(F.col("second") / _SLICE_SECONDS)
+    sliced = F.array(_sorting_pass(None, own_slice), _sorting_pass(None, own_slice + 1))
+    unsliced = F.array(*map(_sorting_pass, (None, *_TRAITS)))
+    passes = F.when(_chance(_SLICE_SECONDS) > max_chance, sliced).otherwise(unsliced)
+    entries = reports.select("first_id", "second", "lookalike_rate", F.inline(passes))
+    in_time = Window.partitionBy("block").orderBy("compared_day", "second", "first_id")
 
     def candidate(offset: int) -> Column:
         shift = F.abs(F.col("compared_day") - F.lead("compared_day", offset).over(in_time))
-        gap = F.abs(F.col("minute") - F.lead("minute", offset).over(in_time))
+        gap = F.abs(F.col("second") - F.lead("second", offset).over(in_time))
         # Each day of shift widens the search, so the two must have arrived that much closer together.
         chance = _chance(gap) * (1 + shift)
         partner = F.lead("first_id", offset).over(in_time)

@@ -71,6 +71,14 @@ def test_few_different_people_are_linked_and_no_empty_records(linked):
     assert all(record_id >= 0 and size >= 2 for record_id, _, size, _ in cases)
 
 
+def test_common_traits_link_only_seconds_apart_and_a_flood_is_one_case(spark):
+    every_other_hour = [record(hour, f"2021-03-11 {hour:02d}:00:59") for hour in range(0, 24, 2)]
+    two_seconds_later, a_minute_later = record(30, "2021-03-11 04:01:01"), record(31, "2021-03-11 06:01:59")
+    flood = [record(number, "2021-03-12 12:00") for number in range(100, 600)]
+    cases = link_cases(records(spark, *every_other_hour, two_seconds_later, a_minute_later, *flood))
+    assert set(rows_of(cases, "case_id", "case_records")) == {(4, 2), (100, 500)}
+
+
 def test_only_a_second_report_of_a_death_is_a_surplus_death(spark):
     rows = records(spark, record(1), *(record(n, evolucao=DEATH) for n in (2, 3, 4)), record(5, datanotificacao=None))
     one_case = [(1, 1, False), (2, 1, True), (3, 1, True)]
