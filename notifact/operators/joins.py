@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notifact.session import scratch_table
-from notifact.sources.files import stored_bytes
+from notifact.sources.files import input_bytes
 
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 500_000
@@ -16,8 +16,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 def is_small(stored: DataFrame) -> bool:
     """Whether a frame is read from files that are small enough to send to every executor."""
-    files = stored.inputFiles()
-    return bool(files) and stored_bytes(stored.sparkSession, files) <= MAX_BROADCAST_BYTES
+    return input_bytes(stored) <= MAX_BROADCAST_BYTES and bool(stored.inputFiles())
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
 """Small-file access through Hadoop, so that any location Spark can read works: local, HDFS or a bucket."""
 
 import re
-from collections.abc import Iterable
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
@@ -15,11 +13,10 @@ def glob_escaped(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
-def stored_bytes(spark: SparkSession, file_uris: Iterable[str]) -> int:
-    """The combined size of some files, as `DataFrame.inputFiles` names them."""
-    to_path, settings = getattr(spark._jvm, _PATH_CLASS), spark._jsc.hadoopConfiguration()
-    paths = (to_path(unquote(uri)) for uri in file_uris)
-    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+def input_bytes(rows: DataFrame) -> int:
+    """The combined size of all that a frame reads. Spark has it from its listings, so no file is asked."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
 
 
 class Folder:
@@ -50,12 +47,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all, and never in place of another."""
         target = self._child(name)
         unfinished = self._to_path(target.getParent(), f".{uuid4().hex}")
         stream = self._file_system.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(unfinished, target):
