@@ -1,9 +1,20 @@
 """The corpus operators applied to a data folder's whole tables, as functions of (spark, data_dir)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notifact.llm import byte_bpe, packing, token_counts, warc
+from notifact.llm import (
+    byte_bpe,
+    hamming_search,
+    jaccard_join,
+    language_id,
+    lm_scoring,
+    packing,
+    quality,
+    token_counts,
+    warc,
+)
+from notifact.llm.lattice import PieceModel
 from notifact.llm.vocabularies import vocabulary_file
 from notifact.session import scratch_folder
 
@@ -14,6 +25,30 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as good, and not as toxic."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in one of several folds, which its id alone decides."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def hamming_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the ten of all embeddings whose signs agree with its own most often."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    bits = vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1
+    codes = vectors.select("vec_id", hamming_search.sign_code(F.col("embedding"), bits)).toDF("id", "code")
+    return hamming_search.nearest_codes(codes, codes.where(F.col("id") % 20 == 0), bits)
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies: those linked by sharing 90% of their three-word shingles."""
+    return jaccard_join.similar_documents(read_corpus_table(spark, data_dir), words=3, threshold=0.9)
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in scratch space, read the archives back, and describe each page's record."""
     folder = scratch_folder(spark, "warc")
@@ -29,12 +64,31 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability as subword pieces and as words, with a seventh of them held out."""
+    model = PieceModel.from_sentencepiece(vocabulary_file("piece_bpe_32k.model"))
+    return lm_scoring.score_documents(read_corpus_table(spark, data_dir), model, held_out=in_fold(7, 2))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a model's context."""
     counts = token_counts.count_tokens(read_corpus_table(spark, data_dir), vocabulary_file("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether it is fluent enough."""
+    verdicts = quality.classify_quality(read_corpus_table(spark, data_dir), trusted_documents(spark, data_dir))
+    return verdicts.drop("text_hash")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language as its text alone suggests, with a third of them held out from learning."""
+    documents = read_corpus_table(spark, data_dir).withColumn("held_out", in_fold(3, 1))
+    model = language_id.learn_languages(documents.where(~F.col("held_out")))
+    return language_id.identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again; report its token count and digests of both results."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
