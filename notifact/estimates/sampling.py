@@ -2,22 +2,23 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notifact.functions.dates import utc_date
 from notifact.functions.measures import death_flag, total
-from notifact.model import CALENDAR
+from notifact.model import CALENDAR, FIELDS
 from notifact.operators.frames import stack
 from notifact.operators.joins import broadcast_if_few
 from notifact.operators.numbering import number_rows
 from notifact.session import materialize
+from notifact.sources.extracts import Dialect, Extracts
 from notifact.warehouse.star import Star, is_dated
 
 HEAD_RECORDS = 500_000
 
 _CUTOFF_RANK_ERROR = 0.0001
-_TICKET_BLOCK_BITS = 12
+_TICKETS_PER_BLOCK = 100_000
 
 
 def head(records: DataFrame, size: int = HEAD_RECORDS) -> DataFrame:
@@ -34,6 +35,23 @@ def head(records: DataFrame, size: int = HEAD_RECORDS) -> DataFrame:
     return records.join(broadcast_if_few(positions.where(F.col("sample_position") <= size), size), "record_id")
 
 
+def head_of_files(
+    spark: SparkSession,
+    input_folder: str,
+    size: int = HEAD_RECORDS,
+    dialect: Dialect = Dialect(),
+    skipped_table: str | None = None,
+) -> DataFrame:
+    """All records of delimited files, numbered by file name and line, with the first `size` marked `in_sample`.
+
+    Those are the records that a trial load or dashboard with that `max_records` takes, without reading the rest.
+    """
+    extracts = Extracts(spark, input_folder, dialect=dialect)
+    extracts.report_skipped_files(skipped_table)
+    in_sample = (F.col("sample_position") <= size).alias("in_sample")
+    return extracts.numbered_records().select("sample_position", "file_name", "file_position", in_sample, *FIELDS)
+
+
 def sampled_monthly_totals(star: Star, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Facts, confirmed cases and deaths in every calendar month, scaled up from a random share of facts."""
     drawn = star.with_facts(star.facts.sample(fraction=fraction, seed=seed)).measures(CALENDAR, where=is_dated())
@@ -48,30 +66,33 @@ def stratified_sample(records: DataFrame, one_in: int = 10, seed: int = 1) -> Da
     """All deaths, and from each UTC year of arrival exactly one in `one_in` other records, rounded up.
 
     A record's ticket is a hash of its id and the lowest tickets win, so the draw is repeatable. Tickets
-    are counted in blocks, and each block learns how many winners are still owed when its turn comes, so
-    no task sorts a whole stratum. A record's `weight` is the number of records that it stands for.
+    are counted in blocks, and only the block that holds a stratum's last winner is ranked; the records are
+    then just filtered by that ticket. A record's `weight` is the number of records that it stands for.
     """
     stratum = ["arrival_year", "is_death"]
+    block_bits = max(1, (records.count() // _TICKETS_PER_BLOCK).bit_length())
     tickets = records.select(
         "record_id",
         F.year(utc_date(F.col("received_at"))).alias("arrival_year"),
         death_flag(F.col("evolucao")).alias("is_death"),
         F.xxhash64(F.lit(seed), "record_id").alias("ticket"),
-    ).withColumn("block", F.shiftright("ticket", 64 - _TICKET_BLOCK_BITS))
+    ).withColumn("block", F.shiftright("ticket", 64 - block_bits))
 
     size = F.sum("count").over(Window.partitionBy(stratum))
     winners = F.when(F.col("is_death") == 1, size).otherwise(F.ceil(size / one_in))
     in_earlier_blocks = F.sum("count").over(Window.partitionBy(stratum).orderBy("block")) - F.col("count")
-    quotas = materialize(
+    last_blocks = materialize(
         tickets.groupBy(*stratum, "block")
         .count()
         .withColumns({"owed": winners - in_earlier_blocks, "weight": size / winners})
-        .where(F.col("owed") > 0)
+        .where(F.col("owed").between(1, F.col("count")))
     )
-    in_block = Window.partitionBy(*stratum, "block").orderBy("ticket", "record_id")
-    return (
-        tickets.join(broadcast_if_few(quotas, quotas.count()), [*stratum, "block"])
-        .withColumn("turn", F.row_number().over(in_block))
-        .where(F.col("turn") <= F.col("owed"))
-        .select("record_id", *stratum, "weight")
+    strata, draw = last_blocks.count(), F.struct("ticket", "record_id")
+    cutoffs = (
+        tickets.join(broadcast_if_few(last_blocks, strata), [*stratum, "block"])
+        .withColumn("turn", F.row_number().over(Window.partitionBy(stratum).orderBy("ticket", "record_id")))
+        .where(F.col("turn") == F.col("owed"))
+        .select(*stratum, "weight", draw.alias("last_winner"))
     )
+    drawn = tickets.join(broadcast_if_few(cutoffs, strata), stratum).where(draw <= F.col("last_winner"))
+    return drawn.select("record_id", *stratum, "weight")

@@ -6,13 +6,20 @@ be a rare coincidence for an unrelated record with those traits to turn up that
 
 1. Five traits are read tolerantly: day, place (by its spelling group), age, sex and the six answers.
    Classification and outcome aren't compared, since a second report often updates them.
-2. Records are sorted by their traits, once with all of them and once with each left out, and compared
-   with their nearest neighbours in time. A trait may be left out only where a record lacks it.
-3. Very common traits can only link records that arrive seconds apart. Such records are compared on all
-   traits within short slices of time, which keeps every sorted group small.
-4. A case is everything that links connect.
+2. Records that agree in all five and arrive in the same second are one report, so no flood of copies
+   reaches a window.
+3. Every report takes the same six passes: one on all traits, and one with each left out, which may then be
+   missing or differ in any way. A missing trait agrees with a missing one, but is no evidence.
+4. In a pass, the reports that agree are sorted by arrival within overlapping slices of time. Each is linked
+   to the one before it if few enough lookalikes are expected that close. Wherever two reports are close
+   enough, so is every step between them, so this finds all close pairs without listing them.
+5. A case is everything that links connect.
+
+The expected number of lookalikes is the share of reports with those traits, times the reports that arrive in
+between. Both are measured locally too, so that a bulk upload is judged by its own size and mix.
 """
 
+from functools import partial
 from math import prod
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,47 +27,70 @@ from pyspark.sql import functions as F
 
 from notifact.functions.ages import OLDEST_PLAUSIBLE_AGE
 from notifact.functions.dates import SECONDS_PER_DAY, lenient_date, month_label
-from notifact.functions.measures import death_flag
-from notifact.functions.text import stripped
+from notifact.functions.measures import death_flag, totals
 from notifact.linkage.spellings import spelling_groups
 from notifact.model import ANSWER_FIELDS, NO, SEXES, UNKNOWN, UNKNOWN_MONTH, YES
 from notifact.operators.cleaning import clean_fields, with_calendar_date
 from notifact.operators.components import connected_components
-from notifact.operators.constraints import value_counts
+from notifact.operators.frames import stack
 from notifact.operators.joins import broadcast_if_small, lookup_side
-from notifact.session import scratch_table
+from notifact.session import run_together, scratch_table
 
 MAX_CHANCE = 0.002
-MAX_SHIFT_DAYS = 3
+MAX_GAP_SECONDS = 7 * SECONDS_PER_DAY
 
-_PERSONAL_TRAITS = ("place", "age", "sex", "answers")
-_TRAITS = ("day", *_PERSONAL_TRAITS)
+# How many times rarer it is for a second report to contradict a trait than to repeat or omit it.
+_RARITY_OF_SLIPS = {"day": 4, "place": 20, "age": 4, "sex": 20, "answers": 10}
+_TRAITS = tuple(_RARITY_OF_SLIPS)
 _OTHER_DATE_FORMATS = ("d/M/yyyy H:m:s", "d/M/yy", "d.M.yyyy")
-_SLICE_SECONDS = 60
+_GAPS_PER_SLICE = 4
+# A handful of reports may be one case's own. Only more than that is a sign of a bulk upload.
+_HANDFUL = 4
 
 
-def link_cases(
-    records: DataFrame, max_chance: float = MAX_CHANCE, max_shift_days: int = MAX_SHIFT_DAYS
-) -> DataFrame:
+def link_cases(records: DataFrame, max_chance: float = MAX_CHANCE, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """(record_id, case_id, case_records, is_surplus) for the records that share their case with another.
 
     `case_id` is the case's lowest record_id, and its other records are surplus. `max_chance` is the
     highest probability of a coincidence at which a link is still made, so also about the share of records
-    that get a false one. The days of linked records are at most `max_shift_days` apart.
+    that get a false one. Linked records arrive at most `max_gap` seconds apart.
     """
-    traits = _with_lookalike_rate(scratch_table(_traits(records)))
-    missing = sum(F.isnull(name).cast("int") for name in _TRAITS)
-    legible = traits.where(missing <= 1)
+    traits = scratch_table(_traits(records))
+    return _cases(traits, _reports(traits), max_chance, max_gap)
 
-    # Copies that arrive in the same second are one report, so no flood of them reaches a window.
-    report = F.struct(*_TRAITS, "second", "lookalike_rate").alias("report")
-    reports = scratch_table(
-        legible.groupBy(report).agg(F.min("record_id").alias("first_id"), F.count("*").alias("copies"))
-    )
-    copies = legible.select(report, "record_id").join(reports.where(F.col("copies") > 1), "report")
-    neighbours = _neighbour_links(reports.select("report.*", "first_id"), max_chance, max_shift_days)
 
-    members = scratch_table(connected_components(neighbours.union(copies.select("record_id", "first_id"))))
+def monthly_overcount(records: DataFrame, max_chance: float = MAX_CHANCE, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Per warehouse month, the notifications and deaths, and how many of each repeat an earlier record.
+
+    A case's first record that reports a death isn't a surplus death. `unjudged` counts the records that say
+    too little, or came among too many lookalikes, for even a copy in the same second to be told from chance.
+    """
+    traits = scratch_table(_traits(records))
+    reports = _reports(traits)
+    cases = scratch_table(_cases(traits, reports, max_chance, max_gap))
+    linked = scratch_table(traits.select("record_id", "year_month", "died").join(broadcast_if_small(cases), "record_id"))
+    first_deaths = linked.where("died").groupBy("case_id").agg(F.min("record_id").alias("first_death"))
+    repeats = linked.where("is_surplus").join(lookup_side(first_deaths), "case_id", "left")
+    unjudged = scratch_table(reports.where(_chance_of_a_copy() > max_chance).select(_report()))
+
+    def counted(rows: DataFrame, **conditions: Column) -> DataFrame:
+        return rows.groupBy("year_month").agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
+
+    every, died = F.lit(True), F.col("died")
+    sums = [
+        counted(traits, notifications=every, deaths=died),
+        counted(repeats, surplus_notifications=every, surplus_deaths=died & (F.col("record_id") > F.col("first_death"))),
+        counted(traits.select("year_month", _report()).join(broadcast_if_small(unjudged), "report"), unjudged=every),
+    ]
+    figures = totals("notifications", "surplus_notifications", "deaths", "surplus_deaths", "unjudged")
+    return stack(sums).groupBy("year_month").agg(*figures)
+
+
+def _cases(traits: DataFrame, reports: DataFrame, max_chance: float, max_gap: int) -> DataFrame:
+    repeated = reports.where((F.col("copies") > 1) & (_chance_of_a_copy() <= max_chance))
+    firsts = broadcast_if_small(scratch_table(repeated.select(_report(), "first_id")))
+    copies = traits.select(_report(), "record_id").join(firsts, "report").drop("report")
+    members = scratch_table(connected_components(_neighbour_links(reports, max_chance, max_gap).union(copies)))
     cases = members.groupBy("component").agg(F.min("node").alias("case_id"), F.count("*").alias("case_records"))
     return members.join(lookup_side(cases), "component").select(
         F.col("node").alias("record_id"),
@@ -70,31 +100,8 @@ def link_cases(
     )
 
 
-def monthly_overcount(records: DataFrame, cases: DataFrame) -> DataFrame:
-    """Per warehouse month, the notifications and deaths, and how many of each repeat an earlier record.
-
-    `cases` is the result of `link_cases`. A case's first record that reports a death isn't surplus.
-    """
-    rows = with_calendar_date(records).select(
-        "record_id",
-        month_label(F.col("cal_date"), UNKNOWN_MONTH).alias("year_month"),
-        (death_flag(stripped("evolucao")) == 1).alias("died"),
-    )
-    first_deaths = (
-        rows.where("died").join(cases, "record_id").groupBy("case_id").agg(F.min("record_id").alias("first_death"))
-    )
-    repeats = cases.where("is_surplus").join(lookup_side(first_deaths), "case_id", "left")
-    months = rows.join(repeats, "record_id", "left").groupBy("year_month")
-    return months.agg(
-        F.count("*").alias("notifications"),
-        F.count_if("is_surplus").alias("surplus_notifications"),
-        F.count_if("died").alias("deaths"),
-        F.count_if(F.col("died") & (F.col("record_id") > F.col("first_death"))).alias("surplus_deaths"),
-    )
-
-
 def _traits(records: DataFrame) -> DataFrame:
-    """record_id, the second of arrival, and the five traits as numbers, each null where it can't be read."""
+    """Each record's id, month, death flag and second of arrival, and its traits as numbers, null if unreadable."""
     names = scratch_table(spelling_groups(records).select(F.col("spelling").alias("municipio"), "canonical"))
     place = F.coalesce("canonical", "municipio")
     age = F.regexp_extract("idadenadatanotificacao", r"\A\+?([0-9]{1,3})(?:[ .,]|\z)", 1).try_cast("int")
@@ -106,13 +113,15 @@ def _traits(records: DataFrame) -> DataFrame:
         )
     )
     read = (
-        clean_fields(records)
+        with_calendar_date(clean_fields(records))
         .join(broadcast_if_small(names), "municipio", "left")
         .withColumns({"place": place, "age": age, "sex": sex, "answers": answers})
     )
-    place, age, sex, answers = map(F.col, _PERSONAL_TRAITS)
+    place, age, sex, answers = map(F.col, _TRAITS[1:])
     return read.select(
         "record_id",
+        month_label(F.col("cal_date"), UNKNOWN_MONTH).alias("year_month"),
+        (death_flag(F.col("evolucao")) == 1).alias("died"),
         F.unix_seconds("received_at").alias("second"),
         F.unix_date(lenient_date(F.col("datanotificacao"), _OTHER_DATE_FORMATS)).alias("day"),
         F.when(~place.isin("", UNKNOWN), F.xxhash64(place)).alias("place"),
@@ -122,56 +131,113 @@ def _traits(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_lookalike_rate(traits: DataFrame) -> DataFrame:
-    """Add how many unrelated records with the same personal traits arrive per second on the record's day."""
-    size = max(traits.count(), 1)
-    counted = traits.withColumn("arrival_day", F.floor(F.col("second") / SECONDS_PER_DAY))
-    names = ["arrival_day", *_PERSONAL_TRAITS]
-    counts = scratch_table(value_counts(counted.unpivot([], names, "name", "value"), ["name", "value"]))
-    for name in names:
-        of_trait = counts.where(F.col("name") == name).drop("name").toDF(name, f"{name}_records")
-        counted = counted.join(broadcast_if_small(of_trait), name, "left")
-    share = prod(F.coalesce(F.col(f"{name}_records") / size, F.lit(1.0)) for name in _PERSONAL_TRAITS)
-    rate = share * F.col("arrival_day_records") / SECONDS_PER_DAY
-    return counted.select(*traits.columns, rate.alias("lookalike_rate"))
+def _report() -> Column:
+    return F.struct(*_TRAITS, "second").alias("report")
 
 
-def _chance(seconds_apart: Column | int) -> Column:
-    """The expected number of lookalikes within that many seconds of a record, on either side."""
-    return F.col("lookalike_rate") * (2 * seconds_apart + 1)
+def _reports(traits: DataFrame) -> DataFrame:
+    """The distinct reports, each with its `arrival` among all reports and the share that has each of its traits."""
+    reports = scratch_table(
+        traits.groupBy(*_TRAITS, "second")
+        .agg(F.min("record_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("arrival_day", F.floor(F.col("second") / SECONDS_PER_DAY))
+    )
+    # How common a day is among the reports that arrive together depends on how long ago it was.
+    values = {name: F.col(name).cast("long") for name in _TRAITS} | {"day": F.col("arrival_day") - F.col("day")}
+    held = reports.withColumns(values).unpivot("arrival_day", list(_TRAITS), "trait", "value")
+    daily = scratch_table(held.groupBy(held.columns).count())
+    days = scratch_table(
+        daily.groupBy("arrival_day")
+        .agg((F.sum("count") / len(_TRAITS)).cast("long").alias("that_day"))
+        .withColumn("by_then", F.sum("that_day").over(Window.orderBy("arrival_day")))
+    )
+    usual = daily.groupBy("trait", "value").agg((F.sum("count") / max(reports.count(), 1)).alias("share"))
+    surges = (
+        daily.join(broadcast_if_small(days), "arrival_day")
+        .withColumn("surge", (F.col("count") - _HANDFUL) / F.col("that_day"))
+        .join(usual, ["trait", "value"])
+        .where(F.col("surge") > F.col("share"))
+        .select("trait", "arrival_day", "value", "surge")
+    )
+    tables = (usual, surges, _arrivals(reports, days))
+    usual, surges, arrivals = run_together(reports.sparkSession, (partial(scratch_table, table) for table in tables))
+
+    for name, value in values.items():
+        reports = reports.withColumn("value", value)
+        for table, keys in ((usual, ["value"]), (surges, ["arrival_day", "value"])):
+            reports = reports.join(broadcast_if_small(table.where(F.col("trait") == name).drop("trait")), keys, "left")
+        reports = reports.withColumn(f"{name}_share", F.greatest("share", "surge")).drop("value", "share", "surge")
+    return scratch_table(reports.join(arrivals, "second"))
+
+
+def _arrivals(reports: DataFrame, days: DataFrame) -> DataFrame:
+    """Per second with reports: how many came before it and by its end, and how many a second brings that day."""
+    seconds = reports.groupBy("arrival_day", "second").count().join(broadcast_if_small(days), "arrival_day")
+    today = F.sum("count").over(Window.partitionBy("arrival_day").orderBy("second"))
+    counted = seconds.withColumn("through", F.col("by_then") - F.col("that_day") + today)
+    before, rate = F.col("through") - F.col("count"), F.col("that_day") / SECONDS_PER_DAY
+    return counted.select("second", F.struct("second", before.alias("before"), "through", rate.alias("rate")).alias("arrival"))
+
+
+def _share(left_out: str | None) -> Column:
+    """The share of reports that agree with one in the traits compared; null if it has none of them."""
+    shares = [F.col(f"{name}_share") for name in _TRAITS if name != left_out]
+    return F.when(F.coalesce(*shares).isNotNull(), prod(F.coalesce(share, F.lit(1.0)) for share in shares))
 
 
-def _sorting_pass(left_out: str | None, time_slice: Column | None = None) -> Column:
-    """Where a report stands in one pass. It seeks a partner there unless it has the trait left out."""
-    compared = (F.xxhash64(name) for name in _PERSONAL_TRAITS if name != left_out)
+def _reports_as_close(earlier: Column, later: Column) -> Column:
+    """How many reports arrive, on either side of one, as close to it as two arrivals are to each other."""
+    at_the_days_rate = later["rate"] * (2 * (later["second"] - earlier["second"]) + 1)
+    return F.greatest(at_the_days_rate, 2 * (later["through"] - earlier["before"] - _HANDFUL))
+
+
+def _chance_of_a_copy() -> Column:
+    return F.coalesce(_share(None) * _reports_as_close(F.col("arrival"), F.col("arrival")), F.lit(1.0))
+
+
+def _sorting_pass(left_out: str | None) -> Column:
+    """Where a report stands in one pass, and what agreeing with it there is worth."""
+    compared = (F.xxhash64(name) for name in _TRAITS if name != left_out)
     return F.struct(
-        F.xxhash64(F.lit(left_out), F.lit(time_slice), *compared).alias("block"),
-        (F.lit(0) if left_out == "day" else F.col("day")).alias("compared_day"),
-        F.lit(left_out is None).alias("is_full_pass"),
-        (F.lit(True) if left_out is None else F.isnull(left_out)).alias("is_seeking"),
+        F.xxhash64(F.lit(left_out), *compared).alias("block"),
+        _share(left_out).alias("share"),
+        F.lit(_RARITY_OF_SLIPS.get(left_out, 1)).alias("rarity"),
+        (F.col("age") if left_out == "age" else F.lit(None).cast("int")).alias("free_age"),
+        (F.isnull(left_out) if left_out else F.lit(False)).alias("lacks"),
     )
 
 
-def _neighbour_links(reports: DataFrame, max_chance: float, max_shift_days: int) -> DataFrame:
-    """Links between the `first_id`s of reports that are neighbours in some pass, and close enough."""
-    # A report also enters the next slice, so that two on either side of a boundary still meet.
-    own_slice = F.floor(F.col("second") / _SLICE_SECONDS)
-    sliced = F.array(_sorting_pass(None, own_slice), _sorting_pass(None, own_slice + 1))
-    unsliced = F.array(*map(_sorting_pass, (None, *_TRAITS)))
-    passes = F.when(_chance(_SLICE_SECONDS) > max_chance, sliced).otherwise(unsliced)
-    entries = reports.select("first_id", "second", "lookalike_rate", F.inline(passes))
-    in_time = Window.partitionBy("block").orderBy("compared_day", "second", "first_id")
-
-    def candidate(offset: int) -> Column:
-        shift = F.abs(F.col("compared_day") - F.lead("compared_day", offset).over(in_time))
-        gap = F.abs(F.col("second") - F.lead("second", offset).over(in_time))
-        # Each day of shift widens the search, so the two must have arrived that much closer together.
-        chance = _chance(gap) * (1 + shift)
-        partner = F.lead("first_id", offset).over(in_time)
-        return F.when(shift <= max_shift_days, F.struct(chance.alias("chance"), partner.alias("partner")))
-
-    # Equal records chain up by each taking its predecessor. One that lacks a trait takes only the closer
-    # of its two neighbours, since those may differ in that trait.
-    compared = entries.withColumns({"earlier": candidate(-1), "later": candidate(1)})
-    best = F.when(F.col("is_full_pass"), F.col("earlier")).otherwise(F.least("earlier", "later"))
-    return compared.where(F.col("is_seeking") & (best["chance"] <= max_chance)).select("first_id", best["partner"])
+def _neighbour_links(reports: DataFrame, max_chance: float, max_gap: int) -> DataFrame:
+    """Links between the `first_id`s of reports that follow one another in some pass, and are close enough."""
+    # A report near the end of its slice also enters the next, so that two across the boundary still meet.
+    slices = (F.floor((F.col("second") + shift) / (_GAPS_PER_SLICE * max(max_gap, 1))) for shift in (0, max_gap))
+    entries = (
+        reports.withColumn("slice", F.explode(F.sequence(*slices)))
+        .select("first_id", "arrival", "slice", F.inline(F.array(*map(_sorting_pass, (None, *_TRAITS)))))
+        .where(F.isnotnull("share"))
+    )
+    in_time = Window.partitionBy("block", "slice").orderBy("arrival.second", "first_id")
+    around = entries.withColumns(
+        {
+            "partner": F.lag("first_id").over(in_time),
+            "previous": F.lag("arrival").over(in_time),
+            "years_apart": F.abs(F.col("free_age") - F.lag("free_age").over(in_time)),
+            "last_lacking": F.expr("lag(IF(lacks, arrival, NULL)) IGNORE NULLS").over(in_time),
+            "next_lacking": F.expr("lead(IF(lacks, arrival, NULL)) IGNORE NULLS").over(in_time),
+        }
+    )
+
+    def closeness(earlier: Column, later: Column) -> Column:
+        return F.when(later["second"] - earlier["second"] <= max_gap, _reports_as_close(earlier, later))
+
+    # Few strangers are nearly the same age, so a small difference counts for less, though never for nothing.
+    strangers_as_near = F.least(F.lit(1.0), (2 * F.col("years_apart") + 1) / OLDEST_PLAUSIBLE_AGE)
+    contradiction = F.greatest(F.lit(1.0), F.col("rarity") * strangers_as_near)
+    # A report that lacks the trait contradicts nobody, so it reaches further, also past any reports between.
+    own, previous = F.col("arrival"), F.col("previous")
+    rivals = F.least(
+        closeness(previous, own) * contradiction,
+        closeness(F.col("last_lacking"), own),
+        closeness(previous, F.when(F.col("lacks"), own).otherwise(F.col("next_lacking"))),
+    )
+    return around.where(F.col("share") * rivals <= max_chance).select("first_id", "partner")

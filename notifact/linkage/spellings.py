@@ -3,27 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notifact.functions.measures import TOTALS, totals
 from notifact.functions.text import folded, stripped
-from notifact.model import FIELD_WIDTHS
+from notifact.model import CALENDAR, FIELD_WIDTHS, LOCATION, UNKNOWN_KEY
 from notifact.operators.components import connected_components
-from notifact.operators.joins import lookup_side
+from notifact.operators.frames import stack
+from notifact.operators.joins import broadcast_if_small, lookup_side
 from notifact.operators.near_strings import one_edit_links
 from notifact.session import scratch_table
+from notifact.warehouse.star import Star
 
 # One edit turns almost any shorter name into a different one.
 SHORTEST_SPELLING = 5
 
 
-def spelling_groups(records: DataFrame) -> DataFrame:
+def spelling_groups(records: DataFrame, *locations: DataFrame) -> DataFrame:
     """Each spelling with its `records`, its group's totals, and the group's commonest, `canonical`, name.
 
     Spellings are linked if, without accents and letter case, they are at most one edit apart. A group is
-    everything that a chain of links connects.
+    everything that a chain of links connects. The names of any `locations` take part too, without records.
     """
     fits = F.length("spelling").between(SHORTEST_SPELLING, FIELD_WIDTHS["municipio"])
+    of_records = records.select(stripped("municipio").alias("spelling"), F.lit(True).alias("is_record"))
     spellings = scratch_table(
-        records.groupBy(stripped("municipio").alias("spelling"))
-        .agg(F.count("*").alias("records"))
+        stack([of_records, *(members.select(stripped("municipality").alias("spelling")) for members in locations)])
+        .groupBy("spelling")
+        .agg(F.count("is_record").alias("records"))
         .where(fits)
         .withColumn("node", folded(F.col("spelling")))
     )
@@ -35,3 +40,20 @@ def spelling_groups(records: DataFrame) -> DataFrame:
         F.sum("records").alias("group_records"),
     )
     return grouped.join(lookup_side(groups), "component").drop("node", "component")
+
+
+def reporting_names(records: DataFrame, locations: DataFrame) -> DataFrame:
+    """(location_key, municipality): each member under its spelling group's name.
+
+    The unknown member, and those whose names are too short or too long to compare, keep their stored name.
+    """
+    spelling = F.when(F.col(LOCATION.key) != UNKNOWN_KEY, stripped("municipality"))
+    named = locations.withColumn("spelling", spelling).join(spelling_groups(records, locations), "spelling", "left")
+    return named.select(LOCATION.key, F.coalesce("canonical", "municipality").alias("municipality"))
+
+
+def totals_by_reporting_name(star: Star, names: DataFrame) -> DataFrame:
+    """Per name in the stored `reporting_names` and per year, the totals and how many `members` have facts."""
+    per_member = star.measures(CALENDAR, LOCATION).groupBy(LOCATION.key, "cal_year").agg(*totals(*TOTALS))
+    merged = per_member.join(broadcast_if_small(names), LOCATION.key).groupBy("municipality", "cal_year")
+    return merged.agg(F.count("*").alias("members"), *totals(*TOTALS))

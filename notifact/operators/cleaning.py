@@ -1,8 +1,10 @@
 """Cleaning records for the warehouse, and telling those that fit it from those that don't."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notifact.functions.codegen import in_own_method
@@ -24,14 +26,19 @@ def clean_fields(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFram
     return records.withColumns({name: cleaned(name) for name in fields})
 
 
-def screen(records: DataFrame) -> DataFrame:
+def is_too_wide() -> Column:
+    """Whether any field of a record is too long for the warehouse."""
+    return reduce(or_, (longer_than(name, width) for name, width in FIELD_WIDTHS.items()))
+
+
+def screen(records: DataFrame, first_row_id: int = 0) -> DataFrame:
     """The records cleaned, with a unique `row_id` and the `reason` why they don't fit, empty if they do."""
     faults = (
         F.when(longer_than(name, width), f"{name} is longer than {width} characters")
         for name, width in FIELD_WIDTHS.items()
     )
-    verdict = {"row_id": F.monotonically_increasing_id(), "reason": in_own_method(F.concat_ws("; ", *faults))}
-    return clean_fields(records.withColumns(verdict))
+    row_id = F.monotonically_increasing_id() + first_row_id
+    return clean_fields(records.withColumns({"row_id": row_id, "reason": in_own_method(F.concat_ws("; ", *faults))}))
 
 
 def with_calendar_date(records: DataFrame, days: DateRange = CALENDAR_RANGE) -> DataFrame:

@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 
@@ -14,6 +16,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return spark.range(1, numPartitions=1).select(F.inline(structs.cast(ArrayType(schema.toNullable()))))
 
 
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A frame of rows that are at hand, such as one per file, and may be too many to write into a plan."""
+    named = [dict(zip(schema.names, row)) for row in rows]
+    if not named:
+        return no_rows(spark, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
     return literal_rows(spark, [], schema).limit(0)

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from notifact.linkage.cases import link_cases, monthly_overcount
-from notifact.linkage.spellings import spelling_groups
+from notifact.linkage.spellings import reporting_names, spelling_groups, totals_by_reporting_name
+from notifact.model import LOCATION
+from notifact.session import scratch_folder
 from notifact.sources.datasets import read_records
+from notifact.sources.table import save
+from notifact.warehouse.star import Star
 
 
 def municipality_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +16,13 @@ def municipality_spelling_groups(spark: SparkSession, data_dir: str) -> DataFram
     return spelling_groups(read_records(spark, data_dir))
 
 
+def location_spelling_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's yearly totals under each spelling group's name, through a table of reporting names."""
+    star = Star.in_data_folder(spark, data_dir)
+    names = reporting_names(read_records(spark, data_dir), star.members(LOCATION))
+    return totals_by_reporting_name(star, save(names, scratch_folder(spark, "reporting-names")).read())
+
+
 def probable_duplicate_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that probably share their case with another, and which of them are surplus."""
     return link_cases(read_records(spark, data_dir))
@@ -19,5 +30,4 @@ def probable_duplicate_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_overcount_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much probable duplicates inflate each month's notifications and deaths."""
-    records = read_records(spark, data_dir)
-    return monthly_overcount(records, link_cases(records))
+    return monthly_overcount(read_records(spark, data_dir))

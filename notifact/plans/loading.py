@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notifact.functions.measures import totals
-from notifact.model import CALENDAR, FIELDS, LOCATION, OBSERVED_DIMENSIONS, UNKNOWN, UNKNOWN_YEAR
+from notifact.model import CALENDAR, FACT_SCHEMA, FIELDS, LOCATION, OBSERVED_DIMENSIONS, UNKNOWN, UNKNOWN_YEAR
 from notifact.operators.cleaning import clean_fields
 from notifact.operators.facts import build_facts
 from notifact.operators.frames import stack
@@ -14,6 +14,8 @@ from notifact.sources.datasets import read_records, read_records_as_delivered
 from notifact.warehouse.load import backfill_year, load_records
 from notifact.warehouse.marts import described_facts
 from notifact.warehouse.recovery import rehearse_restart
+from notifact.warehouse.repair import repair_keys
+from notifact.warehouse.staging import quarantine_forecast
 from notifact.warehouse.star import Star
 from notifact.warehouse.store import Warehouse
 
@@ -36,9 +38,7 @@ def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records, confirmed cases and deaths that loading the extract sets aside, per reason."""
-    warehouse = _empty_warehouse(spark)
-    warehouse.staging.replace(read_records_as_delivered(spark, data_dir))
-    return warehouse.staging.quarantine_summary()
+    return quarantine_forecast(read_records_as_delivered(spark, data_dir))
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,12 @@ def fact_year_backfill(spark: SparkSession, data_dir: str, year: int = 2023) ->
     return rows.groupBy("cal_year", "municipality").agg(*totals("facts", "confirmed", "deaths"))
 
 
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts after their null and dangling keys were sent to the unknown members, and which were."""
+    repaired = repair_keys(spark, _copy_of_stored(spark, data_dir).location)
+    return repaired.fact.read().select(*FACT_SCHEMA.names, "repaired_keys")
+
+
 def _empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 

@@ -2,7 +2,7 @@
 WITH lines AS $split_lines,
 headers AS (SELECT file_name, [lower(cell) FOR cell IN cells] AS names FROM lines WHERE number = 1),
 records AS (
-    SELECT file_name, names, [
+    SELECT file_name, number, names, [
         if(cell IN (
             '', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan',
             '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
@@ -13,6 +13,7 @@ records AS (
 )
 SELECT
     file_name,
+    number - 1 AS file_position,
     cells[list_position(names, 'datanotificacao')] AS datanotificacao,
     cells[list_position(names, 'municipio')] AS municipio,
     cells[list_position(names, 'idadenadatanotificacao')] AS idadenadatanotificacao,

@@ -20,14 +20,19 @@ SELECT p.age_band, p.sex, count(*) AS deaths
 FROM fact_notification f
 JOIN dim_date d USING (date_key)
 JOIN dim_profile p USING (profile_key)
-WHERE f.is_death = 1 AND (:year IS NULL OR d.cal_year = :year)
+WHERE f.is_death = 1 AND (:year IS NULL OR f.fact_year = :year)
 GROUP BY ALL
 """
 
 
 def star_dashboard(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Every panel, for one year or else for all years together and each calendar year."""
-    return reports.dashboard_of_warehouse(spark, data_dir, year)
+    return reports.dashboard_of_warehouse(spark, data_dir, year).entries()
+
+
+def dashboard_chart_series(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Every point of every chart in drawing order, for one year or else for every choice."""
+    return reports.dashboard_of_warehouse(spark, data_dir, year).chart_series()
 
 
 def star_kpis(spark: SparkSession, data_dir: str, choices: YearChoices = EVERY_CHOICE) -> DataFrame:
@@ -86,7 +91,7 @@ def warehouse_sql_by_year(
 
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table of facts and attributes, read back from an export with a folder per year."""
-    return marts.export_wide(Star.in_data_folder(spark, data_dir), scratch_folder(spark, "export")).read()
+    return marts.export_wide(Star.in_data_folder(spark, data_dir), scratch_folder(spark, "export"))
 
 
 def summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:

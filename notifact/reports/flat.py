@@ -17,7 +17,7 @@ from notifact.functions.measures import confirmed_flag, death_flag
 from notifact.model import COMORBIDITIES, CORE_FIELDS, UNDATED_FLAT_MONTH, UNKNOWN_YEAR
 from notifact.operators.cleaning import require_fields
 from notifact.reports import panels
-from notifact.reports.years import ALL_YEARS_TOGETHER, EVERY_CHOICE, YearChoices
+from notifact.reports.years import ALL_YEARS_TOGETHER, EVERY_CHOICE, YearChoices, one_or_every_choice
 from notifact.sources.extracts import Dialect, Extracts
 
 TOP_MUNICIPALITIES = 10
@@ -103,11 +103,11 @@ def top_comorbidities(
     return panels.comorbidity_ranking(_panel_rows(records), choices, k)
 
 
-def dashboard(records: DataFrame, choices: YearChoices = EVERY_CHOICE) -> DataFrame:
-    """Every panel, from one scan, as (year_choice, panel, label, total)."""
+def dashboard(records: DataFrame, choices: YearChoices = EVERY_CHOICE) -> panels.Dashboard:
+    """Every panel, from one scan."""
     tally = panels.tally(_panel_rows(records), choices)
     choices = choices.offering(tally)
-    return panels.dashboard(
+    return panels.Dashboard(
         panels.kpis(tally, choices),
         panels.monthly_series(tally, choices),
         panels.top_municipalities(tally, choices, TOP_MUNICIPALITIES),
@@ -122,11 +122,15 @@ def dashboard_of_files(
     year: int | None = None,
     dialect: Dialect = Dialect(),
     max_records: int | None = None,
-) -> DataFrame:
-    """The dashboard of delimited files, for one year or else for every choice. Logs the files it skips."""
-    extracts = Extracts(spark, input_folder, CORE_FIELDS, dialect)
-    extracts.log_skipped_files()
-    return dashboard(extracts.records(max_records), EVERY_CHOICE if year is None else YearChoices.of(year))
+    skipped_table: str | None = None,
+) -> panels.Dashboard:
+    """The dashboard of delimited files, for one year or else for every choice.
+
+    Every file that it skips is logged, and listed in the table at `skipped_table` if that is given.
+    """
+    extracts = Extracts(spark, input_folder, CORE_FIELDS, dialect, max_records=max_records)
+    extracts.report_skipped_files(skipped_table)
+    return dashboard(extracts.records(), one_or_every_choice(year))
 
 
 def _is_flat_table(records: DataFrame) -> bool:

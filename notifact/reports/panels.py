@@ -6,6 +6,7 @@ amounts up, so a row may stand for one record or for many. Null attributes drop
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,28 +98,55 @@ def tally(rows: DataFrame, choices: YearChoices) -> DataFrame:
     )
 
 
-def dashboard(
-    headline: DataFrame, months: DataFrame, places: DataFrame, pyramid: DataFrame, comorbidities: DataFrame
-) -> DataFrame:
-    """Five finished panels as one table of (year_choice, panel, label, total)."""
-    place = F.concat_ws("|", *places.drop("year_choice", "place", "notifications").columns)
-    male, female = (F.concat(F.lit(f"{sex} "), "age_band") for sex in (MALE, FEMALE))
-    entries = {
-        "kpi": _labelled(headline, *((F.lit(name), name) for name in TOTALS)),
-        "month": _labelled(months, (F.col("year_month"), "notifications")),
-        "municipality": _labelled(places, (place, "notifications")),
-        "pyramid": _labelled(pyramid, (male, "male"), (female, "female")),
-        "comorbidity": _labelled(comorbidities, (F.col("comorbidity"), "deaths")),
-    }
-    labelled = stack(rows.withColumn("panel", F.lit(panel)) for panel, rows in entries.items())
-    return labelled.select("year_choice", "panel", "label", "total")
-
-
-def in_chart_order(panel: DataFrame) -> DataFrame:
-    """Sort a panel for drawing: months and bands ascending, rankings with the longest bar last."""
-    axes = [name for name in ("month_order", "band_order") if name in panel.columns]
-    bars = [F.desc("place")] if "place" in panel.columns else []
-    return panel.orderBy("year_choice", *axes, *bars)
+class Dashboard(NamedTuple):
+    """The five finished panels."""
+
+    headline: DataFrame
+    months: DataFrame
+    places: DataFrame
+    pyramid: DataFrame
+    comorbidities: DataFrame
+
+    def entries(self) -> DataFrame:
+        """All figures as one table of (year_choice, panel, label, total)."""
+        male, female = (F.concat(F.lit(f"{sex} "), "age_band") for sex in (MALE, FEMALE))
+        entries = {
+            "kpi": _labelled(self.headline, *((F.lit(name), name) for name in TOTALS)),
+            "month": _labelled(self.months, (F.col("year_month"), "notifications")),
+            "municipality": _labelled(self.places, (self._place_label(), "notifications")),
+            "pyramid": _labelled(self.pyramid, (male, "male"), (female, "female")),
+            "comorbidity": _labelled(self.comorbidities, (F.col("comorbidity"), "deaths")),
+        }
+        labelled = stack(rows.withColumn("panel", F.lit(panel)) for panel, rows in entries.items())
+        return labelled.select("year_choice", "panel", "label", "total")
+
+    def in_reading_order(self) -> DataFrame:
+        """The entries panel by panel, with the rankings largest first."""
+        size = F.when(F.col("panel").isin("municipality", "comorbidity"), F.col("total"))
+        return self.entries().orderBy("year_choice", "panel", size.desc(), "label")
+
+    def chart_series(self) -> DataFrame:
+        """(year_choice, chart, draw_order, label, total), sorted for drawing.
+
+        Months and age bands ascend, rankings end with their longest bar, and male deaths are negated to make
+        the left half of the pyramid.
+        """
+        from_the_last = F.row_number().over(Window.partitionBy("year_choice").orderBy(F.desc("place")))
+        charts = {
+            "month": (self.months, "month_order", "year_month", "notifications"),
+            "municipality": (self.places, from_the_last, self._place_label(), "notifications"),
+            "male": (self.pyramid, "band_order", "age_band", "male_signed"),
+            "female": (self.pyramid, "band_order", "age_band", "female"),
+            "comorbidity": (self.comorbidities, from_the_last, "comorbidity", "deaths"),
+        }
+        points = stack(
+            panel.select("year_choice", F.lit(chart), *point).toDF("year_choice", "chart", "draw_order", "label", "total")
+            for chart, (panel, *point) in charts.items()
+        )
+        return points.orderBy("year_choice", "chart", "draw_order")
+
+    def _place_label(self) -> Column:
+        return F.concat_ws("|", *self.places.drop("year_choice", "place", "notifications").columns)
 
 
 def _summed(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:

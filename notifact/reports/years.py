@@ -57,3 +57,8 @@ class YearChoices:
 
 ALL_YEARS_TOGETHER = YearChoices.of(None)
 EVERY_CHOICE = YearChoices(overall=True, years=None)
+
+
+def one_or_every_choice(year: int | None) -> YearChoices:
+    """What a dashboard shows: the year asked for, or else all years together and each by itself."""
+    return EVERY_CHOICE if year is None else YearChoices.of(year)

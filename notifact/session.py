@@ -67,7 +67,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="notifact-")
+        folder = f"{tempfile.gettempdir()}/notifact-{uuid4().hex}"
+        Folder(spark, folder).create_for_this_run()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

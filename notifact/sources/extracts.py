@@ -1,26 +1,29 @@
 """Delimited extracts: text files whose headers name the fields in any order and letter case.
 
 Spark binds CSV columns by position, for all files alike. So a first, cheap pass over the lines finds each
-file's header; a single CSV scan then reads values by position, and each row picks its fields from where
-its own file keeps them. Large files are split among tasks as usual, and the plan is the same size however
-many files and layouts there are.
+file's header; a single CSV scan of the usable files then reads values by position, and each row picks its
+fields from where its own file keeps them. Large files are split among tasks as usual.
 """
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from notifact.functions.codegen import in_own_method
-from notifact.model import CORE_FIELDS, FIELDS, TEXT, columns
-from notifact.operators.frames import stack
+from notifact.model import CORE_FIELDS, FIELDS, INT, LONG, TEXT, columns
+from notifact.operators.frames import local_rows, no_rows, stack
 from notifact.operators.joins import broadcast_if_few
-from notifact.operators.numbering import number_rows
 from notifact.session import materialize
 from notifact.sources.files import Folder, glob_escaped
+from notifact.sources.table import save
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +50,12 @@ MISSING_VALUE_MARKERS = (
     "-1.#QNAN",
 )
 
-_FILES_TO_LOG = 20
+SKIPPED_FILE_SCHEMA = columns(file_name=TEXT, file_size=LONG, reason=TEXT)
+
+_LAYOUT_SCHEMA = columns(file_path=TEXT, file_name=TEXT, **dict.fromkeys(FIELDS, INT))
+_ORIGIN_SCHEMA = columns(file_path=TEXT, split=LONG, split_end=LONG, serial=LONG)
+_SPLIT_START = "_metadata.file_block_start"
+_MORE_FILES_FACTOR = 8
 
 
 @dataclass(frozen=True)
@@ -90,10 +98,22 @@ def absent_fields(names: Column, wanted: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(wanted)), names)
 
 
+class _File(NamedTuple):
+    """A file, each field's place in its lines (0 if absent), and the reason for skipping it, if any."""
+
+    uri: str
+    name: str
+    size: int
+    places: Sequence[int]
+    reason: str | None
+
+
 class Extracts:
     """The extract files under a folder, or one file. A file is used if it has all `required` fields.
 
     `paths` narrows a folder down to some of its files. Files are named by their path within the folder.
+    `max_records` keeps only the first records, in order of file name and line, for a trial run. Files are
+    then opened a few at a time until there are enough, and the rest are neither read nor judged.
     """
 
     def __init__(
@@ -103,97 +123,201 @@ class Extracts:
         required: Sequence[str] = CORE_FIELDS,
         dialect: Dialect = Dialect(),
         paths: Sequence[str] | None = None,
+        max_records: int | None = None,
     ):
         folder = Folder(spark, location)
-        self._spark = spark
-        self._dialect = dialect
+        self._spark, self._required, self._dialect, self._max_records = spark, required, dialect, max_records
         self._root = folder.path
-        self._paths = [glob_escaped(path) for path in paths or [folder.path]]
+        self._given = [glob_escaped(path) for path in paths or [folder.path]]
         # An empty folder is an error too, or a failed delivery would empty the warehouse.
-        if not folder.exists() or not (text := self._reader().text(self._paths)).inputFiles():
+        if not folder.exists() or not (found := self._reader().text(self._given).inputFiles()):
             raise FileNotFoundError(f"There are no extracts at {location}.")
-        self._outline = materialize(self._outline_files(text))
-        self._files = self._describe_files(required)
-
-    def skipped_files(self) -> DataFrame:
-        """file_name, file_size in bytes and the reason, for each file that isn't used."""
-        reason = F.concat(F.lit("header lacks "), F.array_join("lacks", ", "))
-        return self._files.where(F.size("lacks") > 0).select("file_name", "file_size", reason.alias("reason"))
-
-    def log_skipped_files(self) -> None:
-        """Warn of the largest files that aren't used."""
-        for file in self.skipped_files().orderBy(F.desc("file_size"), "file_name").take(_FILES_TO_LOG):
-            log.warning("Skipped %s (%d bytes): %s", file.file_name, file.file_size, file.reason)
+        self._listed = sorted(map(_as_in_scans, found), key=unquote)
 
-    def records(self, max_records: int | None = None) -> DataFrame:
-        """file_name and the twelve fields as untrimmed text, null where absent or marked as missing.
+        opened = len(self._listed) if max_records is None else 1
+        self._survey(self._listed[:opened])
+        self._head_end = None
+        while max_records is not None and not self._find_head_end() and opened < len(self._listed):
+            opened *= _MORE_FILES_FACTOR
+            self._survey(self._listed[:opened])
 
-        `max_records` keeps only the first records, in order of file name and line, for a trial run.
+    def skipped_files(self) -> DataFrame:
+        """file_name, file_size in bytes and the reason, for each file that isn't used, even an empty one."""
+        skipped = [(file.name, file.size, file.reason) for file in self._files if file.reason]
+        return local_rows(self._spark, skipped, SKIPPED_FILE_SCHEMA)
+
+    def report_skipped_files(self, table_path: str | None = None) -> None:
+        """Warn of every file that isn't used and of their total, and save the list if given a place for it."""
+        skipped = [file for file in self._files if file.reason]
+        for file in skipped:
+            log.warning("Skipped %s (%d bytes): %s", file.name, file.size, file.reason)
+        if skipped:
+            log.warning("Skipped %d of %d files in all", len(skipped), len(self._files))
+        if table_path:
+            save(self.skipped_files(), table_path)
+
+    def records(self) -> DataFrame:
+        """file_name and the twelve fields as untrimmed text, null where absent or marked as missing."""
+        if self._max_records is not None:
+            return self.numbered_records().select("file_name", *FIELDS)
+        parsed = self._parsed_records(self._usable)
+        return stack(map(self._with_fields, (parsed, self._control_lines().to(parsed.schema.toNullable()))))
+
+    def numbered_records(self) -> DataFrame:
+        """The records with their `sample_position` across all files and their `file_position`, both from 1.
+
+        Nothing is sorted. Each split counts its own lines, and learns how many come before it. The lines are
+        stored first, since two scans needn't split the files alike, and only those wanted are parsed.
         """
-        layouts = self._files.where(F.size("lacks") == 0).select(
-            "file_path", "file_name", *(F.array_position("names", name).alias(name) for name in FIELDS)
-        )
-        file_count, *places = layouts.agg(F.count("*"), *map(F.collect_set, FIELDS)).first()
-        fields = [_field(name, sorted(found)) for name, found in zip(FIELDS, places)]
-        parsed = self._parsed_lines(width=max(chain([1], *places)))
-        rows = stack(
-            values.join(broadcast_if_few(layouts, file_count), "file_path").select("file_name", "position", *fields)
-            for values in (parsed, self._control_lines().to(parsed.schema.toNullable()))
+        lines = materialize(self._record_lines(self._head_end))
+        splits = materialize(_with_earlier_lines(lines))
+        headers = 0 if self._dialect.multi_line else 1
+        counts = dict(splits.groupBy("file_path").agg(F.sum("lines") - headers).collect())
+        in_order = sorted(counts, key=unquote)
+        starts = zip(in_order, accumulate(map(counts.get, in_order), initial=0))
+        offsets = splits.join(local_rows(self._spark, starts, columns(file_path=TEXT, start=LONG)), "file_path")
+
+        file_position = F.col("earlier") + F.col("serial") - F.col("first_serial") + 1 - headers
+        numbered = (
+            lines.join(broadcast_if_few(offsets, splits.count()), ["file_path", "split"])
+            .withColumns({"file_position": file_position, "sample_position": F.col("start") + file_position})
+            .where(F.col("file_position") > 0)
         )
-        if max_records is not None:
-            rows = number_rows(rows, ["file_name", "position"], "number").where(F.col("number") <= max_records)
-        return rows.select("file_name", *FIELDS)
+        if self._max_records is not None:
+            numbered = numbered.where(F.col("sample_position") <= self._max_records)
+        if not self._dialect.multi_line:
+            line = F.decode(F.col("value").cast("binary"), self._dialect.encoding)
+            values = F.from_csv(line, self._value_schema().toDDL(), {"sep": self._dialect.separator, "escape": '"'})
+            numbered = numbered.withColumn("values", values).select("*", "values.*")
+        rows = self._with_fields(numbered, "sample_position", "file_position")
+        return rows.select("sample_position", "file_name", "file_position", *FIELDS)
+
+    @property
+    def _usable(self) -> list[_File]:
+        return [file for file in self._files if not file.reason]
 
     def _reader(self) -> DataFrameReader:
         return self._spark.read.option("recursiveFileLookup", True)
 
-    def _outline_files(self, text: DataFrame) -> DataFrame:
-        """Per file, the `first` line of its first split that isn't blank. Later splits are only skimmed.
-
-        Spark's CSV reader also skips lines of tabs and other control characters, which are records in
-        this format. Those are counted here too, so that they can be put back.
-        """
-        raw = F.col("value")
-        is_control_line = (raw < "!") & ~raw.rlike(r"[^\x00-\x20]")
-        lines = text.where(((F.col("_metadata.file_block_start") == 0) | is_control_line) & ~is_blank(raw)).select(
-            *_origin(),
-            "_metadata.file_size",
-            F.when(is_control_line, raw).alias("control_line"),
-            raw.cast("binary").alias("line"),
-        )
-        return lines.groupBy("file_path", "file_size", "control_line").agg(
-            F.min(F.struct("position", "line")).alias("first"), F.count("*").alias("lines")
-        )
+    def _paths(self, uris: Sequence[str]) -> list[str]:
+        return self._given if len(uris) == len(self._listed) else [glob_escaped(unquote(uri)) for uri in uris]
 
-    def _describe_files(self, required: Sequence[str]) -> DataFrame:
+    def _survey(self, uris: Sequence[str]) -> None:
+        """Find the headers of some files. A few numbers per file are collected, as in Spark's own listing."""
+        self._outline = materialize(_outline(self._reader().text(self._paths(uris))))
         header = F.decode(F.min("first")["line"], self._dialect.encoding)
-        files = self._outline.groupBy("file_path", "file_size").agg(header_names(header, self._dialect).alias("names"))
-        return files.select(
-            "*",
-            _name_within(F.col("file_path"), self._root).alias("file_name"),
-            absent_fields(F.col("names"), required).alias("lacks"),
+        places = F.array(*(F.array_position("names", name) for name in FIELDS))
+        headers = (
+            self._outline.groupBy("file_path", "file_size")
+            .agg(header.isNotNull().alias("has_header"), header_names(header, self._dialect).alias("names"))
+            .select("file_path", "file_size", F.when(F.col("has_header"), places))
         )
-
-    def _parsed_lines(self, width: int) -> DataFrame:
-        """The first `width` values of each record that Spark's CSV reader yields."""
-        # With a column to leave out, Spark pads short lines instead of treating each as malformed.
-        names = [f"value_{place}" for place in range(1, width + 2)]
+        known = {uri: rest for uri, *rest in headers.collect()}
+        self._files = [self._describe(uri, *known.get(uri, (0, None))) for uri in uris]
+
+    def _describe(self, uri: str, size: int, places: Sequence[int] | None) -> _File:
+        path = unquote(uri)
+        name = path[len(self._root) + 1 :] if path.startswith(f"{self._root}/") else path.rpartition("/")[2]
+        if places is None:
+            return _File(uri, name, size, (), "no header line")
+        lacks = [field for field in self._required if not places[FIELDS.index(field)]]
+        return _File(uri, name, size, places, f"header lacks {', '.join(lacks)}" if lacks else None)
+
+    def _find_head_end(self) -> bool:
+        """Whether the files opened so far hold the head. If so, note the file and byte by which it has ended."""
+        missing = self._max_records
+        splits = _with_earlier_lines(self._record_lines()).select("file_path", "split_end", "lines", "earlier")
+        for uri, end, lines, earlier in sorted(splits.collect(), key=lambda row: (unquote(row[0]), row[1])):
+            missing -= lines - (not earlier and not self._dialect.multi_line)
+            if missing <= 0:
+                self._head_end = uri, end
+                return True
+        return False
+
+    def _record_lines(self, end: tuple[str, int] | None = None) -> DataFrame:
+        """The usable files' lines that aren't blank, up to a file and byte; their records if those span lines."""
+        files = [file for file in self._usable if not end or unquote(file.uri) <= unquote(end[0])]
+        if self._dialect.multi_line:
+            return self._parsed_records(files)
+        if not files:
+            return no_rows(self._spark, columns(*_ORIGIN_SCHEMA, value=TEXT))
+        lines = self._reader().text(self._paths([file.uri for file in files])).where(~is_blank(F.col("value")))
+        if end:
+            lines = lines.where((F.col("_metadata.file_path") != end[0]) | (F.col(_SPLIT_START) < end[1]))
+        return lines.select(*_origin(), "value")
+
+    def _value_schema(self, spare: int = 0) -> StructType:
+        width = max((place for file in self._usable for place in file.places), default=1)
+        return columns(**{f"value_{place}": TEXT for place in range(1, width + spare + 1)})
+
+    def _parsed_records(self, files: Sequence[_File]) -> DataFrame:
+        """The values of each record that Spark's CSV reader yields, as far as any file has fields."""
+        if not files:
+            return no_rows(self._spark, columns(*_ORIGIN_SCHEMA, *self._value_schema()))
         parsed = self._reader().csv(
-            self._paths,
-            schema=columns(**dict.fromkeys(names, TEXT)),
+            self._paths([file.uri for file in files]),
+            # With a column to leave out, Spark pads short lines instead of treating each as malformed.
+            schema=self._value_schema(spare=1),
             header=True,
             sep=self._dialect.separator,
             encoding=self._dialect.encoding,
             escape='"',
             multiLine=self._dialect.multi_line,
         )
-        return parsed.select(*_origin(), *names[:width])
+        return parsed.select(*_origin(), *self._value_schema().names)
 
     def _control_lines(self) -> DataFrame:
         """The one-value records that the reader skips, which it does only when it goes line by line."""
         skipped = self._outline.where(F.isnotnull("control_line") & F.lit(not self._dialect.multi_line))
         copies = F.array_repeat("control_line", F.col("lines").cast("int"))
-        return skipped.select("file_path", "first.position", F.explode(copies).alias("value_1"))
+        return skipped.select("file_path", F.explode(copies).alias("value_1"))
+
+    def _with_fields(self, values: DataFrame, *kept: str) -> DataFrame:
+        """Values by position as file_name and fields by name."""
+        files = self._usable
+        layouts = local_rows(self._spark, ((file.uri, file.name, *file.places) for file in files), _LAYOUT_SCHEMA)
+        fields = (_field(name, sorted({file.places[index] for file in files})) for index, name in enumerate(FIELDS))
+        return values.join(broadcast_if_few(layouts, len(files)), "file_path").select(*kept, "file_name", *fields)
+
+
+def empty_files(spark: SparkSession, location: str) -> list[str]:
+    """The paths of the files without a byte. Spark lists those, but no scan or stream has a row for them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob_escaped(location))
+    listed = local_rows(spark, ([unquote(_as_in_scans(uri))] for uri in files.inputFiles()), columns(path=TEXT))
+    return [path for (path,) in listed.join(files, "path", "left_anti").collect()]
+
+
+def _as_in_scans(listed_uri: str) -> str:
+    return re.sub(r"^(\w+):///", r"\1:/", listed_uri)
+
+
+def _outline(text: DataFrame) -> DataFrame:
+    """Per file, the `first` line of its first split that isn't blank. Later splits are only skimmed.
+
+    Spark's CSV reader also skips lines of tabs and other control characters, which are records in this
+    format. Those are counted here too, so that they can be put back.
+    """
+    raw = F.col("value")
+    is_control_line = (raw < "!") & ~raw.rlike(r"[^\x00-\x20]") & ~is_blank(raw)
+    numbered = F.struct(_SPLIT_START, F.monotonically_increasing_id().alias("serial"), raw.cast("binary").alias("line"))
+    lines = text.where((F.col(_SPLIT_START) == 0) | is_control_line).select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        F.when(is_control_line, raw).alias("control_line"),
+        F.when(~is_blank(raw), numbered).alias("numbered"),
+    )
+    return lines.groupBy("file_path", "file_size", "control_line").agg(
+        F.min("numbered").alias("first"), F.count("*").alias("lines")
+    )
+
+
+def _with_earlier_lines(lines: DataFrame) -> DataFrame:
+    """Per split, its `lines`, the serial number of the first, and how many come `earlier` in its file."""
+    splits = lines.groupBy("file_path", "split", "split_end").agg(
+        F.count("*").alias("lines"), F.min("serial").alias("first_serial")
+    )
+    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
+    return splits.withColumn("earlier", so_far - F.col("lines"))
 
 
 def _field(name: str, places: Sequence[int]) -> Column:
@@ -208,12 +332,7 @@ def _field(name: str, places: Sequence[int]) -> Column:
 
 
 def _origin() -> list[Column]:
-    """The file of a scanned row, and a value that orders the rows of one file."""
-    position = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("serial"))
-    return [F.col("_metadata.file_path"), position.alias("position")]
-
-
-def _name_within(file_uri: Column, root: str) -> Column:
-    path = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
-    inside = F.substr(path, F.lit(len(root) + 2))
-    return F.when(path.startswith(f"{root}/"), inside).otherwise(F.substring_index(path, "/", -1))
+    """The file and split of a scanned row, and a number that counts up within the split."""
+    split = F.col(_SPLIT_START)
+    parts = F.col("_metadata.file_path"), split, split + F.col("_metadata.file_block_length")
+    return [part.alias(name) for part, name in zip([*parts, F.monotonically_increasing_id()], _ORIGIN_SCHEMA.names)]

@@ -68,5 +68,16 @@ class Folder:
         self._file_system.mkdirs(self._root)
         self._file_system.deleteOnExit(self._root)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name inside this folder, which must be free."""
+        target = self._child(new_name)
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._child(name), target):
+            raise OSError(f"{self.path}/{name} could not be moved to {new_name}.")
+
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder. Only for those that the caller itself made, in this run."""
+        self._file_system.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._to_path(self._root, name)

@@ -1,12 +1,16 @@
 """Tables laid out by ranges of an id, so that a batch of changes touches only part of them."""
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from notifact.model import INT, columns
+from notifact.operators.joins import broadcast_if_few
 from notifact.sources.table import Batch, Table
 
 # Ids ascend with time and changes mostly concern recent ids, so a bucket holds a run of 16.8 million
@@ -14,6 +18,8 @@ from notifact.sources.table import Batch, Table
 _RUN_BITS = 24
 _BUCKETS = 4096
 _BUCKET = "id_bucket"
+_SPAN_BITS = 20
+_MAX_RANGES = 32
 
 
 class KeyedTable:
@@ -36,11 +42,31 @@ class KeyedTable:
         """The buckets in which the keys of `rows` would be stored."""
         return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their key with one of `rows`.
+
+        Files are sorted by key, and the scan is given the ranges in which the keys lie, so it skips the rest.
+        """
+        keys = rows.select(self.key)
+        part_of_run = F.shiftright(self.key, _SPAN_BITS).bitwiseAND((1 << _RUN_BITS - _SPAN_BITS) - 1)
+        extents = keys.groupBy(self._bucket(), part_of_run).agg(F.min(self.key), F.max(self.key), F.count("*"))
+        spans = extents.toDF("bucket", "part", "low", "high", "size").collect()
+        ranges = _covering_ranges([(span.low, span.high) for span in spans])
+        is_near = reduce(or_, (F.col(self.key).between(*ends) for ends in ranges), F.lit(False))
+        nearby = self.read(list({span.bucket for span in spans})).where(is_near)
+        return nearby.join(broadcast_if_few(keys, sum(span.size for span in spans)), self.key, "left_semi")
+
     def replace(self, rows: DataFrame) -> None:
         self.table.replace(rows.withColumn(_BUCKET, self._bucket()))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.table.append(rows.withColumn(_BUCKET, self._bucket()), batch)
+        self.table.append(self._in_order(rows), batch)
+
+    def merge_recent_writes(self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """As for a plain table, but with the rows passed through `condense` and sorted by key."""
+        self.table.merge_recent_writes(
+            lambda rows: self._in_order(condense(rows.drop(_BUCKET)).repartitionByRange(self.key))
+        )
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the buckets that `changes` touch as `merge(stored rows, changes)`."""
@@ -49,5 +75,19 @@ class KeyedTable:
             merged = merge(self.read(buckets), changes)
             self.table.replace_partitions(merged.withColumn(_BUCKET, self._bucket()), buckets)
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET, self.key)
+
     def _bucket(self) -> Column:
         return F.pmod(F.shiftright(self.key, _RUN_BITS), F.lit(_BUCKETS)).cast(INT)
+
+
+def _covering_ranges(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """A few ranges that cover all spans, and leave out the widest gaps between them."""
+    if not spans:
+        return []
+    lows, highs = zip(*sorted(spans))
+    reach = list(accumulate(highs, max))
+    widest = sorted(range(1, len(lows)), key=lambda index: reach[index - 1] - lows[index])[: _MAX_RANGES - 1]
+    starts = [0, *sorted(widest)]
+    return [(lows[start], reach[end - 1]) for start, end in zip(starts, [*starts[1:], len(lows)])]

@@ -7,8 +7,8 @@ that make up the table::
     fact_notification/write=v2-5f1c/fact_year=2021/part-*.parquet
     fact_notification/_listings/00000002.json
 
-So readers never see half a load, a failed job leaves the table as it was, and nothing is ever deleted.
-A table has one writer at a time.
+So readers never see half a load, a failed job leaves the table as it was, and nothing that an earlier run
+wrote is ever deleted. A table has one writer at a time.
 """
 
 import json
@@ -28,14 +28,22 @@ from notifact.sources.files import Folder, glob_escaped
 # Called with the rows as written, before they are published. If it raises, they never are.
 OnWritten = Callable[[DataFrame], None]
 
+WRITES_PER_MERGE = 8
+
 _WRITE_PREFIX = "write="
+# A write's name ends in one of these for each time that its rows have been merged.
+_MERGED = "-m"
 
 
 class Batch(NamedTuple):
-    """A numbered delivery from one source. A table takes each at most once, however often it is retried."""
+    """A numbered delivery from one source. A table takes each at most once, however often it is retried.
+
+    Numbers mean nothing without the progress that they count, which `stream_id` names.
+    """
 
     source: str
     number: int
+    stream_id: str | None = None
 
 
 @dataclass
@@ -44,6 +52,7 @@ class _Listing:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    stream_ids: dict[str, str | None] = field(default_factory=dict)
 
 
 class Table:
@@ -54,9 +63,14 @@ class Table:
         self.partition_column = partition_column
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._own_writes: set[str] = set()
 
     def exists(self) -> bool:
-        return self._listing().version > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """How many changes have been published."""
+        return self._listing().version
 
     def read(self) -> DataFrame:
         """The rows published so far. Later writes don't change what this frame returns."""
@@ -69,7 +83,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Writes with no current rows, which may be expired while nothing reads or writes the table."""
-        current = {name.partition("/")[0] for name in self._listing().folders}
+        current = _writes(self._listing().folders)
         writes = [name for name in self._folder.names() if name.startswith(_WRITE_PREFIX)]
         return [f"{self.path}/{name}" for name in writes if name not in current]
 
@@ -109,12 +123,40 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the small files that many appends leave as fewer, evenly sized ones."""
-        by = [self.partition_column] if self.partition_column else []
-        self.replace(self.read().hint("rebalance", *by))
-
-    def _write(self, listing: _Listing, rows: DataFrame, on_written: OnWritten | None = None) -> list[str]:
-        name = f"{_WRITE_PREFIX}v{listing.version + 1}-{uuid4().hex[:12]}"
+        self.replace(self._rebalanced(self.read()))
+
+    def merge_recent_writes(self, rewrite: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the newest writes as one, whenever enough of them have been merged equally often.
+
+        Done after every append, this keeps the number of folders logarithmic in the number of appends, and
+        rewrites each row only logarithmically often. The first write, which may be a whole load, is left alone.
+        """
+        while True:
+            listing = self._existing_listing()
+            recent = _writes(listing.folders)[1:][-WRITES_PER_MERGE:]
+            if len(recent) < WRITES_PER_MERGE or len({name.count(_MERGED) for name in recent}) > 1:
+                return
+            schema = StructType.fromJson(listing.schema)
+            kept = [name for name in listing.folders if _writes([name])[0] not in recent]
+            rows = (rewrite or self._rebalanced)(self._read(listing.folders[len(kept) :], schema))
+            marks = _MERGED * (recent[0].count(_MERGED) + 1)
+            self._publish(listing, schema, kept + self._write(listing, rows.to(schema), marks=marks))
+
+    def expire_own_writes(self) -> None:
+        """Remove the folders that this very object wrote and has since replaced. Slow readers may miss them."""
+        for name in self._own_writes - set(_writes(self._listing().folders)):
+            self._folder.remove_own(name)
+            self._own_writes.remove(name)
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *filter(None, [self.partition_column]))
+
+    def _write(
+        self, listing: _Listing, rows: DataFrame, on_written: OnWritten | None = None, marks: str = ""
+    ) -> list[str]:
+        name = f"{_WRITE_PREFIX}v{listing.version + 1}-{uuid4().hex[:12]}{marks}"
         rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_column)
+        self._own_writes.add(name)
         folders = [name]
         if self.partition_column:
             prefix = f"{self.partition_column}="
@@ -133,7 +175,8 @@ class Table:
         self, previous: _Listing, schema: StructType, folders: list[str], batch: Batch | None = None
     ) -> None:
         batches = previous.batches | ({batch.source: batch.number} if batch else {})
-        listing = _Listing(previous.version + 1, schema.toNullable().jsonValue(), folders, batches)
+        stream_ids = previous.stream_ids | ({batch.source: batch.stream_id} if batch else {})
+        listing = _Listing(previous.version + 1, schema.toNullable().jsonValue(), folders, batches, stream_ids)
         self._folder.create_text(_listing_file(listing.version), json.dumps(asdict(listing)))
 
     def _listing(self) -> _Listing:
@@ -157,8 +200,19 @@ def _listing_file(version: int) -> str:
     return f"_listings/{version:08d}.json"
 
 
+def _writes(folders: Sequence[str]) -> list[str]:
+    """The writes that some folders belong to, oldest first."""
+    return list(dict.fromkeys(name.partition("/")[0] for name in folders))
+
+
 def _has_taken(listing: _Listing, batch: Batch | None) -> bool:
-    return batch is not None and batch.number <= listing.batches.get(batch.source, -1)
+    if batch is None:
+        return False
+    if listing.stream_ids.get(batch.source, batch.stream_id) != batch.stream_id:
+        raise RuntimeError(
+            f"The table was fed by another '{batch.source}' stream. Restore its progress, or start a new table."
+        )
+    return batch.number <= listing.batches.get(batch.source, -1)
 
 
 def save(rows: DataFrame, path: str, partition_column: str | None = None) -> Table:

@@ -2,7 +2,7 @@
 
 A repeat, an older version or a matching first report can come months late, and nothing may be lost to a
 watermark. A state store would therefore have to hold every message for good. These jobs remember through
-their Parquet tables instead, and each batch reads only the ranges of ids that it touches.
+their Parquet tables instead. A batch only appends to them, and reads only the ranges of ids that it touches.
 """
 
 from datetime import timedelta
@@ -15,6 +15,7 @@ from notifact.corrections.versions import latest_versions
 from notifact.functions.text import stripped
 from notifact.model import DEATH, INSTANT, LONG, TEXT, columns
 from notifact.operators.frames import stack
+from notifact.session import materialize
 from notifact.sources.keyed_table import KeyedTable
 from notifact.sources.table import Batch
 from notifact.streaming.runner import for_each_batch
@@ -27,9 +28,9 @@ def message_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "update_id")
 
 
-def outcome_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `start_outcome_tracking` maintains."""
-    return KeyedTable(spark, path, "record_id")
+def current_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record from the table of `start_outcome_tracking`, where a record may have a few."""
+    return _latest_outcomes(KeyedTable(spark, path, "record_id").read())
 
 
 def match_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -37,64 +38,83 @@ def match_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, f"{location}/matches", "record_id")
 
 
-def start_deduplication(updates: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def start_deduplication(
+    updates: DataFrame, path: str, every: str | None = None, expire: bool = False
+) -> StreamingQuery:
     """Append each message to the table at `path` once, however often and however late it is delivered."""
     messages = message_table(updates.sparkSession, path)
     messages.create(updates.schema)
 
     def pass_on(deliveries: DataFrame, batch: Batch) -> None:
-        seen = messages.read(messages.buckets_of(deliveries)).select("update_id")
+        seen = messages.matching(deliveries).select("update_id")
         messages.append(deliveries.dropDuplicates(["update_id"]).join(seen, "update_id", "left_anti"), batch)
+        messages.merge_recent_writes()
 
-    return for_each_batch(updates, "deduplication", path, pass_on, every)
+    return for_each_batch(updates, "deduplication", path, pass_on, every, [messages.table] if expire else [])
 
 
-def start_outcome_tracking(updates: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def start_outcome_tracking(
+    updates: DataFrame, path: str, every: str | None = None, expire: bool = False
+) -> StreamingQuery:
     """Keep each corrected record's latest classification and outcome, and when a death was first reported.
 
-    Both are extremes over a record's updates, so order, repeats and retried batches make no difference.
+    Both are extremes over a record's updates, so order and repeats make no difference. A batch appends its
+    own winners without reading the table; merges and `current_outcomes` decide between batches.
     """
     first_death = F.when(F.col("evolucao") == DEATH, F.col("received_at")).alias("first_death_at")
     versions = updates.select("record_id", "update_id", "received_at", "classificacao", "evolucao", first_death)
-    outcomes = outcome_table(updates.sparkSession, path)
+    outcomes = KeyedTable(updates.sparkSession, path, "record_id")
     outcomes.create(versions.schema)
 
-    def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_versions(stored.unionByName(arrived), F.min("first_death_at").alias("first_death_at"))
+    def track(arrived: DataFrame, batch: Batch) -> None:
+        outcomes.append(_latest_outcomes(arrived), batch)
+        outcomes.merge_recent_writes(_latest_outcomes)
 
-    return for_each_batch(versions, "outcome_tracking", path, lambda rows, _: outcomes.upsert(rows, merge), every)
+    return for_each_batch(versions, "outcome_tracking", path, track, every, [outcomes.table] if expire else [])
 
 
 def start_death_matching(
-    records: DataFrame, updates: DataFrame, location: str, within_hours: int = 720, every: str | None = None
+    records: DataFrame,
+    updates: DataFrame,
+    location: str,
+    within_hours: int = 720,
+    every: str | None = None,
+    expire: bool = False,
 ) -> StreamingQuery:
     """Append each update that reports a death within some hours of a first report that had none.
 
-    Either side may arrive first: both are kept, and a death is tried again whenever its range of ids
-    gains rows, until it has matched.
+    Either side may arrive first. New deaths are looked up among the stored reports, and new reports among
+    the waiting deaths. A death waits only until its record's report is there, whether or not they match.
     """
     spark = records.sparkSession
-    reports_death = stripped("evolucao").eqNullSafe(DEATH)
-    received_at = F.col("received_at")
-    sides = stack(
-        [
-            records.where(~reports_death).select("record_id", "municipio", received_at.alias("reported_at")),
-            updates.where(reports_death).select("record_id", "update_id", received_at.alias("updated_at")),
-        ]
-    )
-    arrived, matches = KeyedTable(spark, f"{location}/arrived", "record_id"), match_table(spark, location)
-    arrived.create(sides.schema)
-    matches.create(MATCH_SCHEMA)
+    reports_death, received_at = stripped("evolucao").eqNullSafe(DEATH), F.col("received_at")
+    # A report that already tells of the death has no time to match, but is kept so that nothing waits for it.
+    report_side = records.select("record_id", "municipio", F.when(~reports_death, received_at).alias("reported_at"))
+    death_side = updates.where(reports_death).select("record_id", "update_id", received_at.alias("updated_at"))
+    reports, waiting = (KeyedTable(spark, f"{location}/{name}", "record_id") for name in ("reports", "waiting"))
+    matches = match_table(spark, location)
+    for table, schema in ((reports, report_side.schema), (waiting, death_side.schema), (matches, MATCH_SCHEMA)):
+        table.create(schema)
+    elapsed = F.unix_micros("updated_at") - F.unix_micros("reported_at")
+    in_time = elapsed.between(0, timedelta(hours=within_hours) // timedelta(microseconds=1))
 
     def match(rows: DataFrame, batch: Batch) -> None:
-        buckets = arrived.buckets_of(rows)
-        arrived.append(rows, batch)
-        nearby = arrived.read(buckets)
-        reports = nearby.where(F.isnotnull("reported_at")).select("record_id", "municipio", "reported_at")
-        deaths = nearby.where(F.isnotnull("update_id")).select("record_id", "update_id", "updated_at").distinct()
-        waiting = deaths.join(matches.read(buckets), "update_id", "left_anti")
-        elapsed = F.unix_micros("updated_at") - F.unix_micros("reported_at")
-        in_time = elapsed.between(0, timedelta(hours=within_hours) // timedelta(microseconds=1))
-        matches.append(waiting.join(reports, "record_id").where(in_time), batch)
-
-    return for_each_batch(sides, "death_matching", location, match, every)
+        new_reports = rows.where(F.isnull("update_id")).select(report_side.columns)
+        new_deaths = rows.where(F.isnotnull("update_id")).select(death_side.columns)
+        reports.append(new_reports, batch)
+        deaths = materialize(new_deaths.unionByName(waiting.matching(new_reports)).distinct())
+        known = materialize(reports.matching(deaths))
+        unmatched = deaths.join(matches.matching(deaths), "update_id", "left_anti")
+        matches.append(unmatched.join(known, "record_id").where(in_time), batch)
+        waiting.append(new_deaths.distinct().join(known, "record_id", "left_anti"), batch)
+
+        reports.merge_recent_writes()
+        matches.merge_recent_writes()
+        waiting.merge_recent_writes(lambda held: held.join(reports.matching(held), "record_id", "left_anti"))
+
+    expiring = [table.table for table in (reports, waiting, matches)] if expire else []
+    return for_each_batch(stack([report_side, death_side]), "death_matching", location, match, every, expiring)
+
+
+def _latest_outcomes(versions: DataFrame) -> DataFrame:
+    return latest_versions(versions, F.min("first_death_at").alias("first_death_at"))

@@ -9,9 +9,9 @@ from notifact.model import CALENDAR_RANGE, FIELDS, DateRange
 from notifact.operators.cleaning import require_fields
 from notifact.operators.facts import build_facts
 from notifact.session import run_together
-from notifact.sources.extracts import Dialect, Extracts
+from notifact.sources.extracts import Dialect, Extracts, empty_files
 from notifact.sources.table import Batch
-from notifact.streaming.runner import MAX_FILES_PER_BATCH, for_each_batch, watch_paths
+from notifact.streaming.runner import ANY_FILE_AGE, MAX_FILES_PER_BATCH, for_each_batch, watch_paths
 from notifact.warehouse.staging import Staging
 from notifact.warehouse.store import Warehouse
 
@@ -23,32 +23,45 @@ def start_staging_files(
     dialect: Dialect = Dialect(),
     max_files: int = MAX_FILES_PER_BATCH,
     every: str | None = None,
+    expire: bool = False,
+    max_file_age: str = ANY_FILE_AGE,
 ) -> StreamingQuery:
     """Append the cleaned records of each extract that arrives to the staging table at `location`.
 
     A file is known by its path, and must appear whole. Files that lack a field, and records that are too
     wide, go to quarantine. The stream only tracks paths, at most `max_files` per batch; the batch reader
-    then binds each file's columns by its own header.
+    then binds each file's columns by its own header. Spark's stream passes over empty files, so those are
+    quarantined whenever the job starts.
     """
     staging = Staging(spark, location)
-    arrivals = watch_paths(spark, input_folder, max_files)
+    arrivals = watch_paths(spark, input_folder, max_files, max_file_age)
+    tables = [staging.table, staging.quarantined_files]
     staging.create()
+    if empty := empty_files(spark, input_folder):
+        skipped = Extracts(spark, input_folder, FIELDS, dialect, empty).skipped_files()
+        staging.quarantined_files.append(skipped.subtract(staging.quarantined_files.read()))
 
     def stage(files: DataFrame, batch: Batch) -> None:
         paths = [file.path for file in files.collect()]
         if paths:
             extracts = Extracts(spark, input_folder, FIELDS, dialect, paths)
+            extracts.report_skipped_files()
             writes = [
                 partial(staging.append, extracts.records(), batch),
                 partial(staging.quarantined_files.append, extracts.skipped_files(), batch),
             ]
             run_together(spark, writes)
+            run_together(spark, (table.merge_recent_writes for table in tables))
 
-    return for_each_batch(arrivals, "staging_files", location, stage, every)
+    return for_each_batch(arrivals, "staging_files", location, stage, every, tables if expire else [])
 
 
 def start_warehouse_load(
-    records: DataFrame, location: str, calendar: DateRange = CALENDAR_RANGE, every: str | None = None
+    records: DataFrame,
+    location: str,
+    calendar: DateRange = CALENDAR_RANGE,
+    every: str | None = None,
+    expire: bool = False,
 ) -> StreamingQuery:
     """Append a fact for each record of a stream to the warehouse at `location`, creating it if need be.
 
@@ -63,8 +76,9 @@ def start_warehouse_load(
     def load(rows: DataFrame, batch: Batch) -> None:
         def add_facts(staged: DataFrame) -> None:
             warehouse.add_members(staged, above=held_keys)
-            warehouse.fact.append(build_facts(staged, warehouse.members()), batch)
+            warehouse.fact.append(build_facts(staged, warehouse.members(), keep=["file_name"]), batch)
 
         warehouse.staging.append(rows, batch, on_staged=add_facts)
+        run_together(warehouse.spark, (table.merge_recent_writes for table in warehouse.tables()))
 
-    return for_each_batch(records, "warehouse_load", location, load, every)
+    return for_each_batch(records, "warehouse_load", location, load, every, warehouse.tables() if expire else [])

@@ -14,11 +14,11 @@ from notifact.model import CALENDAR, LOCATION
 from notifact.operators.cleaning import with_calendar_date
 from notifact.operators.ranking import top_per_group
 from notifact.reports.flat import flat_table
-from notifact.streaming.runner import keep_current
+from notifact.streaming.runner import STATE_PARTITIONS, keep_current
 from notifact.warehouse.star import Star, is_dated
 
 
-def start_monthly_kpis(records: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def start_monthly_kpis(records: DataFrame, path: str, every: str | None = None, expire: bool = False) -> StreamingQuery:
     """Keep the flat dashboard's monthly totals current, with the time of each month's latest record."""
     months = (
         flat_table(records)
@@ -30,15 +30,22 @@ def start_monthly_kpis(records: DataFrame, path: str, every: str | None = None)
             F.max("received_at").alias("last_received_at"),
         )
     )
-    return keep_current(months, "monthly_kpis", path, every)
+    return keep_current(months, "monthly_kpis", path, every, expire)
 
 
 def start_top_municipalities(
-    facts: DataFrame, star: Star, path: str, k: int = 10, every: str | None = None
+    facts: DataFrame,
+    star: Star,
+    path: str,
+    k: int = 10,
+    every: str | None = None,
+    expire: bool = False,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep each year's `k` municipalities with most notifications current, using the star's dimensions.
 
-    Sums are kept for all municipalities, so one that leaves the board and returns has lost nothing.
+    Sums are kept for all municipalities, so one that leaves the board and returns has lost nothing. Give the
+    first start one of `state_partitions` for each million pairs of spelling and year that you expect.
     """
     sums = (
         star.described(facts.where(is_dated()), CALENDAR, LOCATION)
@@ -50,11 +57,16 @@ def start_top_municipalities(
         top = top_per_group(rows, "cal_year", "notifications", ["municipality"], k)
         return top.select("cal_year", "place", "municipality", "notifications")
 
-    return keep_current(sums, "top_municipalities", path, every, board)
+    return keep_current(sums, "top_municipalities", path, every, expire, board, state_partitions)
 
 
 def start_intake_monitor(
-    records: DataFrame, path: str, period_days: int = 7, late_after_days: int = 14, every: str | None = None
+    records: DataFrame,
+    path: str,
+    period_days: int = 7,
+    late_after_days: int = 14,
+    every: str | None = None,
+    expire: bool = False,
 ) -> StreamingQuery:
     """Keep counts of all, late and undated records current, for periods that start at every UTC midnight.
 
@@ -76,4 +88,4 @@ def start_intake_monitor(
         starts = rows.withColumn("start_date", F.explode(F.sequence(F.date_sub(day, period_days - 1), day)))
         return starts.groupBy("start_date").agg(*totals("records", "late_records", "undated_records"))
 
-    return keep_current(days, "intake_monitor", path, every, periods)
+    return keep_current(days, "intake_monitor", path, every, expire, periods)

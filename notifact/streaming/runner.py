@@ -2,15 +2,21 @@
 
 Every job takes `every`. Left out, the job works through what has arrived and stops, which suits a
 scheduler. Given an interval such as "1 minute", it keeps running. Either way it resumes where it left off.
+
+Jobs merge their recent writes as they go. With `expire`, a job also removes the folders that it has itself
+written and replaced since it was started, one batch later.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from notifact.session import changed_setting
+from notifact.sources.files import Folder
 from notifact.sources.table import Batch, Table
 
 MAX_FILES_PER_BATCH = 10_000
@@ -19,18 +25,28 @@ MAX_FILES_PER_BATCH = 10_000
 # few thousand sums over thousands of them.
 STATE_PARTITIONS = 8
 
+# Spark remembers a path for this long, and ignores a file that is this much older than the newest one. Where
+# files never arrive with old timestamps, a few days are enough, and bound that memory.
+ANY_FILE_AGE = "36500d"
+
 
 def watch_parquet(
-    spark: SparkSession, folder: str, schema: StructType, max_files: int = MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    max_files: int = MAX_FILES_PER_BATCH,
+    max_file_age: str = ANY_FILE_AGE,
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, as a stream with a declared schema."""
-    return _watcher(spark, max_files).schema(schema).parquet(folder)
+    return _watcher(spark, max_files, max_file_age).schema(schema).parquet(folder)
 
 
-def watch_paths(spark: SparkSession, folder: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def watch_paths(
+    spark: SparkSession, folder: str, max_files: int = MAX_FILES_PER_BATCH, max_file_age: str = ANY_FILE_AGE
+) -> DataFrame:
     """The `path` of each file that arrives in a folder, as a stream. The files aren't opened."""
     listing = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
-    return _watcher(spark, max_files).format("binaryFile").schema(listing).load(folder).select("path")
+    return _watcher(spark, max_files, max_file_age).format("binaryFile").schema(listing).load(folder).select("path")
 
 
 def for_each_batch(
@@ -39,6 +55,7 @@ def for_each_batch(
     location: str,
     handle: Callable[[DataFrame, Batch], None],
     every: str | None,
+    expiring: Sequence[Table] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start handing micro-batches to `handle`, which gets the last one again after a crash.
@@ -46,10 +63,21 @@ def for_each_batch(
     The stream's progress is kept under `location`, beside the tables whose batch numbers must match it.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    progress = f"{location}/_streams/{name}"
+
+    @cache
+    def stream_id() -> str:
+        return json.loads(Folder(stream.sparkSession, progress).read_text("metadata"))["id"]
+
+    def take(rows: DataFrame, number: int) -> None:
+        for table in expiring:
+            table.expire_own_writes()
+        handle(rows, Batch(name, number, stream_id()))
+
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(name, number)))
+        stream.writeStream.foreachBatch(take)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{location}/_streams/{name}")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )
@@ -60,7 +88,9 @@ def keep_current(
     name: str,
     path: str,
     every: str | None,
+    expire: bool,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Publish a streaming aggregate, passed through `finish`, as the table at `path` after every batch."""
     table = Table(sums.sparkSession, path)
@@ -69,10 +99,9 @@ def keep_current(
     def publish(rows: DataFrame, _: Batch) -> None:
         table.replace(finish(rows))
 
-    with changed_setting(sums.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        return for_each_batch(sums, name, path, publish, every, output_mode="complete")
+    with changed_setting(sums.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        return for_each_batch(sums, name, path, publish, every, [table] if expire else [], output_mode="complete")
 
 
-def _watcher(spark: SparkSession, max_files: int) -> DataStreamReader:
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d")
+def _watcher(spark: SparkSession, max_files: int, max_file_age: str) -> DataStreamReader:
+    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge=max_file_age)

@@ -1,18 +1,22 @@
 """The gate that new facts pass before they are published."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notifact.model import DIMENSIONS, REQUIRED_COLUMNS
+from notifact.model import DIMENSIONS, FACT, REQUIRED_COLUMNS, Dimension
 from notifact.operators.constraints import repeated_values
 from notifact.operators.frames import stack
+from notifact.operators.joins import is_small
 from notifact.quality.star_checks import declared_keys, foreign_key_violations
 from notifact.session import run_together
 from notifact.warehouse.star import Star
 
+log = logging.getLogger(__name__)
+
 _EXAMPLES = 5
 
 
@@ -20,40 +24,71 @@ class IntegrityError(Exception):
     """A star schema breaks a unique key, a foreign key or a required column."""
 
 
-def require_integrity(star: Star) -> None:
-    """Raise, with some examples, unless keys are unique, facts name members and nothing required is null."""
-    checks = {
-        "repeated key": _repeated_keys,
-        "key without a member": foreign_key_violations,
-        "null in a required column": _rows_with_required_nulls,
-    }
-    findings = run_together(
-        star.facts.sparkSession, [partial(_examples, check, star) for check in checks.values()]
+def require_integrity(star: Star, stored: Mapping[Dimension, DataFrame] | None = None) -> None:
+    """Raise, with totals and examples, unless keys are unique, facts name members and nothing required is null.
+
+    A load passes the members that were `stored` before it. Natural keys that were repeated already then are
+    only logged, since lookups take the lowest of their keys.
+    """
+    repeated = _repeated_keys(star.all_members())
+    flawed_members = stack([repeated, *(_with_required_nulls(star, dimension.name) for dimension in DIMENSIONS)])
+    if not any(run_together(star.facts.sparkSession, [flawed_members.count, partial(_may_have_flawed_facts, star)])):
+        return
+
+    if stored:
+        inherited = _repeated_keys(stored).where(F.col("key_name") == "natural")
+        if finding := _finding("natural key that was already repeated", inherited):
+            log.warning("%s", finding)
+        repeated = repeated.subtract(inherited)
+    require_none(
+        {
+            "repeated key": repeated,
+            "key without a member": foreign_key_violations(star),
+            "null in a required column": stack(_with_required_nulls(star, name) for name in REQUIRED_COLUMNS),
+        }
     )
-    problems = [f"{kind}: {row}" for kind, rows in zip(checks, findings) for row in rows]
-    if problems:
-        raise IntegrityError("\n".join(problems))
 
 
-def _examples(check: Callable[[Star], DataFrame], star: Star) -> list[dict]:
-    violations = check(star)
-    return [row.asDict() for row in violations.orderBy(violations.columns).take(_EXAMPLES)]
+def require_none(violations: Mapping[str, DataFrame]) -> None:
+    """Raise if there are violations of any kind."""
+    findings = [finding for kind, rows in violations.items() if (finding := _finding(kind, rows))]
+    if findings:
+        raise IntegrityError("\n".join(findings))
+
+
+def _finding(kind: str, violations: DataFrame) -> str | None:
+    count = violations.count()
+    if not count:
+        return None
+    examples = [row.asDict() for row in violations.orderBy(violations.columns).take(_EXAMPLES)]
+    return f"{kind}: {count} in all, such as {examples}"
 
 
-def _repeated_keys(star: Star) -> DataFrame:
+def _may_have_flawed_facts(star: Star) -> bool:
+    """One pass over the facts without a shuffle. With a dimension too large for that, it can't rule flaws out."""
+    members = star.all_members()
+    if not all(map(is_small, members.values())):
+        return True
+    facts, flaws = star.facts, [f"{name} IS NULL" for name in REQUIRED_COLUMNS[FACT]]
+    for dimension, known in members.items():
+        keys = known.select(dimension.key, F.lit(True).alias(dimension.name))
+        facts = facts.join(F.broadcast(keys), dimension.key, "left")
+        flaws.append(f"{dimension.key} IS NOT NULL AND {dimension.name} IS NULL")
+    return facts.where(" OR ".join(flaws)).count() > 0
+
+
+def _repeated_keys(members: Mapping[Dimension, DataFrame]) -> DataFrame:
     values = stack(
-        _labelled(dimension.name, star.members(dimension).select(*key))
-        for dimension in DIMENSIONS
-        for key in declared_keys(dimension).values()
+        _labelled(dimension.name, known.select(*key)).withColumn("key_name", F.lit(key_name))
+        for dimension, known in members.items()
+        for key_name, key in declared_keys(dimension).items()
     )
     return repeated_values(values, values.columns)
 
 
-def _rows_with_required_nulls(star: Star) -> DataFrame:
-    return stack(
-        _labelled(name, star.table(name).where(" OR ".join(f"{column} IS NULL" for column in required)))
-        for name, required in REQUIRED_COLUMNS.items()
-    )
+def _with_required_nulls(star: Star, name: str) -> DataFrame:
+    has_null = " OR ".join(f"{column} IS NULL" for column in REQUIRED_COLUMNS[name])
+    return _labelled(name, star.table(name).where(has_null))
 
 
 def _labelled(table_name: str, rows: DataFrame) -> DataFrame:

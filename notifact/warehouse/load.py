@@ -9,24 +9,29 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notifact.functions.ages import AgeRule, strict_band
 from notifact.functions.dates import day_first_date
 from notifact.functions.text import stripped
 from notifact.model import CALENDAR, CALENDAR_RANGE, FIELDS, DateRange
-from notifact.operators.cleaning import require_fields
+from notifact.operators.cleaning import is_too_wide, require_fields
 from notifact.operators.facts import build_facts
+from notifact.operators.frames import stack
 from notifact.operators.joins import broadcast_if_small
 from notifact.session import run_together
 from notifact.sources.extracts import Dialect, Extracts
 from notifact.warehouse.integrity import require_integrity
-from notifact.warehouse.store import Warehouse
+from notifact.warehouse.store import PARTITIONED_FACT_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
 
 
+class RejectedDelivery(Exception):
+    """A delivery has nothing that could take the place of the stored facts."""
+
+
 def _log_step(step: str) -> None:
     log.info("Published %s", step)
 
@@ -52,11 +57,14 @@ def load_extracts(
     max_records: int | None = None,
     options: LoadOptions = LoadOptions(),
 ) -> Warehouse:
-    """Refresh the warehouse at `location` from delimited files, quarantining those that lack a field."""
-    extracts = Extracts(spark, input_folder, FIELDS, dialect)
-    extracts.log_skipped_files()
-    Warehouse(spark, location).staging.quarantined_files.replace(extracts.skipped_files())
-    return load_records(extracts.records(max_records), location, options)
+    """Refresh the warehouse at `location` from delimited files, quarantining those that lack a field.
+
+    A delivery without one acceptable record never replaces facts: it raises, and changes no table.
+    """
+    extracts, warehouse = Extracts(spark, input_folder, FIELDS, dialect, None, max_records), Warehouse(spark, location)
+    records = _acceptable_delivery(extracts, warehouse)
+    warehouse.staging.quarantined_files.replace(extracts.skipped_files())
+    return load_records(records, location, options)
 
 
 def load_records(records: DataFrame, location: str, options: LoadOptions = LoadOptions()) -> Warehouse:
@@ -66,22 +74,35 @@ def load_records(records: DataFrame, location: str, options: LoadOptions = LoadO
     """
     warehouse = _stage(records, location, options.calendar)
     options.after_step("staging")
-    staged = warehouse.staging.read()
+    staged, stored = warehouse.staging.read(), warehouse.members()
     warehouse.add_members(staged, options.member_age_rule)
     options.after_step("dimensions")
     star = warehouse.star()
-    facts = build_facts(staged, star.all_members())
-    warehouse.fact.replace(facts, on_written=lambda written: require_integrity(star.with_facts(written)))
+    facts = build_facts(staged, star.all_members(), keep=["file_name"]).select(PARTITIONED_FACT_SCHEMA.names)
+    warehouse.fact.replace(facts, on_written=lambda written: require_integrity(star.with_facts(written), stored))
     options.after_step("fact")
     return warehouse
 
 
+def backfill_extracts(
+    spark: SparkSession, input_folder: str, location: str, year: int, dialect: Dialect = Dialect()
+) -> Warehouse:
+    """Reload one year from delimited files, and add those that lack a field to the quarantine.
+
+    A delivery without one acceptable record of that year raises, and changes no table.
+    """
+    extracts, warehouse = Extracts(spark, input_folder, FIELDS, dialect), Warehouse(spark, location)
+    records = _acceptable_delivery(extracts, warehouse, year)
+    warehouse.staging.create()
+    quarantine, skipped = warehouse.staging.quarantined_files, extracts.skipped_files()
+    quarantine.replace(quarantine.read().join(skipped, "file_name", "left_anti").union(skipped))
+    return backfill_year(records, location, year)
+
+
 def backfill_year(records: DataFrame, location: str, year: int) -> Warehouse:
-    """Replace the facts of one year with the extract's records of that year. No other year is rewritten."""
-    mentions_year = F.col("datanotificacao").contains(f"/{year:04d}")
-    is_of_year = F.year(day_first_date(stripped("datanotificacao"))).eqNullSafe(year)
-    warehouse = _stage(records.where(mentions_year & is_of_year), location, DateRange.of_year(year))
-    staged = warehouse.staging.read()
+    """Replace the facts and the quarantined records of one year with the extract's. Other years keep theirs."""
+    warehouse = _stage(records.where(_is_of_year(year)), location, DateRange.of_year(year), ~_is_of_year(year))
+    staged, stored = warehouse.staging.read(), warehouse.members()
     warehouse.add_members(staged, above=warehouse.highest_fact_keys())
 
     star = warehouse.star()
@@ -89,14 +110,30 @@ def backfill_year(records: DataFrame, location: str, year: int) -> Warehouse:
     strays = star.pruned_to([year]).facts.join(days_of_year, CALENDAR.key, "left_anti")
 
     def audit(written: DataFrame) -> None:
-        require_integrity(star.with_facts(written.join(days_of_year, CALENDAR.key, "left_semi")))
+        require_integrity(star.with_facts(written.join(days_of_year, CALENDAR.key, "left_semi")), stored)
 
-    facts = build_facts(staged, star.all_members()).unionByName(strays)
+    facts = stack([build_facts(staged, star.all_members(), keep=["file_name"]), strays])
     warehouse.fact.replace_partitions(facts, [year], on_written=audit)
     return warehouse
 
 
-def _stage(records: DataFrame, location: str, days: DateRange) -> Warehouse:
+def _is_of_year(year: int) -> Column:
+    mentions_year = F.col("datanotificacao").contains(f"/{year:04d}")
+    return mentions_year & F.year(day_first_date(stripped("datanotificacao"))).eqNullSafe(year)
+
+
+def _acceptable_delivery(extracts: Extracts, warehouse: Warehouse, year: int | None = None) -> DataFrame:
+    """The records of a delivery, unless loading them would only wipe out facts."""
+    extracts.report_skipped_files()
+    records = extracts.records()
+    if warehouse.has_facts():
+        wanted = records if year is None else records.where(_is_of_year(year))
+        if wanted.where(~is_too_wide()).isEmpty():
+            raise RejectedDelivery(f"The delivery has no acceptable record, so {warehouse.location} is unchanged.")
+    return records
+
+
+def _stage(records: DataFrame, location: str, days: DateRange, still_quarantined: Column | None = None) -> Warehouse:
     require_fields(records)
     warehouse = Warehouse(records.sparkSession, location)
     warehouse.staging.create()
@@ -105,5 +142,5 @@ def _stage(records: DataFrame, location: str, days: DateRange) -> Warehouse:
         warehouse.create_missing_tables()
         warehouse.extend_calendar(days)
 
-    run_together(warehouse.spark, [partial(warehouse.staging.replace, records), prepare_star])
+    run_together(warehouse.spark, [partial(warehouse.staging.replace, records, still_quarantined), prepare_star])
     return warehouse

@@ -1,15 +1,19 @@
 """Tables derived from the star schema for other tools: wide exports and precomputed totals."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notifact.functions.measures import TOTALS, total, totals
 from notifact.model import ALL, ANSWERS, CALENDAR, DIMENSIONS, FACT_KEYS, FACT_MEASURES, LOCATION, PROFILE, YES
-from notifact.sources.table import Table, save
+from notifact.sources.files import Folder, glob_escaped
 from notifact.warehouse.star import Star
 
 CUBE_ATTRIBUTES = ("year_text", "municipality", "age_band", "sex")
 
+_EXPORT_MARK = "_NOTIFACT_EXPORT"
+
 
 def described_facts(star: Star) -> DataFrame:
     """The facts whose four keys all name a member, with those keys and the attributes of the record."""
@@ -25,12 +29,26 @@ def wide_facts(star: Star) -> DataFrame:
     )
 
 
-def export_wide(star: Star, target: str) -> Table:
-    """Publish the wide facts in place of any earlier export; `folders()` of the result lists the files.
+def export_wide(star: Star, target: str) -> DataFrame:
+    """Write the wide facts as plain Parquet in place of any earlier export, and return them as read back.
 
-    There is a plain Parquet folder for each year, and one for the rows without a year.
+    The target has a `cal_year=` folder for each year, and one for the rows without a year. They are swapped
+    in once they are complete. Those of the earlier export are kept under `_previous`, which Parquet readers
+    ignore. A folder that holds anything but an export is refused.
     """
-    return save(wide_facts(star), target, partition_column="cal_year")
+    rows = wide_facts(star)
+    folder, run = Folder(rows.sparkSession, target), uuid4().hex
+    if not folder.exists(_EXPORT_MARK):
+        if folder.names():
+            raise FileExistsError(f"{folder.path} is neither empty nor an earlier export.")
+        folder.create_text(_EXPORT_MARK, "")
+
+    rows.write.parquet(f"{folder.path}/_next/{run}", partitionBy="cal_year")
+    for source, destination in ((".", f"_previous/{run}"), (f"_next/{run}", ".")):
+        for name in folder.names(source):
+            if name.startswith("cal_year="):
+                folder.move(f"{source}/{name}", f"{destination}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escaped(folder.path)).select(rows.columns)
 
 
 def monthly_profile_totals(star: Star) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notifact.model import Dimension
 from notifact.operators.dimensions import new_members, unclaimed, unknown_member
+from notifact.session import materialize
 from notifact.sources.table import Table
 
 
@@ -28,12 +29,13 @@ class DimensionTable:
 
     def add_keyed(self, rows: DataFrame) -> None:
         """Add rows that bring their own keys, such as days, unless the key or natural key is taken."""
-        self._append(unclaimed(rows, self.read(), self.dimension))
+        self._append(materialize(unclaimed(rows, self.read(), self.dimension)))
 
     def add_unseen(self, candidates: DataFrame, above: int = 0) -> None:
         """Add the natural keys that aren't members yet, under keys beyond the largest and beyond `above`."""
         self._append(new_members(candidates, self.read(), self.dimension, above))
 
     def _append(self, rows: DataFrame) -> None:
+        """Add rows that have been worked out and stored already. Without any, nothing is written."""
         if not rows.isEmpty():
             self.table.append(rows)

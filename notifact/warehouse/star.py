@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from notifact.functions.measures import totals
 from notifact.model import CALENDAR, DIMENSIONS, FACT, FACT_YEAR, STAR_SCHEMAS, Dimension
+from notifact.operators.facts import with_fact_year
 from notifact.operators.joins import broadcast_if_small, is_small
 from notifact.sources.datasets import read_table
 
@@ -83,9 +84,14 @@ class Star:
         return self.described(rows, *dimensions, how=how)
 
     def sql(self, text: str, year: int | None = None) -> DataFrame:
-        """Run Spark SQL over the five tables by name. `:year` is bound as a value, null for all years."""
+        """Run Spark SQL over the five tables by name. `:year` is bound as a value, null for all years.
+
+        The fact always has a `fact_year`. Filter on that, and a warehouse reads only the year's folder.
+        """
         if year is not None and (isinstance(year, bool) or not isinstance(year, int)):
             raise TypeError(f"The year must be a whole number, not {year!r}.")
+        has_years = FACT_YEAR in self.facts.columns
+        star = self if has_years else self.with_facts(with_fact_year(self.facts, self.members(CALENDAR)))
         for name in STAR_SCHEMAS:
-            self.table(name).createOrReplaceTempView(name)
+            star.table(name).createOrReplaceTempView(name)
         return self.facts.sparkSession.sql(text, args={"year": year})

@@ -127,6 +127,15 @@ def write_extract(file: Path, *lines: str, encoding: str = "ISO-8859-1", line_en
     return str(file.parent)
 
 
+def write_unusable_files(folder: Path) -> list[str]:
+    """Write thirty files with the wrong separator, an empty one and a blank one, and return their names."""
+    contents = {f"commas {number}.csv": [HEADER.replace(";", ","), "1,2"] for number in range(30)}
+    contents |= {"empty é [1].csv": [], "blank.csv": ["", "  "]}
+    for name, lines in contents.items():
+        write_extract(folder / name, *lines)
+    return sorted(contents)
+
+
 def rows_of(result: DataFrame, *names: str) -> list[tuple]:
     """The rows, or some columns of them, sorted, with nulls first and instants in UTC."""
     table = (result.select(*names) if names else result).toArrow()

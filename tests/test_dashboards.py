@@ -3,7 +3,7 @@
 import pytest
 
 from notifact.model import AGE_BANDS, ANSWER_FIELDS, UNKNOWN
-from notifact.reports import flat, panels
+from notifact.reports import flat
 from notifact.reports import star as star_reports
 from notifact.reports.years import YearChoices
 from notifact.sources.extracts import Extracts
@@ -35,6 +35,11 @@ def star(warehouse):
     return warehouse.star()
 
 
+def drawn(dashboard, chart):
+    points = dashboard.chart_series().collect()
+    return [(point.label, point.total) for point in points if (point.year_choice, point.chart) == ("Todos", chart)]
+
+
 def filled_cells(pyramid):
     rows = rows_of(pyramid, "band_order", "age_band", "male", "female", "male_signed")
     assert [row[:2] for row in rows] == list(enumerate(AGE_BANDS, 1))
@@ -54,18 +59,14 @@ def test_years_come_from_the_data_or_from_the_calendar(table, star):
 
 
 def test_only_the_flat_series_has_early_and_undated_records(table, star):
-    def drawn(series):
-        return [(row.year_month, row.notifications) for row in panels.in_chart_order(series).collect()]
-
     shared = [("2020-02", 1), ("2020-03", 3), ("2021-01", 3), ("2021-06", 3), ("2022-10", 1)]
-    assert drawn(flat.monthly_series(table)) == [("2019-12", 1), *shared, ("NaT", 2)]
-    assert drawn(star_reports.monthly_series(star)) == shared
+    assert drawn(flat.dashboard(table), "month") == [("2019-12", 1), *shared, ("NaT", 2)]
+    assert drawn(star_reports.dashboard(star), "month") == shared
 
 
 def test_the_flat_ranking_takes_names_as_they_stand(table):
-    bars = panels.in_chart_order(flat.top_municipalities(table)).collect()
     expected = [("FUNDÃO", 1), (" SERRA ", 1), ("  ", 1), ("SERRA", 3), ("VITORIA", 6)]
-    assert [(bar.municipality, bar.notifications) for bar in bars] == expected
+    assert drawn(flat.dashboard(table), "municipality") == expected
 
 
 def test_the_star_ranking_is_of_municipality_and_year(star):
@@ -102,15 +103,15 @@ def test_comorbidity_columns_are_optional_on_the_flat_path(table):
 def test_one_year_is_a_slice_of_the_whole_dashboard(spark, folder, warehouse, path):
     def dashboard(year):
         if path == "flat":
-            return flat.dashboard_of_files(spark, folder, year)
-        return star_reports.dashboard_of_warehouse(spark, warehouse.location, year)
+            return flat.dashboard_of_files(spark, folder, year).entries()
+        return star_reports.dashboard_of_warehouse(spark, warehouse.location, year).entries()
 
     assert same_rows(dashboard(2021), dashboard(None).where("year_choice = '2021'"))
 
 
 def test_a_trial_dashboard_reads_only_the_first_records(spark, folder):
-    headline = flat.dashboard_of_files(spark, folder, max_records=3).where("year_choice = 'Todos' AND panel = 'kpi'")
-    assert rows_of(headline, "label", "total") == [("confirmed", 3), ("deaths", 2), ("notifications", 3)]
+    headline = flat.dashboard_of_files(spark, folder, max_records=3).headline.where("year_choice = 'Todos'")
+    assert rows_of(headline, "confirmed", "deaths", "notifications") == [(3, 2, 3)]
 
 
 def test_sql_takes_the_year_as_a_value_and_never_as_text(star):

@@ -61,8 +61,9 @@ def test_one_narrow_filtered_scan_answers_all_choices(spark, small_data, explain
 def test_choosing_a_year_reads_only_its_folder(spark, small_data, tmp_path, explain):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.copy_from(Star.in_data_folder(spark, small_data))
-    text = explain(reports.kpis(warehouse.star(), YearChoices.of(2021)))
-    assert re.search(r"PartitionFilters: \[[^]]*fact_year#\d+ = 2021", text)
+    star = warehouse.star()
+    for result in (reports.kpis(star, YearChoices.of(2021)), star.sql(star_reports.DEATHS_PER_PROFILE, 2021)):
+        assert re.search(r"PartitionFilters: \[[^]]*fact_year#\d+ = 2021", explain(result))
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, small_data, explain):

@@ -1,11 +1,14 @@
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from notifact.linkage.cases import link_cases, monthly_overcount
-from notifact.linkage.spellings import spelling_groups
-from notifact.model import ANSWER_FIELDS, DEATH, FIELDS, NO, YES
+from notifact.linkage.spellings import reporting_names, spelling_groups
+from notifact.model import ANSWER_FIELDS, DEATH, FIELDS, LOCATION, NO, UNKNOWN, YES
+from notifact.sources.datasets import read_records
 from tests.builders import frame, record, records, rows_of
 
 TOWNS = ["PORTO ALTO", "VILA SERENA", "RIO MANSO", "ÁGUA FRIA", "BARRA NOVA", "MONTE AZUL", "LAGOA SECA"]
@@ -25,11 +28,26 @@ SLIPS = {
     "no date": lambda first, day: {"datanotificacao": None},
     "no town": lambda first, day: {"municipio": " "},
     "no age": lambda first, day: {"idadenadatanotificacao": None},
+    "mistyped age": lambda first, day: {"idadenadatanotificacao": str(int(first["idadenadatanotificacao"]) + 13)},
+    "one answer missing": lambda first, day: {"comorbidaderenal": None},
+    "one answer changed": lambda first, day: {"comorbidadecardio": NO if first["comorbidadecardio"] == YES else YES},
     "no sex": lambda first, day: {"sexo": "I"},
     "no answers": lambda first, day: dict.fromkeys(ANSWER_FIELDS),
 }
 
 
+def somebody(chance: random.Random, record_id: int, day: datetime) -> dict:
+    return record(
+        record_id,
+        day.isoformat(),
+        datanotificacao=f"{day:%d/%m/%Y}",
+        municipio=chance.choice(TOWNS),
+        idadenadatanotificacao=str(chance.randrange(90)),
+        sexo=chance.choice("MF"),
+        **{name: chance.choice([NO, NO, NO, YES]) for name in ANSWER_FIELDS},
+    )
+
+
 @pytest.fixture(scope="module")
 def linked(spark):
     """Different people, second reports of some of them, and the cases that were found among them all."""
@@ -37,15 +55,7 @@ def linked(spark):
     rows, planted = [], {}
     for person in range(PEOPLE):
         day = datetime(2021, 1, 1) + timedelta(minutes=chance.randrange(365 * 24 * 60))
-        first = record(
-            person,
-            day.isoformat(),
-            datanotificacao=f"{day:%d/%m/%Y}",
-            municipio=chance.choice(TOWNS),
-            idadenadatanotificacao=str(chance.randrange(90)),
-            sexo=chance.choice("MF"),
-            **{name: chance.choice([NO, NO, NO, YES]) for name in ANSWER_FIELDS},
-        )
+        first = somebody(chance, person, day)
         rows.append(first)
         if person < 30 * len(SLIPS):
             slip = list(SLIPS)[person % len(SLIPS)]
@@ -79,11 +89,48 @@ def test_common_traits_link_only_seconds_apart_and_a_flood_is_one_case(spark):
     assert set(rows_of(cases, "case_id", "case_records")) == {(4, 2), (100, 500)}
 
 
+def test_a_lookalike_in_between_hides_no_pair_and_copies_may_lack_two_traits(spark):
+    another_day = dict(datanotificacao="01/01/2020")
+    without_day = [record(1), record(2, "2021-03-11 12:00:10", **another_day), record(3, "2021-03-11 12:00:20", datanotificacao=None)]
+    sparse = [record(number, "2021-03-12", municipio="OTHER", sexo=None, idadenadatanotificacao=None) for number in (4, 5)]
+    case_of = dict(rows_of(link_cases(records(spark, *without_day, *sparse)), "record_id", "case_id"))
+    assert (case_of[3], case_of[5]) == (1, 4)
+
+
+def test_a_bulk_upload_from_one_town_merges_hardly_anybody(spark):
+    chance, upload = random.Random(3), datetime(2021, 6, 1, 12)
+    trickle = [somebody(chance, n, datetime(2021, 1, 1) + timedelta(hours=2 * n)) for n in range(4000)]
+    bulk = [somebody(chance, n, upload) | {"municipio": "POVOADO"} for n in range(4000, 6000)]
+    assert len({tuple(map(row.get, FIELDS)) for row in bulk}) < 0.9 * len(bulk)
+    months = monthly_overcount(records(spark, *trickle, *bulk))
+    ((surplus, unjudged),) = rows_of(months.where("year_month = '2021-06'"), "surplus_notifications", "unjudged")
+    assert surplus <= 0.005 * len(bulk) and unjudged >= 0.9 * len(bulk)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_recall_of_second_reports_without_an_age_holds_as_the_table_grows(spark, medium_data, size):
+    extract = read_records(spark, str(Path(medium_data).with_name(size)))
+    firsts = extract.where(F.col("idadenadatanotificacao").rlike("^[0-9]{1,2}$")).orderBy(F.xxhash64("record_id")).limit(200)
+    changes = {
+        "record_id": -1 - F.col("record_id"),
+        "received_at": F.expr("received_at + INTERVAL 2 SECONDS"),
+        "idadenadatanotificacao": F.lit(None).cast("string"),
+    }
+    cases = link_cases(extract.union(frame(spark, rows_of(firsts.withColumns(changes)), extract.schema)))
+    case_of = dict(rows_of(cases, "record_id", "case_id"))
+    assert sum(case == case_of.get(-1 - second) for second, case in case_of.items() if second < 0) >= 190
+
+
 def test_only_a_second_report_of_a_death_is_a_surplus_death(spark):
-    rows = records(spark, record(1), *(record(n, evolucao=DEATH) for n in (2, 3, 4)), record(5, datanotificacao=None))
-    one_case = [(1, 1, False), (2, 1, True), (3, 1, True)]
-    cases = frame(spark, one_case, "record_id LONG, case_id LONG, is_surplus BOOLEAN")
-    assert rows_of(monthly_overcount(rows, cases)) == [("2021-03", 4, 2, 3, 1), ("N/A", 1, 0, 0, 0)]
+    one_case = [record(1), record(2, evolucao=DEATH), record(3, evolucao=DEATH)]
+    rows = records(spark, *one_case, record(4, "2021-03-30", evolucao=DEATH), record(5, **dict.fromkeys(FIELDS)))
+    assert rows_of(monthly_overcount(rows)) == [("2021-03", 4, 2, 3, 1, 0), ("N/A", 1, 0, 0, 0, 1)]
+
+
+def test_members_report_under_their_groups_commonest_spelling_except_the_unknown_one(spark):
+    rows = records(spark, record(1, municipio="SERRAS"), record(2, municipio="DESCONHECIDA"))
+    members = frame(spark, [(-1, UNKNOWN), (1, " Serra"), (2, "TERRA"), (3, "IUNA"), (4, "VIANA")], LOCATION.schema)
+    assert rows_of(reporting_names(rows, members)) == [(-1, UNKNOWN), (1, "SERRAS"), (2, "SERRAS"), (3, "IUNA"), (4, "VIANA")]
 
 
 def test_spellings_are_grouped_along_chains_of_single_edits(spark):

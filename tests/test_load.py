@@ -16,11 +16,28 @@ from notifact.model import (
 )
 from notifact.sources.datasets import read_records
 from notifact.warehouse.integrity import IntegrityError, require_integrity
-from notifact.warehouse.load import LoadOptions, backfill_year, load_extracts, load_records
+from notifact.warehouse.load import (
+    LoadOptions,
+    RejectedDelivery,
+    backfill_extracts,
+    backfill_year,
+    load_extracts,
+    load_records,
+)
 from notifact.warehouse.marts import described_facts, export_wide, wide_facts
 from notifact.warehouse.recovery import stop_load_after
 from notifact.warehouse.store import PARTITIONED_FACT_SCHEMA, Warehouse
-from tests.builders import EDGE_CASES, HEADER, frame, record, records, rows_of, values_of, write_extract
+from tests.builders import (
+    EDGE_CASES,
+    HEADER,
+    frame,
+    record,
+    records,
+    rows_of,
+    values_of,
+    write_extract,
+    write_unusable_files,
+)
 
 TOO_WIDE = "x" * 51
 
@@ -57,6 +74,33 @@ def test_bad_input_fails_before_anything_is_written(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("lines", [[HEADER.replace(";", ","), "1,2"], [HEADER], [HEADER, f"1/1/2021;x;{TOO_WIDE}"]])
+def test_a_delivery_without_an_acceptable_record_changes_no_table(spark, warehouse, tmp_path, lines):
+    folder = write_extract(tmp_path / "in" / "a.csv", *lines)
+    versions = [table.version() for table in warehouse.tables()]
+    with pytest.raises(RejectedDelivery):
+        load_extracts(spark, folder, warehouse.location)
+    with pytest.raises(RejectedDelivery):
+        backfill_extracts(spark, folder, warehouse.location, 2021)
+    assert [table.version() for table in warehouse.tables()] == versions
+
+
+def test_a_backfill_adds_to_the_quarantine_of_other_years_and_deliveries(spark, tmp_path):
+    def rejected(day: str) -> str:
+        return f"{day};x;{TOO_WIDE}"
+
+    first = write_unusable_files(tmp_path / "full")
+    full = write_extract(tmp_path / "full" / "a.csv", HEADER, EDGE_CASES[0], *map(rejected, ["1/1/2020", "1/1/2021", "?"]))
+    warehouse = load_extracts(spark, full, tmp_path / "warehouse")
+    second = [f"late/{name}" for name in write_unusable_files(tmp_path / "year" / "late")]
+    year = write_extract(tmp_path / "year" / "b.csv", HEADER, EDGE_CASES[3], rejected("2/2/2021"))
+    backfill_extracts(spark, year, warehouse.location, 2021)
+
+    assert values_of(warehouse.staging.quarantined_records(), "datanotificacao") == ["1/1/2020", "2/2/2021", "?"]
+    assert len(set(values_of(warehouse.staging.table.read(), "row_id"))) == 4
+    assert values_of(warehouse.staging.quarantined_files.read(), "file_name") == first + second
+
+
 def test_a_stopped_reload_keeps_the_old_facts_until_it_is_run_again(spark, warehouse):
     members_before = {dimension: set(rows_of(members)) for dimension, members in warehouse.members().items()}
     second = records(spark, record(4, municipio="NEW", sexo="M"), record(5, idadenadatanotificacao=TOO_WIDE))
@@ -98,9 +142,19 @@ def test_setting_up_again_empties_only_staging_and_the_calendar_only_grows(wareh
     assert values_of(warehouse.staging.quarantined_records(), "record_id") == [3]
 
 
-def test_damage_is_found_and_keeps_new_facts_from_being_published(spark, warehouse):
+def test_a_natural_key_that_was_already_repeated_is_reported_and_its_lowest_key_wins(spark, warehouse, caplog):
     warehouse.dimensions[LOCATION].table.append(frame(spark, [(9, "OLD")], LOCATION.schema))
+    load_records(records(spark, record(4, municipio="OLD")), warehouse.location)
+    assert values_of(warehouse.fact.read(), "location_key") == [1]
+    assert "already repeated: 1 in all" in caplog.text
     with pytest.raises(IntegrityError, match="repeated key.*OLD"):
+        require_integrity(warehouse.star())
+
+
+def test_damage_is_found_and_keeps_new_facts_from_being_published(spark, warehouse):
+    twice = [(key, f"{name} {key}") for key in range(10, 17) for name in ("ONE", "OTHER")]
+    warehouse.dimensions[LOCATION].table.append(frame(spark, twice, LOCATION.schema))
+    with pytest.raises(IntegrityError, match="repeated key: 7 in all"):
         load_records(records(spark, record(4)), warehouse.location)
     assert warehouse.fact.read().count() == 2
 
@@ -133,6 +187,15 @@ def test_an_export_has_a_folder_per_year_and_replaces_the_one_before(spark, ware
     star = warehouse.star()
     export_wide(star, tmp_path / "export")
     undated = frame(spark, [(None, -1, -1, -1, None, 0, 0, 0)], PARTITIONED_FACT_SCHEMA)
-    export = export_wide(star.with_facts(star.facts.where("fact_year = 2021").union(undated)), tmp_path / "export")
-    assert [folder.rpartition("=")[2] for folder in export.folders()] == ["2021", "__HIVE_DEFAULT_PARTITION__"]
-    assert values_of(spark.read.parquet(*export.folders()), "municipality") == [UNKNOWN, "SERRA"]
+    export_wide(star.with_facts(star.facts.where("fact_year = 2021").union(undated)), tmp_path / "export")
+    years = sorted(folder.name for folder in (tmp_path / "export").glob("[!_.]*"))
+    assert years == ["cal_year=2021", "cal_year=__HIVE_DEFAULT_PARTITION__"]
+    assert values_of(spark.read.parquet(str(tmp_path / "export")), "municipality") == [UNKNOWN, "SERRA"]
+    with pytest.raises(FileExistsError):
+        export_wide(star, warehouse.location)
+
+
+@pytest.mark.parametrize("fact", [(-1, -1, 77, -1, 1, 0, 0, 0), (-1, -1, -1, None, 1, None, 0, 0)])
+def test_one_flawed_fact_among_sound_members_is_found(spark, warehouse, fact):
+    with pytest.raises(IntegrityError, match="1 in all"):
+        require_integrity(warehouse.star().with_facts(frame(spark, [fact], PARTITIONED_FACT_SCHEMA)))

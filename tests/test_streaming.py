@@ -1,13 +1,17 @@
 """Each job is stopped between deliveries, and made to crash after it has published part of a batch."""
 
 import os
+import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from notifact.model import DEATH, FACT_SCHEMA, LOCATION, RECORD_SCHEMA, UPDATE_SCHEMA
+from notifact.sources import table as tables
 from notifact.sources.table import Table
 from notifact.streaming import corrections, intake, monitors
 from notifact.streaming.runner import watch_parquet
@@ -25,6 +29,7 @@ from tests.builders import (
     values_of,
     write_extract,
     write_parquet,
+    write_unusable_files,
 )
 
 
@@ -70,7 +75,7 @@ def test_each_file_is_staged_once_under_its_own_header(spark, tmp_path, out, cra
         return intake.start_staging_files(spark, str(tmp_path / "in"), out)
 
     write_extract(tmp_path / "in" / "a [1].csv", HEADER, EDGE_CASES[4], "x" * 51)
-    write_extract(tmp_path / "in" / "commas.csv", HEADER.replace(";", ","), "1,2")
+    unusable = write_unusable_files(tmp_path / "in")
     crash_and_resume(start, "staging")
     write_extract(tmp_path / "in" / "b.csv", f"Bairro;{HEADER}", f"x;{EDGE_CASES[4]}")
     os.utime(tmp_path / "in" / "b.csv", (1, 1))
@@ -79,7 +84,8 @@ def test_each_file_is_staged_once_under_its_own_header(spark, tmp_path, out, cra
     staging = Warehouse(spark, out).staging
     assert rows_of(staging.read(), "file_name", "municipio") == [("a [1].csv", "SERRA"), ("b.csv", "SERRA")]
     assert values_of(staging.quarantined_records(), "file_name") == ["a [1].csv"]
-    assert values_of(staging.quarantined_files.read(), "file_name") == ["commas.csv"]
+    assert values_of(staging.quarantined_files.read(), "file_name") == unusable
+    assert len(set(values_of(staging.table.read(), "row_id"))) == 3
 
 
 def test_the_warehouse_grows_without_changing_keys_or_doubling_facts(spark, tmp_path, out, crash_and_resume):
@@ -172,7 +178,7 @@ def test_an_older_update_can_only_move_the_first_death(spark, tmp_path, out, cra
     start().awaitTermination()
     feed.deliver(update(9, 1, "2021-04-01", evolucao=DEATH), update(4, 1, "2021-05-01", evolucao=DEATH))
     crash_and_resume(start)
-    outcomes = corrections.outcome_table(spark, out).read()
+    outcomes = corrections.current_outcomes(spark, out)
     assert rows_of(outcomes, "update_id", "evolucao", "first_death_at") == [
         (5, None, utc("2021-04-01")),
         (6, "Cura", None),
@@ -190,8 +196,50 @@ def test_deaths_match_their_report_whichever_comes_first(spark, tmp_path, out, c
     changes = Feed(spark, tmp_path / "updates", UPDATE_SCHEMA)
     reports.deliver(record(1, "2021-03-01", evolucao=None), record(3, "2021-03-01", evolucao=DEATH))
     changes.deliver(death(10, 1, "2021-03-01"), death(20, 2, "2021-03-31"), death(30, 3, "2021-03-02"))
-    crash_and_resume(start, "arrived")
+    crash_and_resume(start, "reports")
     reports.deliver(record(2, "2021-03-01", municipio=None))
     changes.deliver(death(10, 1, "2021-03-01"), death(11, 1, "2021-02-28"), death(12, 1, "2021-03-31 00:00:00.000001"))
     crash_and_resume(start, "matches")
     assert rows_of(corrections.match_table(spark, out).read(), "update_id", "municipio") == [(10, "SERRA"), (20, None)]
+
+
+def test_a_death_stops_waiting_once_its_report_is_there(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
+    reports = Feed(spark, tmp_path / "reports", RECORD_SCHEMA)
+    changes = Feed(spark, tmp_path / "updates", UPDATE_SCHEMA)
+    for record_id in (1, 2, 3):
+        reports.deliver(*[record(2, "2020-01-01")] * (record_id == 3))
+        changes.deliver(update(record_id, record_id, evolucao=DEATH))
+        corrections.start_death_matching(reports.stream, changes.stream, out).awaitTermination()
+    assert corrections.match_table(spark, out).read().isEmpty()
+    assert values_of(Table(spark, f"{out}/waiting").read(), "record_id") == [1, 3]
+
+
+def test_rows_written_and_folders_stay_bounded_over_thirty_batches(spark, tmp_path, out, monkeypatch):
+    write, written = Table._write, []
+
+    def counting_write(table, *arguments, marks=""):
+        folders = write(table, *arguments, marks=marks)
+        written.append((bool(marks), sum(pq.read_table(Path(out, name)).num_rows for name in folders)))
+        return folders
+
+    monkeypatch.setattr(Table, "_write", counting_write)
+    for batch in range(30):
+        rows = [update(100 * batch + n, 10 * batch + n) for n in range(10)] + [update(100 * batch + 10, -1)]
+        write_parquet(tmp_path / "in" / f"{batch}.parquet", rows, UPDATE_SCHEMA)
+    one_by_one = watch_parquet(spark, str(tmp_path / "in"), UPDATE_SCHEMA, max_files=1)
+    corrections.start_outcome_tracking(one_by_one, out, expire=True).awaitTermination()
+
+    assert Counter(written) == {(False, 11): 30, (True, 81): 3}
+    assert len(list(Path(out).glob("write=*"))) == 1 + 3 + 5
+    outcomes = dict(rows_of(corrections.current_outcomes(spark, out), "record_id", "update_id"))
+    assert (len(outcomes), outcomes[-1]) == (301, 2910)
+
+
+def test_a_stream_that_lost_its_progress_is_refused_and_skips_nothing(spark, tmp_path, out):
+    feed = Feed(spark, tmp_path / "in", UPDATE_SCHEMA)
+    feed.deliver(update(1, 7))
+    corrections.start_deduplication(feed.stream, out).awaitTermination()
+    restored = shutil.copytree(out, tmp_path / "restored", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(StreamingQueryException, match="fed by another"):
+        corrections.start_deduplication(feed.stream, str(restored)).awaitTermination()

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from notifact import session
+from notifact.sources import table as tables
 from notifact.sources.keyed_table import KeyedTable
 from notifact.sources.table import Batch, Table
 from tests.builders import frame, rows_of
@@ -76,6 +77,31 @@ def test_only_writes_without_current_rows_are_superseded(table, yearly):
     assert first_write in table.superseded_folders()
 
 
+def test_merging_keeps_all_rows_in_few_folders_and_expires_only_its_own(spark, table, yearly, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
+    table.append(yearly((2030, "0")))
+    of_an_earlier_run = str(Path(table.folders()[-1]).parent)
+    reopened = Table(spark, table.path, "year")
+    for number in range(1, 8):
+        reopened.append(yearly((2030, str(number))))
+        reopened.merge_recent_writes()
+    reopened.expire_own_writes()
+    assert rows_of(table.read().where("year = 2030"), "name") == list(zip("01234567"))
+    assert sum(folder.endswith("2030") for folder in table.folders()) == 1
+    assert table.superseded_folders() == [of_an_earlier_run]
+
+
+def test_a_lookup_scans_only_the_ranges_of_its_keys(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    keyed = KeyedTable(spark, tmp_path, "id")
+    keyed.replace(spark.range(-(2**26), 2**26, 2**18, 1))
+    scattered = spark.range(-(2**26), 2**27, 3 * 2**20, 1)
+    assert rows_of(keyed.matching(scattered)) == rows_of(scattered.where(F.col("id") < 2**26))
+    assert rows_of(keyed.matching(scattered.limit(0))) == []
+    keyed.matching(spark.range(5, 9)).explain()
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in capsys.readouterr().out
+
+
 def test_a_second_writer_is_refused(table, yearly):
     with pytest.raises(FileExistsError):
         table.append(yearly((1, "slow")), on_written=lambda _: table.replace(yearly((2, "quick"))))
