@@ -154,4 +154,7 @@ REQUIRED_COLUMNS = {FACT: ["is_confirmed", "is_death"]} | {
 FIELD_TYPES = dict.fromkeys(FIELDS, TEXT)
 RECORD_SCHEMA = columns(record_id=LONG, received_at=INSTANT, **FIELD_TYPES)
 UPDATE_SCHEMA = columns(update_id=LONG, record_id=LONG, received_at=INSTANT, **FIELD_TYPES)
+NAMED_REPORT_SCHEMA = columns(
+    report_id=LONG, received_at=INSTANT, patient_name=TEXT, mother_name=TEXT, birth_date=TEXT, **FIELD_TYPES
+)
 LINE_SCHEMA = columns(line_id=LONG, file_name=TEXT, line_bytes=BinaryType())

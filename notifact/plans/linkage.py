@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from notifact.linkage.cases import link_cases, monthly_overcount
+from notifact.linkage.patients import link_named_reports
 from notifact.linkage.spellings import reporting_names, spelling_groups, totals_by_reporting_name
 from notifact.model import LOCATION
 from notifact.session import scratch_folder
-from notifact.sources.datasets import read_records
+from notifact.sources.datasets import NAMED_REPORTS, read_records, read_table
 from notifact.sources.table import save
 from notifact.warehouse.star import Star
 
@@ -31,3 +32,8 @@ def probable_duplicate_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_overcount_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much probable duplicates inflate each month's notifications and deaths."""
     return monthly_overcount(read_records(spark, data_dir))
+
+
+def named_case_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case that each report with a patient's name belongs to, and whether it only repeats an earlier one."""
+    return link_named_reports(read_table(spark, data_dir, NAMED_REPORTS))

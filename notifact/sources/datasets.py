@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notifact.model import LINE_SCHEMA, RECORD_SCHEMA, STAR_SCHEMAS, UPDATE_SCHEMA
+from notifact.model import LINE_SCHEMA, NAMED_REPORT_SCHEMA, RECORD_SCHEMA, STAR_SCHEMAS, UPDATE_SCHEMA
 
 RECORDS = "raw_notifications"
 UPDATES = "notification_updates"
 LINES = "extract_lines"
-
-SCHEMAS = {RECORDS: RECORD_SCHEMA, UPDATES: UPDATE_SCHEMA, LINES: LINE_SCHEMA} | STAR_SCHEMAS
+NAMED_REPORTS = "named_reports"
+
+SCHEMAS = {
+    RECORDS: RECORD_SCHEMA,
+    UPDATES: UPDATE_SCHEMA,
+    LINES: LINE_SCHEMA,
+    NAMED_REPORTS: NAMED_REPORT_SCHEMA,
+} | STAR_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,15 +8,12 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
 
-from notifact.sources.datasets import SCHEMAS
-
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            table = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
