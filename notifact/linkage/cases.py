@@ -68,7 +68,8 @@ def monthly_overcount(records: DataFrame, max_chance: float = MAX_CHANCE, max_ga
     traits = scratch_table(_traits(records))
     reports = _reports(traits)
     cases = scratch_table(_cases(traits, reports, max_chance, max_gap))
-    linked = scratch_table(traits.select("record_id", "year_month", "died").join(broadcast_if_small(cases), "record_id"))
+    outcomes = traits.select("record_id", "year_month", "died")
+    linked = scratch_table(outcomes.join(broadcast_if_small(cases), "record_id"))
     first_deaths = linked.where("died").groupBy("case_id").agg(F.min("record_id").alias("first_death"))
     repeats = linked.where("is_surplus").join(lookup_side(first_deaths), "case_id", "left")
     unjudged = scratch_table(reports.where(_chance_of_a_copy() > max_chance).select(_report()))
@@ -77,9 +78,10 @@ def monthly_overcount(records: DataFrame, max_chance: float = MAX_CHANCE, max_ga
         return rows.groupBy("year_month").agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
 
     every, died = F.lit(True), F.col("died")
+    died_before = died & (F.col("record_id") > F.col("first_death"))
     sums = [
         counted(traits, notifications=every, deaths=died),
-        counted(repeats, surplus_notifications=every, surplus_deaths=died & (F.col("record_id") > F.col("first_death"))),
+        counted(repeats, surplus_notifications=every, surplus_deaths=died_before),
         counted(traits.select("year_month", _report()).join(broadcast_if_small(unjudged), "report"), unjudged=every),
     ]
     figures = totals("notifications", "surplus_notifications", "deaths", "surplus_deaths", "unjudged")
@@ -176,7 +178,8 @@ def _arrivals(reports: DataFrame, days: DataFrame) -> DataFrame:
     today = F.sum("count").over(Window.partitionBy("arrival_day").orderBy("second"))
     counted = seconds.withColumn("through", F.col("by_then") - F.col("that_day") + today)
     before, rate = F.col("through") - F.col("count"), F.col("that_day") / SECONDS_PER_DAY
-    return counted.select("second", F.struct("second", before.alias("before"), "through", rate.alias("rate")).alias("arrival"))
+    arrival = F.struct("second", before.alias("before"), "through", rate.alias("rate"))
+    return counted.select("second", arrival.alias("arrival"))
 
 
 def _share(left_out: str | None) -> Column:

@@ -21,6 +21,7 @@ MAX_GAP_DAYS = 60
 
 # What clerks type when they don't know the birth date.
 _PLACEHOLDER_BIRTH = r"\A\D*0?1/0?1/1900"
+_DATE_PARTS = r"(\d\d?)/(\d\d?)/(\d{2,4})"
 _ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x180)) if unicodedata.normalize("NFD", letter)[1:])
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
@@ -33,7 +34,9 @@ def link_named_reports(reports: DataFrame, max_gap_days: int = MAX_GAP_DAYS) ->
     is tolerated. A report without the patient's name is a case of its own.
     """
     keys = scratch_table(_match_keys(reports))
-    days = scratch_table(keys.groupBy("key", "day").agg(F.min("report_id").alias("first"), F.count("*").alias("reports")))
+    days = scratch_table(
+        keys.groupBy("key", "day").agg(F.min("report_id").alias("first"), F.count("*").alias("reports"))
+    )
     same_day = keys.join(days.where(F.col("reports") > 1), ["key", "day"]).select("report_id", "first")
     in_time = Window.partitionBy("key").orderBy("day")
     is_near = F.col("day") - F.lag("day").over(in_time) <= max_gap_days
@@ -95,6 +98,6 @@ def _words(name: str) -> Column:
 
 def _birth() -> Column:
     """The birth date as a number that is the same with day and month swapped or the century left out."""
-    one, other, year = (F.regexp_extract("birth_date", r"(\d\d?)/(\d\d?)/(\d{2,4})", n).try_cast("int") for n in (1, 2, 3))
+    one, other, year = (F.regexp_extract("birth_date", _DATE_PARTS, n).try_cast("int") for n in (1, 2, 3))
     number = (F.least(one, other) * 100 + F.greatest(one, other)) * 100 + year % 100
     return F.when(~F.col("birth_date").rlike(_PLACEHOLDER_BIRTH), number)

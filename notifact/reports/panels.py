@@ -139,11 +139,12 @@ class Dashboard(NamedTuple):
             "female": (self.pyramid, "band_order", "age_band", "female"),
             "comorbidity": (self.comorbidities, from_the_last, "comorbidity", "deaths"),
         }
+        order = ("year_choice", "chart", "draw_order")
         points = stack(
-            panel.select("year_choice", F.lit(chart), *point).toDF("year_choice", "chart", "draw_order", "label", "total")
+            panel.select("year_choice", F.lit(chart), *point).toDF(*order, "label", "total")
             for chart, (panel, *point) in charts.items()
         )
-        return points.orderBy("year_choice", "chart", "draw_order")
+        return points.orderBy(*order)
 
     def _place_label(self) -> Column:
         return F.concat_ws("|", *self.places.drop("year_choice", "place", "notifications").columns)

@@ -90,9 +90,9 @@ def test_common_traits_link_only_seconds_apart_and_a_flood_is_one_case(spark):
 
 
 def test_a_lookalike_in_between_hides_no_pair_and_copies_may_lack_two_traits(spark):
-    another_day = dict(datanotificacao="01/01/2020")
-    without_day = [record(1), record(2, "2021-03-11 12:00:10", **another_day), record(3, "2021-03-11 12:00:20", datanotificacao=None)]
-    sparse = [record(number, "2021-03-12", municipio="OTHER", sexo=None, idadenadatanotificacao=None) for number in (4, 5)]
+    between = record(2, "2021-03-11 12:00:10", datanotificacao="01/01/2020")
+    without_day = [record(1), between, record(3, "2021-03-11 12:00:20", datanotificacao=None)]
+    sparse = [record(n, "2021-03-12", municipio="OTHER", sexo=None, idadenadatanotificacao=None) for n in (4, 5)]
     case_of = dict(rows_of(link_cases(records(spark, *without_day, *sparse)), "record_id", "case_id"))
     assert (case_of[3], case_of[5]) == (1, 4)
 
@@ -110,7 +110,8 @@ def test_a_bulk_upload_from_one_town_merges_hardly_anybody(spark):
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_recall_of_second_reports_without_an_age_holds_as_the_table_grows(spark, medium_data, size):
     extract = read_records(spark, str(Path(medium_data).with_name(size)))
-    firsts = extract.where(F.col("idadenadatanotificacao").rlike("^[0-9]{1,2}$")).orderBy(F.xxhash64("record_id")).limit(200)
+    has_age = F.col("idadenadatanotificacao").rlike("^[0-9]{1,2}$")
+    firsts = extract.where(has_age).orderBy(F.xxhash64("record_id")).limit(200)
     changes = {
         "record_id": -1 - F.col("record_id"),
         "received_at": F.expr("received_at + INTERVAL 2 SECONDS"),
@@ -130,7 +131,8 @@ def test_only_a_second_report_of_a_death_is_a_surplus_death(spark):
 def test_members_report_under_their_groups_commonest_spelling_except_the_unknown_one(spark):
     rows = records(spark, record(1, municipio="SERRAS"), record(2, municipio="DESCONHECIDA"))
     members = frame(spark, [(-1, UNKNOWN), (1, " Serra"), (2, "TERRA"), (3, "IUNA"), (4, "VIANA")], LOCATION.schema)
-    assert rows_of(reporting_names(rows, members)) == [(-1, UNKNOWN), (1, "SERRAS"), (2, "SERRAS"), (3, "IUNA"), (4, "VIANA")]
+    names = rows_of(reporting_names(rows, members))
+    assert names == [(-1, UNKNOWN), (1, "SERRAS"), (2, "SERRAS"), (3, "IUNA"), (4, "VIANA")]
 
 
 def test_spellings_are_grouped_along_chains_of_single_edits(spark):

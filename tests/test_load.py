@@ -90,7 +90,8 @@ def test_a_backfill_adds_to_the_quarantine_of_other_years_and_deliveries(spark,
         return f"{day};x;{TOO_WIDE}"
 
     first = write_unusable_files(tmp_path / "full")
-    full = write_extract(tmp_path / "full" / "a.csv", HEADER, EDGE_CASES[0], *map(rejected, ["1/1/2020", "1/1/2021", "?"]))
+    too_wide = map(rejected, ["1/1/2020", "1/1/2021", "?"])
+    full = write_extract(tmp_path / "full" / "a.csv", HEADER, EDGE_CASES[0], *too_wide)
     warehouse = load_extracts(spark, full, tmp_path / "warehouse")
     second = [f"late/{name}" for name in write_unusable_files(tmp_path / "year" / "late")]
     year = write_extract(tmp_path / "year" / "b.csv", HEADER, EDGE_CASES[3], rejected("2/2/2021"))

@@ -25,7 +25,8 @@ def test_a_withdrawal_takes_only_that_files_rows_and_can_be_repeated(spark, tmp_
             ("2021-06", "FUNDÃO", 1, 0, 0, 0),
         ]
     assert values_of(warehouse.staging.table.read(), "file_name") == ["good.csv"] * 2
-    assert values_of(withdrawn_files(spark, warehouse.location).read(), "file_name") == ["mistake.csv", "never loaded.csv"]
+    recorded = withdrawn_files(spark, warehouse.location).read()
+    assert values_of(recorded, "file_name") == ["mistake.csv", "never loaded.csv"]
     assert rows_of(warehouse.members()[LOCATION]) == members
     assert untouched_year in warehouse.fact.folders()
 

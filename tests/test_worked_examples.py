@@ -213,9 +213,8 @@ def test_flat_deaths_keep_odd_sexes_and_file_unreadable_ages_as_infants(spark):
 
 
 def test_star_deaths_count_facts_and_keep_unknown_profiles(spark):
-    star = star_of(
-        spark, dict(is_death=1, notifications=4), dict(is_death=1, age_band=UNKNOWN, sex="I", cal_date=date(2020, 1, 1)), {}
-    )
+    unknown = dict(is_death=1, age_band=UNKNOWN, sex="I", cal_date=date(2020, 1, 1))
+    star = star_of(spark, dict(is_death=1, notifications=4), unknown, {})
     assert rows_of(star_reports.deaths_by_age_sex(with_orphans(star, "profile_key"), YearChoices.of(None, 2020))) == [
         ("2020", UNKNOWN, "I", 1),
         ("Todos", "40-49", "F", 1),
