@@ -135,11 +135,11 @@ class Extracts:
         self._listed = sorted(map(_as_in_scans, found), key=unquote)
 
         opened = len(self._listed) if max_records is None else 1
-        self._survey(self._listed[:opened])
+        self._read_headers(self._listed[:opened])
         self._head_end = None
         while max_records is not None and not self._find_head_end() and opened < len(self._listed):
             opened *= _MORE_FILES_FACTOR
-            self._survey(self._listed[:opened])
+            self._read_headers(self._listed[:opened])
 
     def skipped_files(self) -> DataFrame:
         """file_name, file_size in bytes and the reason, for each file that isn't used, even an empty one."""
@@ -202,7 +202,7 @@ class Extracts:
     def _paths(self, uris: Sequence[str]) -> list[str]:
         return self._given if len(uris) == len(self._listed) else [glob_escaped(unquote(uri)) for uri in uris]
 
-    def _survey(self, uris: Sequence[str]) -> None:
+    def _read_headers(self, uris: Sequence[str]) -> None:
         """Find the headers of some files. A few numbers per file are collected, as in Spark's own listing."""
         self._outline = materialize(_outline(self._reader().text(self._paths(uris))))
         header = F.decode(F.min("first")["line"], self._dialect.encoding)

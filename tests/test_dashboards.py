@@ -94,7 +94,7 @@ def test_the_flat_path_ranks_five_comorbidities_and_the_star_six(table, star):
 
 def test_comorbidity_columns_are_optional_on_the_flat_path(table):
     assert values_of(flat.top_comorbidities(table.drop(*ANSWER_FIELDS[:4])), "comorbidity") == ["Renal", "Tabagismo"]
-    assert "comorbidity" not in values_of(flat.dashboard(table.drop(*ANSWER_FIELDS)), "panel")
+    assert "comorbidity" not in values_of(flat.dashboard(table.drop(*ANSWER_FIELDS)).entries(), "panel")
     with pytest.raises(ValueError, match="sexo"):
         flat.flat_table(table.drop("sexo"))
 
