@@ -1,8 +1,9 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Similar sets have similar sizes, so sets are put into size bands, bands are cut into blocks of bounded size,
-and a tile pairs two blocks of the same or adjacent bands. `tiles` compares a tile's sets by bitmap and then
-exactly, and returns a spanning forest, so no group's pairs are ever listed.
+and a tile pairs two blocks of the same or adjacent bands. Tiles first get only bitmaps, whose bit counts
+bound each pair's overlap. The sets that are left with a possible partner are then intersected exactly, and
+each tile returns a spanning forest, so no group's pairs are ever listed.
 
 Tiling whole bands would be quadratic in the corpus. So tiles are laid within cells: two similar sets must
 share one of their rarest few shingles (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006), and all
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from notifact.llm.shingles import set_id, shingle_sets
 from notifact.llm.tasks import ship_library, stored, text_slices, whole_text
 from notifact.llm.term_sums import commonest
-from notifact.llm.tiles import LINKS, link_tile
+from notifact.llm.tiles import LINKS, link_tile, screen_tile, signature
 from notifact.operators.components import connected_components
 from notifact.operators.joins import broadcast_if_small
 
@@ -33,6 +34,9 @@ BLOCK_SHINGLES = 1 << 19
 _COMMON_SHINGLES = 300_000
 _COMMON_SLOTS = 1 << 22
 
+_SET = ("doc_id", "set_id", "n_shingles", "copies", "bitmap")
+_TILE = ("cell", "low", "high")
+
 
 def similar_documents(
     documents: DataFrame, words: int = 5, threshold: float = 0.8, count_links: bool = True
@@ -55,10 +59,10 @@ def similar_documents(
     described = stored(_describe(texts, words, least))
     sets = stored(
         described.where(F.col("n_shingles") > 0)
-        .groupBy("set_id", "n_shingles")
+        .groupBy("set_id", "n_shingles", "bitmap")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    placed = stored(_place_in_tiles(stored(_cells(described).join(sets, "doc_id")), least))
+    placed = stored(_screen(_tiles(stored(_cells(described).join(sets, "doc_id")), least), least))
     links = stored(_link(texts, placed, words, least, count_links))
 
     per_set = stored(_classes(sets, links))
@@ -90,7 +94,7 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float
 
 
 def _describe(texts: DataFrame, words: int, least: Fraction) -> DataFrame:
-    """Each document's set by id and size, and its `prefix`: one shingle more than a similar set may lack."""
+    """Each document's set by id, size and bitmap, and its `prefix`, of which a similar set's has `required`."""
     is_common = texts.sparkSession.sparkContext.broadcast(_common_slots(texts, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,17 +106,29 @@ def _describe(texts: DataFrame, words: int, least: Fraction) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "set_id": [set_id(members) for members in sets],
                     "n_shingles": [len(members) for members in sets],
+                    "bitmap": [signature(members, least) for members in sets],
+                    "required": [_surplus(len(members) - _may_lack(len(members), least), least) for members in sets],
                     "prefix": pa.array(prefixes, pa.list_(pa.int64())),
                 }
             )
 
-    return texts.mapInArrow(describe, "doc_id long, set_id binary, n_shingles long, prefix array<long>")
+    schema = "doc_id long, set_id binary, n_shingles long, bitmap binary, required long, prefix array<long>"
+    return texts.mapInArrow(describe, schema)
+
+
+def _may_lack(size: int, least: Fraction) -> int:
+    """How many of a set's members a similar set can be without."""
+    return size * (least.denominator - least.numerator) // least.denominator
+
+
+def _surplus(size: int, least: Fraction) -> int:
+    """By how much a prefix is longer than that. Long texts share a few rare shingles by chance, but not so many."""
+    return min(size, 1 + _may_lack(size, least) // 4)
 
 
 def _prefix(members: np.ndarray, is_common: np.ndarray, least: Fraction) -> np.ndarray:
-    may_lack = len(members) * (least.denominator - least.numerator) // least.denominator
-    signed = members.view(np.int64)
-    return signed[np.argsort(is_common[signed & (_COMMON_SLOTS - 1)], kind="stable")[: may_lack + 1]]
+    signed, length = members.view(np.int64), _may_lack(len(members), least) + _surplus(len(members), least)
+    return signed[np.argsort(is_common[signed & (_COMMON_SLOTS - 1)], kind="stable")[:length]]
 
 
 def _common_slots(texts: DataFrame, words: int) -> np.ndarray:
@@ -132,14 +148,20 @@ def _common_slots(texts: DataFrame, words: int) -> np.ndarray:
 
 def _cells(described: DataFrame) -> DataFrame:
     """(doc_id, cell): for each prefix shingle that a document shares, the first document that has it."""
-    prefixes = described.select("doc_id", F.explode("prefix").alias("shingle"))
+    prefixes = described.select("doc_id", "required", F.explode("prefix").alias("shingle"))
     holders = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.count("*").alias("holders"))
     shared = stored(holders.where(F.col("holders") > 1).drop("holders"))
-    return prefixes.join(broadcast_if_small(shared), "shingle").select("doc_id", "cell").distinct()
+    return (
+        prefixes.join(shared, "shingle")
+        .groupBy("doc_id")
+        .agg(F.collect_set("cell").alias("cells"), (F.count("*") >= F.min("required")).alias("shares_enough"))
+        .where("shares_enough")
+        .select("doc_id", F.explode("cells").alias("cell"))
+    )
 
 
-def _place_in_tiles(members: DataFrame, least: Fraction) -> DataFrame:
-    """Each set's `block` in each of its cells, and the number of blocks in its band and the two beside it."""
+def _tiles(members: DataFrame, least: Fraction) -> DataFrame:
+    """A row for each set, with its `block`, in each tile (cell, low, high) that pairs this block with one nearby."""
     band_width = 1e-6 - math.log(least)
     members = members.withColumn("band", F.floor(F.log("n_shingles") / band_width))
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
@@ -154,10 +176,13 @@ def _place_in_tiles(members: DataFrame, least: Fraction) -> DataFrame:
         .where((F.col("sets_in_reach") > 1) & (F.col("blocks")[1] > 0))
     )
     block = _block(F.col("band"), F.pmod(F.xxhash64("set_id"), F.col("blocks")[1]))
+    partner = _block(F.col("band") + F.col("side") - 1, F.col("number"))
     return (
         members.join(broadcast_if_small(bands), ["cell", "band"])
-        .groupBy("doc_id", "set_id", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "band", block.alias("block"), "blocks"))).alias("places"))
+        .select("*", block.alias("block"), F.posexplode("blocks").alias("side", "count"))
+        .where(F.col("count") > 0)
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        .select(*_SET, "cell", F.least("block", partner).alias("low"), F.greatest("block", partner).alias("high"), "block")
     )
 
 
@@ -165,8 +190,18 @@ def _block(band: Column, number: Column) -> Column:
     return F.shiftleft(band, 32) + number
 
 
+def _screen(tiles: DataFrame, least: Fraction) -> DataFrame:
+    """The sets whose bitmaps allow them a partner, each with the `tiles` in which they do."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return screen_tile(tile, least)
+
+    possible = tiles.groupBy(*_TILE).applyInArrow(screen, tiles.schema)
+    return possible.groupBy(*_SET).agg(F.collect_list(F.struct(*_TILE, "block")).alias("tiles"))
+
+
 def _link(texts: DataFrame, placed: DataFrame, words: int, least: Fraction, count_links: bool) -> DataFrame:
-    """Send the shingles of one document per set to all its tiles, and link each tile."""
+    """Send the shingles of one document per set to its remaining tiles, and link each tile."""
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -180,16 +215,12 @@ def _link(texts: DataFrame, placed: DataFrame, words: int, least: Fraction, coun
 
     chosen = texts.join(broadcast_if_small(placed), "doc_id").drop("doc_id")
     sets = chosen.mapInArrow(with_shingles, chosen.drop("text").withColumn("shingles", F.lit(b"")).schema)
-    partner = _block(F.col("band") + F.col("side") - 1, F.col("number"))
     return (
-        sets.select("*", F.inline("places"))
-        .withColumn("earlier_cells", F.filter("places.cell", lambda cell: cell < F.col("cell")))
-        .select("*", F.posexplode("blocks").alias("side", "count"))
-        .where(F.col("count") > 0)
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-        .withColumns({"low": F.least("block", partner), "high": F.greatest("block", partner)})
-        .select("cell", "low", "high", "block", "set_id", "copies", "earlier_cells", "shingles")
-        .groupBy("cell", "low", "high")
+        sets.withColumn("cells", F.sort_array(F.array_distinct("tiles.cell")))
+        .select("*", F.inline("tiles"))
+        .withColumn("earlier_cells", F.filter("cells", lambda cell: cell < F.col("cell")))
+        .drop("tiles", "cells")
+        .groupBy(*_TILE)
         .applyInArrow(link, from_arrow_schema(LINKS))
     )
 

@@ -2,10 +2,11 @@
 
 A set's bitmap has a bit flipped for each of its members. Shared members flip the same bits, so two bitmaps
 differ in no more bits than the sets differ in members (Sandes, Teodoro and Melo, Information Systems 2020).
+A tile pairs the sets of its `low` block with those of its `high` one, which may be the same.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -19,25 +20,35 @@ LINKS = pa.schema({"set_id": pa.binary(), "linked_to": pa.binary(), "n_links": p
 _BITS_PER_ALLOWED_DIFFERENCE = 4
 
 
+def signature(members: np.ndarray, threshold: Fraction) -> bytes:
+    """A set's bitmap. Its width is a power of two, so that it can be folded to meet a narrower one."""
+    allowed = 2 * len(members) * (threshold.denominator - threshold.numerator) / sum(threshold.as_integer_ratio())
+    width = 1 << math.ceil(math.log2(64 + allowed * _BITS_PER_ALLOWED_DIFFERENCE))
+    return np.packbits(np.bincount(members.view(np.int64) & (width - 1), minlength=width) & 1).tobytes()
+
+
+def screen_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """The rows of a tile for which the bitmaps leave some partner possible."""
+    is_possible = np.zeros(len(tile), bool)
+    for one, others in _candidates(tile.to_pydict(), threshold):
+        is_possible[one] = is_possible[others] = True
+    return tile.filter(is_possible)
+
+
 def link_tile(tile: pa.Table, threshold: Fraction, count_links: bool) -> pa.Table:
     """For each set with a partner in the tile: one set of its group, and how many documents its partners have.
 
-    A tile pairs its `low` block with its `high` one, which may be the same. A pair is left to another tile if
-    it has `earlier_cells` in common. Without `count_links`, pairs already connected aren't verified.
+    A pair is left to another tile if it has `earlier_cells` in common. Without `count_links`, pairs that are
+    already connected aren't verified.
     """
-    rows = sorted({row["set_id"]: row for row in tile.to_pylist()}.values(), key=lambda row: row["block"])
-    sets = [np.frombuffer(row["shingles"], np.uint64) for row in rows]
-    earlier = [np.array(row["earlier_cells"], np.int64) for row in rows]
-    sizes, copies = np.array([len(members) for members in sets]), np.array([row["copies"] for row in rows])
-    low_count = sum(row["block"] == row["low"] for row in rows)
-    is_diagonal = rows[0]["low"] == rows[0]["high"]
-    bitmaps = signatures(sets, threshold)
-
-    groups, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    for one in range(low_count - is_diagonal):
-        others = np.arange(one + 1 if is_diagonal else low_count, len(rows))
-        bounds = overlap_bounds(bitmaps[one], bitmaps[others], sizes[one], sizes[others])
-        others = others[_is_enough(bounds, sizes[one] + sizes[others], threshold)]
+    distinct = {name: row for row, name in enumerate(tile["set_id"].to_pylist())}
+    rows = tile.take(list(distinct.values())).to_pydict()
+    sets = [np.frombuffer(shingles, np.uint64) for shingles in rows["shingles"]]
+    earlier = [np.array(cells, np.int64) for cells in rows["earlier_cells"]]
+    sizes, copies = np.array(rows["n_shingles"]), np.array(rows["copies"])
+
+    groups, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    for one, others in _candidates(rows, threshold):
         if not count_links:
             others = others[groups[others] != groups[one]]
         if len(others) and len(earlier[one]):
@@ -49,16 +60,14 @@ def link_tile(tile: pa.Table, threshold: Fraction, count_links: bool) -> pa.Tabl
             links[others] += copies[one]
             groups[np.isin(groups, groups[others])] = groups[one]
 
-    names, linked = pa.array([row["set_id"] for row in rows], pa.binary()), np.flatnonzero(links)
+    names, linked = pa.array(rows["set_id"], pa.binary()), np.flatnonzero(links)
     return pa.table([names.take(linked), names.take(groups[linked]), links[linked]], schema=LINKS)
 
 
-def signatures(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """A row of 64-bit words per set, wide enough to tell the largest sets apart."""
-    allowed = 2 * max(map(len, sets)) * float((1 - threshold) / (1 + threshold))
-    width = 64 * (math.ceil(allowed * _BITS_PER_ALLOWED_DIFFERENCE / 64) + 1)
-    flips = [np.bincount((members % width).astype(np.int64), minlength=width) for members in sets]
-    return np.packbits(np.array(flips) & 1, axis=1).view(np.uint64)
+def folded(bitmaps: Sequence[bytes]) -> np.ndarray:
+    """A row of 64-bit words per bitmap, all as narrow as the narrowest."""
+    words = min(map(len, bitmaps)) // 8
+    return np.array([np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, words)) for bits in bitmaps])
 
 
 def overlap_bounds(bitmap: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
@@ -74,5 +83,18 @@ def overlaps(members: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
     return np.diff(offsets_of(is_shared)[offsets_of([len(other) for other in others])])
 
 
+def _candidates(rows: dict[str, list], threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    """The tile's pairs that the bitmaps don't rule out, each once, as a row and its possible partners."""
+    bitmaps, sizes, blocks = folded(rows["bitmap"]), np.array(rows["n_shingles"]), np.array(rows["block"])
+    low, high = rows["low"][0], rows["high"][0]
+    in_high = np.flatnonzero(blocks == high)
+    for place, one in enumerate(in_high[:-1] if low == high else np.flatnonzero(blocks == low)):
+        others = in_high[place + 1 :] if low == high else in_high
+        bounds = overlap_bounds(bitmaps[one], bitmaps[others], sizes[one], sizes[others])
+        others = others[_is_enough(bounds, sizes[one] + sizes[others], threshold)]
+        if len(others):
+            yield one, others
+
+
 def _is_enough(shared: np.ndarray, summed_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return shared * threshold.denominator >= (summed_sizes - shared) * threshold.numerator

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from notifact.llm import jaccard_join
 from notifact.llm.jaccard_join import drop_near_duplicates, similar_documents
 from notifact.llm.shingles import shingle_sets
-from notifact.llm.tiles import overlap_bounds, overlaps, signatures
+from notifact.llm.tiles import folded, overlap_bounds, overlaps, signature
 from tests.llm.texts import documents, odd_rows, prose
 
 
@@ -23,6 +23,10 @@ def shingles(text: str | None, width: int) -> set:
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
+def bitmaps_of(sets: list[np.ndarray]) -> np.ndarray:
+    return folded([signature(members, Fraction(4, 5)) for members in sets])
+
+
 def brute_force(rows, width: int, percent: int) -> list[tuple]:
     rows = [(doc_id, shingles(text, width)) for doc_id, text in rows if doc_id is not None]
     partners = [
@@ -73,12 +77,12 @@ def test_hashed_shingles_overlap_as_the_words_do_and_bitmaps_bound_that(texts, w
     sizes, shared = np.array([len(members) for members in hashed]), [len(plain[0] & other) for other in plain]
     assert sizes.tolist() == [len(members) for members in plain]
     if plain[0]:
-        bitmaps = signatures(hashed, Fraction(4, 5))
+        bitmaps = bitmaps_of(hashed)
         assert overlaps(hashed[0], hashed).tolist() == shared
         assert (overlap_bounds(bitmaps[0], bitmaps, sizes[0], sizes) >= shared).all()
 
 
 def test_bitmaps_rule_out_unrelated_sets_of_equal_size():
     sets = list(shingle_sets(pa.array([prose(seed, 2004) for seed in range(20)]), 5))
-    bitmaps, sizes = signatures(sets, Fraction(4, 5)), np.array([len(members) for members in sets])
+    bitmaps, sizes = bitmaps_of(sets), np.array([len(members) for members in sets])
     assert (overlap_bounds(bitmaps[0], bitmaps[1:], sizes[0], sizes[1:]) < 0.85 * sizes[0]).all()
