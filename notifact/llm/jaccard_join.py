@@ -11,7 +11,7 @@ sets with such a shingle meet in the cell of the first document that has it. Mos
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -46,7 +46,7 @@ def similar_documents(
     Two documents link if the Jaccard similarity of their sets of `words`-word shingles is at least
     `threshold`; a tie links. `component_id` is the smallest doc_id that links lead to, the document's own
     included. Counting links takes time quadratic in a group of distinct near copies; without `count_links`
-    there is no `n_links`, and most of those pairs needn't be verified.
+    there is no `n_links`, and a group that hangs together takes linear time.
 
     A text with too few words has them all as one shingle. A null or blank text has none, and links to
     nothing. Repeated rows are copies of each other, and other columns are ignored.
@@ -62,9 +62,13 @@ def similar_documents(
         .groupBy("set_id", "n_shingles", "bitmap")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    placed = stored(_screen(_tiles(stored(_cells(described).join(sets, "doc_id")), least), least))
-    links = stored(_link(texts, placed, words, least, count_links))
+    members = stored(_cells(described).join(sets, "doc_id").withColumn("passive", F.lit(False)))
 
+    def link(in_cells: DataFrame) -> DataFrame:
+        placed = stored(_screen(_tiles(in_cells, least), least))
+        return stored(_link(texts, placed, words, least, count_links))
+
+    links = link(members) if count_links else _connecting_links(members, link)
     per_set = stored(_classes(sets, links))
     result = described.join(broadcast_if_small(per_set), "set_id", "left").select(
         "doc_id",
@@ -160,34 +164,59 @@ def _cells(described: DataFrame) -> DataFrame:
     )
 
 
+def _connecting_links(members: DataFrame, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect all that every link would, without comparing the members of a crowd with each other.
+
+    In a crowded cell, all members first meet a sample of them. Then all meet those that this has left outside
+    the cell's largest component. The only pairs that are never compared are connected already.
+    """
+    crowds = stored(members.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > 2 * BLOCK_SETS))
+    if crowds.isEmpty():
+        return link(members)
+    sized = members.join(broadcast_if_small(crowds), "cell", "left")
+    is_sampled = F.isnull("size") | (F.pmod(F.xxhash64("cell", "set_id"), "size") < BLOCK_SETS // 4)
+    first = link(sized.withColumn("passive", ~is_sampled))
+
+    crowded = stored(sized.where(F.isnotnull("size")).join(_components(first), "set_id", "left"))
+    parts = crowded.where(F.isnotnull("component")).groupBy("cell", "component").count()
+    largest = stored(parts.groupBy("cell").agg(F.max_by("component", "count").alias("largest")))
+    is_settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    second = link(crowded.join(broadcast_if_small(largest), "cell", "left").withColumn("passive", is_settled))
+    return first.union(second)
+
+
 def _tiles(members: DataFrame, least: Fraction) -> DataFrame:
-    """A row for each set, with its `block`, in each tile (cell, low, high) that pairs this block with one nearby."""
+    """A row for each set, with its `block`, in each tile (cell, low, high) that pairs this block with one nearby.
+
+    A size band has two lanes of blocks. The odd one holds the `passive` members, which don't meet each other.
+    """
     band_width = 1e-6 - math.log(least)
     members = members.withColumn("band", F.floor(F.log("n_shingles") / band_width))
-    load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
+    load, passive = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS)), F.col("passive").cast("int")
 
-    def blocks(step: int) -> Column:
-        return F.ceil(F.sum(F.when(F.col("step") == step, load).otherwise(0)) / BLOCK_SHINGLES)
+    def blocks(lane: int) -> Column:
+        return F.ceil(F.sum(F.when(2 * F.col("step") + passive == lane, load).otherwise(0)) / BLOCK_SHINGLES)
 
     bands = stored(
         members.withColumn("step", F.explode(F.lit([-1, 0, 1])))
         .groupBy("cell", (F.col("band") - F.col("step")).alias("band"))
-        .agg(F.array(blocks(-1), blocks(0), blocks(1)).alias("blocks"), F.count("*").alias("sets_in_reach"))
-        .where((F.col("sets_in_reach") > 1) & (F.col("blocks")[1] > 0))
+        .agg(F.array(*map(blocks, range(-2, 4))).alias("blocks"), F.count("*").alias("sets_in_reach"))
+        .where((F.col("sets_in_reach") > 1) & (F.col("blocks")[2] + F.col("blocks")[3] > 0))
     )
-    block = _block(F.col("band"), F.pmod(F.xxhash64("set_id"), F.col("blocks")[1]))
-    partner = _block(F.col("band") + F.col("side") - 1, F.col("number"))
+    own = _block(2 * F.col("band") + passive, F.pmod(F.xxhash64("set_id"), F.get("blocks", 2 + passive)))
+    partner = _block(2 * F.col("band") + F.col("lane") - 2, F.col("number"))
     return (
-        members.join(broadcast_if_small(bands), ["cell", "band"])
-        .select("*", block.alias("block"), F.posexplode("blocks").alias("side", "count"))
-        .where(F.col("count") > 0)
+        members.join(bands, ["cell", "band"])
+        .select("*", own.alias("block"), F.posexplode("blocks").alias("lane", "count"))
+        .where((F.col("count") > 0) & ~(F.col("passive") & (F.col("lane") % 2 == 1)))
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-        .select(*_SET, "cell", F.least("block", partner).alias("low"), F.greatest("block", partner).alias("high"), "block")
+        .withColumns({"low": F.least("block", partner), "high": F.greatest("block", partner)})
+        .select(*_SET, *_TILE, "block")
     )
 
 
-def _block(band: Column, number: Column) -> Column:
-    return F.shiftleft(band, 32) + number
+def _block(lane: Column, number: Column) -> Column:
+    return F.shiftleft(lane, 32) + number
 
 
 def _screen(tiles: DataFrame, least: Fraction) -> DataFrame:
@@ -225,12 +254,15 @@ def _link(texts: DataFrame, placed: DataFrame, words: int, least: Fraction, coun
     )
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("set_id", "linked_to")).toDF("set_id", "component")
+
+
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """(set_id, component_id, n_links) for the sets that have copies or partners."""
-    components = connected_components(links.select("set_id", "linked_to")).toDF("set_id", "component")
     partners = links.groupBy("set_id").agg(F.sum("n_links").alias("partners"))
     grouped = stored(
-        sets.join(components, "set_id", "left")
+        sets.join(_components(links), "set_id", "left")
         .join(partners, "set_id", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("partners", F.lit(0)))
         .where(F.col("n_links") > 0)

@@ -29,10 +29,11 @@ def bitmaps_of(sets: list[np.ndarray]) -> np.ndarray:
 
 def brute_force(rows, width: int, percent: int) -> list[tuple]:
     rows = [(doc_id, shingles(text, width)) for doc_id, text in rows if doc_id is not None]
-    partners = [
-        [j for j, (_, b) in enumerate(rows) if a and j != i and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))]
-        for i, (_, a) in enumerate(rows)
-    ]
+
+    def link(a: set, b: set) -> bool:
+        return bool(a) and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))
+
+    partners = [[j for j, (_, b) in enumerate(rows) if j != i and link(a, b)] for i, (_, a) in enumerate(rows)]
     labels, before = [doc_id for doc_id, _ in rows], None
     while labels != before:
         labels, before = [min(labels[j] for j in [i, *own]) for i, own in enumerate(partners)], labels
@@ -66,6 +67,16 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark, monkeypatc
     assert Counter(row.doc_id for row in kept.collect()) == Counter({row[2] for row in brute_force(corpus(), 5, 80)})
 
 
+def test_a_crowd_of_near_copies_is_connected_with_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    screen, tile_rows = jaccard_join._screen, []
+    monkeypatch.setattr(jaccard_join, "_screen", lambda *given: tile_rows.append(given[0].count()) or screen(*given))
+    crowd = [(doc_id, f"{prose(7, 200)} edition{doc_id}") for doc_id in range(1000)]
+    found = similar_documents(documents(spark, crowd), count_links=False)
+    assert Counter(row.component_id for row in found.collect()) == {0: len(crowd)}
+    assert sum(tile_rows) < 3 * len(crowd)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_nothing_to_link(spark, rows):
     assert sorted(similar_documents(documents(spark, rows)).collect()) == [(i, 0, i, 0) for i, _ in rows]
