@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notifact.functions.measures import totals
 from notifact.llm.tasks import ship_library, stored, text_slices
 from notifact.llm.term_sums import sum_term_values
 from notifact.llm.words import Terms, hashed_words, scrambled
@@ -71,7 +72,7 @@ def train_ngram_model(texts: DataFrame, order: int = 3) -> NgramModel:
         raise ValueError("order must be positive.")
     words = [f"w{distance}" for distance in range(order)]
     counts = stored(_adjusted_counts(_occurrences(texts, words), words))
-    discounts, totals, discounted = _discounts(counts, order)
+    discounts, sums, discounted = _discounts(counts, order)
     discount = F.get(F.lit([value for level in discounts for value in level]), F.expr("3 * n + least(count, 3) - 4"))
     counts = counts.withColumn("discount", discount)
     contexts = stored(
@@ -80,9 +81,9 @@ def train_ngram_model(texts: DataFrame, order: int = 3) -> NgramModel:
         .agg(F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("backoff"))
     )
 
-    unseen = (discounted[0] / totals[0] if totals[0] else 1.0) / POSSIBLE_WORDS
+    unseen = (discounted[0] / sums[0] if sums[0] else 1.0) / POSSIBLE_WORDS
     own_share = (F.col("count") - F.col("discount")) / F.col("total")
-    level = counts.where(F.col("n") == 1).withColumns({"total": F.lit(totals[0]), "inherited": F.lit(unseen)})
+    level = counts.where(F.col("n") == 1).withColumns({"total": F.lit(sums[0]), "inherited": F.lit(unseen)})
     parts = [contexts.select(F.col("context").alias("term"), F.log("backoff").alias("log_prob"))]
     for n in range(1, order + 1):
         gain = F.log1p(own_share / F.col("inherited"))
@@ -92,7 +93,7 @@ def train_ngram_model(texts: DataFrame, order: int = 3) -> NgramModel:
         level = level.withColumn("inherited", F.col("backoff") * F.col("lower"))
 
     # Only the beginning of a text is a context without being an n-gram, and every text has one.
-    occurrences = F.coalesce(F.sum("occurrences"), F.lit(totals[-1])).alias("occurrences")
+    occurrences = F.coalesce(F.sum("occurrences"), F.lit(sums[-1])).alias("occurrences")
     table = stack(parts).groupBy("term").agg(occurrences, F.sum("log_prob").alias("log_prob"))
     return NgramModel(stored(table), order, math.log(unseen))
 
@@ -128,25 +129,26 @@ def _adjusted_counts(occurrences: DataFrame, words: Sequence[str]) -> DataFrame:
     for n in range(len(words), 0, -1):
         keys = {"term": _key(words[:n]), "context": _key(words[1:n]), "suffix": _key(words[: n - 1])}
         levels.append(level.withColumns({"n": F.lit(n)} | keys).drop(*words))
-        level = level.groupBy(*words[: n - 1]).agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
+        level = level.groupBy(*words[: n - 1]).agg(F.count("*").alias("count"), *totals("occurrences"))
     return stack(levels)
 
 
 def _key(words: Sequence[str]) -> Column:
     """An n-gram's hash: those of its words, each rotated by its distance from the end, combined by XOR."""
-    turns = (distance * _ROTATION % 64 for distance in range(len(words)))
-    rotated = (F.shiftleft(word, turn).bitwiseOR(F.shiftrightunsigned(word, -turn % 64)) for word, turn in zip(words, turns))
+    turns = ((word, distance * _ROTATION % 64) for distance, word in enumerate(words))
+    rotated = (F.shiftleft(word, turn).bitwiseOR(F.shiftrightunsigned(word, -turn % 64)) for word, turn in turns)
     return reduce(lambda key, word: key.bitwiseXOR(word), rotated, F.lit(0).cast("long"))
 
 
 def _discounts(counts: DataFrame, order: int) -> tuple[list[Sequence[float]], list[int], list[float]]:
     """Per order: the discounts for counts of 1, 2 and more, the sum of the counts, and that of the discounts."""
-    ngrams, totals = np.zeros((order, 5), np.int64), [0] * order
-    for n, count, size, total in counts.groupBy("n", F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count")).collect():
+    ngrams, sums = np.zeros((order, 5), np.int64), [0] * order
+    by_count = counts.groupBy("n", F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count"))
+    for n, count, size, total in by_count.collect():
         ngrams[n - 1, count - 1] = size
-        totals[n - 1] += total
+        sums[n - 1] += total
     discounts = [estimate_discounts(level.tolist()) for level in ngrams]
-    return discounts, totals, [float(level @ [*d, d[2], d[2]]) for level, d in zip(ngrams, discounts)]
+    return discounts, sums, [float(level @ [*d, d[2], d[2]]) for level, d in zip(ngrams, discounts)]
 
 
 def estimate_discounts(ngrams_with_count: Sequence[int]) -> Sequence[float]:

@@ -153,13 +153,13 @@ def _page_member(page: dict, date: str) -> bytes:
     }
     if not original:
         return member(fields, head + page["payload"])
-    reference = {
+    of_revisit = {
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         "WARC-Refers-To": _record_id(original, page["digest"]),
         "WARC-Refers-To-Target-URI": _target_uri(original),
         "WARC-Refers-To-Date": date,
     }
-    return member(fields | reference, head)
+    return member(fields | of_revisit, head)
 
 
 def _record_id(page: dict, digest: str) -> str:

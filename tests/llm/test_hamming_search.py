@@ -32,14 +32,17 @@ def test_neighbors_are_exact_among_ties_copies_and_nulls(spark, monkeypatch, con
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     draw = random.Random(bits)
     centres = [draw.getrandbits(bits) for _ in range(8)]
-    codes = [draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(bits), draw.randrange(10))) for _ in range(300)]
+    flips = [draw.sample(range(bits), draw.randrange(10)) for _ in range(300)]
+    codes = [draw.choice(centres) ^ sum(1 << bit for bit in flipped) for flipped in flips]
     items = [*enumerate([*codes, *[centres[0]] * 150]), (3, codes[3]), (500, None), (None, codes[0])]
     queries = [*items[::20], *items[-3:], (900, centres[1] ^ 0b1011)]
     found = nearest_codes(as_frame(spark, items, bits), as_frame(spark, queries, bits), bits, k=7)
     assert sorted(found.collect()) == brute_force(items, queries, 7)
 
 
-@pytest.mark.parametrize(("items", "queries"), [([(1, 0b000), (2, 0b111)], [(5, 0b111)]), ([], [(5, 1)]), ([(1, 1)], [])])
+@pytest.mark.parametrize(
+    ("items", "queries"), [([(1, 0b000), (2, 0b111)], [(5, 0b111)]), ([], [(5, 1)]), ([(1, 1)], [])]
+)
 def test_fewer_items_than_k_and_empty_sides(spark, items, queries):
     found = nearest_codes(as_frame(spark, items, 3), as_frame(spark, queries, 3), bits=3)
     assert sorted(found.collect()) == brute_force(items, queries, 10)

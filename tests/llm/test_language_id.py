@@ -37,7 +37,8 @@ def test_phrase_counts_equal_a_naive_parse(known, texts):
 def model(spark) -> LanguageModel:
     """Learnt from thirty times as much of one language as of the other, and from rows that teach nothing."""
     rows = [*((seed, prose(seed, 200), "north") for seed in range(30)), (30, prose(30, 200, "south"), "south")]
-    return learn_languages(documents(spark, [*rows, rows[0], (40, None, "x"), (41, "12", "y"), (42, "abc", None)], SCHEMA))
+    rows += [rows[0], (40, None, "x"), (41, "12", "y"), (42, "abc", None)]
+    return learn_languages(documents(spark, rows, SCHEMA))
 
 
 def test_odd_rows_get_a_language_or_und(spark, model):
@@ -53,7 +54,8 @@ def test_odd_rows_get_a_language_or_und(spark, model):
 
 def test_the_filter_drops_only_what_is_in_no_known_language(spark):
     model = LanguageModel({lang: prose(0, 3000, lang).encode()[:9000] for lang in ("north", "south")})
-    rows = [(1, prose(1, 20)), (1, prose(1, 20)), (2, prose(2, 20, "south")), (3, None), (4, "1 2 3"), (5, "чужое письмо")]
+    rows = [(1, prose(1, 20)), (1, prose(1, 20)), (2, prose(2, 20, "south"))]
+    rows += [(3, None), (4, "1 2 3"), (5, "чужое письмо")]
     kept = drop_unidentified(documents(spark, rows), model)
     assert kept.columns == documents(spark, rows).columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 1, 2]
@@ -82,6 +84,7 @@ def test_too_many_languages_are_refused(spark, monkeypatch):
 
 
 def test_accuracy_on_held_out_documents(spark, medium_data):
-    found = predicted_languages(spark, medium_data).where("held_out").join(read_corpus_table(spark, medium_data), "doc_id")
+    held_out = predicted_languages(spark, medium_data).where("held_out")
+    found = held_out.join(read_corpus_table(spark, medium_data), "doc_id")
     outcomes = Counter(row.lang == row.lang_pred for row in found.select("lang", "lang_pred").collect())
     assert outcomes[True] >= 0.98 * outcomes.total() > 0

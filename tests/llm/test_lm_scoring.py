@@ -61,7 +61,8 @@ def test_both_scores_of_odd_rows_equal_a_plain_computation(spark, monkeypatch, m
     denominator = seen.total() + len(seen) + 1
     for row in found:
         tokens = dict(rows)[row.doc_id]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(t in seen for t in tokens), seen.total())
+        assert (row.n_tokens, row.train_tokens) == (len(tokens), seen.total())
+        assert row.n_known == sum(token in seen for token in tokens)
         assert row.base_score == pytest.approx(sum(math.log10((seen[token] + 1) / denominator) for token in tokens))
         assert row.score == pytest.approx((sum(map(marginal, tokens[:-1])) + model.end_log_prob) / math.log(10))
 

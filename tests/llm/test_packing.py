@@ -43,7 +43,7 @@ def test_every_id_is_placed_once_and_only_one_window_exceeds_the_padding(lengths
     assert sum(window.is_open for window in first) <= open_windows
     leftovers = [piece for window in first if window.is_open for piece in window.pieces]
     windows = [window for window in first if not window.is_open] + list(merge_leftovers(leftovers, layout))
-    placed = [(p.doc_id, p.start + i, value) for window in windows for p in window.pieces for i, value in enumerate(p.ids)]
+    placed = [(p.doc_id, *entry) for window in windows for p in window.pieces for entry in enumerate(p.ids, p.start)]
     assert sorted(placed) == [(doc_id, i, i) for doc_id, length in enumerate(lengths) for i in range(length)]
     assert all(window.room >= 0 for window in windows)
     assert sum(window.room > max_padding for window in windows) <= 1

@@ -88,7 +88,8 @@ def test_without_trusted_text_only_empty_texts_go(spark, rows):
 def test_accuracy_on_labelled_documents_that_were_not_trusted(spark, medium_data):
     trusted = trusted_documents(spark, medium_data).where("doc_id % 2 = 0")
     verdicts = classify_quality(read_corpus_table(spark, medium_data), trusted, QualityRules())
-    labelled = verdicts.join(trusted, "doc_id", "left_anti").join(read_corpus_table(spark, medium_data, "labels"), "doc_id")
+    labels = read_corpus_table(spark, medium_data, "labels")
+    labelled = verdicts.join(trusted, "doc_id", "left_anti").join(labels, "doc_id")
     outcomes = Counter(map(tuple, labelled.select("quality", "keep").collect()))
     assert outcomes[1, True] >= 0.97 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, False] >= 0.8 * (outcomes[0, True] + outcomes[0, False])
