@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
-from notifact.llm.tasks import offsets_of, slice_bounds
+from notifact.llm.tasks import offsets_of, slice_bounds, utf8_bytes
 from notifact.llm.words import space_led_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -18,6 +20,12 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _MAX_REMEMBERED_WORDS = 1_000_000
 _BYTES_PER_CALL = 1 << 16
 
+# The byte-level split pattern leaves such a word whole.
+_LATIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# Byte-level vocabularies spell each byte as its Latin-1 character, and the invisible ones from U+0100 on.
+_IS_INVISIBLE = np.array([not chr(byte).isprintable() or chr(byte) == " " for byte in range(256)])
+_BYTE_SPELLING = np.where(_IS_INVISIBLE, 255 + np.cumsum(_IS_INVISIBLE), np.arange(256)).astype("<u2")
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file; by default in the folder that `TOKENIZER_DIR` names."""
@@ -36,11 +44,12 @@ def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether a tokenizer only applies the usual byte-level split pattern before its model."""
     settings = json.loads(tokenizer.to_str())
     expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    touches_spaces = any(
-        token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"]
+    only_tags_are_added = all(
+        re.fullmatch(r"[<\[][^\s.,]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
+        for token in settings["added_tokens"]
     )
     splits_as_expected = all((settings["pre_tokenizer"] or {}).get(key) == expected[key] for key in expected)
-    return splits_as_expected and not settings["normalizer"] and not touches_spaces
+    return splits_as_expected and not settings["normalizer"] and only_tags_are_added
 
 
 def encodings(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoding]:
@@ -62,12 +71,11 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each of one or more non-null texts."""
-        if self._by_word:
-            found = space_led_words(texts)
-            parts, first_parts = self._ids_of_words(found.values).take(found.codes), offsets_of(found.lengths)
-        else:
-            parts, first_parts = self._tokenize(texts), np.arange(len(texts) + 1)
-        return np.split(parts.flatten().to_numpy(), parts.offsets.to_numpy()[first_parts[1:-1]])
+        if not self._by_word:
+            return [np.array(encoding.ids, np.uint32) for encoding in encodings(self._tokenizer, texts)]
+        found = space_led_words(texts)
+        per_word = self._ids_of_words(found.values).take(found.codes)
+        return np.split(per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[offsets_of(found.lengths)[1:-1]])
 
     def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
         places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
@@ -83,5 +91,16 @@ class TextEncoder:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(entries)
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        return pa.array([encoding.ids for encoding in encodings(self._tokenizer, texts)], pa.list_(pa.uint32()))
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the tokenizer's model, which takes a third of the time."""
+        data, offsets = utf8_bytes(words)
+        spelt, tokenize = _BYTE_SPELLING[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        are_plain = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        ids, ends = [], [0]
+        for (start, end), is_plain in zip(pairwise(offsets.tolist()), are_plain):
+            if is_plain:
+                ids += [token.id for token in tokenize(spelt[start:end])]
+            else:
+                ids += self._tokenizer.encode(data[start:end].tobytes().decode(), add_special_tokens=False).ids
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, np.uint32))

@@ -45,11 +45,14 @@ def lower_case_words(texts: pa.Array) -> Terms:
 def space_led_words(texts: pa.Array) -> Terms:
     """Whole texts, cut before each space that has a visible ASCII character beside it.
 
-    No byte is lost, and no match of a byte-level tokenizer's split pattern crosses such a cut.
+    A comma or full stop after a to z is cut off too, which makes for fewer distinct words. No byte is lost,
+    and no match of a byte-level tokenizer's split pattern crosses such a cut.
     """
     data, offsets = utf8_bytes(texts)
     visible = np.pad((data > _SPACE) & (data < 0x7F), 1)
     is_cut = np.append((data == _SPACE) & (visible[:-2] | visible[2:]), True)
+    follows_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    is_cut[1:-1] |= follows_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     found = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
