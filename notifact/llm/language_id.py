@@ -1,5 +1,6 @@
 """Language identification by cross-parsing: the language whose text spells a document most cheaply wins."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 import numpy as np
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from notifact.llm.cross_parsing import Stretches, SuffixAutomaton, letters_only
 from notifact.llm.tasks import ship_library, slice_bounds, stored
 from notifact.operators.joins import broadcast_if_small
-from notifact.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
@@ -67,24 +67,24 @@ def learn_languages(labelled: DataFrame, sample_documents: int = 1000, sample_by
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     texts = usable.select("lang", F.xxhash64("text").alias("ticket"), "text")
-    chosen = stored(top_per_group(texts.drop("text").distinct(), "lang", "ticket", [], sample_documents))
-    if chosen.where(F.col("place") == 1).count() > MAX_LANGUAGES:
+    # A slot keeps one of the texts that hash to it, which spreads even one language's draw over many tasks.
+    slots = texts.groupBy("lang", F.pmod("ticket", F.lit(sample_documents)).alias("slot"))
+    chosen = stored(slots.agg(F.min("ticket").alias("ticket")))
+    if chosen.agg(F.count_distinct("lang")).first()[0] > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
 
-    passages = (
+    sample = (
         texts.join(broadcast_if_small(chosen), ["lang", "ticket"], "left_semi")
         .select("lang", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)).alias("text"))
         .where(F.col("text").rlike(_LETTER))
-        .distinct()
-        .withColumn("ticket", F.xxhash64("text"))
+        .groupBy("lang", F.pmod(F.xxhash64("text"), F.lit(4 * sample_bytes // _PASSAGE_CHARS + 1)).alias("slot"))
+        .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
     )
-    sample = top_per_group(passages, "lang", "ticket", ["text"], 2 * sample_bytes // _PASSAGE_CHARS + 1)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    passages = defaultdict(list)
+    for language, _, passage in sorted(sample.collect()):
+        passages[language].append(passage)
     return LanguageModel(
-        {
-            language: letters_only(pa.array(own))[0][:sample_bytes].tobytes()
-            for language, own in sample.groupBy("lang").agg(in_order).collect()
-        }
+        {language: letters_only(pa.array(own))[0][:sample_bytes].tobytes() for language, own in passages.items()}
     )
 
 
