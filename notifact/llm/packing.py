@@ -41,7 +41,7 @@ class Layout:
 
     length: int = 1024
     open_windows: int = 64
-    max_padding: int = 8
+    max_padding: int = 64
     end_id: int = 0
     pad_id: int = 0
 
