@@ -4,35 +4,40 @@ For each sample, a term draws r and c from Gamma(2, 1) and b from Uniform(0, 1),
 weight w it takes the level t = floor(ln(w) / r + b) and the key ln(c) - r * (t - b + 1), and the smallest key
 wins. Two texts pick the same term and level with a probability equal to their generalised Jaccard similarity:
 the sum of the smaller weights over the sum of the larger ones.
+
+Spark's logarithm is slow, so the gamma draws are looked up in a fine table of the distribution's quantiles.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_DIGITS = 8
 
-# The winner's exp(key) is exponential, with the total weight as its rate. So it exceeds this many times its
-# mean less often than two samples' digits agree by chance, and such keys needn't be worked out.
-_HOPELESS = 24
+_QUANTILE_BITS = 16
+_NEWTON_STEPS = 5
+# Spark generates no code for wider aggregates, and would then copy the quantiles for every term.
+_MAX_COLUMNS = 100
 
 
-def fingerprints(rows: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 64) -> DataFrame:
+def fingerprints(rows: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 64, seed: int = 0) -> DataFrame:
     """The `keys` and a `fingerprint` of each whole `text`: eight hexadecimal digits per sample.
 
     Terms are the words between white space, in lower case, weighted by how often they occur. Equal texts have
     equal fingerprints, and all null or blank texts share one. Rows with equal keys, null ones too, give one
     row, in which a term has its largest weight among them; so repeated rows change nothing. Other columns are
-    ignored. Texts are reduced where they lie, and only fingerprints are shuffled.
+    ignored. Texts are reduced where they lie, and only fingerprints are shuffled. For more samples than one
+    call allows, concatenate the fingerprints of several seeds.
     """
-    if samples < 1:
-        raise ValueError("samples must be positive.")
+    if not 0 < samples <= _MAX_COLUMNS - len(keys):
+        raise ValueError(f"samples must be from 1 to {_MAX_COLUMNS - len(keys)}.")
     names = [f"key{number}" for number in range(len(keys))]
     terms = _weighted_terms(rows.select(*keys, "text").toDF(*names, "text"), names)
-    winners = terms.groupBy(*names).agg(F.array(*(F.min(_key(sample)) for sample in range(samples))).alias("keys"))
+    smallest = (F.min(_key(seed * _MAX_COLUMNS + sample)) for sample in range(samples))
+    winners = terms.withColumns(_quantiles(rows.sparkSession)).groupBy(*names).agg(F.array(*smallest).alias("keys"))
     # A key is a function of its term and level, so its hash names both.
-    digits = F.transform("keys", lambda key: F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(key), 32)), SAMPLE_DIGITS, "0"))
+    digits = F.transform("keys", lambda key: F.substring(F.lpad(F.hex(F.xxhash64(key)), 16, "0"), 1, SAMPLE_DIGITS))
     return winners.select(*names, F.lower(F.array_join(digits, ""))).toDF(*keys, "fingerprint")
 
 
@@ -56,26 +61,33 @@ def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         texts.select(*keys, hashes.alias("hashes"))
         .withColumn("edges", edges)
         .withColumn("run", F.explode_outer(runs))
-        .select(
-            *keys,
-            F.get("hashes", start).alias("term"),
-            F.log(end - start).alias("log_weight"),
-            ((end - start) / F.nullif(F.size("hashes"), F.lit(0)) * _HOPELESS).alias("reach"),
-        )
+        .select(*keys, F.get("hashes", start).alias("term"), F.log(end - start).alias("log_weight"))
     )
 
 
-def _key(sample: int) -> Column:
-    """A term's key for one sample, or null if a bound without logarithms shows that it can't win."""
+def _quantiles(spark: SparkSession) -> dict[str, Column]:
+    """Evenly spaced quantiles of Gamma(2, 1) and their logarithms, as two arrays that are worked out once.
+
+    The probability beyond x is (1 + x) * exp(-x), which Newton's method inverts.
+    """
+    surprise = -F.log((F.col("id") + 0.5) / (1 << _QUANTILE_BITS))
+    quantile = F.aggregate(
+        F.array_repeat(surprise, _NEWTON_STEPS),
+        surprise + F.sqrt(2 * surprise),
+        lambda x, wanted: x - (x - F.log1p(x) - wanted) * (1 + x) / x,
+    )
+    table = spark.range(1 << _QUANTILE_BITS, numPartitions=1)
+    return {
+        name: table.agg(F.sort_array(F.collect_list(values.cast("float")))).scalar()
+        for name, values in {"gamma": quantile, "log_gamma": F.log(quantile)}.items()
+    }
 
-    def uniform(draw: int) -> str:
-        bits = f"xxhash64({3 * sample + draw // 2}, term)"
-        half = f"shiftrightunsigned({bits}, 32)" if draw % 2 else f"({bits} & {2**32 - 1})"
-        return f"(({half} + 0.5D) * {2.0**-32}D)"
 
-    # The negative logarithm of a product of two uniform values is Gamma(2, 1).
-    for_r, for_c, b = f"({uniform(0)} * {uniform(1)})", f"({uniform(2)} * {uniform(3)})", uniform(4)
-    r, c = f"(-ln({for_r}))", f"(-ln({for_c}))"
+def _key(sample: int) -> Column:
+    """A term's key for one sample. One hash has the bits for all three draws."""
+    bits, mask = f"xxhash64({sample:d}, term)", (1 << _QUANTILE_BITS) - 1
+    r = f"get(gamma, int({bits} & {mask}))"
+    log_c = f"get(log_gamma, int(shiftright({bits}, {_QUANTILE_BITS}) & {mask}))"
+    b = f"(shiftrightunsigned({bits}, 32) * {2.0**-32}D)"
     level = f"IF(log_weight = 0, 0, floor(log_weight / {r} + {b}))"
-    # exp(key) is at least c * exp(-r) / w, and c is at least 1 - exp(-c).
-    return F.expr(f"IF((1 - {for_c}) * {for_r} < reach, ln({c}) - {r} * ({level} - {b} + 1), NULL)")
+    return F.expr(f"{log_c} - {r} * ({level} - {b} + 1)")

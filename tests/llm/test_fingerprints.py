@@ -46,10 +46,11 @@ def test_odd_rows_and_equal_texts_with_no_python_in_the_plan(spark):
     assert not any(node in plan for node in ("EvalPython", "InArrow", "InPandas"))
 
 
-def test_skipping_hopeless_keys_changes_no_fingerprint(spark, monkeypatch):
-    with_skipping = dict(fingerprints(documents(spark, odd_rows()), samples=16).collect())
-    monkeypatch.setattr(sampling, "_HOPELESS", 1e30)
-    assert dict(fingerprints(documents(spark, odd_rows()), samples=16).collect()) == with_skipping
+def test_the_table_holds_the_quantiles_of_the_gamma_distribution(spark):
+    table = spark.range(1).withColumns(sampling._quantiles(spark)).first()
+    x = np.array(table.gamma)
+    np.testing.assert_allclose(1 - (1 + x) * np.exp(-x), (np.arange(len(x)) + 0.5) / len(x), rtol=1e-5)
+    np.testing.assert_allclose(np.exp(table.log_gamma), x, rtol=1e-5)
 
 
 def test_no_rows(spark):
