@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notifact.llm.tasks import ship_library
+from notifact.llm.tasks import prepare_workers
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,7 +97,7 @@ def decode_ids(rows: DataFrame, rank_path: str, ids: str = "ids", decoded: str =
 
 
 def _shared_codec(rows: DataFrame, rank_path: str):
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.sparkSession.sparkContext.broadcast(ByteBpe(rank_path))
 
 

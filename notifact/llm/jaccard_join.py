@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from notifact.llm.shingles import set_id, shingle_sets
-from notifact.llm.tasks import ship_library, stored, text_slices, whole_text
+from notifact.llm.tasks import prepare_workers, stored, text_slices, whole_text
 from notifact.llm.term_sums import commonest
 from notifact.llm.tiles import LINKS, link_tile, screen_tile, signature
 from notifact.operators.components import connected_components
@@ -53,7 +53,7 @@ def similar_documents(
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive, and threshold above 0 and at most 1.")
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     least = Fraction(threshold).limit_denominator(10**6)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text()).where(F.col("doc_id").isNotNull())
     described = stored(_describe(texts, words, least))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notifact.functions.measures import totals
-from notifact.llm.tasks import ship_library, stored, text_slices
+from notifact.llm.tasks import prepare_workers, stored, text_slices
 from notifact.llm.term_sums import sum_term_values
 from notifact.llm.words import Terms, hashed_words, scrambled
 from notifact.operators.frames import stack
@@ -112,7 +112,7 @@ def _histories(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarra
 
 def _occurrences(texts: DataFrame, words: Sequence[str]) -> DataFrame:
     """A row per token: itself as `w0`, the one before as `w1`, and so on."""
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

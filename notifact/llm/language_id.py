@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notifact.llm.cross_parsing import Stretches, SuffixAutomaton, letters_only
-from notifact.llm.tasks import ship_library, slice_bounds, stored
+from notifact.llm.tasks import prepare_workers, slice_bounds, stored
 from notifact.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -36,7 +36,7 @@ class LanguageModel:
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         if not self.languages:
             return undetermined
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double")

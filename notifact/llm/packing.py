@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from notifact.llm.tasks import ship_library, stored, text_slices, whole_text
+from notifact.llm.tasks import prepare_workers, stored, text_slices, whole_text
 from notifact.llm.vocabularies import TextEncoder
 
 ID_BYTES = 4
@@ -86,7 +86,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, layout: Layout = L
     A null or empty text is just the end id. Repeated rows are packed as often as they occur, a null doc_id
     stays null, and other columns are ignored. Of equally good windows, the one filled first is chosen.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
     schema = from_arrow_schema(_WINDOWS)
 

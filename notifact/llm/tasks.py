@@ -17,14 +17,21 @@ from notifact.session import changed_setting, scratch_folder, scratch_table
 from notifact.sources.files import Folder
 
 # Working arrays take some twenty times the size of their text.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, whether or not it is installed there.
+
+    Unless the session has a limit of its own, its Arrow batches are also limited to a slice. Each batch is
+    held several times outside the JVM's heap, and those of the default size would take hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()
@@ -53,6 +60,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slice_bounds(batch["text"]):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from notifact.llm.tasks import offsets_of, ship_library, stored, text_slices
+from notifact.llm.tasks import offsets_of, prepare_workers, stored, text_slices
 from notifact.llm.words import Terms
 
 Splitter = Callable[[pa.Array], Terms]
@@ -26,7 +26,7 @@ def count_terms(texts: DataFrame, split: Splitter) -> DataFrame:
 
     Any other column must be boolean, and becomes the number of occurrences in the rows where it is true.
     """
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     flags = [name for name in texts.columns if name != "text"]
     counts = ["occurrences", *flags]
 
@@ -59,7 +59,7 @@ def sum_term_values(texts: DataFrame, split: Splitter, table: DataFrame) -> Data
     `table` is stored, and has a distinct `term`, its `occurrences`, and any long or double columns of values.
     A term that it lacks adds nothing. Every row of `texts` gives one row.
     """
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     kept, values = texts.drop("text").schema, table.drop("term", "occurrences").schema
     common = texts.sparkSession.sparkContext.broadcast(commonest(table, MAX_BROADCAST_TERMS).drop("occurrences"))
 

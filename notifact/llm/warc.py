@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from notifact.llm.tasks import SLICE_BYTES, ship_library, slice_bounds, stored
+from notifact.llm.tasks import SLICE_BYTES, prepare_workers, slice_bounds, stored
 from notifact.llm.warc_format import Archive, Record, member
 from notifact.operators.joins import broadcast_if_small
 from notifact.sources.files import Folder, glob_escaped, input_bytes
@@ -59,7 +59,7 @@ def write_archives(
     target = Folder(pages.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{target.path} is not empty.")
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     location, date = target.path, f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +80,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -
     candidate by inflating it and decoding its header, and owns the records that start inside the range. A
     damaged or truncated file fails the job, naming the file and byte. An empty file or folder has no rows.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(glob_escaped(path))
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
     ranges = files.where(F.col("length") > 0).select("path", "length", starts.alias("start"))
