@@ -7,13 +7,13 @@ fields from where its own file keeps them. Large files are split among tasks as
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,7 @@ SKIPPED_FILE_SCHEMA = columns(file_name=TEXT, file_size=LONG, reason=TEXT)
 
 _LAYOUT_SCHEMA = columns(file_path=TEXT, file_name=TEXT, **dict.fromkeys(FIELDS, INT))
 _ORIGIN_SCHEMA = columns(file_path=TEXT, split=LONG, split_end=LONG, serial=LONG)
+_SHIFT_SCHEMA = columns(file_path=TEXT, split=LONG, file_position=LONG, sample_position=LONG)
 _SPLIT_START = "_metadata.file_block_start"
 _MORE_FILES_FACTOR = 8
 
@@ -170,17 +171,15 @@ class Extracts:
         stored first, since two scans needn't split the files alike, and only those wanted are parsed.
         """
         lines = materialize(self._record_lines(self._head_end))
-        splits = materialize(_with_earlier_lines(lines))
-        headers = 0 if self._dialect.multi_line else 1
-        counts = dict(splits.groupBy("file_path").agg(F.sum("lines") - headers).collect())
-        in_order = sorted(counts, key=unquote)
-        starts = zip(in_order, accumulate(map(counts.get, in_order), initial=0))
-        offsets = splits.join(local_rows(self._spark, starts, columns(file_path=TEXT, start=LONG)), "file_path")
-
-        file_position = F.col("earlier") + F.col("serial") - F.col("first_serial") + 1 - headers
+        shifts, in_file, in_all = [], Counter(), 0
+        for split in self._splits(lines):
+            in_file[split.file_path] += split.records
+            in_all += split.records
+            shifts.append((split.file_path, split.split, in_file[split.file_path] - split.last, in_all - split.last))
+        of_splits = broadcast_if_few(local_rows(self._spark, shifts, _SHIFT_SCHEMA), len(shifts))
         numbered = (
-            lines.join(broadcast_if_few(offsets, splits.count()), ["file_path", "split"])
-            .withColumns({"file_position": file_position, "sample_position": F.col("start") + file_position})
+            lines.join(of_splits, ["file_path", "split"])
+            .withColumns({name: F.col(name) + F.col("serial") for name in ("file_position", "sample_position")})
             .where(F.col("file_position") > 0)
         )
         if self._max_records is not None:
@@ -226,14 +225,21 @@ class Extracts:
     def _find_head_end(self) -> bool:
         """Whether the files opened so far hold the head. If so, note the file and byte by which it has ended."""
         missing = self._max_records
-        splits = _with_earlier_lines(self._record_lines()).select("file_path", "split_end", "lines", "earlier")
-        for uri, end, lines, earlier in sorted(splits.collect(), key=lambda row: (unquote(row[0]), row[1])):
-            missing -= lines - (not earlier and not self._dialect.multi_line)
+        for split in self._splits(self._record_lines()):
+            missing -= split.records
             if missing <= 0:
-                self._head_end = uri, end
+                self._head_end = split.file_path, split.split_end
                 return True
         return False
 
+    def _splits(self, lines: DataFrame) -> list[Row]:
+        """The splits in order, each with its number of `records` and the serial number of its `last` line."""
+        has_header = (F.col("split") == 0) & F.lit(not self._dialect.multi_line)
+        splits = lines.groupBy("file_path", "split", "split_end").agg(
+            (F.count("*") - has_header.cast("int")).alias("records"), F.max("serial").alias("last")
+        )
+        return sorted(splits.collect(), key=lambda split: (unquote(split.file_path), split.split))
+
     def _record_lines(self, end: tuple[str, int] | None = None) -> DataFrame:
         """The usable files' lines that aren't blank, up to a file and byte; their records if those span lines."""
         files = [file for file in self._usable if not end or unquote(file.uri) <= unquote(end[0])]
@@ -311,15 +317,6 @@ def _outline(text: DataFrame) -> DataFrame:
     )
 
 
-def _with_earlier_lines(lines: DataFrame) -> DataFrame:
-    """Per split, its `lines`, the serial number of the first, and how many come `earlier` in its file."""
-    splits = lines.groupBy("file_path", "split", "split_end").agg(
-        F.count("*").alias("lines"), F.min("serial").alias("first_serial")
-    )
-    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
-    return splits.withColumn("earlier", so_far - F.col("lines"))
-
-
 def _field(name: str, places: Sequence[int]) -> Column:
     """A field's value, given a column of the same name that holds its place in the line, or 0 if absent.
 
