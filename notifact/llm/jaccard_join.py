@@ -8,11 +8,13 @@ each tile returns a spanning forest, so no group's pairs are ever listed.
 Tiling whole bands would be quadratic in the corpus. So tiles are laid within cells: two similar sets must
 share one of their rarest few shingles (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006), and all
 sets with such a shingle meet in the cell of the first document that has it. Most documents are in no cell.
+In a crowded cell, sets whose relation is known already form a `group`, and aren't compared with each other.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from notifact.llm.cliques import clique_links
 from notifact.llm.shingles import set_id, shingle_sets
 from notifact.llm.tasks import prepare_workers, stored, text_slices, whole_text
 from notifact.llm.term_sums import commonest
@@ -34,9 +37,11 @@ BLOCK_SHINGLES = 1 << 19
 _COMMON_SHINGLES = 300_000
 _COMMON_SLOTS = 1 << 22
 
-_SET = ("doc_id", "set_id", "n_shingles", "copies", "bitmap")
+_SET = ("doc_id", "set_id", "n_shingles", "copies", "bitmap", "group")
 _TILE = ("cell", "low", "high")
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def similar_documents(
     documents: DataFrame, words: int = 5, threshold: float = 0.8, count_links: bool = True
@@ -45,8 +50,9 @@ def similar_documents(
 
     Two documents link if the Jaccard similarity of their sets of `words`-word shingles is at least
     `threshold`; a tie links. `component_id` is the smallest doc_id that links lead to, the document's own
-    included. Counting links takes time quadratic in a group of distinct near copies; without `count_links`
-    there is no `n_links`, and a group that hangs together takes linear time.
+    included. A crowd of copies that each stay close to one original takes linear time. The links of looser
+    copies have to be counted pair by pair; without `count_links` there is no `n_links`, and any crowd that
+    hangs together takes linear time.
 
     A text with too few words has them all as one shingle. A null or blank text has none, and links to
     nothing. Repeated rows are copies of each other, and other columns are ignored.
@@ -62,13 +68,22 @@ def similar_documents(
         .groupBy("set_id", "n_shingles", "bitmap")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    members = stored(_cells(described).join(sets, "doc_id").withColumn("passive", F.lit(False)))
+    ungrouped = {"group": F.lit(None).cast("binary"), "passive": F.lit(False)}
+    members = stored(_cells(described).join(sets, "doc_id").withColumns(ungrouped))
+    crowds = stored(members.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > 2 * BLOCK_SETS))
+    with_shingles = partial(_with_shingles, texts, words)
 
     def link(in_cells: DataFrame) -> DataFrame:
         placed = stored(_screen(_tiles(in_cells, least), least))
-        return stored(_link(texts, placed, words, least, count_links))
+        return stored(_link(with_shingles(placed), least, count_links))
 
-    links = link(members) if count_links else _connecting_links(members, link)
+    if crowds.isEmpty():
+        links = link(members)
+    elif count_links:
+        proven = clique_links(members.join(broadcast_if_small(crowds), "cell"), with_shingles, least)
+        links = link(_in_groups(members, proven.select("set_id", "linked_to"))).unionByName(proven)
+    else:
+        links = _connecting_links(members.join(broadcast_if_small(crowds), "cell", "left"), link)
     per_set = stored(_classes(sets, links))
     result = described.join(broadcast_if_small(per_set), "set_id", "left").select(
         "doc_id",
@@ -164,25 +179,24 @@ def _cells(described: DataFrame) -> DataFrame:
     )
 
 
-def _connecting_links(members: DataFrame, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _connecting_links(sized: DataFrame, link: _Step) -> DataFrame:
     """Links that connect all that every link would, without comparing the members of a crowd with each other.
 
-    In a crowded cell, all members first meet a sample of them. Then all meet those that this has left outside
-    the cell's largest component. The only pairs that are never compared are connected already.
+    In a crowded cell, which has a `size`, all members first meet a sample of them. Then all meet those that this
+    has left outside the cell's largest component. The only pairs that are never compared are connected already.
     """
-    crowds = stored(members.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > 2 * BLOCK_SETS))
-    if crowds.isEmpty():
-        return link(members)
-    sized = members.join(broadcast_if_small(crowds), "cell", "left")
     is_sampled = F.isnull("size") | (F.pmod(F.xxhash64("cell", "set_id"), "size") < BLOCK_SETS // 4)
     first = link(sized.withColumn("passive", ~is_sampled))
+    return first.union(link(_in_groups(sized.where(F.isnotnull("size")), _components(first))))
 
-    crowded = stored(sized.where(F.isnotnull("size")).join(_components(first), "set_id", "left"))
-    parts = crowded.where(F.isnotnull("component")).groupBy("cell", "component").count()
-    largest = stored(parts.groupBy("cell").agg(F.max_by("component", "count").alias("largest")))
-    is_settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
-    second = link(crowded.join(broadcast_if_small(largest), "cell", "left").withColumn("passive", is_settled))
-    return first.union(second)
+
+def _in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give members their `group` from pairs of set and group. Each cell's largest group is `passive` there."""
+    grouped = stored(members.drop("group").join(groups.toDF("set_id", "group"), "set_id", "left"))
+    parts = grouped.where(F.isnotnull("group")).groupBy("cell", "group").count()
+    largest = stored(parts.groupBy("cell").agg(F.max_by("group", "count").alias("largest")))
+    is_in_largest = F.coalesce(F.col("group") == F.col("largest"), F.lit(False))
+    return grouped.join(broadcast_if_small(largest), "cell", "left").withColumn("passive", is_in_largest)
 
 
 def _tiles(members: DataFrame, least: Fraction) -> DataFrame:
@@ -229,21 +243,30 @@ def _screen(tiles: DataFrame, least: Fraction) -> DataFrame:
     return possible.groupBy(*_SET).agg(F.collect_list(F.struct(*_TILE, "block")).alias("tiles"))
 
 
-def _link(texts: DataFrame, placed: DataFrame, words: int, least: Fraction, count_links: bool) -> DataFrame:
-    """Send the shingles of one document per set to its remaining tiles, and link each tile."""
+def _with_shingles(texts: DataFrame, words: int, sets: DataFrame) -> DataFrame:
+    """Replace the `doc_id` of stored sets by their `shingles`. However often a row repeats, a task gives it once."""
 
-    def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = set()
         for batch in text_slices(batches):
-            sets = list(shingle_sets(batch["text"], words))
-            is_meant = [set_id(members) == name for members, name in zip(sets, batch["set_id"].to_pylist())]
-            shingles = pa.array([members.tobytes() for members in sets], pa.binary())
-            yield batch.drop_columns("text").append_column("shingles", shingles).filter(is_meant)
+            shingles = {}
+            for row, (members, name) in enumerate(zip(shingle_sets(batch["text"], words), batch["set_id"].to_pylist())):
+                if name not in given and set_id(members) == name:
+                    given.add(name)
+                    shingles[row] = members.tobytes()
+            rows = batch.drop_columns("text").take(pa.array(list(shingles), pa.int64()))
+            yield rows.append_column("shingles", pa.array(list(shingles.values()), pa.binary()))
+
+    chosen = texts.join(broadcast_if_small(sets), "doc_id").drop("doc_id")
+    return chosen.mapInArrow(add, chosen.drop("text").withColumn("shingles", F.lit(b"")).schema)
+
+
+def _link(sets: DataFrame, least: Fraction, count_links: bool) -> DataFrame:
+    """Send each set's shingles to its remaining tiles, and link each tile."""
 
     def link(tile: pa.Table) -> pa.Table:
         return link_tile(tile, least, count_links)
 
-    chosen = texts.join(broadcast_if_small(placed), "doc_id").drop("doc_id")
-    sets = chosen.mapInArrow(with_shingles, chosen.drop("text").withColumn("shingles", F.lit(b"")).schema)
     return (
         sets.withColumn("cells", F.sort_array(F.array_distinct("tiles.cell")))
         .select("*", F.inline("tiles"))

@@ -2,7 +2,8 @@
 
 A set's bitmap has a bit flipped for each of its members. Shared members flip the same bits, so two bitmaps
 differ in no more bits than the sets differ in members (Sandes, Teodoro and Melo, Information Systems 2020).
-A tile pairs the sets of its `low` block with those of its `high` one, which may be the same.
+A tile pairs the sets of its `low` block with those of its `high` one, which may be the same. Two sets
+of one `group` are never paired.
 """
 
 import math
@@ -86,12 +87,13 @@ def overlaps(members: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
 def _candidates(rows: dict[str, list], threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
     """The tile's pairs that the bitmaps don't rule out, each once, as a row and its possible partners."""
     bitmaps, sizes, blocks = folded(rows["bitmap"]), np.array(rows["n_shingles"]), np.array(rows["block"])
-    low, high = rows["low"][0], rows["high"][0]
+    named = pa.array([group or own for group, own in zip(rows["group"], rows["set_id"])])
+    groups, low, high = named.dictionary_encode().indices.to_numpy(), rows["low"][0], rows["high"][0]
     in_high = np.flatnonzero(blocks == high)
     for place, one in enumerate(in_high[:-1] if low == high else np.flatnonzero(blocks == low)):
         others = in_high[place + 1 :] if low == high else in_high
         bounds = overlap_bounds(bitmaps[one], bitmaps[others], sizes[one], sizes[others])
-        others = others[_is_enough(bounds, sizes[one] + sizes[others], threshold)]
+        others = others[_is_enough(bounds, sizes[one] + sizes[others], threshold) & (groups[others] != groups[one])]
         if len(others):
             yield one, others
 

@@ -40,6 +40,13 @@ def brute_force(rows, width: int, percent: int) -> list[tuple]:
     return sorted((doc_id, len(a), label, len(own)) for (doc_id, a), label, own in zip(rows, labels, partners))
 
 
+def edited(text: str, changes: int, seed: int) -> str:
+    words = text.split()
+    for place in random.Random(seed).sample(range(len(words)), changes):
+        words[place] = f"edit{seed}at{place}"
+    return " ".join(words)
+
+
 def corpus() -> list[tuple]:
     """Odd rows, a crowd of near copies, a chain of them, exact copies, a common passage, and exact ties."""
     draw, base, long = random.Random(1), prose(50, 150).split(), prose(51, 400).split()
@@ -77,6 +84,27 @@ def test_a_crowd_of_near_copies_is_connected_with_linear_work(spark, monkeypatch
     assert sum(tile_rows) < 3 * len(crowd)
 
 
+def test_the_links_of_a_close_crowd_are_counted_without_any_tile(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    screen, tile_rows = jaccard_join._screen, []
+    monkeypatch.setattr(jaccard_join, "_screen", lambda *given: tile_rows.append(given[0].count()) or screen(*given))
+    crowd = [(doc_id, edited(prose(7, 300), 1, doc_id)) for doc_id in range(1000)]
+    found = similar_documents(documents(spark, [*crowd, *[crowd[5]] * 500]))
+    assert Counter((row.component_id, row.n_links) for row in found.collect()) == {(0, 1499): 1500}
+    assert tile_rows == [0]
+
+
+@pytest.mark.parametrize(("width", "percent"), [(1, 90), (5, 80)])
+def test_crowds_of_close_and_loose_copies_equal_brute_force(spark, monkeypatch, width, percent):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    original = " ".join(f"w{place}" for place in range(190))
+    originals = [original, edited(original, 3, -1), prose(9, 120)]
+    texts = [edited(originals[seed % 3], seed % 8, seed) for seed in range(360)]
+    rows = list(enumerate([*texts, *texts[:40]]))
+    found = similar_documents(documents(spark, rows), width, percent / 100)
+    assert sorted(found.collect()) == brute_force(rows, width, percent)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_nothing_to_link(spark, rows):
     assert sorted(similar_documents(documents(spark, rows)).collect()) == [(i, 0, i, 0) for i, _ in rows]
