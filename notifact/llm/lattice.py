@@ -1,8 +1,9 @@
 """A unigram model over subword pieces, and the likelihood of words under all their segmentations."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -10,10 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from notifact.llm.tasks import utf8_bytes
+from notifact.llm.tasks import offsets_of, utf8_bytes
 
 # SentencePiece writes a space as this character.
 _SPACE_MARK = "▁"
+# A lattice takes some two hundred times the size of its text.
+_SECTION_BYTES = 1 << 18
 
 
 class PieceModel:
@@ -67,6 +70,19 @@ class PieceModel:
             found.append((starts[whole], starts[whole] + len(found) + 1, piece_at[nodes[whole]]))
         return tuple(np.concatenate(column) for column in zip(*found))
 
+    def forced_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Both ends of some bytes, and each place between two that follow one another in no piece."""
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._may_follow[data[:-1], data[1:]]
+        return np.flatnonzero(is_cut)
+
+    @cached_property
+    def _may_follow(self) -> np.ndarray:
+        table = np.zeros((256, 256), bool)
+        for pair in {pair for spelling in self.spellings for pair in pairwise(spelling)}:
+            table[pair] = True
+        return table
+
     @cached_property
     def _trie(self) -> tuple[pd.Index, np.ndarray]:
         """Step `i`, a node times 256 plus a byte, leads to node `i + 1`; and the piece each node spells."""
@@ -82,36 +98,70 @@ class PieceModel:
 
 
 class Lattice:
-    """All segmentations of a batch of words. Nodes are the places between bytes, and edges are pieces."""
+    """All segmentations of a batch of words.
+
+    No piece spans a forced cut, so the runs between such cuts are independent. They are solved a section at a
+    time, which keeps memory small even where a script without spaces makes one word of a whole document.
+    """
 
     def __init__(self, model: PieceModel, words: pa.Array):
-        data, offsets = utf8_bytes(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
-        starts, ends, self._pieces = model.matches(data)
-        self._word = np.repeat(np.arange(len(words)), np.diff(offsets))[starts]
-        self._first, self._last = offsets[:-1] + np.arange(len(words)), offsets[1:] + np.arange(len(words))
-        self._sources, self._targets = starts + self._word, ends + self._word
-        self._node_count, self._piece_count = len(data) + len(words), len(model.log_probs)
-        self._weights = model.log_probs[self._pieces]
+        self._model, self._word_count = model, len(words)
+        self._data, offsets = utf8_bytes(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
+        self._cuts = model.forced_cuts(self._data)
+        self._word_of_run = np.searchsorted(offsets, self._cuts[:-1], side="right") - 1
 
     def log_likelihoods(self) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over its segmentations."""
-        return self._sweep(self._first, self._sources, self._targets)[self._last]
+        totals = np.zeros(self._word_count)
+        for section, words in self._sections():
+            totals += np.bincount(words, section.log_likelihoods(), self._word_count)
+        return totals
 
     def expected_uses(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, in expectation, when each word occurs so many times."""
+        uses = np.zeros(len(self._model.log_probs))
+        for section, words in self._sections():
+            uses += section.expected_uses(word_counts[words])
+        return uses
+
+    def _sections(self) -> Iterator[tuple["_Section", np.ndarray]]:
+        """Each section, and the word that each of its runs is part of."""
+        firsts = np.flatnonzero(np.diff(self._cuts[:-1] // _SECTION_BYTES, prepend=-1))
+        for first, end in pairwise([*firsts, len(self._word_of_run)]):
+            cuts = self._cuts[first : end + 1]
+            yield _Section(self._model, self._data[cuts[0] : cuts[-1]], cuts - cuts[0]), self._word_of_run[first:end]
+
+
+class _Section:
+    """The lattices of some runs of bytes. Nodes are the places between bytes, and edges are pieces."""
+
+    def __init__(self, model: PieceModel, data: np.ndarray, offsets: np.ndarray):
+        runs = np.arange(len(offsets) - 1)
+        starts, ends, self._pieces = model.matches(data)
+        self._run = np.repeat(runs, np.diff(offsets))[starts]
+        self._first, self._last = offsets[:-1] + runs, offsets[1:] + runs
+        self._sources, self._targets = starts + self._run, ends + self._run
+        self._node_count, self._piece_count = len(data) + len(runs), len(model.log_probs)
+        self._weights = model.log_probs[self._pieces]
+
+    def log_likelihoods(self) -> np.ndarray:
+        return self._sweep(self._first, self._sources, self._targets)[self._last]
+
+    def expected_uses(self, run_counts: np.ndarray) -> np.ndarray:
         forward = self._sweep(self._first, self._sources, self._targets)
         backward = self._sweep(self._last, self._targets, self._sources)
         through = forward[self._sources] + self._weights + backward[self._targets]
-        shares = np.exp(through - forward[self._last][self._word])
-        return np.bincount(self._pieces, shares * word_counts[self._word], self._piece_count)
+        shares = np.exp(through - forward[self._last][self._run])
+        return np.bincount(self._pieces, shares * run_counts[self._run], self._piece_count)
 
     def _sweep(self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-space recursion from each word's origin. Edges that leave at one depth have distinct targets."""
+        """The log-space recursion from each run's origin. Edges that leave at one depth have distinct targets."""
         reached = np.full(self._node_count, -np.inf)
         reached[origins] = 0.0
-        depths = np.abs(sources - origins[self._word])
+        depths = np.abs(sources - origins[self._run])
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-        for edges in np.split(order, np.flatnonzero(np.diff(depths[order])) + 1):
+        for start, end in pairwise(offsets_of(np.bincount(depths))):
+            edges = order[start:end]
             ends = targets[edges]
             reached[ends] = np.logaddexp(reached[ends], reached[sources[edges]] + self._weights[edges])
         return reached

@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notifact.llm.lattice import Lattice, PieceModel
-from notifact.llm.tasks import slice_bounds, stored, whole_text
+from notifact.llm.tasks import stored, whole_text
 from notifact.llm.term_sums import count_terms, sum_term_values
 from notifact.llm.words import lower_case_words
 
-_LATTICE_BYTES = 1 << 18
-
 
 def score_documents(documents: DataFrame, model: PieceModel, held_out: Column, calibrations: int = 1) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row.
@@ -61,10 +59,7 @@ def _word_score(words: DataFrame, model: PieceModel) -> Column:
 
     @F.arrow_udf("double")
     def log10_likelihood(terms: pa.Array) -> pa.Array:
-        scores = np.empty(len(terms))
-        for rows in slice_bounds(terms, _LATTICE_BYTES):
-            scores[rows] = Lattice(shared.value, terms[rows]).log_likelihoods() / math.log(10)
-        return pa.array(scores)
+        return pa.array(Lattice(shared.value, terms).log_likelihoods() / math.log(10))
 
     return log10_likelihood(words["term"])
 
@@ -76,8 +71,7 @@ def _calibrated(model: PieceModel, words: DataFrame, ends: int) -> PieceModel:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(shared.value.log_probs))
         for batch in batches:
-            for rows in slice_bounds(batch["term"], _LATTICE_BYTES):
-                uses += Lattice(shared.value, batch["term"][rows]).expected_uses(batch["learnt"][rows].to_numpy())
+            uses += Lattice(shared.value, batch["term"]).expected_uses(batch["learnt"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     per_task = words.where(F.col("learnt") > 0).select("term", "learnt").mapInArrow(expect, "piece long, uses double")

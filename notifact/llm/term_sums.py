@@ -1,7 +1,7 @@
 """Counting the terms of a corpus, and adding up a table of values per term over each document.
 
 Term frequencies are as skewed as keys get. So the lookup has two halves: a bounded number of the commonest
-terms is broadcast, and all the others, which are spread evenly, go through a shuffled join.
+short terms is broadcast, and all the others go through a shuffled join, whose hot keys Spark is free to split.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +18,9 @@ from notifact.llm.words import Terms
 
 Splitter = Callable[[pa.Array], Terms]
 
+# Together these bound the broadcast. In a script without spaces, one term can be a whole document.
 MAX_BROADCAST_TERMS = 300_000
+MAX_BROADCAST_TERM_BYTES = 64
 
 
 def count_terms(texts: DataFrame, split: Splitter) -> DataFrame:
@@ -61,7 +63,8 @@ def sum_term_values(texts: DataFrame, split: Splitter, table: DataFrame) -> Data
     """
     prepare_workers(texts.sparkSession)
     kept, values = texts.drop("text").schema, table.drop("term", "occurrences").schema
-    common = texts.sparkSession.sparkContext.broadcast(commonest(table, MAX_BROADCAST_TERMS).drop("occurrences"))
+    short = table.where(F.octet_length(F.col("term").cast("string")) <= MAX_BROADCAST_TERM_BYTES)
+    common = texts.sparkSession.sparkContext.broadcast(commonest(short, MAX_BROADCAST_TERMS).drop("occurrences"))
 
     def add_common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -18,6 +18,7 @@ from notifact.llm.words import space_led_words
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _MAX_REMEMBERED_WORDS = 1_000_000
+_MAX_REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_CALL = 1 << 16
 
 # The byte-level split pattern leaves such a word whole.
@@ -87,7 +88,8 @@ class TextEncoder:
 
         new_words = distinct.take(new)
         word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new_words)])
-        if len(word_ids) <= _MAX_REMEMBERED_WORDS:
+        size = self._words.nbytes + new_words.nbytes + word_ids.nbytes
+        if len(word_ids) <= _MAX_REMEMBERED_WORDS and size <= _MAX_REMEMBERED_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(entries)
 

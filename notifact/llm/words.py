@@ -5,10 +5,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from notifact.llm.tasks import utf8_bytes
 
 _SPACE = ord(" ")
+_LONG_WORD_BYTES = 256
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -61,7 +63,7 @@ def space_led_words(texts: pa.Array) -> Terms:
 
 
 def hashed_words(texts: pa.Array) -> HashedWords:
-    """`words` as hashes. All words are hashed together, eight bytes at a time."""
+    """`words` as hashes. Long words are hashed one by one, and all others together, eight bytes at a time."""
     data, offsets = utf8_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
     in_word = (data != _SPACE) & ((data < ord("\t")) | (data > ord("\r")))
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
@@ -69,7 +71,10 @@ def hashed_words(texts: pa.Array) -> HashedWords:
     eight_bytes_at = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
 
     hashes = scrambled(sizes.astype(np.uint64))
-    unfinished, position, left = np.arange(len(starts)), starts, sizes
+    for word in np.flatnonzero(sizes > _LONG_WORD_BYTES):
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + sizes[word]])
+    unfinished = np.flatnonzero(sizes <= _LONG_WORD_BYTES)
+    position, left = starts[unfinished], sizes[unfinished]
     while len(unfinished):
         part = eight_bytes_at[position] & _FIRST_BYTES[np.minimum(left, 8)]
         hashes[unfinished] = scrambled(hashes[unfinished] ^ part)

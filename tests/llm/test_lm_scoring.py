@@ -28,7 +28,9 @@ def segmentations(spelling: bytes, pieces: list[bytes]) -> list[list[int]]:
     return [[first, *rest] for first in firsts for rest in segmentations(spelling[len(pieces[first]) :], pieces)]
 
 
-def test_the_lattice_agrees_with_listing_every_segmentation():
+@pytest.mark.parametrize("section_bytes", [1, 4, 1000])
+def test_the_lattice_agrees_with_listing_every_segmentation(monkeypatch, section_bytes):
+    monkeypatch.setattr("notifact.llm.lattice._SECTION_BYTES", section_bytes)
     pieces, words, counts = [b" ", b"a", b"b", b" a", b"ab", b"bab", b" abab"], ["abab", "b", "aababb"], [3, 1, 2]
     small = PieceModel(pieces, np.arange(1.0, 9.0))
     likelihoods, uses = [], np.zeros(8)
