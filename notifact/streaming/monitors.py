@@ -14,7 +14,9 @@ from notifact.model import CALENDAR, LOCATION
 from notifact.operators.cleaning import with_calendar_date
 from notifact.operators.ranking import top_per_group
 from notifact.reports.flat import flat_table
-from notifact.streaming.runner import STATE_PARTITIONS, keep_current
+from notifact.session import changed_setting, materialize
+from notifact.sources.table import Batch, Table
+from notifact.streaming.runner import STATE_PARTITIONS, for_each_batch, keep_current
 from notifact.warehouse.star import Star, is_dated
 
 
@@ -44,20 +46,40 @@ def start_top_municipalities(
 ) -> StreamingQuery:
     """Keep each year's `k` municipalities with most notifications current, using the star's dimensions.
 
-    Sums are kept for all municipalities, so one that leaves the board and returns has lost nothing. Give the
-    first start one of `state_partitions` for each million pairs of spelling and year that you expect.
+    Sums are kept for all municipalities, so one that leaves the board and returns has lost nothing. A batch
+    ranks only the sums that it changed, together with the board. It also logs them, because a negative fact
+    can lower a sum on the board; only then are all sums ranked again.
+
+    Give the first start one of `state_partitions` for each million pairs of spelling and year that you expect.
     """
-    sums = (
-        star.described(facts.where(is_dated()), CALENDAR, LOCATION)
-        .groupBy("cal_year", "municipality")
-        .agg(*totals("notifications"))
-    )
+    spark, pair = facts.sparkSession, ["cal_year", "municipality"]
+    sums = star.described(facts.where(is_dated()), CALENDAR, LOCATION).groupBy(pair).agg(*totals("notifications"))
 
-    def board(rows: DataFrame) -> DataFrame:
+    def ranked(rows: DataFrame) -> DataFrame:
         top = top_per_group(rows, "cal_year", "notifications", ["municipality"], k)
         return top.select("cal_year", "place", "municipality", "notifications")
 
-    return keep_current(sums, "top_municipalities", path, every, expire, board, state_partitions)
+    def as_of(rows: DataFrame, number: int) -> DataFrame:
+        return rows.select(sums.columns).withColumn("batch", F.lit(number).cast("long"))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(pair).agg(F.max_by("notifications", "batch"), F.max("batch")).toDF(*rows.columns)
+
+    board, log = Table(spark, path), Table(spark, f"{path}/sums")
+    board.create(ranked(sums).schema)
+    log.create(as_of(sums, -1).schema)
+
+    def refresh(rows: DataFrame, batch: Batch) -> None:
+        changed, leaders = as_of(materialize(rows), batch.number), as_of(board.read(), -1)
+        log.append(changed, batch)
+        log.merge_recent_writes(latest)
+        on_board = changed.join(leaders.withColumnRenamed("notifications", "before"), pair)
+        none_fell = on_board.where(F.col("notifications") < F.col("before")).isEmpty()
+        board.replace(ranked(latest(leaders.union(changed) if none_fell else log.read())), batch)
+
+    expiring = [board, log] if expire else []
+    with changed_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
+        return for_each_batch(sums, "top_municipalities", path, refresh, every, expiring, output_mode="update")
 
 
 def start_intake_monitor(

@@ -90,16 +90,15 @@ def keep_current(
     every: str | None,
     expire: bool,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Publish a streaming aggregate, passed through `finish`, as the table at `path` after every batch."""
+    """Publish a small streaming aggregate, passed through `finish`, as the table at `path` after every batch."""
     table = Table(sums.sparkSession, path)
     table.create(finish(sums).schema)
 
     def publish(rows: DataFrame, _: Batch) -> None:
         table.replace(finish(rows))
 
-    with changed_setting(sums.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+    with changed_setting(sums.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
         return for_each_batch(sums, name, path, publish, every, [table] if expire else [], output_mode="complete")
 
 

@@ -140,6 +140,26 @@ def test_a_municipality_returns_to_a_live_board_with_its_whole_sum(spark, tmp_pa
     assert boards == [("A", 3), ("B", 4), ("A", 5)]
 
 
+def test_a_board_takes_only_changed_sums_and_refills_when_a_leader_falls(spark, tmp_path, out, crash_and_resume):
+    def start():
+        return monitors.start_top_municipalities(feed.stream, star, out, k=1)
+
+    def deliver(*facts):
+        feed.deliver(*((1, location_key, 1, 1, notifications, 0, 0) for location_key, notifications in facts))
+
+    star = star_of(spark, *(dict(municipality=name) for name in "ABC"))
+    feed = Feed(spark, tmp_path / "in", FACT_SCHEMA)
+    deliver((1, 9), (2, 5), (3, 4))
+    start().awaitTermination()
+    deliver((1, -6))
+    crash_and_resume(start, "sums")
+    assert rows_of(Table(spark, out).read(), "municipality", "notifications") == [("B", 5)]
+    deliver((1, 2))
+    crash_and_resume(start)
+    assert rows_of(Table(spark, out).read(), "municipality", "notifications") == [("A", 5)]
+    assert values_of(Table(spark, f"{out}/sums").read(), "batch") == [0, 0, 0, 1, 2]
+
+
 def test_intake_periods_start_at_utc_midnight(spark, tmp_path, out, crash_and_resume):
     def start():
         return monitors.start_intake_monitor(feed.stream, out, period_days=2)
