@@ -2,25 +2,32 @@
 
 A code is cut into m segments, and indexed under each. A code that differs from the query by more than r bits
 in every segment is at least m * (r + 1) bits away. So once all segments have been searched to radius r, the
-k best are final if the kth is nearer than that. Each pass widens the radius for the queries that aren't.
+k best are final if the kth is nearer than that. Each step widens the search for the queries that aren't.
+
+Spark deals the codes into shards and the queries into lanes, both of bounded size, and merges what each lane finds
+in each shard. A query has thousands of probes, so they are made only in the task that holds the shard's index.
 """
 
 import math
-from functools import reduce
-from itertools import count
-from operator import add
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notifact.llm.tasks import stored
-from notifact.operators.frames import stack
-from notifact.operators.joins import broadcast_if_few
+from notifact.llm.tasks import offsets_of, prepare_workers, stored
+
+CODES_PER_SHARD = 1 << 18
+QUERIES_PER_LANE = 1 << 16
 
 _WORD_BITS = 64
-# Segments aim at one code per bucket, but keep enough buckets to spread a join, and fit half a join key.
-_SEGMENT_BITS = range(16, 33)
+# Segments aim at one code per bucket, and are narrow enough for an array with a place for every bucket.
+_SEGMENT_BITS = range(16, 23)
+# About how many probes, or codes to verify, a task holds at a time.
+_AT_ONCE = 1 << 17
 
 
 class _Segment(NamedTuple):
@@ -28,8 +35,8 @@ class _Segment(NamedTuple):
     shift: int
     width: int
 
-    def of(self, code: str) -> Column:
-        return F.shiftrightunsigned(F.get(code, self.word), self.shift).bitwiseAND((1 << self.width) - 1)
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        return (codes[self.word] >> self.shift) & ((1 << self.width) - 1)
 
 
 def sign_code(vector: Column, bits: int) -> Column:
@@ -58,61 +65,110 @@ def nearest_codes(items: DataFrame, queries: DataFrame, bits: int, k: int = 10)
         raise ValueError("k and bits must be positive.")
     items, queries = (rows.select(F.col("id").cast("long"), "code").dropna().distinct() for rows in (items, queries))
     holders = stored(_smallest(items, "code", F.col("id"), k).withColumnRenamed("best", "ids"))
-    code_count, item_count = holders.agg(F.count("*"), F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()
-    k, segments = min(k, item_count), _segments(bits, code_count)
-    buckets = F.array(*(segment.of("code") + (number << 32) for number, segment in enumerate(segments)))
-    index = broadcast_if_few(holders.withColumn("bucket", F.explode(buckets)), item_count * len(segments))
-
-    nothing = F.array().cast("array<struct<distance: int, id: long>>")
-    pending = queries.select(F.col("code").alias("query")).distinct().withColumn("best", nothing)
-    kth_distance = F.coalesce(F.get("best", k - 1)["distance"], F.lit(bits if k else 0))
-    settled = []
-    for radius in count():
-        found = _search(pending.withColumn("bound", kth_distance), index, segments, radius)
-        so_far = pending.select("query", F.explode_outer("best").alias("match"))
-        state = stored(_smallest(so_far.unionByName(found), "query", F.col("match"), max(k, 1)))
-        is_covered = kth_distance < len(segments) * (radius + 1)
-        settled.append(state.where(is_covered))
-        pending = state.where(~is_covered)
-        if pending.isEmpty():
-            break
-
-    answers = stored(queries).toDF("query_id", "query").join(stack(settled), "query")
+    queries = stored(queries)
+    wanted, spark = queries.select("code").distinct(), items.sparkSession
+    code_count, cores = holders.count(), spark.sparkContext.defaultParallelism
+    shards = max(math.ceil(code_count / CODES_PER_SHARD), math.isqrt(cores))
+    lanes = max(math.ceil(queries.count() / QUERIES_PER_LANE), math.ceil(cores / shards))
+    segments = _segments(bits, code_count // shards)
+
+    def dealt(rows: DataFrame, by: str, parts: int, to_every: str, copies: int) -> DataFrame:
+        rows = rows.withColumn(by, F.pmod(F.xxhash64("code"), F.lit(parts)).cast("int"))
+        return rows.withColumn(to_every, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, segments, k)
+
+    prepare_workers(spark)
+    found = (
+        dealt(holders, "shard", shards, "lane", lanes)
+        .unionByName(dealt(wanted, "lane", lanes, "shard", shards), allowMissingColumns=True)
+        # These few bytes are much work, so they are spread whatever their size.
+        .repartition(2 * shards * lanes, "shard", "lane")
+        .groupBy("shard", "lane")
+        .applyInArrow(search, "query array<long>, distance int, ids array<long>")
+        .select("query", "distance", F.explode("ids").alias("id"))
+    )
+    best = stored(_smallest(found, "query", F.struct("distance", "id"), k))
+    answers = queries.toDF("query_id", "query").join(best.hint("merge"), "query")
     return answers.select("query_id", F.posexplode("best")).select(
         "query_id", (F.col("pos") + 1).alias("rank"), F.col("col.id").alias("neighbor_id"), "col.distance"
     )
 
 
-def _search(pending: DataFrame, index: DataFrame, segments: list[_Segment], radius: int) -> DataFrame:
-    """(query, match): the items within each query's `bound` whose nearest segment is exactly `radius` away."""
-    m = len(segments)
-    own = F.array(*(F.struct(s.of("query").alias("value"), F.lit(s.width).alias("flipped")) for s in segments))
-    tasks = int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probes = (
-        pending.select("query", "bound")
-        # These few bytes each grow into thousands of probes, so they are spread whatever their size.
-        .repartition(tasks)
-        .select("*", F.posexplode(own).alias("segment", "own"))
-        .select("query", "bound", "segment", "own.*")
-        # An item first met at this step differs by more than the radius in all earlier segments.
-        .withColumn("step", radius * m + F.col("segment"))
-        .where(F.col("step") <= F.col("bound"))
-    )
-    for still_to_flip in reversed(range(radius)):
-        lower_bits = F.sequence(F.lit(still_to_flip), F.col("flipped") - 1)
-        probes = probes.where(F.col("flipped") > still_to_flip).withColumn("flipped", F.explode(lower_bits))
-        probes = probes.withColumn("value", F.col("value").bitwiseXOR(_bit(F.col("flipped"))))
-
-    differences = [F.bit_count(segment.of("query").bitwiseXOR(segment.of("code"))) for segment in segments]
-    first_step = F.array_min(F.array(*(bits * m + number for number, bits in enumerate(differences))))
-    return (
-        probes.withColumn("bucket", F.col("value") + F.shiftleft(F.col("segment").cast("long"), 32))
-        .join(index, "bucket")
-        .withColumn("distance", reduce(add, differences))
-        .where((F.col("distance") <= F.col("bound")) & (first_step >= F.col("step")))
-        .select("query", "distance", F.explode("ids").alias("id"))
-        .select("query", F.struct("distance", "id").alias("match"))
-    )
+def _search_tile(tile: pa.Table, segments: list[_Segment], k: int) -> pa.Table:
+    """(query, distance, ids): for each row without `ids`, the `k` nearest rows that have some.
+
+    Ties go to the code with the smallest id, so a query's `k` best ids are among those of its `k` best codes.
+    """
+    items, queries = tile.filter(tile["ids"].is_valid()), tile.filter(tile["ids"].is_null())
+    items = items.take(pc.sort_indices(pc.list_element(items["ids"], 0)))
+    k, best = min(k, len(items)), np.empty(0, np.int64)
+    if k and len(queries):
+        best = _nearest(_words(items, segments), _words(queries, segments), segments, k).ravel()
+    distances, rows = np.divmod(best, max(len(items), 1))
+    asked = queries["code"].take(np.repeat(np.arange(len(queries)), k))
+    return pa.table({"query": asked, "distance": distances.astype(np.int32), "ids": items["ids"].take(rows)})
+
+
+def _words(rows: pa.Table, segments: list[_Segment]) -> np.ndarray:
+    """The codes, with a row per word and a column per code, without any bits beyond the segments."""
+    used = np.zeros((segments[-1].word + 1, 1), np.uint64)
+    for segment in segments:
+        used[segment.word] |= ((1 << segment.width) - 1) << segment.shift
+    return np.stack([pc.list_element(rows["code"], word).to_numpy() for word in range(len(used))]) & used.view(np.int64)
+
+
+def _nearest(codes: np.ndarray, queries: np.ndarray, segments: list[_Segment], k: int) -> np.ndarray:
+    """Per query its `k` best matches in order, each as distance * number of codes + the code's place."""
+    size, bits = codes.shape[1], sum(segment.width for segment in segments)
+    indexes = [_Index(codes, segment) for segment in segments]
+    # To begin with, each query has k different matches that are farther than any code.
+    best, beyond = np.tile((bits + 1) * size + np.arange(k), (queries.shape[1], 1)), (bits + 2) * size
+    for step in range(bits + 1):
+        # A code that is first met at this step is at least that many bits away.
+        pending = np.flatnonzero(best[:, -1] // size >= step)
+        if not len(pending):
+            break
+        radius, number = divmod(step, len(segments))
+        for asking, places, distances in indexes[number].probe(queries, pending, radius, best[:, -1] // size):
+            changed = np.unique(asking)[:, None]
+            known = (changed * beyond + best[changed[:, 0]]).ravel()
+            merged = np.unique(np.concatenate([known, asking * beyond + distances * size + places]))
+            best[changed[:, 0]] = merged[np.searchsorted(merged, changed * beyond) + np.arange(k)] % beyond
+    return best
+
+
+class _Index:
+    """A shard's codes in the order of one segment, and where the bucket of each of its values starts."""
+
+    def __init__(self, codes: np.ndarray, segment: _Segment):
+        self.segment = segment
+        self.order = np.argsort(segment.of(codes))
+        self.codes = codes.take(self.order, axis=1)
+        self.sizes = np.bincount(segment.of(codes), minlength=1 << segment.width).astype(np.int32)
+        self.starts = offsets_of(self.sizes).astype(np.int32)
+        self.set_bits = np.bitwise_count(np.arange(1 << segment.width, dtype=np.uint32))
+
+    def probe(
+        self, queries: np.ndarray, pending: np.ndarray, radius: int, bounds: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of (query, code, distance) within a query's bound, where this segment is exactly `radius` away."""
+        flips = np.flatnonzero(self.set_bits == radius)
+        for some in np.array_split(pending, len(pending) * len(flips) // _AT_ONCE + 1):
+            buckets = self.segment.of(queries[:, some])[:, None] ^ flips
+            sizes = self.sizes[buckets]
+            met = sizes.sum(axis=1)
+            cuts = np.flatnonzero(np.diff(offsets_of(met)[:-1] // _AT_ONCE)) + 1
+            for part in np.split(np.arange(len(some)), cuts):
+                asking, counts, lengths = some[part], met[part], sizes[part].ravel()
+                rows = np.repeat(self.starts[buckets[part].ravel()] - offsets_of(lengths)[:-1], lengths)
+                rows += np.arange(len(rows))
+                distances = np.zeros(len(rows), np.int64)
+                for held, asked in zip(self.codes, queries):
+                    distances += np.bitwise_count((held[rows] ^ np.repeat(asked[asking], counts)).view(np.uint64))
+                near = np.flatnonzero(distances <= np.repeat(bounds[asking], counts))
+                yield asking[np.searchsorted(np.cumsum(counts), near, "right")], self.order[rows[near]], distances[near]
 
 
 def _smallest(rows: DataFrame, group: str, value: Column, k: int) -> DataFrame:

@@ -1,8 +1,9 @@
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from notifact.session import build_session
 from notifact.sources.database import URL_VARIABLE
@@ -62,6 +63,27 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+class Write(NamedTuple):
+    plan: str
+    partition_column: str | None
+    settings: dict[str, str]
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[Write]:
+    """Every Parquet write of a test, as it was planned."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def noted(writer: DataFrameWriter, path: str, **options) -> None:
+        rows = writer._df
+        plan = rows.select("*")._jdf.queryExecution().executedPlan().toString()
+        seen.append(Write(plan, options.get("partitionBy"), rows.sparkSession.conf.getAll))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return seen
+
+
 @pytest.fixture
 def many_partitions(configure) -> None:
     """Keep small shuffles spread over several tasks, as large ones would be."""

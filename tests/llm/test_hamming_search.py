@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from notifact.llm import hamming_search
 from notifact.llm.hamming_search import nearest_codes, sign_code
 from notifact.operators import joins
 
@@ -52,3 +53,12 @@ def test_sign_codes_of_odd_vectors(spark):
     vectors = [([0.5, -1.0, 0.0, None, float("nan"), 2.0],), ([1.0] * 70,), ([],), (None,)]
     codes = spark.createDataFrame(vectors, "v array<float>").select(sign_code(F.col("v"), 66))
     assert [row[0] for row in codes.collect()] == [[0b100001, 0], [-1, 0b11], [0, 0], None]
+
+
+def test_a_search_over_many_shards_is_exact_and_sends_nothing_to_all_executors(spark, monkeypatch, writes):
+    monkeypatch.setattr(hamming_search, "CODES_PER_SHARD", 100, raising=False)
+    draw = random.Random(5)
+    items = [(item, draw.getrandbits(64)) for item in range(500)]
+    found = nearest_codes(as_frame(spark, items, 64), as_frame(spark, items[::20], 64), 64)
+    assert sorted(found.collect()) == brute_force(items, items[::20], 10)
+    assert writes and not any("Broadcast" in write.plan for write in writes)
