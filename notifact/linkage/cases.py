@@ -17,10 +17,14 @@ be a rare coincidence for an unrelated record with those traits to turn up that
 
 The expected number of lookalikes is the share of reports with those traits, times the reports that arrive in
 between. Both are measured locally too, so that a bulk upload is judged by its own size and mix.
+
+The six passes share two shuffles of bare reports. How many reports came in between is looked up only for the few
+neighbours that would be close enough at the day's mean rate, since that count can only make a link less likely.
 """
 
 from functools import partial
 from math import prod
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,8 +37,9 @@ from notifact.model import ANSWER_FIELDS, NO, SEXES, UNKNOWN, UNKNOWN_MONTH, YES
 from notifact.operators.cleaning import clean_fields, with_calendar_date
 from notifact.operators.components import connected_components
 from notifact.operators.frames import stack
-from notifact.operators.joins import broadcast_if_small, lookup_side
-from notifact.session import run_together, scratch_table
+from notifact.operators.joins import broadcast_if_small, is_small, lookup_side
+from notifact.operators.sieve import sift
+from notifact.session import run_together, scratch_table, small_tasks
 
 MAX_CHANCE = 0.002
 MAX_GAP_SECONDS = 7 * SECONDS_PER_DAY
@@ -46,6 +51,19 @@ _OTHER_DATE_FORMATS = ("d/M/yyyy H:m:s", "d/M/yy", "d.M.yyyy")
 _GAPS_PER_SLICE = 4
 # A handful of reports may be one case's own. Only more than that is a sign of a bulk upload.
 _HANDFUL = 4
+# The traits by which reports are dealt to tasks, and the passes, named by what they leave out, that compare them all.
+_PASSES = {("day", "sex", "answers"): (None, "place", "age"), ("place", "age"): ("day", "sex", "answers")}
+_SECONDS_PER_HOUR = 3600
+_SHUFFLE_GROWTH = 3
+
+
+class _Background(NamedTuple):
+    """Stored counts that say how common a report's traits are, and how many reports arrive around it."""
+
+    days: DataFrame
+    usual: DataFrame
+    surges: DataFrame
+    arrivals: DataFrame
 
 
 def link_cases(records: DataFrame, max_chance: float = MAX_CHANCE, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
@@ -55,8 +73,10 @@ def link_cases(records: DataFrame, max_chance: float = MAX_CHANCE, max_gap: int
     highest probability of a coincidence at which a link is still made, so also about the share of records
     that get a false one. Linked records arrive at most `max_gap` seconds apart.
     """
-    traits = scratch_table(_traits(records))
-    return _cases(traits, _reports(traits), max_chance, max_gap)
+    with small_tasks(records, _SHUFFLE_GROWTH):
+        traits = scratch_table(_traits(records))
+        reports = _reports(traits)
+        return _cases(traits, reports, _background(reports), max_chance, max_gap)
 
 
 def monthly_overcount(records: DataFrame, max_chance: float = MAX_CHANCE, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
@@ -65,14 +85,16 @@ def monthly_overcount(records: DataFrame, max_chance: float = MAX_CHANCE, max_ga
     A case's first record that reports a death isn't a surplus death. `unjudged` counts the records that say
     too little, or came among too many lookalikes, for even a copy in the same second to be told from chance.
     """
-    traits = scratch_table(_traits(records))
-    reports = _reports(traits)
-    cases = scratch_table(_cases(traits, reports, max_chance, max_gap))
-    outcomes = traits.select("record_id", "year_month", "died")
-    linked = scratch_table(outcomes.join(broadcast_if_small(cases), "record_id"))
-    first_deaths = linked.where("died").groupBy("case_id").agg(F.min("record_id").alias("first_death"))
-    repeats = linked.where("is_surplus").join(lookup_side(first_deaths), "case_id", "left")
-    unjudged = scratch_table(reports.where(_chance_of_a_copy() > max_chance).select(_report()))
+    with small_tasks(records, _SHUFFLE_GROWTH):
+        traits = scratch_table(_traits(records))
+        reports = _reports(traits)
+        background = _background(reports)
+        cases = scratch_table(_cases(traits, reports, background, max_chance, max_gap))
+        linked = scratch_table(_joined_to_few(traits.select("record_id", "year_month", "died"), cases, "record_id"))
+        doubtful = scratch_table(_unjudged(reports, background, max_chance).select(_report()))
+        unjudged = _joined_to_few(traits.select("year_month", _report()), doubtful, "report")
+        first_deaths = linked.where("died").groupBy("case_id").agg(F.min("record_id").alias("first_death"))
+        repeats = linked.where("is_surplus").join(lookup_side(first_deaths), "case_id", "left")
 
     def counted(rows: DataFrame, **conditions: Column) -> DataFrame:
         return rows.groupBy("year_month").agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
@@ -82,17 +104,21 @@ def monthly_overcount(records: DataFrame, max_chance: float = MAX_CHANCE, max_ga
     sums = [
         counted(traits, notifications=every, deaths=died),
         counted(repeats, surplus_notifications=every, surplus_deaths=died_before),
-        counted(traits.select("year_month", _report()).join(broadcast_if_small(unjudged), "report"), unjudged=every),
+        counted(unjudged, unjudged=every),
     ]
     figures = totals("notifications", "surplus_notifications", "deaths", "surplus_deaths", "unjudged")
     return stack(sums).groupBy("year_month").agg(*figures)
 
 
-def _cases(traits: DataFrame, reports: DataFrame, max_chance: float, max_gap: int) -> DataFrame:
-    repeated = reports.where((F.col("copies") > 1) & (_chance_of_a_copy() <= max_chance))
-    firsts = broadcast_if_small(scratch_table(repeated.select(_report(), "first_id")))
-    copies = traits.select(_report(), "record_id").join(firsts, "report").drop("report")
-    members = scratch_table(connected_components(_neighbour_links(reports, max_chance, max_gap).union(copies)))
+def _cases(
+    traits: DataFrame, reports: DataFrame, background: _Background, max_chance: float, max_gap: int
+) -> DataFrame:
+    repeated = _with_shares(reports.where(F.col("copies") > 1), background)
+    repeated = _with_chance_of_a_copy(repeated, background).where(F.col("chance") <= max_chance)
+    firsts = scratch_table(repeated.select(_report(), "first_id"))
+    copies = _joined_to_few(traits.select(_report(), "record_id"), firsts, "report").drop("report")
+    links = _neighbour_links(reports, background, max_chance, max_gap)
+    members = scratch_table(connected_components(links.union(copies)))
     cases = members.groupBy("component").agg(F.min("node").alias("case_id"), F.count("*").alias("case_records"))
     return members.join(lookup_side(cases), "component").select(
         F.col("node").alias("record_id"),
@@ -102,6 +128,13 @@ def _cases(traits: DataFrame, reports: DataFrame, max_chance: float, max_gap: in
     )
 
 
+def _joined_to_few(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """An inner join that most rows drop out of. If it must shuffle, they do so beforehand."""
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), key)
+    return sift(rows, F.col(key), stored.select(key)).suspects.join(stored, key)
+
+
 def _traits(records: DataFrame) -> DataFrame:
     """Each record's id, month, death flag and second of arrival, and its traits as numbers, null if unreadable."""
     names = scratch_table(spelling_groups(records).select(F.col("spelling").alias("municipio"), "canonical"))
@@ -138,15 +171,28 @@ def _report() -> Column:
 
 
 def _reports(traits: DataFrame) -> DataFrame:
-    """The distinct reports, each with its `arrival` among all reports and the share that has each of its traits."""
-    reports = scratch_table(
-        traits.groupBy(*_TRAITS, "second")
-        .agg(F.min("record_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("arrival_day", F.floor(F.col("second") / SECONDS_PER_DAY))
-    )
+    """The distinct reports, with their `first_id` and `copies`. Of a record that is alone, only a hash is shuffled."""
+    # Hashes that coincide only send a few more records to the exact grouping.
+    hashed = F.xxhash64(*_TRAITS, "second").bitwiseAND((1 << 40) - 1)
+    repeated = scratch_table(traits.groupBy(hashed.alias("hash")).count().where(F.col("count") > 1).select("hash"))
+    suspects, alone = sift(traits, hashed, repeated)
+    grouped = suspects.groupBy(*_TRAITS, "second").agg(F.min("record_id"), F.count("*"))
+    reports = alone.select(*_TRAITS, "second", F.col("record_id").alias("first_id"), F.lit(1).alias("copies"))
+    return scratch_table(reports.union(grouped))
+
+
+def _arrival_day() -> Column:
+    return F.floor(F.col("second") / SECONDS_PER_DAY)
+
+
+def _counted_values() -> dict[str, Column]:
     # How common a day is among the reports that arrive together depends on how long ago it was.
-    values = {name: F.col(name).cast("long") for name in _TRAITS} | {"day": F.col("arrival_day") - F.col("day")}
-    held = reports.withColumns(values).unpivot("arrival_day", list(_TRAITS), "trait", "value")
+    return {name: F.col(name).cast("long") for name in _TRAITS} | {"day": F.col("arrival_day") - F.col("day")}
+
+
+def _background(reports: DataFrame) -> _Background:
+    reports = reports.withColumn("arrival_day", _arrival_day())
+    held = reports.withColumns(_counted_values()).unpivot("arrival_day", list(_TRAITS), "trait", "value")
     daily = scratch_table(held.groupBy(held.columns).count())
     days = scratch_table(
         daily.groupBy("arrival_day")
@@ -156,30 +202,43 @@ def _reports(traits: DataFrame) -> DataFrame:
     usual = daily.groupBy("trait", "value").agg((F.sum("count") / max(reports.count(), 1)).alias("share"))
     surges = (
         daily.join(broadcast_if_small(days), "arrival_day")
-        .withColumn("surge", (F.col("count") - _HANDFUL) / F.col("that_day"))
         .join(usual, ["trait", "value"])
-        .where(F.col("surge") > F.col("share"))
-        .select("trait", "arrival_day", "value", "surge")
+        .where(_surge() > F.col("share"))
+        .select("trait", "arrival_day", "value", "count")
     )
-    tables = (usual, surges, _arrivals(reports, days))
-    usual, surges, arrivals = run_together(reports.sparkSession, (partial(scratch_table, table) for table in tables))
+    writes = (partial(scratch_table, table) for table in (usual, surges, _arrivals(reports, days)))
+    return _Background(days, *run_together(reports.sparkSession, writes))
+
+
+def _surge() -> Column:
+    return (F.col("count") - _HANDFUL) / F.col("that_day")
+
 
-    for name, value in values.items():
+def _with_day(rows: DataFrame, background: _Background) -> DataFrame:
+    """Add the `arrival_day` of each `second`, the reports of `that_day`, and their `rate` per second."""
+    days = broadcast_if_small(background.days.select("arrival_day", "that_day"))
+    rows = rows.withColumn("arrival_day", _arrival_day()).join(days, "arrival_day")
+    return rows.withColumn("rate", F.col("that_day") / SECONDS_PER_DAY)
+
+
+def _with_shares(reports: DataFrame, background: _Background) -> DataFrame:
+    """Add to each report the figures of its day, and the share of reports that has each of its traits."""
+    reports = _with_day(reports, background)
+    for name, value in _counted_values().items():
         reports = reports.withColumn("value", value)
-        for table, keys in ((usual, ["value"]), (surges, ["arrival_day", "value"])):
+        for table, keys in ((background.usual, ["value"]), (background.surges, ["arrival_day", "value"])):
             reports = reports.join(broadcast_if_small(table.where(F.col("trait") == name).drop("trait")), keys, "left")
-        reports = reports.withColumn(f"{name}_share", F.greatest("share", "surge")).drop("value", "share", "surge")
-    return scratch_table(reports.join(arrivals, "second"))
+        reports = reports.withColumn(f"{name}_share", F.greatest("share", _surge())).drop("value", "share", "count")
+    return reports
 
 
 def _arrivals(reports: DataFrame, days: DataFrame) -> DataFrame:
-    """Per second with reports: how many came before it and by its end, and how many a second brings that day."""
-    seconds = reports.groupBy("arrival_day", "second").count().join(broadcast_if_small(days), "arrival_day")
+    """Per second with reports: how many `arrived` in it, and how many in all `through` its end."""
+    seconds = reports.groupBy("second").count().withColumn("arrival_day", _arrival_day())
     today = F.sum("count").over(Window.partitionBy("arrival_day").orderBy("second"))
-    counted = seconds.withColumn("through", F.col("by_then") - F.col("that_day") + today)
-    before, rate = F.col("through") - F.col("count"), F.col("that_day") / SECONDS_PER_DAY
-    arrival = F.struct("second", before.alias("before"), "through", rate.alias("rate"))
-    return counted.select("second", arrival.alias("arrival"))
+    counted = seconds.withColumn("today", today).join(broadcast_if_small(days), "arrival_day")
+    through = F.col("by_then") - F.col("that_day") + F.col("today")
+    return counted.select("second", F.col("count").alias("arrived"), through.alias("through"))
 
 
 def _share(left_out: str | None) -> Column:
@@ -188,14 +247,36 @@ def _share(left_out: str | None) -> Column:
     return F.when(F.coalesce(*shares).isNotNull(), prod(F.coalesce(share, F.lit(1.0)) for share in shares))
 
 
-def _reports_as_close(earlier: Column, later: Column) -> Column:
-    """How many reports arrive, on either side of one, as close to it as two arrivals are to each other."""
-    at_the_days_rate = later["rate"] * (2 * (later["second"] - earlier["second"]) + 1)
-    return F.greatest(at_the_days_rate, 2 * (later["through"] - earlier["before"] - _HANDFUL))
+def _reports_as_close(seconds_apart: Column | int, arrived: Column | int = 0) -> Column:
+    """How many reports arrive, on either side of one, as close to it as two arrivals are to each other.
+
+    `arrived` counts the reports of their two seconds and all between. Left out, the result is a lower bound.
+    """
+    return F.greatest(F.col("rate") * (2 * seconds_apart + 1), F.lit(2 * (arrived - _HANDFUL)))
+
+
+def _chance_of_a_copy(share: Column, arrived: Column) -> Column:
+    return F.coalesce(share * _reports_as_close(0, arrived), F.lit(1.0))
+
+
+def _busy_seconds(background: _Background) -> DataFrame:
+    return background.arrivals.where(F.col("arrived") > _HANDFUL).select("second", "arrived")
 
 
-def _chance_of_a_copy() -> Column:
-    return F.coalesce(_share(None) * _reports_as_close(F.col("arrival"), F.col("arrival")), F.lit(1.0))
+def _with_chance_of_a_copy(reports: DataFrame, background: _Background) -> DataFrame:
+    """Reports, given with their shares, and the `chance` that a lookalike arrives in the same second."""
+    reports = reports.select(*_TRAITS, "second", "first_id", "rate", _share(None).alias("share"))
+    counted = reports.join(_busy_seconds(background), "second", "left")
+    return counted.withColumn("chance", _chance_of_a_copy(F.col("share"), F.col("arrived")))
+
+
+def _unjudged(reports: DataFrame, background: _Background, max_chance: float) -> DataFrame:
+    """The reports whose copies could be chance. Most would be clear even in the busiest second of their hour."""
+    hour = F.floor(F.col("second") / _SECONDS_PER_HOUR)
+    peaks = scratch_table(_busy_seconds(background).groupBy(hour.alias("hour")).agg(F.max("arrived").alias("peak")))
+    at_worst = _with_shares(reports, background).join(broadcast_if_small(peaks), hour == F.col("hour"), "left")
+    doubtful = at_worst.where(_chance_of_a_copy(_share(None), F.col("peak")) > max_chance)
+    return _with_chance_of_a_copy(doubtful, background).where(F.col("chance") > max_chance)
 
 
 def _sorting_pass(left_out: str | None) -> Column:
@@ -210,37 +291,55 @@ def _sorting_pass(left_out: str | None) -> Column:
     )
 
 
-def _neighbour_links(reports: DataFrame, max_chance: float, max_gap: int) -> DataFrame:
+def _neighbour_links(reports: DataFrame, background: _Background, max_chance: float, max_gap: int) -> DataFrame:
     """Links between the `first_id`s of reports that follow one another in some pass, and are close enough."""
+    apart = F.col("later") - F.col("earlier")
+
+    def short(spans: DataFrame, arrived: Column | int = 0) -> DataFrame:
+        rated = _with_day(spans.withColumn("second", F.col("later")), background)
+        rivals = _reports_as_close(apart, arrived) * F.col("contradiction")
+        return rated.where((apart <= max_gap) & (F.col("share") * rivals <= max_chance)).select(spans.columns)
+
+    # One after the other, so that the first shuffle is freed before the second is written.
+    spans = stack(scratch_table(short(_spans(reports, background, dealt_by, max_gap))) for dealt_by in _PASSES)
+    ends = spans.select(F.explode(F.array("earlier", "later")))
+    arrivals = scratch_table(sift(background.arrivals, F.col("second"), ends).suspects)
+    before = arrivals.select("second", F.col("through") - F.col("arrived")).toDF("earlier", "before")
+    through = arrivals.select("second", "through").toDF("later", "through")
+    counted = spans.join(before, "earlier").join(through, "later")
+    return short(counted, F.col("through") - F.col("before")).select("first_id", "partner")
+
+
+def _spans(reports: DataFrame, background: _Background, dealt_by: tuple[str, ...], max_gap: int) -> DataFrame:
+    """Per report and its `partner` before it in a pass: the spans of time, any of which links them if it is short."""
     # A report near the end of its slice also enters the next, so that two across the boundary still meet.
     slices = (F.floor((F.col("second") + shift) / (_GAPS_PER_SLICE * max(max_gap, 1))) for shift in (0, max_gap))
-    entries = (
-        reports.withColumn("slice", F.explode(F.sequence(*slices)))
-        .select("first_id", "arrival", "slice", F.inline(F.array(*map(_sorting_pass, (None, *_TRAITS)))))
-        .where(F.isnotnull("share"))
-    )
-    in_time = Window.partitionBy("block", "slice").orderBy("arrival.second", "first_id")
-    around = entries.withColumns(
+    dealt = reports.select(*_TRAITS, "second", "first_id", F.explode(F.sequence(*slices)).alias("slice"))
+    # Reports that follow their like take far less room in a compressed shuffle.
+    dealt = dealt.sortWithinPartitions(F.xxhash64("slice", *dealt_by)).repartition("slice", *dealt_by)
+    passes = F.inline(F.array(*map(_sorting_pass, _PASSES[dealt_by])))
+    entries = _with_shares(dealt, background).select("first_id", "second", "slice", *dealt_by, passes)
+    in_time = Window.partitionBy("block", "slice", *dealt_by).orderBy("second", "first_id")
+    around = entries.where(F.isnotnull("share")).withColumns(
         {
             "partner": F.lag("first_id").over(in_time),
-            "previous": F.lag("arrival").over(in_time),
+            "previous": F.lag("second").over(in_time),
             "years_apart": F.abs(F.col("free_age") - F.lag("free_age").over(in_time)),
-            "last_lacking": F.expr("lag(IF(lacks, arrival, NULL)) IGNORE NULLS").over(in_time),
-            "next_lacking": F.expr("lead(IF(lacks, arrival, NULL)) IGNORE NULLS").over(in_time),
+            "last_lacking": F.expr("lag(IF(lacks, second, NULL)) IGNORE NULLS").over(in_time),
+            "next_lacking": F.expr("lead(IF(lacks, second, NULL)) IGNORE NULLS").over(in_time),
         }
     )
 
-    def closeness(earlier: Column, later: Column) -> Column:
-        return F.when(later["second"] - earlier["second"] <= max_gap, _reports_as_close(earlier, later))
+    def span(earlier: Column, later: Column, contradiction: Column) -> Column:
+        return F.struct(earlier.alias("earlier"), later.alias("later"), contradiction.alias("contradiction"))
 
     # Few strangers are nearly the same age, so a small difference counts for less, though never for nothing.
     strangers_as_near = F.least(F.lit(1.0), (2 * F.col("years_apart") + 1) / OLDEST_PLAUSIBLE_AGE)
-    contradiction = F.greatest(F.lit(1.0), F.col("rarity") * strangers_as_near)
     # A report that lacks the trait contradicts nobody, so it reaches further, also past any reports between.
-    own, previous = F.col("arrival"), F.col("previous")
-    rivals = F.least(
-        closeness(previous, own) * contradiction,
-        closeness(F.col("last_lacking"), own),
-        closeness(previous, F.when(F.col("lacks"), own).otherwise(F.col("next_lacking"))),
+    own, previous = F.col("second"), F.col("previous")
+    spans = F.array(
+        span(previous, own, F.greatest(F.lit(1.0), F.col("rarity") * strangers_as_near)),
+        span(F.col("last_lacking"), own, F.lit(1.0)),
+        span(previous, F.when(F.col("lacks"), own).otherwise(F.col("next_lacking")), F.lit(1.0)),
     )
-    return around.where(F.col("share") * rivals <= max_chance).select("first_id", "partner")
+    return around.where(previous.isNotNull()).select("first_id", "partner", "share", F.inline(spans))

@@ -4,13 +4,14 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from notifact.sources.files import Folder
+from notifact.sources.files import Folder, input_bytes
 
 T = TypeVar("T")
 
@@ -35,6 +36,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Rows take some twenty times more room in a sort or a hash table than in their files.
+TASK_BYTES = 8 << 20
+
+# Per session and setting: its own value, and then those of the blocks that are changing it.
+_changes: dict[tuple[str, str], list] = {}
+_changing = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Any other session gives the same results."""
@@ -47,13 +55,47 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def changed_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Change a setting for the length of a block. A stream started in it keeps the change for itself."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Change a setting for the length of a block. A stream started in it keeps the change for itself.
+
+    Blocks in different threads may overlap. The session gets its own value back when the last one ends.
+    """
+    setting = (spark._jsparkSession.sessionUUID(), key)
+    with _changing:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        values = _changes.setdefault(setting, [before])
+        values.append(value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _changing:
+            del values[max(place for place, held in enumerate(values) if held == value)]
+            if len(values) == 1:
+                del _changes[setting]
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
+
+
+@contextmanager
+def small_tasks(source: DataFrame, growth: int) -> Iterator[None]:
+    """Run a block's jobs in more tasks, not larger ones, as `source` grows, and free each shuffle after its job.
+
+    `growth` is about how many times larger than the source's files the largest shuffle is.
+    """
+    spark = source.sparkSession
+    own = spark._jsparkSession.sessionState().conf()
+    # Spark takes a source of unknown size to be huge.
+    size = known if (known := input_bytes(source)) < own.defaultSizeInBytes() else 0
+    partitions = max(own.numShufflePartitions(), growth * size // TASK_BYTES)
+    with (
+        changed_setting(spark, "spark.sql.files.maxPartitionBytes", min(own.filesMaxPartitionBytes(), TASK_BYTES)),
+        changed_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES),
+        changed_setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions),
+        changed_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+    ):
+        yield
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from notifact.linkage.cases import link_cases, monthly_overcount
 from notifact.linkage.spellings import reporting_names, spelling_groups
 from notifact.model import ANSWER_FIELDS, DEATH, FIELDS, LOCATION, NO, UNKNOWN, YES
+from notifact.operators import joins
 from notifact.sources.datasets import read_records
 from tests.builders import frame, record, records, rows_of
 
@@ -144,3 +146,12 @@ def test_spellings_are_grouped_along_chains_of_single_edits(spark):
         **dict.fromkeys(["São José", "SAO JOSE", "SAO JOSEE"], ("SAO JOSE", 3, 3)),
         "SAO JOAO": ("SAO JOAO", 1, 1),
     }
+
+
+def test_the_overcount_frees_each_shuffle_and_needs_no_small_tables(spark, writes, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    one_case = [record(1), record(2), record(3, "2021-03-11 12:00:01", sexo=None)]
+    months = monthly_overcount(records(spark, *one_case, record(4, **dict.fromkeys(FIELDS))))
+    assert rows_of(months) == [("2021-03", 3, 2, 0, 0, 0), ("N/A", 1, 0, 0, 0, 1)]
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    assert {write.settings.get(cleanup) for write in writes} == {"true"}
