@@ -155,3 +155,10 @@ def test_the_overcount_frees_each_shuffle_and_needs_no_small_tables(spark, write
     assert rows_of(months) == [("2021-03", 3, 2, 0, 0, 0), ("N/A", 1, 0, 0, 0, 1)]
     cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     assert {write.settings.get(cleanup) for write in writes} == {"true"}
+
+
+def test_reports_are_shuffled_before_they_are_repeated_for_each_pass(spark, writes):
+    cases = link_cases(records(spark, record(1), record(2, "2021-03-11 12:00:01", municipio=None)))
+    assert rows_of(cases, "record_id", "case_id") == [(1, 1), (2, 1)]
+    shuffles = [keys for write in writes for keys in re.findall(r"Exchange hashpartitioning(.*slice.*)", write.plan)]
+    assert len(shuffles) == 2 and not any("block" in keys for keys in shuffles)
