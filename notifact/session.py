@@ -39,6 +39,8 @@ DEFAULT_SETTINGS = {
 # Rows take some twenty times more room in a sort or a hash table than in their files.
 TASK_BYTES = 8 << 20
 
+_CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 # Per session and setting: its own value, and then those of the blocks that are changing it.
 _changes: dict[tuple[str, str], list] = {}
 _changing = Lock()
@@ -98,6 +100,17 @@ def small_tasks(source: DataFrame, growth: int) -> Iterator[None]:
         yield
 
 
+def write_partitioned(rows: DataFrame, path: str, column: str | None) -> None:
+    """Write Parquet with a folder per value of `column`, if one is given, whatever the session's settings.
+
+    Each task keeps a file open per value. Left to itself, Spark would first sort all the task's rows in memory.
+    """
+    spark = rows.sparkSession
+    writers = int(spark.conf.get(_CONCURRENT_WRITERS)) or DEFAULT_SETTINGS[_CONCURRENT_WRITERS]
+    with changed_setting(spark, _CONCURRENT_WRITERS, writers):
+        rows.write.parquet(path, partitionBy=column)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from notifact.operators.frames import no_rows
+from notifact.session import write_partitioned
 from notifact.sources.files import Folder, glob_escaped
 
 # Called with the rows as written, before they are published. If it raises, they never are.
@@ -155,7 +156,7 @@ class Table:
         self, listing: _Listing, rows: DataFrame, on_written: OnWritten | None = None, marks: str = ""
     ) -> list[str]:
         name = f"{_WRITE_PREFIX}v{listing.version + 1}-{uuid4().hex[:12]}{marks}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_column)
+        write_partitioned(rows, f"{self.path}/{name}", self.partition_column)
         self._own_writes.add(name)
         folders = [name]
         if self.partition_column:
