@@ -3,7 +3,7 @@
 Each report spells a few dozen match keys. A key leaves out whatever one slip could spoil, but always holds
 the given name, which keeps twins and siblings apart, and a birth date, mother or home, which keeps namesakes
 apart. Reports that share a key are chained in order of arrival, as long as no gap is so long that the patient
-must have fallen ill again. No pairs are listed, and a window holds one row per day however common a key is.
+must have fallen ill again. No pairs are listed, and the window of a very common key holds only one row per day.
 """
 
 import unicodedata
@@ -15,10 +15,14 @@ from notifact.functions.dates import utc_date
 from notifact.model import UNKNOWN
 from notifact.operators.components import connected_components
 from notifact.operators.joins import broadcast_if_small, lookup_side
-from notifact.session import scratch_table
+from notifact.session import scratch_table, small_tasks
 
 MAX_GAP_DAYS = 60
 
+# Keys are counted per slot, which needs next to no shuffle. A slot this far above the average holds a common key.
+CROWD = 10_000
+_SLOTS = 1 << 12
+
 # What clerks type when they don't know the birth date.
 _PLACEHOLDER_BIRTH = r"\A\D*0?1/0?1/1900"
 _DATE_PARTS = r"(\d\d?)/(\d\d?)/(\d{2,4})"
@@ -33,18 +37,13 @@ def link_named_reports(reports: DataFrame, max_gap_days: int = MAX_GAP_DAYS) ->
     padding don't matter, and a typo, a dropped family name, a wrong or missing birth date or a missing mother
     is tolerated. A report without the patient's name is a case of its own.
     """
-    keys = scratch_table(_match_keys(reports))
-    days = scratch_table(
-        keys.groupBy("key", "day").agg(F.min("report_id").alias("first"), F.count("*").alias("reports"))
-    )
-    same_day = keys.join(days.where(F.col("reports") > 1), ["key", "day"]).select("report_id", "first")
-    in_time = Window.partitionBy("key").orderBy("day")
-    is_near = F.col("day") - F.lag("day").over(in_time) <= max_gap_days
-    across_days = days.select("first", F.when(is_near, F.lag("first").over(in_time)).alias("earlier")).dropna()
-
-    members = scratch_table(connected_components(same_day.union(across_days)).toDF("report_id", "component"))
-    cases = members.groupBy("component").agg(F.min("report_id").alias("case_id"), F.count("*").alias("case_reports"))
-    linked = scratch_table(members.join(lookup_side(cases), "component"))
+    with small_tasks(reports, growth=8):
+        links = _links(scratch_table(_match_keys(reports)), max_gap_days)
+        members = scratch_table(connected_components(links).toDF("report_id", "component"))
+        cases = members.groupBy("component").agg(
+            F.min("report_id").alias("case_id"), F.count("*").alias("case_reports")
+        )
+        linked = scratch_table(members.join(lookup_side(cases), "component"))
     case_id = F.coalesce("case_id", "report_id")
     return reports.join(broadcast_if_small(linked), "report_id", "left").select(
         "report_id",
@@ -54,6 +53,30 @@ def link_named_reports(reports: DataFrame, max_gap_days: int = MAX_GAP_DAYS) ->
     )
 
 
+def _links(keys: DataFrame, max_gap_days: int) -> DataFrame:
+    """Links that chain the reports of each key. Only common keys are shuffled more than once."""
+    keys, slot = keys.dropna(), F.pmod("key", F.lit(_SLOTS))
+    sizes = dict(keys.groupBy(slot).count().collect())
+    average = sum(sizes.values()) / _SLOTS
+    crowded = [number for number, size in sizes.items() if size > average + CROWD]
+    if not crowded:
+        return _chained(keys, max_gap_days)
+
+    common, rare = keys.where(slot.isin(crowded)), keys.where(~slot.isin(crowded))
+    days = scratch_table(
+        common.groupBy("key", "day").agg(F.min("report_id").alias("first"), F.count("*").alias("reports"))
+    )
+    same_day = common.join(days.where(F.col("reports") > 1), ["key", "day"]).select("report_id", "first")
+    firsts = days.select(F.col("first").alias("report_id"), "day", "key")
+    return _chained(rare.unionByName(firsts), max_gap_days).union(same_day)
+
+
+def _chained(keys: DataFrame, max_gap_days: int) -> DataFrame:
+    in_time = Window.partitionBy("key").orderBy("day", "report_id")
+    is_near = F.col("day") - F.lag("day").over(in_time) <= max(max_gap_days, 0)
+    return keys.select("report_id", F.when(is_near, F.lag("report_id").over(in_time)).alias("earlier")).dropna()
+
+
 def _match_keys(reports: DataFrame) -> DataFrame:
     """(report_id, day, key) for each key whose parts a report has."""
     read = reports.select(

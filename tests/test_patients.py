@@ -2,6 +2,7 @@
 
 import pytest
 
+from notifact.linkage import patients
 from notifact.linkage.patients import link_named_reports
 from notifact.model import NAMED_REPORT_SCHEMA
 from notifact.plans.linkage import named_case_linkage
@@ -52,3 +53,18 @@ def test_second_reports_link_and_other_people_do_not(is_linked, kind):
 def test_about_fifteen_percent_of_the_sample_reports_repeat_a_case(spark, medium_data):
     surplus = values_of(named_case_linkage(spark, medium_data), "is_surplus")
     assert sum(surplus) / len(surplus) == pytest.approx(0.15, abs=0.02)
+
+
+@pytest.mark.parametrize("crowd", [10_000, 3])
+def test_keys_are_shuffled_once_unless_they_are_common_and_link_alike_either_way(spark, writes, monkeypatch, crowd):
+    monkeypatch.setattr(patients, "CROWD", crowd, raising=False)
+    days = ["2021-03-01", "2021-03-01", "2021-04-30", "2021-06-30", "2021-06-30"]
+    visits = [*(("ANA LIMA", day) for day in days), *(("RUI ROCHA", day) for day in days[:2])]
+    rows = [
+        record(0, day, report_id=number, patient_name=name, mother_name=None, birth_date="03/04/1981")
+        for number, (name, day) in enumerate(visits)
+    ]
+    cases = link_named_reports(frame(spark, rows, NAMED_REPORT_SCHEMA))
+    assert rows_of(cases, "report_id", "case_id") == list(enumerate([0, 0, 0, 3, 3, 5, 5]))
+    shuffles = sum(write.plan.count("Exchange hashpartitioning(key") for write in writes)
+    assert (shuffles == 1) == (crowd > len(rows))
