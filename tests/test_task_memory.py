@@ -33,3 +33,7 @@ def test_overlapping_changes_keep_a_setting_until_the_last_one_ends(spark, confi
 
 def test_staging_is_written_without_a_sort(sorted_writes):
     assert sorted_writes(loading.staging_load) == [False]
+
+
+def test_a_restarted_load_sorts_in_none_of_its_runs(sorted_writes):
+    assert sorted_writes(loading.warehouse_load_restart) == [False] * 5
