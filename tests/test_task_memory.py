@@ -37,3 +37,7 @@ def test_staging_is_written_without_a_sort(sorted_writes):
 
 def test_a_restarted_load_sorts_in_none_of_its_runs(sorted_writes):
     assert sorted_writes(loading.warehouse_load_restart) == [False] * 5
+
+
+def test_a_reload_sorts_neither_staging_nor_facts(sorted_writes):
+    assert sorted_writes(loading.warehouse_reload) == [False] * 3
