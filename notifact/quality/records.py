@@ -10,6 +10,7 @@ from notifact.model import FIELDS, TEXT, UNKNOWN, columns
 from notifact.operators.cleaning import clean_fields
 from notifact.operators.constraints import value_counts
 from notifact.operators.frames import literal_rows, stack
+from notifact.session import scratch_table, small_tasks
 
 _AGE = "idadenadatanotificacao"
 
@@ -36,8 +37,11 @@ def field_profile(records: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(records: DataFrame) -> DataFrame:
-    """The groups of records that are equal in all twelve fields once cleaned, and the deaths they add."""
-    return (
+    """The groups of records that are equal in all twelve fields once cleaned, and the deaths they add.
+
+    Most records are a group of their own, so a task holds nearly all that it reads, and must read little.
+    """
+    groups = (
         clean_fields(records)
         .groupBy(*FIELDS)
         .agg(
@@ -49,6 +53,8 @@ def exact_duplicates(records: DataFrame) -> DataFrame:
         .withColumn("surplus_deaths", (F.col("copies") - 1) * death_flag(F.col("evolucao")))
         .drop(*FIELDS)
     )
+    with small_tasks(records, growth=2):
+        return scratch_table(groups)
 
 
 def compare_age_rules(records: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from notifact import session
-from notifact.plans import loading
+from notifact.plans import loading, quality
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -41,3 +41,12 @@ def test_a_restarted_load_sorts_in_none_of_its_runs(sorted_writes):
 
 def test_a_reload_sorts_neither_staging_nor_facts(sorted_writes):
     assert sorted_writes(loading.warehouse_reload) == [False] * 3
+
+
+def test_duplicates_are_grouped_in_more_tasks_as_the_extract_grows(spark, awkward_data, monkeypatch, writes):
+    monkeypatch.setattr(session, "TASK_BYTES", 512, raising=False)
+    quality.duplicate_notifications(spark, awkward_data)
+    (write,) = writes
+    partitions = int(write.settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"])
+    assert write.settings["spark.sql.files.maxPartitionBytes"] == "512"
+    assert partitions > int(spark.conf.get("spark.sql.shuffle.partitions")) and f", {partitions})" in write.plan
