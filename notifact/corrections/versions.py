@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from notifact.model import FIELD_TYPES, INSTANT, LONG, TEXT, columns
 from notifact.operators.joins import broadcast_if_few
-from notifact.session import materialize
+from notifact.operators.sieve import sift
+from notifact.session import scratch_table, small_tasks
 from notifact.sources.keyed_table import KeyedTable
 
 CURRENT_SCHEMA = columns(record_id=LONG, received_at=INSTANT, update_id=LONG, **FIELD_TYPES, merge_action=TEXT)
@@ -41,9 +42,10 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Current versions after a batch of updates. Merging the same batch again changes nothing.
 
     `merge_action` is 'kept' for an original, 'inserted' for a record that never had one, else 'updated'.
-    Untouched records only pass an anti join on ids, so a small batch doesn't shuffle their fields.
+    Nearly all untouched records are sifted out first, so they aren't shuffled, even for a large batch.
     """
-    standing = current.select("record_id", precedence().alias("standing"), F.col("merge_action").alias("was"))
+    touched, untouched = sift(current, F.col("record_id").cast(LONG), updates.select(F.col("record_id").cast(LONG)))
+    standing = touched.select("record_id", precedence().alias("standing"), F.col("merge_action").alias("was"))
     winners = (
         latest_versions(updates)
         .join(standing, "record_id", "left")
@@ -51,9 +53,10 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
         .withColumn("merge_action", F.when(F.col("was").isin("kept", "updated"), "updated").otherwise("inserted"))
         .to(CURRENT_SCHEMA)
     )
-    winners = materialize(winners)
+    with small_tasks(updates, growth=8):
+        winners = scratch_table(winners)
     replaced = broadcast_if_few(winners.select("record_id"), winners.count())
-    return current.join(replaced, "record_id", "left_anti").unionByName(winners)
+    return touched.join(replaced, "record_id", "left_anti").unionByName(untouched).unionByName(winners)
 
 
 def apply_updates(originals: DataFrame, updates: DataFrame, path: str) -> KeyedTable:

@@ -5,8 +5,9 @@ import pytest
 
 from notifact.corrections.history import state_periods, states_as_of
 from notifact.corrections.summary import MonthlySummary
-from notifact.corrections.versions import apply_updates
+from notifact.corrections.versions import apply_updates, as_current, merge_updates
 from notifact.model import DEATH, UNKNOWN
+from notifact.operators import joins
 from tests.builders import record, records, rows_of, same_rows, update, updates, utc, values_of
 
 
@@ -73,3 +74,18 @@ def test_the_summary_follows_corrections_through_repeats_and_stops(spark, tmp_pa
         restarted.apply(batch)
     assert rows_of(restarted.read()) == [("2021-03", "SERRA", 3, 3, 1), ("N/A", "SERRA", 1, 1, 0)]
     assert restarted.ledger.read().count() == 5
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_few_untouched_records(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+
+    def shuffled(step) -> int:
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(shuffled(step.children().apply(n)) for n in range(step.children().size()))
+
+    batch = updates(spark, *(update(n, n, "2021-04-01") for n in range(0, 1000, 20)))
+    merged = merge_updates(as_current(records(spark, *map(record, range(1000)))), batch)
+    actions = sorted((row.record_id, row.merge_action) for row in merged.collect())
+    assert actions == [(n, "kept" if n % 20 else "updated") for n in range(1000)]
+    assert shuffled(merged._jdf.queryExecution().executedPlan()) < 200
