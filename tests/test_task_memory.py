@@ -50,3 +50,7 @@ def test_duplicates_are_grouped_in_more_tasks_as_the_extract_grows(spark, awkwar
     partitions = int(write.settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"])
     assert write.settings["spark.sql.files.maxPartitionBytes"] == "512"
     assert partitions > int(spark.conf.get("spark.sql.shuffle.partitions")) and f", {partitions})" in write.plan
+
+
+def test_repaired_facts_are_written_without_a_sort(sorted_writes):
+    assert sorted_writes(loading.warehouse_repair) == [False] * 2
