@@ -3,7 +3,7 @@
 import pytest
 
 from notifact import session
-from notifact.plans import loading, quality
+from notifact.plans import loading, quality, star_reports
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -54,3 +54,7 @@ def test_duplicates_are_grouped_in_more_tasks_as_the_extract_grows(spark, awkwar
 
 def test_repaired_facts_are_written_without_a_sort(sorted_writes):
     assert sorted_writes(loading.warehouse_repair) == [False] * 2
+
+
+def test_the_wide_export_is_written_without_a_sort(sorted_writes):
+    assert sorted_writes(star_reports.star_wide_export) == [False]
