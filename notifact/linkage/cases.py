@@ -38,6 +38,7 @@ from notifact.operators.cleaning import clean_fields, with_calendar_date
 from notifact.operators.components import connected_components
 from notifact.operators.frames import stack
 from notifact.operators.joins import broadcast_if_small, is_small, lookup_side
+from notifact.operators.shuffles import packed_repartition
 from notifact.operators.sieve import sift
 from notifact.session import run_together, scratch_table, small_tasks
 
@@ -53,6 +54,8 @@ _GAPS_PER_SLICE = 4
 _HANDFUL = 4
 # The traits by which reports are dealt to tasks, and the passes, named by what they leave out, that compare them all.
 _PASSES = {("day", "sex", "answers"): (None, "place", "age"), ("place", "age"): ("day", "sex", "answers")}
+# The bits in which the reports of one slice mostly differ.
+_LOW_BITS = {"second": 22, "first_id": 20, "age": 7, "day": 8, "sex": 4, "answers": 10}
 _SECONDS_PER_HOUR = 3600
 _SHUFFLE_GROWTH = 3
 
@@ -64,6 +67,7 @@ class _Background(NamedTuple):
     usual: DataFrame
     surges: DataFrame
     arrivals: DataFrame
+    busy_seconds: DataFrame
 
 
 def link_cases(records: DataFrame, max_chance: float = MAX_CHANCE, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
@@ -74,7 +78,7 @@ def link_cases(records: DataFrame, max_chance: float = MAX_CHANCE, max_gap: int
     that get a false one. Linked records arrive at most `max_gap` seconds apart.
     """
     with small_tasks(records, _SHUFFLE_GROWTH):
-        traits = scratch_table(_traits(records))
+        traits = scratch_table(_traits(records), dense=True)
         reports = _reports(traits)
         return _cases(traits, reports, _background(reports), max_chance, max_gap)
 
@@ -86,7 +90,7 @@ def monthly_overcount(records: DataFrame, max_chance: float = MAX_CHANCE, max_ga
     too little, or came among too many lookalikes, for even a copy in the same second to be told from chance.
     """
     with small_tasks(records, _SHUFFLE_GROWTH):
-        traits = scratch_table(_traits(records))
+        traits = scratch_table(_traits(records), dense=True)
         reports = _reports(traits)
         background = _background(reports)
         cases = scratch_table(_cases(traits, reports, background, max_chance, max_gap))
@@ -141,11 +145,9 @@ def _traits(records: DataFrame) -> DataFrame:
     place = F.coalesce("canonical", "municipio")
     age = F.regexp_extract("idadenadatanotificacao", r"\A\+?([0-9]{1,3})(?:[ .,]|\z)", 1).try_cast("int")
     sex = F.upper(F.substring("sexo", 1, 1))
-    answers = F.concat(
-        *(
-            F.expr(f"CASE upper(left({name}, 1)) WHEN '{YES[0]}' THEN '+' WHEN '{NO[0]}' THEN '-' ELSE '?' END")
-            for name in ANSWER_FIELDS
-        )
+    answers = sum(
+        3**digit * F.expr(f"CASE upper(left({name}, 1)) WHEN '{YES[0]}' THEN 2 WHEN '{NO[0]}' THEN 1 ELSE 0 END")
+        for digit, name in enumerate(ANSWER_FIELDS)
     )
     read = (
         with_calendar_date(clean_fields(records))
@@ -162,7 +164,7 @@ def _traits(records: DataFrame) -> DataFrame:
         F.when(~place.isin("", UNKNOWN), F.xxhash64(place)).alias("place"),
         F.when(age <= OLDEST_PLAUSIBLE_AGE, age).alias("age"),
         F.when(sex.isin(*SEXES), F.ascii(sex)).alias("sex"),
-        F.when(answers != "?" * len(ANSWER_FIELDS), F.xxhash64(answers)).alias("answers"),
+        F.when(answers != 0, answers).alias("answers"),
     )
 
 
@@ -178,7 +180,7 @@ def _reports(traits: DataFrame) -> DataFrame:
     suspects, alone = sift(traits, hashed, repeated)
     grouped = suspects.groupBy(*_TRAITS, "second").agg(F.min("record_id"), F.count("*"))
     reports = alone.select(*_TRAITS, "second", F.col("record_id").alias("first_id"), F.lit(1).alias("copies"))
-    return scratch_table(reports.union(grouped))
+    return reports.union(scratch_table(grouped.toDF(*reports.columns)))
 
 
 def _arrival_day() -> Column:
@@ -206,8 +208,11 @@ def _background(reports: DataFrame) -> _Background:
         .where(_surge() > F.col("share"))
         .select("trait", "arrival_day", "value", "count")
     )
-    writes = (partial(scratch_table, table) for table in (usual, surges, _arrivals(reports, days)))
-    return _Background(days, *run_together(reports.sparkSession, writes))
+    writes = [partial(scratch_table, table) for table in (usual, surges)]
+    writes.append(partial(scratch_table, _arrivals(reports, days), dense=True))
+    usual, surges, arrivals = run_together(reports.sparkSession, writes)
+    busy_seconds = scratch_table(arrivals.where(F.col("arrived") > _HANDFUL).select("second", "arrived"))
+    return _Background(days, usual, surges, arrivals, busy_seconds)
 
 
 def _surge() -> Column:
@@ -259,21 +264,17 @@ def _chance_of_a_copy(share: Column, arrived: Column) -> Column:
     return F.coalesce(share * _reports_as_close(0, arrived), F.lit(1.0))
 
 
-def _busy_seconds(background: _Background) -> DataFrame:
-    return background.arrivals.where(F.col("arrived") > _HANDFUL).select("second", "arrived")
-
-
 def _with_chance_of_a_copy(reports: DataFrame, background: _Background) -> DataFrame:
     """Reports, given with their shares, and the `chance` that a lookalike arrives in the same second."""
     reports = reports.select(*_TRAITS, "second", "first_id", "rate", _share(None).alias("share"))
-    counted = reports.join(_busy_seconds(background), "second", "left")
+    counted = reports.join(background.busy_seconds, "second", "left")
     return counted.withColumn("chance", _chance_of_a_copy(F.col("share"), F.col("arrived")))
 
 
 def _unjudged(reports: DataFrame, background: _Background, max_chance: float) -> DataFrame:
     """The reports whose copies could be chance. Most would be clear even in the busiest second of their hour."""
     hour = F.floor(F.col("second") / _SECONDS_PER_HOUR)
-    peaks = scratch_table(_busy_seconds(background).groupBy(hour.alias("hour")).agg(F.max("arrived").alias("peak")))
+    peaks = scratch_table(background.busy_seconds.groupBy(hour.alias("hour")).agg(F.max("arrived").alias("peak")))
     at_worst = _with_shares(reports, background).join(broadcast_if_small(peaks), hour == F.col("hour"), "left")
     doubtful = at_worst.where(_chance_of_a_copy(_share(None), F.col("peak")) > max_chance)
     return _with_chance_of_a_copy(doubtful, background).where(F.col("chance") > max_chance)
@@ -314,9 +315,11 @@ def _spans(reports: DataFrame, background: _Background, dealt_by: tuple[str, ...
     """Per report and its `partner` before it in a pass: the spans of time, any of which links them if it is short."""
     # A report near the end of its slice also enters the next, so that two across the boundary still meet.
     slices = (F.floor((F.col("second") + shift) / (_GAPS_PER_SLICE * max(max_gap, 1))) for shift in (0, max_gap))
-    dealt = reports.select(*_TRAITS, "second", "first_id", F.explode(F.sequence(*slices)).alias("slice"))
-    # Reports that follow their like take far less room in a compressed shuffle.
-    dealt = dealt.sortWithinPartitions(F.xxhash64("slice", *dealt_by)).repartition("slice", *dealt_by)
+    fields = list(dict.fromkeys([*dealt_by, "place", "sex", "answers", "second", *_TRAITS, "first_id"]))
+    # Reports that follow their like take less room in a compressed shuffle. Spark would drop a sort after `explode`.
+    sliced = reports.sortWithinPartitions(*fields).select(F.explode(F.sequence(*slices)).alias("slice"), *fields)
+    low_bits = {name: bits for name, bits in _LOW_BITS.items() if name not in dealt_by}
+    dealt = packed_repartition(sliced, ["slice", *dealt_by], low_bits)
     passes = F.inline(F.array(*map(_sorting_pass, _PASSES[dealt_by])))
     entries = _with_shares(dealt, background).select("first_id", "second", "slice", *dealt_by, passes)
     in_time = Window.partitionBy("block", "slice", *dealt_by).orderBy("second", "first_id")

@@ -9,7 +9,7 @@ from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from notifact.sources.files import Folder, input_bytes
 
@@ -41,6 +41,9 @@ TASK_BYTES = 8 << 20
 
 _CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
+# Parquet's second format stores rising numbers, such as ids and times, as their differences.
+_DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # Per session and setting: its own value, and then those of the blocks that are changing it.
 _changes: dict[tuple[str, str], list] = {}
 _changing = Lock()
@@ -100,6 +103,12 @@ def small_tasks(source: DataFrame, growth: int) -> Iterator[None]:
         yield
 
 
+def _writer(rows: DataFrame, dense: bool = False) -> DataFrameWriter:
+    """A writer of small row groups: each open file holds one in memory, and no reading task can take less."""
+    writer = rows.write.option("parquet.block.size", TASK_BYTES)
+    return writer.options(**_DENSE_PARQUET) if dense else writer
+
+
 def write_partitioned(rows: DataFrame, path: str, column: str | None) -> None:
     """Write Parquet with a folder per value of `column`, if one is given, whatever the session's settings.
 
@@ -142,14 +151,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Like `materialize`, but as Parquet: columns can be read singly, and the true size is known.
 
     Loops need this. A checkpoint keeps the size estimate of its plan, and every join multiplies that,
     until working out the estimate takes longer than the job.
+
+    `dense` files take about half the room. They don't suit a table that is broadcast if its files are small.
     """
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
+    _writer(rows, dense).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

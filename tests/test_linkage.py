@@ -3,13 +3,16 @@ import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from notifact import session
 from notifact.linkage.cases import link_cases, monthly_overcount
 from notifact.linkage.spellings import reporting_names, spelling_groups
 from notifact.model import ANSWER_FIELDS, DEATH, FIELDS, LOCATION, NO, UNKNOWN, YES
 from notifact.operators import joins
+from notifact.operators.shuffles import packed_repartition
 from notifact.sources.datasets import read_records
 from tests.builders import frame, record, records, rows_of
 
@@ -162,3 +165,24 @@ def test_reports_are_shuffled_before_they_are_repeated_for_each_pass(spark, writ
     assert rows_of(cases, "record_id", "case_id") == [(1, 1), (2, 1)]
     shuffles = [keys for write in writes for keys in re.findall(r"Exchange hashpartitioning(.*slice.*)", write.plan)]
     assert len(shuffles) == 2 and not any("block" in keys for keys in shuffles)
+
+
+def test_traits_are_stored_once_and_shuffled_sorted_and_packed(spark, monkeypatch, tmp_path, writes):
+    monkeypatch.setattr(session, "shared_folder", lambda spark: str(tmp_path))
+    chance = random.Random(5)
+    people = [somebody(chance, n, datetime(2021, 1, 1) + timedelta(days=8 * n)) for n in range(200)]
+    cases = link_cases(records(spark, *people, people[0] | {"record_id": 200}))
+    assert rows_of(cases, "record_id", "case_id") == [(0, 0), (200, 0)]
+    stored = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert 201 <= sum(file.num_rows for file in stored if "answers" in file.schema.names) < 220
+    passes = [write.plan for write in writes if re.search("Exchange hashpartitioning.slice", write.plan)]
+    assert len(passes) == 2 and all(re.search(r"AS low_bits.*Sort \[(day|place)", plan, re.DOTALL) for plan in passes)
+
+
+def test_packing_keeps_nulls_signs_and_values_of_any_size(spark):
+    longs, ints = [None, 0, -1, 2**40, 2**63 - 1, -(2**63)], [None, 0, -1, 2**24, 2**31 - 1, -(2**31)]
+    rows = frame(spark, [(key, a, b) for key in (None, 1) for a in longs for b in ints], "key int, a long, b int")
+    dealt = packed_repartition(rows, ["key"], {"a": 40, "b": 24})
+    assert dealt.dtypes == rows.dtypes and rows_of(dealt) == rows_of(rows)
+    with pytest.raises(ValueError, match="64 bits"):
+        packed_repartition(rows, ["key"], {"a": 40, "b": 25})
