@@ -10,6 +10,9 @@ from notifact.model import CALENDAR, FACT_MEASURES, FACT_SCHEMA, FACT_YEAR, UNKN
 from notifact.operators.dimensions import natural_key_of
 from notifact.operators.joins import broadcast_if_small, lookup_side
 
+# About how many times larger than their files facts get when a dimension is too large to join without a shuffle.
+LOOKUP_GROWTH = 8
+
 
 def look_up(rows: DataFrame, members: DataFrame, dimension: Dimension, also: Sequence[str] = ()) -> DataFrame:
     """Add the key, and `also` some attributes, of the member with each row's natural key; null if none.

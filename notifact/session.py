@@ -113,11 +113,12 @@ def write_partitioned(rows: DataFrame, path: str, column: str | None) -> None:
     """Write Parquet with a folder per value of `column`, if one is given, whatever the session's settings.
 
     Each task keeps a file open per value. Left to itself, Spark would first sort all the task's rows in memory.
+    It still does so once a task has met too many values, so write a column such as a year within `small_tasks`.
     """
     spark = rows.sparkSession
     writers = int(spark.conf.get(_CONCURRENT_WRITERS)) or DEFAULT_SETTINGS[_CONCURRENT_WRITERS]
     with changed_setting(spark, _CONCURRENT_WRITERS, writers):
-        rows.write.parquet(path, partitionBy=column)
+        _writer(rows).parquet(path, partitionBy=column)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from notifact.model import CALENDAR_RANGE, FIELDS, DateRange
 from notifact.operators.cleaning import require_fields
-from notifact.operators.facts import build_facts
-from notifact.session import run_together
+from notifact.operators.facts import LOOKUP_GROWTH, build_facts
+from notifact.session import run_together, small_tasks
 from notifact.sources.extracts import Dialect, Extracts, empty_files
 from notifact.sources.table import Batch
 from notifact.streaming.runner import ANY_FILE_AGE, MAX_FILES_PER_BATCH, for_each_batch, watch_paths
@@ -76,7 +76,8 @@ def start_warehouse_load(
     def load(rows: DataFrame, batch: Batch) -> None:
         def add_facts(staged: DataFrame) -> None:
             warehouse.add_members(staged, above=held_keys)
-            warehouse.fact.append(build_facts(staged, warehouse.members(), keep=["file_name"]), batch)
+            with small_tasks(staged, LOOKUP_GROWTH):
+                warehouse.fact.append(build_facts(staged, warehouse.members(), keep=["file_name"]), batch)
 
         warehouse.staging.append(rows, batch, on_staged=add_facts)
         run_together(warehouse.spark, (table.merge_recent_writes for table in warehouse.tables()))
