@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from notifact.functions.measures import TOTALS, total, totals
 from notifact.model import ALL, ANSWERS, CALENDAR, DIMENSIONS, FACT_KEYS, FACT_MEASURES, LOCATION, PROFILE, YES
-from notifact.session import write_partitioned
+from notifact.operators.facts import LOOKUP_GROWTH
+from notifact.session import small_tasks, write_partitioned
 from notifact.sources.files import Folder, glob_escaped
 from notifact.warehouse.star import Star
 
@@ -44,7 +45,8 @@ def export_wide(star: Star, target: str) -> DataFrame:
             raise FileExistsError(f"{folder.path} is neither empty nor an earlier export.")
         folder.create_text(_EXPORT_MARK, "")
 
-    write_partitioned(rows, f"{folder.path}/_next/{run}", "cal_year")
+    with small_tasks(star.facts, LOOKUP_GROWTH):
+        write_partitioned(rows, f"{folder.path}/_next/{run}", "cal_year")
     for source, destination in ((".", f"_previous/{run}"), (f"_next/{run}", ".")):
         for name in folder.names(source):
             if name.startswith("cal_year="):

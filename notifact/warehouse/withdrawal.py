@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from notifact.functions.measures import TOTALS, total, totals
 from notifact.model import CALENDAR, INSTANT, LOCATION, TEXT, columns
+from notifact.operators.facts import LOOKUP_GROWTH
 from notifact.operators.frames import local_rows, stack
 from notifact.operators.joins import broadcast_if_small
-from notifact.session import scratch_table
+from notifact.session import scratch_table, small_tasks
 from notifact.sources.table import Table
 from notifact.warehouse.star import Star
 from notifact.warehouse.store import Warehouse
@@ -55,4 +56,6 @@ def _remove_rows_of(names: DataFrame, table: Table) -> None:
     rows, partition = table.read(), F.col(table.partition_column)
     touched = [value for (value,) in rows.join(names, "file_name", "left_semi").select(partition).distinct().collect()]
     if touched:
-        table.replace_partitions(rows.where(partition.isin(touched)).join(names, "file_name", "left_anti"), touched)
+        kept = rows.where(partition.isin(touched)).join(names, "file_name", "left_anti")
+        with small_tasks(rows, LOOKUP_GROWTH):
+            table.replace_partitions(kept, touched)

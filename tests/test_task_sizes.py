@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from notifact import session
-from notifact.model import RECORD_SCHEMA, DateRange
+from notifact.model import FACT_SCHEMA, RECORD_SCHEMA, DateRange
 from notifact.sources.table import Table
 from notifact.streaming.intake import start_warehouse_load
 from notifact.streaming.runner import watch_parquet
+from notifact.warehouse.load import LoadOptions, load_records
 from notifact.warehouse.store import Warehouse
-from tests.builders import record, write_parquet
+from tests.builders import record, star_of, write_parquet
 
 ROWS = 2000
 YEARS = range(2000, 2020)
@@ -28,6 +29,17 @@ def tiny_tasks(monkeypatch, configure) -> None:
     configure({"spark.sql.files.minPartitionNum": 1})
 
 
+@pytest.fixture
+def copied(spark, tmp_path) -> Warehouse:
+    """A copy of facts whose date keys, made up for the test, spell years that the calendar lacks."""
+    facts = [(YEARS[n % len(YEARS)] * 10_000 + 101, -1, -1, -1, 1, 0, 0) for n in range(ROWS // 4)]
+    for number in range(4):
+        write_parquet(tmp_path / "facts" / f"{number}.parquet", facts, FACT_SCHEMA)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.copy_from(star_of(spark, {}).with_facts(spark.read.parquet(str(tmp_path / "facts"))))
+    return warehouse
+
+
 def is_written_by_small_tasks(table: Table) -> bool:
     written = Counter()
     for file in table.read().inputFiles():
@@ -41,3 +53,13 @@ def test_a_large_batch_becomes_facts_in_small_tasks(spark, tmp_path):
     write_parquet(inbox / "records.parquet", RECORDS, RECORD_SCHEMA)
     start_warehouse_load(watch_parquet(spark, str(inbox), RECORD_SCHEMA), location, DAYS).awaitTermination()
     assert is_written_by_small_tasks(Warehouse(spark, location).fact)
+
+
+def test_stored_facts_are_copied_in_small_tasks(copied):
+    assert is_written_by_small_tasks(copied.fact)
+
+
+def test_an_extract_becomes_facts_in_small_tasks(spark, tmp_path):
+    write_parquet(tmp_path / "records.parquet", RECORDS, RECORD_SCHEMA)
+    extract = spark.read.parquet(str(tmp_path / "records.parquet"))
+    assert is_written_by_small_tasks(load_records(extract, str(tmp_path / "warehouse"), LoadOptions(DAYS)).fact)
