@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from notifact.model import CALENDAR, FACT_KEYS, FACT_MEASURES, FACT_YEAR, UNKNOWN_KEY, UNKNOWN_YEAR
 from notifact.operators.dimensions import unknown_member
+from notifact.operators.facts import LOOKUP_GROWTH
 from notifact.operators.joins import lookup_side
 from notifact.quality.star_checks import foreign_key_violations
+from notifact.session import small_tasks
 from notifact.sources.table import Batch, Table
 from notifact.warehouse.integrity import require_none
 from notifact.warehouse.star import Star
@@ -46,7 +48,8 @@ def repair_keys(spark: SparkSession, location: str) -> Warehouse:
         "repaired_keys": F.coalesce(F.nullif("bad_keys", F.lit("")), earlier, F.lit("")),
     }
     facts = judged.withColumns(mended).select(*dict.fromkeys([*star.facts.columns, "repaired_keys"]))
-    warehouse.fact.replace(facts, on_written=audit)
+    with small_tasks(star.facts, LOOKUP_GROWTH):
+        warehouse.fact.replace(facts, on_written=audit)
     return warehouse
 
 

@@ -13,6 +13,7 @@ from notifact.sources.table import Table
 from notifact.streaming.intake import start_warehouse_load
 from notifact.streaming.runner import watch_parquet
 from notifact.warehouse.load import LoadOptions, load_records
+from notifact.warehouse.repair import repair_keys, repaired_facts
 from notifact.warehouse.store import Warehouse
 from tests.builders import record, star_of, write_parquet
 
@@ -63,3 +64,8 @@ def test_an_extract_becomes_facts_in_small_tasks(spark, tmp_path):
     write_parquet(tmp_path / "records.parquet", RECORDS, RECORD_SCHEMA)
     extract = spark.read.parquet(str(tmp_path / "records.parquet"))
     assert is_written_by_small_tasks(load_records(extract, str(tmp_path / "warehouse"), LoadOptions(DAYS)).fact)
+
+
+def test_facts_are_repaired_and_logged_in_small_tasks(spark, copied):
+    assert is_written_by_small_tasks(repair_keys(spark, copied.location).fact)
+    assert is_written_by_small_tasks(repaired_facts(spark, copied.location))
